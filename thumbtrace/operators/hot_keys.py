@@ -1,0 +1,29 @@
+"""Finding the keys that have too many rows for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+HOT_KEY_ROWS_SETTING = "spark.thumbtrace.hotKeyRows"
+_DEFAULT_HOT_KEY_ROWS = 250_000
+_BUCKETS = 16_384
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """How many rows a key may have before ordered work on it is spread over several tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for every row of a hot key, or None if there is no such key.
+
+    Rows are counted in a fixed number of hash buckets, so the shuffle and the answer stay small however many keys
+    there are. Keys that share a bucket with a hot one count as hot too, which changes their route and not their result.
+    """
+    threshold = hot_key_rows(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().where(f"count > {threshold}").collect())
+    even_share = sum(sizes.values()) / _BUCKETS
+    hot = [number for number, size in sizes.items() if size > threshold + 2 * even_share]
+    return bucket.isin(hot) if hot else None
