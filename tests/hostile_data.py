@@ -168,7 +168,7 @@ def write_hostile_tables(folder: Path, seed: int) -> None:
     to_store = known[:40] + retried + [make.payload() for _ in range(400)]
     feedback = list({row["payload_hash"]: row for row in map(make.feedback, to_store)}.values())
     feedback[-1]["ingested_at"] = NOW + timedelta(hours=1)
-    without_ids = make.trace() | {"trace_id": None, "batch_no": 11}
+    without_ids = make.trace() | {"trace_id": None, "batch_no": 5}
     archive = schemas.schema(trace_id=schemas.STRING, trace_metadata=schemas.STRING_MAP, request_time=schemas.STRING)
     tables = {
         "submissions": (make.submissions(1400, known), schemas.SUBMISSIONS),

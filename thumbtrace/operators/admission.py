@@ -31,14 +31,16 @@ _NARROW = (*ARRIVAL, "correlation_id", "trace_id", "tracking_id", "pims", "user_
 def screen(requests: DataFrame) -> DataFrame:
     """Work out all that depends on one request alone: its payload, errors, quota keys and, if it is valid, hash.
 
-    Requests have either a JSON `body` or the payload columns. The authorization header is not passed on.
+    Requests have either a JSON `body` or the payload columns. A request has no key for a quota tier that it cannot
+    reach. The authorization header is not passed on.
     """
     if "body" in requests.columns:
         parsed = parse_bodies(requests).withColumn("body", F.expr("if(parse_error IS NULL, NULL, body)"))
     else:
         parsed = requests.selectExpr("*", "string(NULL) AS body", "string(NULL) AS parse_error")
+    reaches = {"ip": F.isnull("parse_error"), "token": F.isnull("parse_error"), "user": F.col("is_valid")}
     derived = {
-        **{f"{tier}_key": F.when(F.isnull("parse_error"), key) for tier, key in quota_keys().items()},
+        **{f"{tier}_key": F.when(reaches[tier], key) for tier, key in quota_keys().items()},
         "correlation_id": correlation_id(),
         "payload_hash": F.when(F.col("is_valid"), payload_hash(submitted_text())),
     }

@@ -72,12 +72,12 @@ def stored_under_uniqueness(
     window = window_seconds * SECOND
     free = with_last_collision(submissions, window_seconds, feedback).where("last_collision_at IS NULL")
     conversation = F.to_json(F.array("tracking_id", "pims", F.coalesce("user_id", F.lit(""))))
-    free = free.select(*submissions.columns, conversation.alias("conversation"), F.unix_micros("received_at").alias("at"))
-    free, count = scratch.keep_counted(free)
+    free, count = scratch.keep_counted(free.select(*submissions.columns, conversation.alias("conversation")))
 
     def passing(rows: DataFrame, in_lanes: DataFrame, *gate_settings) -> DataFrame:
         new_gate = partial(OncePerConversation, *gate_settings)
-        refused = turned_away(in_lanes, new_gate, scratch, _GATE_DETAILS, at_most=count)
+        timed = in_lanes.withColumn("at", F.unix_micros("received_at"))
+        refused = turned_away(timed, new_gate, scratch, _GATE_DETAILS, at_most=count)
         return rows.join(scratch.keep(refused.select("submission_id")), "submission_id", "left_anti")
 
     identified = free.where(is_given("user_id"))
@@ -110,5 +110,5 @@ def _lanes_under_quota(identified: DataFrame, quota: QuotaCheck) -> DataFrame:
     in_lanes = lookup(identified, shared_lanes, "conversation").withColumn(
         "lane", F.coalesce("shared_lane", "conversation")
     )
-    earlier = contested.where("submission_id IS NULL").selectExpr("quota_key AS lane", "at")
+    earlier = contested.where("submission_id IS NULL").selectExpr("quota_key AS lane", "timestamp_micros(at) AS received_at")
     return in_lanes.unionByName(earlier, allowMissingColumns=True)

@@ -14,8 +14,10 @@ _VALIDATED = rf"""
                   THEN 'timestamp must include timezone (ISO-8601 UTC)'
              WHEN NOT regexp_matches("timestamp", '(Z|[+-]00:00)$') THEN 'timestamp must be UTC (ISO-8601 with Z)' END,
         {_TOO_LONG},
-        if(feedback_score_1 NOT BETWEEN 1 AND 5, 'feedback_score_1 must be between 1 and 5', NULL),
-        if(feedback_score_2 NOT BETWEEN 1 AND 5, 'feedback_score_2 must be between 1 and 5', NULL),
+        if(isnan(feedback_score_1) OR feedback_score_1 NOT BETWEEN 1 AND 5,
+           'feedback_score_1 must be between 1 and 5', NULL),
+        if(isnan(feedback_score_2) OR feedback_score_2 NOT BETWEEN 1 AND 5,
+           'feedback_score_2 must be between 1 and 5', NULL),
         if(length(feedback_comment_1) > 2000, 'feedback_comment_1 exceeds max length', NULL),
         if(length(feedback_comment_2) > 2000, 'feedback_comment_2 exceeds max length', NULL)
     ], lambda message: message IS NOT NULL) AS validation_errors
