@@ -1,60 +1,60 @@
 """The identity of a payload: its canonical JSON text, the hash of that text, and the feedback id.
 
-Stored rows are found by this hash, so the text must not change by a single byte. `to_json` cannot produce it: it
-differs in spacing, in how it writes times, and in which characters it escapes.
+Stored rows are found by this hash, so the text must not change by a single byte. It has all payload fields in key
+order, a space after each comma and colon, and a lower-case escape for every character outside U+0020 to U+007E.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thumbtrace.functions.times import SECOND, utc_text
-from thumbtrace.schemas import PAYLOAD, STRING
+from thumbtrace.functions.text import ascii_lower
+from thumbtrace.schemas import PAYLOAD
 
 # A feedback id is this prefix and so many leading digits of the payload hash.
 FEEDBACK_ID_PREFIX = "fb_"
 FEEDBACK_ID_DIGITS = 16
 
-# The control characters for which JSON has a short escape.
-_SHORT_ESCAPES = {"\b": r"\b", "\t": r"\t", "\n": r"\n", "\f": r"\f", "\r": r"\r"}
-
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "writeNonAsciiCharacterAsCodePoint": "true",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
+}
 
-def canonical_payload(client_time: Column) -> Column:
-    """The row's payload columns as key-sorted, ASCII-only JSON. `client_time` is its `timestamp` as an instant."""
-    values = {name: _quoted(name) if kind == STRING else F.col(name).cast("string") for name, kind in PAYLOAD.items()}
-    values["timestamp"] = _quoted_time(client_time)
-    null = F.lit("null")
-    members = [F.concat(F.lit(f'"{name}": '), F.coalesce(values[name], null)) for name in sorted(values)]
-    return _ascii_only(F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}")))
 
+def client_time() -> Column:
+    """The instant of the `timestamp` column, in a stored row or in a valid submission, whose text has a zone."""
+    return F.col("timestamp").try_cast("timestamp")
 
-def payload_hash(canonical_text: Column | str) -> Column:
-    """SHA-256 in lower-case hex."""
-    return F.sha2(canonical_text, 256)
 
+@cache
+def sorted_json() -> Column:
+    """The row's payload columns as JSON that is canonical but for the spelling of its escapes."""
+    fields = [client_time().alias(name) if name == "timestamp" else name for name in sorted(PAYLOAD)]
+    compact = F.to_json(F.struct(*fields), _JSON_OPTIONS)
+    # Quotes within a value are escaped, so neither pattern can match there.
+    timed = F.regexp_replace(compact, r'(,"timestamp":"[^."]+)\.000000', "$1")
+    return F.regexp_replace(F.regexp_replace(timed, r',("\w+":)', ", $1 "), r'\A\{"\w+":', "$0 ")
 
-def feedback_id(digest: Column | str) -> Column:
-    """The short id that clients are told. Deduplication uses the whole hash."""
-    return F.concat(F.lit(FEEDBACK_ID_PREFIX), F.substring(digest, 1, FEEDBACK_ID_DIGITS))
 
+def with_canonical_escapes(text: Column) -> Column:
+    """JSON text with its hex digits in lower case, and with U+007F escaped too. Most texts need neither."""
 
-def _quoted(name: str) -> Column:
-    return F.expr(rf"""concat('"', replace(replace(`{name}`, '\\', '\\\\'), '"', '\\"'), '"')""")
+    def respelled(token: Column) -> Column:
+        return F.when(token.startswith("\\u"), ascii_lower(token)).when(token == "\x7f", "\\u007f").otherwise(token)
 
+    tokens = F.regexp_extract_all(text, F.lit(r"(?:\\u....)++|\\.|\x7f|[^\\\x7f]+"), 0)
+    affected = text.contains("\\u") | text.contains("\x7f")
+    return F.when(affected, F.array_join(F.transform(tokens, respelled), "")).otherwise(text)
 
-def _quoted_time(instant: Column) -> Column:
-    micros = F.pmod(F.unix_micros(instant), F.lit(SECOND))
-    fraction = F.when(micros == 0, "").otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
-    return F.concat(F.lit('"'), utc_text(F.unix_seconds(instant)), fraction, F.lit('+00:00"'))
 
+def payload_hash(canonical_text: Column | str) -> Column:
+    """SHA-256 in lower-case hex."""
+    return F.sha2(canonical_text, 256)
 
-def _ascii_only(text: Column) -> Column:
-    """Escape every character outside U+0020 to U+007E. Most texts have none, and are a single run."""
-    short_escapes = F.create_map(*(F.lit(part) for pair in _SHORT_ESCAPES.items() for part in pair))
-
-    def escaped(run: Column) -> Column:
-        code_units = F.translate(F.hex(F.encode(run, "UTF-16BE")), "ABCDEF", "abcdef")
-        escape = F.coalesce(F.try_element_at(short_escapes, run), F.regexp_replace(code_units, "....", r"\\u$0"))
-        return F.when(F.ascii(run).between(0x20, 0x7E), run).otherwise(escape)
 
-    runs = F.regexp_extract_all(text, F.lit(r"[ -~]+|[^\x00-~]+|[\x00-\x1f]"), 0)
-    return F.array_join(F.transform(runs, escaped), "")
+def feedback_id(digest: Column | str) -> Column:
+    """The short id that clients are told. Deduplication uses the whole hash."""
+    return F.concat(F.lit(FEEDBACK_ID_PREFIX), F.substring(digest, 1, FEEDBACK_ID_DIGITS))

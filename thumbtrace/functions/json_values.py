@@ -1,9 +1,12 @@
-"""Typed readings of a JSON value held as a variant. Each gives null for a value that it does not accept."""
+"""Typed readings of JSON values. Each gives null for a value that it does not accept.
+
+The lenient readings take the value as `text`, and whether it was `quoted`, that is, sent as a JSON string.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thumbtrace.functions.times import parse_iso_time, utc_text
+from thumbtrace.functions.times import is_iso_time, utc_text
 
 # Words that clients send in place of a JSON boolean, in any case.
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
@@ -13,47 +16,33 @@ FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 MAX_EPOCH_SECONDS = 20_000_000_000
 
 
-def _read(value: Column, json_types: str, data_type: str) -> Column:
-    has_type = F.regexp_like(F.schema_of_variant(value), F.lit(rf"\A({json_types})"))
-    return F.when(has_type, F.try_variant_get(value, "$", data_type))
-
-
-def json_string(value: Column) -> Column:
+def json_string(variant: Column) -> Column:
     """A JSON string. Numbers and objects are not turned into text."""
-    return _read(value, "STRING", "string")
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
-def json_integer(value: Column) -> Column:
+def json_integer(variant: Column) -> Column:
     """A number written without fraction or exponent."""
-    return _read(value, "BIGINT", "bigint")
-
-
-def json_number(value: Column) -> Column:
-    """Any JSON number, as a double."""
-    return _read(value, "BIGINT|DECIMAL|DOUBLE", "double")
+    return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("bigint"))
 
 
-def lenient_number(value: Column) -> Column:
+def lenient_number(text: Column, quoted: Column) -> Column:
     """A number, or a string of digits with optional minus and fraction."""
-    text = json_string(value)
-    return F.coalesce(json_number(value), F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double")))
+    return F.when(~quoted | text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double"))
 
 
-def lenient_boolean(value: Column) -> Column:
+def lenient_boolean(text: Column, quoted: Column) -> Column:
     """A boolean, the number 0 or 1, or one of the words for yes and no."""
-    text, number = json_string(value), json_number(value)
 
     def spelled(words: tuple[str, ...]) -> Column:
         return text.rlike(rf"(?i)\A({'|'.join(words)})\z")
 
-    return F.coalesce(
-        _read(value, "BOOLEAN", "boolean"),
-        F.when((number == 1) | spelled(TRUE_WORDS), True).when((number == 0) | spelled(FALSE_WORDS), False),
-    )
+    number = F.when(~quoted, text.try_cast("double"))
+    return F.when(spelled(TRUE_WORDS), True).when(spelled(FALSE_WORDS), False).when(number.isin(0, 1), number == 1)
 
 
-def lenient_time_text(value: Column) -> Column:
+def lenient_time_text(text: Column, is_integer: Column) -> Column:
     """ISO time text as it was sent, or whole epoch seconds written as `YYYY-MM-DDThh:mm:ssZ`."""
-    text, seconds = json_string(value), json_integer(value)
+    seconds = text.try_cast("bigint")
     written = F.concat(F.translate(utc_text(seconds), " ", "T"), F.lit("Z"))
-    return F.when(F.isnotnull(parse_iso_time(text)), text).when(seconds.between(0, MAX_EPOCH_SECONDS), written)
+    return F.when(is_iso_time(text), text).when(is_integer & seconds.between(0, MAX_EPOCH_SECONDS), written)

@@ -33,7 +33,8 @@ def matches_at_start(text: Column, pattern: str) -> Column:
 
 def labels_where(conditions: dict[str, Column]) -> Column:
     """The labels whose condition holds, as an array in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+    # Unlike `array_compact`, `array_remove` lets Spark generate code for the conditions.
+    return F.array_remove(F.array(*(F.when(holds, label).otherwise("") for label, holds in conditions.items())), "")
 
 
 def first_label_where(conditions: dict[str, Column]) -> Column:

@@ -69,20 +69,21 @@ def utc_text(epoch_seconds: Column) -> Column:
     return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * epoch_seconds).cast("string")
 
 
-def has_zone(text: Column) -> Column:
-    """Whether ISO time text ends in `Z` or an offset."""
-    return text.rlike(_ZONE + r"\z")
+def is_iso_time(text: Column, zone_required: bool = False) -> Column:
+    """Whether the text is a real date and time in ISO form.
+
+    Spark's cast alone would also take a bare year or padded text, so it is only asked whether the date exists.
+    """
+    zone = _ZONE if zone_required else f"{_ZONE}?"
+    return text.rlike(rf"\A{_DATE}[T ]{_TIME}{zone}\z") & F.isnotnull(text.substr(1, 10).try_cast("date"))
 
 
 def has_zero_offset(text: Column) -> Column:
     """Whether ISO time text is written on the UTC clock."""
-    return text.rlike(r"(Z|[+-]00:00)\z")
+    return text.endswith("Z") | text.endswith("+00:00") | text.endswith("-00:00")
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The instant that ISO time text names, UTC if it has no zone. Any other text gives null.
-
-    Spark's cast alone would also take a bare year or padded text, so the shape is checked first.
-    """
-    zoned = F.when(has_zone(text), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(rf"\A{_DATE}[T ]{_TIME}{_ZONE}?\z"), zoned.try_cast("timestamp"))
+    """The instant that ISO time text names, UTC if it has no zone. Any other text gives null."""
+    zoned = F.when(text.rlike(rf"{_ZONE}\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(is_iso_time(text), zoned.try_cast("timestamp"))

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.envelope import correlation_id, quota_keys
-from thumbtrace.functions.identity import feedback_id, payload_hash
+from thumbtrace.functions.identity import client_time, feedback_id, payload_hash
 from thumbtrace.functions.outcomes import ACCEPTED, quota_rejection, refusing_tier, rejection
-from thumbtrace.functions.times import parse_iso_time
-from thumbtrace.operators.deduplication import stored_payloads, submitted_text, with_receipts
+from thumbtrace.operators.deduplication import stored_payloads, with_canonical_payload, with_receipts
 from thumbtrace.operators.gates import STORED_PAYLOAD
 from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.linking import link_at_ingest
@@ -22,6 +21,7 @@ from thumbtrace.operators.uniqueness import stored_under_uniqueness
 from thumbtrace.operators.validation import validate
 from thumbtrace.schemas import ARRIVAL, FEEDBACK, LINK, OUTCOMES, PAYLOAD
 from thumbtrace.settings import STRICT, WARN, IdPolicies, Quotas
+from thumbtrace.sources.inputs import spread
 from thumbtrace.sources.scratch import Scratch
 
 # All that the gates need to know of a valid request. Comments stay out of their shuffles.
@@ -34,17 +34,19 @@ def screen(requests: DataFrame) -> DataFrame:
     Requests have either a JSON `body` or the payload columns. A request has no key for a quota tier that it cannot
     reach. The authorization header is not passed on.
     """
+    keys = quota_keys()
+    sender = {"ip_key": keys["ip"], "token_key": keys["token"], "correlation_id": correlation_id()}
+    requests = spread(requests.withColumns(sender).drop("auth_header", "client_ip"), "submission_id")
     if "body" in requests.columns:
-        parsed = parse_bodies(requests).withColumn("body", F.expr("if(parse_error IS NULL, NULL, body)"))
+        parsed = parse_bodies(requests)
     else:
         parsed = requests.selectExpr("*", "string(NULL) AS body", "string(NULL) AS parse_error")
-    reaches = {"ip": F.isnull("parse_error"), "token": F.isnull("parse_error"), "user": F.col("is_valid")}
     derived = {
-        **{f"{tier}_key": F.when(reaches[tier], key) for tier, key in quota_keys().items()},
-        "correlation_id": correlation_id(),
-        "payload_hash": F.when(F.col("is_valid"), payload_hash(submitted_text())),
+        **{name: F.when(F.isnull("parse_error"), F.col(name)) for name in ("ip_key", "token_key")},
+        "user_key": F.when(F.col("is_valid"), keys["user"]),
+        "payload_hash": F.when(F.col("is_valid"), payload_hash("canonical_payload")),
     }
-    return validate(parsed).withColumns(derived).drop("auth_header", "client_ip")
+    return with_canonical_payload(validate(parsed)).withColumns(derived).drop("canonical_payload")
 
 
 def decide(
@@ -95,7 +97,7 @@ def new_feedback(screened: DataFrame, outcomes: DataFrame) -> DataFrame:
     """A row of the feedback table for each request that was accepted and was no duplicate."""
     stored = outcomes.where("NOT was_duplicate").select("submission_id", "feedback_id", *LINK)
     rows = screened.drop("validation_errors").join(stored, "submission_id")
-    times = {"timestamp": parse_iso_time(F.col("timestamp")), "ingested_at": F.col("received_at")}
+    times = {"timestamp": client_time(), "ingested_at": F.col("received_at")}
     return rows.withColumns(times).to(FEEDBACK)
 
 

@@ -1,27 +1,23 @@
 """Recognizing a payload that was sent or stored before."""
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbtrace.functions.identity import canonical_payload, feedback_id, payload_hash
-from thumbtrace.functions.times import parse_iso_time
+from thumbtrace.functions.identity import feedback_id, payload_hash, sorted_json, with_canonical_escapes
 from thumbtrace.operators.joins import lookup, needed_by
 from thumbtrace.operators.validation import valid_only
 
 
-@cache
-def submitted_text() -> Column:
-    """The canonical text of a valid submission's payload."""
-    return canonical_payload(parse_iso_time(F.col("timestamp")))
+def with_canonical_payload(rows: DataFrame) -> DataFrame:
+    """Add `canonical_payload`, the text whose hash identifies a valid submission or a stored row."""
+    drafted = rows.withColumn("canonical_payload", sorted_json())
+    return drafted.withColumn("canonical_payload", with_canonical_escapes(F.col("canonical_payload")))
 
 
 def identify(submissions: DataFrame) -> DataFrame:
     """The valid submissions, with `canonical_payload`, `payload_hash` and `feedback_id`."""
     return (
-        valid_only(submissions)
-        .withColumn("canonical_payload", submitted_text())
+        with_canonical_payload(valid_only(submissions))
         .withColumn("payload_hash", payload_hash("canonical_payload"))
         .withColumn("feedback_id", feedback_id("payload_hash"))
     )

@@ -80,9 +80,10 @@ def judge(
 
     A step is one request, or stands for `size` requests between `at` and `last_at`.
     """
+    names = ("lane", "at", "last_at", "size", *details)
     current_lane = gate = None
     for batch in batches:
-        columns = [batch.column(name).to_pylist() for name in ("lane", "at", "last_at", "size", *details)]
+        columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in names]
         verdicts = []
         for lane, *step in zip(*columns):
             if lane != current_lane:

@@ -25,3 +25,9 @@ def needed_by(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     one narrow scan of the large table and no shuffle of it. With many rows the grouping comes first.
     """
     return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
+
+
+def with_presence(rows: DataFrame, distinct_keys: DataFrame, flag: str) -> DataFrame:
+    """Add a boolean that tells whether the row's key is among the distinct keys."""
+    found = lookup(rows, distinct_keys.withColumn(flag, F.lit(True)), *distinct_keys.columns)
+    return found.withColumn(flag, F.isnotnull(flag))

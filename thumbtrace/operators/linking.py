@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thumbtrace import schemas
 from thumbtrace.functions.text import is_given
-from thumbtrace.operators.joins import lookup, needed_by
+from thumbtrace.operators.joins import lookup, needed_by, with_presence
 from thumbtrace.operators.traces import request_time, tracking_candidates, tracking_id_in
 from thumbtrace.schemas import FEEDBACK_KEY, LINK, NO_MATCH
 
@@ -32,6 +32,12 @@ def storable_count(match_count: Column) -> Column:
     return F.least(match_count, F.lit(2**31 - 1)).cast("int")
 
 
+def with_trace_known(rows: DataFrame, traces: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add `trace_known`: whether the row's `trace_id` occurs in the traces and, if that is given, in `among`."""
+    known = needed_by(traces.select("trace_id").distinct(), rows if among is None else among, "trace_id")
+    return with_presence(rows, known, "trace_known")
+
+
 def link_at_ingest(submissions: DataFrame, traces: DataFrame | None, among: DataFrame | None = None) -> DataFrame:
     """Add the four link columns to each submission, judging by the raw trace log.
 
@@ -44,11 +50,10 @@ def link_at_ingest(submissions: DataFrame, traces: DataFrame | None, among: Data
         return submissions.withColumn("link", link).select(*submissions.columns, "link.*")
 
     asking = submissions if among is None else among
-    known = needed_by(traces.select("trace_id").where("trace_id != ''").distinct(), asking, "trace_id")
     tagged = traces.select(
         "trace_id", tracking_id_in(traces, "tags").alias("tracking_id"), request_time(traces).alias("request_time")
     )
-    found = lookup(submissions, known.withColumn("trace_known", F.lit(True)), "trace_id")
+    found = with_trace_known(submissions, traces.where("trace_id != ''"), among)
     found = lookup(found, needed_by(tracking_candidates(tagged), asking, "tracking_id"), "tracking_id")
     link = (
         F.when(F.col("trace_known"), trace_link())
@@ -64,21 +69,14 @@ def unmatched(feedback: DataFrame) -> DataFrame:
     return feedback.where(f"link_mode = '{NO_MATCH}'").select(*FEEDBACK_KEY, "trace_id", "tracking_id")
 
 
-def links_by_trace_id(waiting: DataFrame, traces: DataFrame, reconciled: bool = False) -> DataFrame:
+def links_by_trace_id(waiting: DataFrame, traces: DataFrame) -> DataFrame:
     """A link for each waiting row whose `trace_id` occurs in the traces."""
-    known = needed_by(traces.select("trace_id").distinct(), waiting, "trace_id")
-    return _as_changes(lookup(waiting, known, "trace_id", how="left_semi"), trace_link(reconciled))
+    return _as_changes(with_trace_known(waiting, traces).where("trace_known"), trace_link())
 
 
-def links_by_tracking_id(
-    waiting: DataFrame, index: DataFrame, among: DataFrame | None = None, reconciled: bool = False
-) -> DataFrame:
-    """A link for each waiting row whose `tracking_id` is indexed and, if `among` is given, also occurs there.
-
-    Count and target come from the whole index either way.
-    """
-    candidates = needed_by(tracking_candidates(index), waiting if among is None else among, "tracking_id")
-    return _as_changes(lookup(waiting, candidates, "tracking_id", how="inner"), tracking_link(reconciled))
+def links_by_tracking_id(waiting: DataFrame, index: DataFrame) -> DataFrame:
+    """A link for each waiting row whose `tracking_id` occurs in these rows of the index."""
+    return _as_changes(lookup(waiting, tracking_candidates(index), "tracking_id", how="inner"), tracking_link())
 
 
 def apply_links(feedback: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,31 +5,26 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thumbtrace.functions.json_values import json_string, lenient_boolean, lenient_number, lenient_time_text
+from thumbtrace.functions.json_values import lenient_boolean, lenient_number, lenient_time_text
 from thumbtrace.functions.text import first_label_where
-from thumbtrace.schemas import PAYLOAD, REQUIRED_FIELDS
+from thumbtrace.schemas import PAYLOAD, REQUIRED_FIELDS, SCORE_FIELDS
 
-# The payload fields that take more than JSON strings.
-_LENIENT_FIELDS = {
-    "feedback_boolean": lenient_boolean,
-    "feedback_score_1": lenient_number,
-    "feedback_score_2": lenient_number,
-    "timestamp": lenient_time_text,
-}
+_PAYLOAD_AS_TEXT = f"struct<{', '.join(f'{name}: string' for name in PAYLOAD)}>"
 
 
-def with_json_members(rows: DataFrame, text: str) -> DataFrame:
-    """Add `members`, a map from key to variant. It is null unless the text is one JSON object without repeated keys.
+def with_json(rows: DataFrame, text: str) -> DataFrame:
+    """Add `json`, a variant. It is null unless the text is exactly one JSON value without repeated keys.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed as the first element of an
     array whose second element is the text's own digest: the parser reaches that only if nothing stands in between.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
-    is_whole = F.try_variant_get("_parsed", "$[1]", "string") == F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), "_digest", F.lit('"]'))
+    is_whole = F.variant_get("json", "$[1]", "string") == F.col("_digest")
     return (
-        rows.withColumn("_parsed", F.try_parse_json(sealed))
-        .withColumn("members", F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "map<string,variant>")))
-        .drop("_parsed")
+        rows.withColumn("_digest", F.md5(text))
+        .withColumn("json", F.try_parse_json(sealed))
+        .withColumn("json", F.when(is_whole, F.variant_get("json", "$[0]", "variant")))
+        .drop("_digest")
     )
 
 
@@ -37,14 +32,24 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add `parse_error` and the payload columns, which are all null after an error. Works on streams too.
 
     Parsing is strict on keys and lenient on values. The error is the first that applies of `malformed`,
-    `unknown_field`, `missing_field` and `wrong_type`.
+    `unknown_field`, `missing_field` and `wrong_type`. The `body` is kept only where there is an error.
     """
+    envelope = [name for name in requests.columns if name != "body"]
+    # Taking all values and all types in one call each is several times faster than asking field by field.
+    unpacked = {
+        "keys": F.map_keys(F.try_variant_get("json", "$", "map<string, variant>")),
+        "sent": F.try_variant_get("json", "$", _PAYLOAD_AS_TEXT),
+        "types": F.schema_of_variant("json"),
+    }
     return (
-        with_json_members(requests, "body")
-        .withColumns(_readings())
+        with_json(requests, "body")
+        .withColumns(unpacked)
+        .select("*", "sent.*")
+        .withColumns(_lenient_fields())
         .withColumn("parse_error", _parse_error())
         .selectExpr(
-            *requests.columns,
+            *envelope,
+            "if(parse_error IS NULL, NULL, body) AS body",
             "parse_error",
             *(f"if(parse_error IS NULL, {name}, NULL) AS {name}" for name in PAYLOAD),
         )
@@ -52,19 +57,29 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
 
 
 @cache
-def _readings() -> dict[str, Column]:
-    readings = {name: _LENIENT_FIELDS.get(name, json_string)(F.expr(f"members['{name}']")) for name in PAYLOAD}
-    return {**readings, "keys_with_value": F.expr("map_keys(map_filter(members, (k, v) -> NOT is_variant_null(v)))")}
+def _lenient_fields() -> dict[str, Column]:
+    """The readings of the fields that take more than JSON strings. `types` reads like `OBJECT<pims: STRING>`."""
+
+    def sent_as(name: str, json_type: str) -> tuple[Column, Column]:
+        return F.col(f"sent.{name}"), F.col("types").contains(f"{name}: {json_type}")
+
+    return {
+        "feedback_boolean": lenient_boolean(*sent_as("feedback_boolean", "STRING")),
+        **{name: lenient_number(*sent_as(name, "STRING")) for name in SCORE_FIELDS},
+        "timestamp": lenient_time_text(*sent_as("timestamp", "BIGINT")),
+    }
 
 
 @cache
 def _parse_error() -> Column:
-    values_read = F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in PAYLOAD))
+    lenient = list(_lenient_fields())
+    has_unread_value = F.expr(" OR ".join(f"({name} IS NULL AND sent.{name} IS NOT NULL)" for name in lenient))
+    has_other_than_string = F.col("types").rlike(f": (?!STRING|VOID)(?<!({'|'.join(lenient)}): )")
     return first_label_where(
         {
-            "malformed": F.isnull("members"),
-            "unknown_field": F.size(F.array_except(F.map_keys("members"), F.lit(list(PAYLOAD)))) > 0,
-            "missing_field": F.size(F.array_except(F.lit(list(REQUIRED_FIELDS)), "keys_with_value")) > 0,
-            "wrong_type": values_read < F.size("keys_with_value"),
+            "malformed": F.isnull("keys"),
+            "unknown_field": F.size(F.array_except("keys", F.lit(list(PAYLOAD)))) > 0,
+            "missing_field": F.expr(" OR ".join(f"sent.{name} IS NULL" for name in REQUIRED_FIELDS)),
+            "wrong_type": has_unread_value | has_other_than_string,
         }
     )

@@ -48,7 +48,9 @@ def deletions(feedback: DataFrame, requests: DataFrame, now: datetime) -> DataFr
         .where("NOT refused AND NOT dry_run")
         .groupBy(*SCOPE, "min_age")
         .agg(F.expr("min(struct(requested_at, purge_id)) AS request"))
-        .withColumns({"request": F.min("request").over(by_age), "next_age": F.lead("min_age").over(by_age)})
+        .withColumn("first_so_far", F.min("request").over(by_age))
+        .where("request = first_so_far")
+        .withColumn("next_age", F.lead("min_age").over(by_age))
     )
     return (
         lookup(_in_every_scope(feedback, now), ranges, *SCOPE, how="inner")

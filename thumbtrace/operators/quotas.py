@@ -97,9 +97,9 @@ def rate_limit(
     return requests.join(check.refusals, "submission_id", "left").fillna({"retry_after": 0})
 
 
-def still_counting(admissions: DataFrame, window_seconds: int) -> DataFrame:
-    """The admissions that can still count against a request that arrives after all of them."""
-    latest = admissions.select(F.max(F.unix_micros("received_at"))).scalar()
+def still_counting(admissions: DataFrame, handled: DataFrame, window_seconds: int) -> DataFrame:
+    """The admissions that can still count against a request that arrives after the `handled` ones."""
+    latest = F.coalesce(handled.select(F.max(F.unix_micros("received_at"))).scalar(), F.unix_micros("received_at"))
     return admissions.where(F.unix_micros("received_at") >= latest - window_seconds * SECOND)
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.times import HOUR, period_start
@@ -31,26 +31,33 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch
     )
 
 
-def among_earliest(rows: DataFrame, time: str, unique_id: str, count: int, scratch: Scratch) -> Column | None:
-    """A condition that holds for the first `count` rows by time and id, or None if there are no more than that.
+def among_earliest(
+    rows: DataFrame, time: str, unique_id: str, count: int, scratch: Scratch, at_most: int | None = None
+) -> Column:
+    """A condition that, of these rows, holds for the first `count` by time and id.
 
     Counts per hour show in which hour the limit falls, and only that hour is sorted. Unlike a sort with a limit, this
-    leaves the chosen rows where they are.
+    leaves the chosen rows where they are. Knowing that there are `at_most` so many rows may save either step.
     """
-    if count == 0:
-        return F.lit(False)
+    if count == 0 or (at_most is not None and at_most <= count):
+        return F.lit(count > 0)
     at = F.unix_micros(time)
-    marks = rows.select(period_start(at, HOUR).alias("hour"), at.alias("at"), unique_id)
-    wanted = count
-    for hour, size in sorted(marks.groupBy("hour").count().collect()):
-        if size > wanted:
-            first_out = _row_at(marks.where(F.col("hour") == hour), size, wanted + 1, unique_id, scratch)
-            return (at < first_out["at"]) | ((at == first_out["at"]) & (F.col(unique_id) < first_out[unique_id]))
-        wanted -= size
-    return None
+    marks = rows.select(period_start(at, HOUR).alias("hour"), at.alias("at"), F.col(unique_id).alias("id"))
+    first_out = _mark_at(marks, count + 1, at_most, scratch)
+    if first_out is None:
+        return F.lit(True)
+    return (at < first_out.at) | ((at == first_out.at) & (F.col(unique_id) < first_out.id))
 
 
-def _row_at(marks: DataFrame, size: int, place: int, unique_id: str, scratch: Scratch):
-    if size <= hot_key_rows(marks.sparkSession):
-        return marks.orderBy("at", unique_id).offset(place - 1).first()
-    return numbered(marks, ["hour"], ["at", unique_id], scratch).where(F.col("place") == place).first()
+def _mark_at(marks: DataFrame, place: int, at_most: int | None, scratch: Scratch) -> Row | None:
+    one_task = hot_key_rows(marks.sparkSession)
+    if at_most is not None and at_most <= one_task:
+        return marks.orderBy("at", "id").offset(place - 1).first()
+    for hour, size in sorted(marks.groupBy("hour").count().collect()):
+        if size >= place:
+            in_hour = marks.where(F.col("hour") == hour)
+            if size <= one_task:
+                return _mark_at(in_hour, place, size, scratch)
+            return numbered(in_hour, ["hour"], ["at", "id"], scratch).where(F.col("place") == place).first()
+        place -= size
+    return None

@@ -1,45 +1,73 @@
-"""Linking feedback that was stored before its trace could be found."""
+"""Linking feedback that was stored before its trace could be found.
+
+These operators work on waiting rows that carry their new link in a struct `link`. It is null until a pass sets it,
+and no later pass changes it.
+"""
 
 from datetime import datetime
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.times import HOUR, time_before
 from thumbtrace.operators.joins import lookup, needed_by
-from thumbtrace.operators.linking import links_by_trace_id, links_by_tracking_id, trace_link, tracking_link
+from thumbtrace.operators.linking import trace_link, tracking_link, with_trace_known
 from thumbtrace.operators.ranking import among_earliest
 from thumbtrace.operators.traces import tracking_candidates
-from thumbtrace.schemas import FEEDBACK_KEY, LINK_CHANGES
-from thumbtrace.settings import Backlog
-from thumbtrace.sources.inputs import no_rows
+from thumbtrace.schemas import FEEDBACK_KEY, LINK, schema
 from thumbtrace.sources.scratch import Scratch
 
 # The ids by which a reconciliation tries to link, in order.
 JOIN_KEYS = ("trace_id", "tracking_id")
 
 
-def within_lookback(waiting: DataFrame, lookback_hours: int | None, now: datetime) -> DataFrame:
-    """The rows ingested no earlier than so many hours before `now`."""
-    if lookback_hours is None:
-        return waiting
-    return waiting.where(F.col("ingested_at") >= time_before(now, lookback_hours * HOUR))
+def is_recent(lookback_hours: int | None, now: datetime) -> Column:
+    """Whether a row was ingested no earlier than so many hours before `now`."""
+    return F.lit(True) if lookback_hours is None else F.col("ingested_at") >= time_before(now, lookback_hours * HOUR)
+
+
+def without_links(waiting: DataFrame) -> DataFrame:
+    """The waiting rows, ready for their first pass."""
+    return waiting.withColumn("link", F.lit(None).cast(schema(**LINK)))
+
+
+def offer_link(rows: DataFrame, link: Column, to: Column) -> DataFrame:
+    """Set the link on the rows that meet the condition and have none yet."""
+    return rows.withColumn("link", F.coalesce("link", F.when(to, link)))
+
 
+def new_links(rows: DataFrame) -> DataFrame:
+    """The key and the four link columns of each row that a pass has linked."""
+    return rows.where("link IS NOT NULL").select(*FEEDBACK_KEY, "link.*")
 
-def take_backlog(waiting: DataFrame, join_key: str, backlog: Backlog, now: datetime, scratch: Scratch) -> DataFrame:
-    """The oldest recent rows that have this id. The cap applies before matching, so rows that never match use it up."""
-    recent = within_lookback(waiting, backlog.lookback_hours, now).where(F.isnotnull(join_key))
-    if backlog.max_rows is None:
-        return recent
-    reached = among_earliest(recent, *FEEDBACK_KEY, backlog.max_rows, scratch)
-    return recent if reached is None else scratch.keep(recent.where(reached))
 
+def taken_up(
+    rows: DataFrame, join_key: str, eligible: Column, max_rows: int | None, scratch: Scratch, at_most: int | None = None
+) -> Column:
+    """Whether a row is among the `max_rows` oldest that are eligible, still unlinked and have this id.
 
-def backlog_queues(waiting: DataFrame, lookback_hours: int, max_rows: int, now: datetime, scratch: Scratch) -> DataFrame:
-    """What each pass of a reconciliation would take up now, numbered from the oldest."""
+    The cap applies before matching, so rows that never match use it up. Knowing that there are `at_most` so many rows
+    saves counting them.
+    """
+    queued = eligible & F.isnull("link") & F.isnotnull(join_key)
+    if max_rows is None:
+        return queued
+    return queued & among_earliest(rows.where(queued), *FEEDBACK_KEY, max_rows, scratch, at_most)
+
+
+def reconcile(rows: DataFrame, join_key: str, backlog: Column) -> DataFrame:
+    """One reconciling pass over rows that have been looked up in the index by this id."""
+    if join_key == "trace_id":
+        return offer_link(rows, trace_link(reconciled=True), backlog & F.col("trace_known"))
+    return offer_link(rows, tracking_link(reconciled=True), backlog & F.isnotnull("match_count"))
+
+
+def backlog_queues(recent: DataFrame, max_rows: int, scratch: Scratch) -> DataFrame:
+    """Which of the recent waiting rows each pass of a reconciliation would take up now, numbered from the oldest."""
+    rows, size = scratch.keep_counted(without_links(recent))
     by_trace, by_tracking = (
-        take_backlog(waiting, key, Backlog(lookback_hours, max_rows), now, scratch).select(
+        rows.where(taken_up(rows, key, F.lit(True), max_rows, scratch, size)).select(
             F.lit(key).alias("join_key"), F.col(key).alias("join_value"), *FEEDBACK_KEY
         )
         for key in JOIN_KEYS
@@ -51,69 +79,23 @@ def backlog_queues(waiting: DataFrame, lookback_hours: int, max_rows: int, now:
     )
 
 
-class LinkPasses:
-    """Runs linking passes in turn, each on the rows that the earlier ones left, and gathers their `links`.
-
-    The feedback table is scanned once for all passes. Each pass returns the number of rows that it linked.
-    """
-
-    def __init__(self, waiting: DataFrame, backlog: Backlog, now: datetime, scratch: Scratch) -> None:
-        self._backlog, self._now, self._scratch = backlog, now, scratch
-        self._at_start, self.unmatched_count = scratch.keep_counted(waiting)
-        self.links = no_rows(waiting.sparkSession, LINK_CHANGES)
-
-    def link_by_trace_id(self, delivery: DataFrame) -> int:
-        """Link rows of any age whose claimed trace has just been delivered."""
-        return self._add(links_by_trace_id(self._waiting(), delivery))
-
-    def link_by_tracking_id(self, delivery: DataFrame, index: DataFrame) -> int:
-        """Link rows of any age whose conversation occurs in the delivery."""
-        return self._add(links_by_tracking_id(self._waiting(), index, among=delivery))
-
-    def reconcile_by_trace_id(self, index: DataFrame) -> int:
-        """Link the backlog to traces that were indexed at any time."""
-        return self._add(links_by_trace_id(self._taken_up("trace_id"), index, reconciled=True))
-
-    def reconcile_by_tracking_id(self, index: DataFrame) -> int:
-        """Link the backlog, selected afresh, to conversations that were indexed at any time."""
-        return self._add(links_by_tracking_id(self._taken_up("tracking_id"), index, reconciled=True))
-
-    def _waiting(self) -> DataFrame:
-        return self._at_start.join(self.links, list(FEEDBACK_KEY), "left_anti")
-
-    def _taken_up(self, join_key: str) -> DataFrame:
-        backlog = self._backlog
-        if self.unmatched_count <= (backlog.max_rows or 0):
-            backlog = Backlog(backlog.lookback_hours)
-        return take_backlog(self._waiting(), join_key, backlog, self._now, self._scratch)
-
-    def _add(self, links: DataFrame) -> int:
-        kept, linked = self._scratch.keep_counted(links)
-        self.links = self.links.unionByName(kept)
-        self.unmatched_count -= linked
-        return linked
-
-
-def sweep_repeatedly(waiting: DataFrame, index: DataFrame, max_rows: int, scratch: Scratch) -> DataFrame:
+def sweep_repeatedly(waiting: DataFrame, index: DataFrame, max_rows: int | None, scratch: Scratch) -> DataFrame:
     """Sweep with a fixed cap until a sweep links nothing. Gives each waiting row `sweep_no`, `starved` and `link`.
 
     A row starves if the index could link it, but rows that it cannot link fill the cap first. The index does not
     change between sweeps, so it is consulted once, and each sweep only finds out how far its passes reach.
     """
-    known = needed_by(index.select("trace_id").distinct(), waiting, "trace_id")
     candidates = needed_by(tracking_candidates(index), waiting, "tracking_id")
-    rows = lookup(waiting, known.withColumn("by_trace_id", trace_link(reconciled=True)), "trace_id")
-    rows = lookup(rows, candidates.select("tracking_id", tracking_link(reconciled=True).alias("by_tracking_id")), "tracking_id")
-    rows = scratch.keep(rows.selectExpr("*", "int(NULL) AS sweep_no", "if(false, by_trace_id, NULL) AS link"))
+    rows = lookup(with_trace_known(without_links(waiting), index), candidates, "tracking_id")
+    rows, unlinked = scratch.keep_counted(rows.withColumn("sweep_no", F.lit(None).cast("int")))
 
     for sweep_no in count(1):
         for key in JOIN_KEYS:
-            queued = F.expr(f"link IS NULL AND {key} IS NOT NULL")
-            reached = among_earliest(rows.where(queued), *FEEDBACK_KEY, max_rows, scratch)
-            taken_up = queued if reached is None else queued & reached
-            rows = rows.withColumn("link", F.when(taken_up, F.col(f"by_{key}")).otherwise(F.col("link")))
+            rows = reconcile(rows, key, taken_up(rows, key, F.lit(True), max_rows, scratch, unlinked))
         rows = rows.withColumn("sweep_no", F.expr(f"if(link IS NULL, NULL, coalesce(sweep_no, {sweep_no}))"))
         rows, measured = scratch.keep_measured(rows, linked=F.count_if(F.col("sweep_no") == sweep_no))
+        unlinked -= measured["linked"]
         if not measured["linked"]:
-            starved = "link IS NULL AND coalesce(by_trace_id, by_tracking_id) IS NOT NULL AS starved"
-            return rows.selectExpr(*FEEDBACK_KEY, "sweep_no", starved, "link")
+            break
+    starved = "link IS NULL AND (trace_known OR match_count IS NOT NULL) AS starved"
+    return rows.selectExpr(*FEEDBACK_KEY, "sweep_no", starved, "link")

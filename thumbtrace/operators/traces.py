@@ -44,18 +44,22 @@ def normalize(traces: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def one_row_per_trace(traces: DataFrame, precedence: Sequence[str] = ()) -> DataFrame:
+def one_row_per_trace(traces: DataFrame, precedence: Sequence[str] = (), **totals: Column) -> DataFrame:
     """Of the normalized rows of each trace, the greatest by `precedence`, then request time, then tracking id."""
-    latest = greatest_per_key(traces, ["trace_id"], [*precedence, "request_time", "tracking_id"])
-    return latest.select(*TRACE_INDEX.names, *precedence)
+    latest = greatest_per_key(traces, ["trace_id"], [*precedence, "request_time", "tracking_id"], **totals)
+    return latest.select(*TRACE_INDEX.names, *precedence, *totals)
 
 
-def merge_deliveries(older: DataFrame, traces: DataFrame) -> DataFrame:
-    """The index that results from merging each `batch_no` of the trace log, in turn, into older normalized rows.
+def merge_deliveries(older: DataFrame | None, traces: DataFrame) -> DataFrame:
+    """The index that results from merging each `batch_no` of a trace log, in turn, into older normalized rows.
 
-    A later delivery replaces a trace even with an earlier time or no tracking id, so one pass finds the end state.
+    A later delivery replaces a trace even with an earlier time or no tracking id, so one pass finds the end state. A
+    log without that column is a single delivery.
     """
-    versions = older.unionByName(normalize(traces, "batch_no"), allowMissingColumns=True)
+    numbered = traces if "batch_no" in traces.columns else traces.withColumn("batch_no", F.lit(1))
+    versions = normalize(numbered, "batch_no")
+    if older is not None:
+        versions = versions.unionByName(older, allowMissingColumns=True)
     return one_row_per_trace(versions, ["batch_no"]).drop("batch_no")
 
 
@@ -64,16 +68,10 @@ def tracking_candidates(traces: DataFrame) -> DataFrame:
 
     Feedback is joined to this and never to the traces themselves, so a hot tracking id multiplies nothing.
     """
-    return (
-        traces.where("tracking_id IS NOT NULL")
-        .groupBy("tracking_id")
-        .agg(F.expr("count(*) AS match_count"), F.expr("max(struct(request_time, trace_id)) AS latest"))
-        .selectExpr(
-            "tracking_id",
-            "match_count",
-            "latest.trace_id AS latest_trace_id",
-            "latest.request_time AS latest_request_time",
-        )
+    tracked = traces.where("tracking_id IS NOT NULL")
+    latest = greatest_per_key(tracked, ["tracking_id"], ["request_time", "trace_id"], match_count=F.count("*"))
+    return latest.selectExpr(
+        "tracking_id", "match_count", "trace_id AS latest_trace_id", "request_time AS latest_request_time"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.text import is_blank, labels_where
-from thumbtrace.functions.times import has_zero_offset, has_zone, parse_iso_time
+from thumbtrace.functions.times import has_zero_offset, is_iso_time
 from thumbtrace.schemas import COMMENT_FIELDS, SCORE_FIELDS
 
 # The limits of the payload format. Lengths count code points.
@@ -35,19 +35,19 @@ def score_in_range(name: str) -> Column:
     return F.expr(f"{name} BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE}")
 
 
-@cache
 def _rules() -> dict[str, Column]:
     """The message that clients are told, and when. Clients rely on the wording and on the order."""
     sent_at = F.col("timestamp")
-    zoned = F.isnotnull(parse_iso_time(sent_at)) & has_zone(sent_at)
+    zoned = is_iso_time(sent_at, zone_required=True)
     version = F.coalesce("schema_version", F.lit(""))
+    score_range = f"{LOWEST_SCORE} and {HIGHEST_SCORE}"
     return {
         f"schema_version must be one of {SCHEMA_VERSIONS}": ~version.isin(SCHEMA_VERSIONS),
         **{f"{name} is required": is_blank(F.col(name)) for name in ("tracking_id", "pims")},
         "timestamp must include timezone (ISO-8601 UTC)": ~zoned,
         "timestamp must be UTC (ISO-8601 with Z)": ~has_zero_offset(sent_at) & zoned,
         **{f"{name} exceeds max length {LONGEST_NAME}": F.length(name) > LONGEST_NAME for name in NAME_FIELDS},
-        **{f"{name} must be between {LOWEST_SCORE} and {HIGHEST_SCORE}": ~score_in_range(name) for name in SCORE_FIELDS},
+        **{f"{name} must be between {score_range}": ~score_in_range(name) for name in SCORE_FIELDS},
         **{f"{name} exceeds max length": F.length(name) > LONGEST_COMMENT for name in COMMENT_FIELDS},
     }
 

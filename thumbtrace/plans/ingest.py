@@ -64,4 +64,4 @@ class Ingest:
     def answer(self, screened: DataFrame, scratch: Scratch, spent: DataFrame | None = None) -> DataFrame:
         """The outcomes of screened requests against the tables as they are now. Stores nothing."""
         traces = read_input(self.spark, self.traces) if self.traces else None
-        return decide(screened, self.feedback_table.read(), traces, self.quotas, self.policies, scratch, spent)
+        return decide(screened, self.feedback_table.payloads(), traces, self.quotas, self.policies, scratch, spent)

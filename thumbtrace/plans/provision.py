@@ -20,7 +20,6 @@ def compact_tables(spark: SparkSession, feedback: str, index: str) -> list[str]:
     """
     superseded = []
     for table in FeedbackTable(spark, feedback), TraceIndex(spark, index):
-        table.require()
-        table.compact()
+        table.require().compact()
         superseded += table.superseded()
     return superseded

@@ -35,10 +35,9 @@ def purge(
     journal: str | None = None,
 ) -> int:
     """Delete the rows that meet the rule, and return their number. A dry run only counts them."""
-    table = FeedbackTable(spark, feedback)
-    table.require()
+    table = FeedbackTable(spark, feedback).require()
     doomed = matches_rule(rule, now or current_time())
-    matched = table.read().where(doomed).count()
+    matched = table.payloads().where(doomed).count()
     if matched and not dry_run:
         table.rewrite(lambda rows: rows.where(~doomed))
     _record(table, journal, matched_rows=matched, dry_run=dry_run)
@@ -54,10 +53,9 @@ def purge_queue(
     without a condition go to `<report>/refused`.
     """
     spark = requests.sparkSession
-    table = FeedbackTable(spark, feedback)
-    table.require()
+    table = FeedbackTable(spark, feedback).require()
     refused = Table(spark, f"{report}/refused", PURGE_REQUESTS).append(with_conditions(requests).where("refused"))
-    doomed = deletions(table.read(), requests, now or current_time())
+    doomed = deletions(table.payloads(), requests, now or current_time())
     deleted = Table(spark, f"{report}/deleted", DELETIONS).append(doomed)
     matched = deleted.count()
     if matched:

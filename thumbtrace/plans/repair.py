@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thumbtrace.functions.times import current_time
 from thumbtrace.operators.linking import links_by_trace_id, links_by_tracking_id
-from thumbtrace.operators.reconciliation import LinkPasses, sweep_repeatedly, within_lookback
+from thumbtrace.operators.reconciliation import is_recent, new_links, sweep_repeatedly
 from thumbtrace.operators.traces import merge_deliveries, normalize, one_row_per_trace
+from thumbtrace.plans.link_passes import LinkPasses
 from thumbtrace.schemas import FEEDBACK_KEY, LINK
 from thumbtrace.settings import SWEEP_BACKLOG, Backlog
 from thumbtrace.sources.journal import Journal
@@ -32,19 +33,16 @@ def sweep(
     tables = {"feedback_table": feedback, "index_table": index}
     records.record("reconcile_sweep_start", **tables, **vars(backlog))
     with Scratch(spark) as scratch:
-        waiting = within_lookback(feedback_table.unmatched(), backlog.lookback_hours, now)
-        passes = LinkPasses(waiting, backlog, now, scratch)
-        linked = {
-            "reconciled_by_trace_id": passes.reconcile_by_trace_id(index_table.trace_ids()),
-            "reconciled_by_tracking_id": passes.reconcile_by_tracking_id(index_table.read()),
-        }
+        passes = LinkPasses(feedback_table.unmatched(), index_table, backlog, now, scratch)
+        passes.reconcile_by_trace_id()
+        passes.reconcile_by_tracking_id()
         links = feedback_table.link(passes.links)
-    records.record("reconcile_sweep_complete", **tables, **linked)
+    records.record("reconcile_sweep_complete", **tables, **passes.counts)
     return links
 
 
 def sweep_until_stable(
-    spark: SparkSession, feedback: str, index: str, lookback_hours: int, max_rows: int, now: datetime | None = None
+    spark: SparkSession, feedback: str, index: str, backlog: Backlog = SWEEP_BACKLOG, now: datetime | None = None
 ) -> DataFrame:
     """Repeat a capped sweep until it links nothing more.
 
@@ -52,9 +50,9 @@ def sweep_until_stable(
     `starved`. Starved rows are the sign that the cap is too low.
     """
     feedback_table, index_table = _open(spark, feedback, index)
-    waiting = within_lookback(feedback_table.unmatched(), lookback_hours, now or current_time())
-    swept = sweep_repeatedly(waiting, index_table.read(), max_rows, Scratch(spark))
-    feedback_table.link(swept.where("link IS NOT NULL").select(*FEEDBACK_KEY, "link.*"))
+    waiting = feedback_table.unmatched().where(is_recent(backlog.lookback_hours, now or current_time()))
+    swept = sweep_repeatedly(waiting, index_table.read(), backlog.max_rows, Scratch(spark))
+    feedback_table.link(new_links(swept))
     return swept.join(feedback_table.read(), list(FEEDBACK_KEY)).select("feedback_id", "sweep_no", "starved", *LINK)
 
 
@@ -62,8 +60,10 @@ def index_traces(traces: DataFrame, index: str) -> None:
     """Merge a trace log into the index, which is created if absent. Of several deliveries, the last `batch_no` wins."""
     table = TraceIndex(traces.sparkSession, index)
     table.create()
-    precedence = [name for name in ["batch_no"] if name in traces.columns]
-    table.merge(one_row_per_trace(normalize(traces, *precedence), precedence))
+    if table.has_bulk_rows():
+        table.rewrite(lambda rows: merge_deliveries(rows, traces))
+    else:
+        table.upsert(merge_deliveries(None, traces))
 
 
 def rebuild_index(archive: DataFrame, traces: DataFrame, index: str) -> None:
@@ -73,20 +73,16 @@ def rebuild_index(archive: DataFrame, traces: DataFrame, index: str) -> None:
 
 def link_delivered_traces(delivery: DataFrame, feedback: str) -> DataFrame:
     """Link unmatched feedback of any age whose claimed trace is in the delivery. Returns the new links."""
-    table = FeedbackTable(delivery.sparkSession, feedback)
-    table.require()
+    table = FeedbackTable(delivery.sparkSession, feedback).require()
     return table.link(links_by_trace_id(table.unmatched(), delivery))
 
 
 def link_delivered_conversations(delivery: DataFrame, feedback: str, index: str) -> DataFrame:
-    """Link unmatched feedback of any age whose conversation is in an already indexed delivery. Returns the new links."""
+    """Link unmatched feedback of any age whose conversation is in an indexed delivery. Returns the new links."""
     feedback_table, index_table = _open(delivery.sparkSession, feedback, index)
-    delivered = one_row_per_trace(normalize(delivery))
-    return feedback_table.link(links_by_tracking_id(feedback_table.unmatched(), index_table.read(), among=delivered))
+    conversations = index_table.matching(one_row_per_trace(normalize(delivery)), "tracking_id")
+    return feedback_table.link(links_by_tracking_id(feedback_table.unmatched(), conversations))
 
 
 def _open(spark: SparkSession, feedback: str, index: str) -> tuple[FeedbackTable, TraceIndex]:
-    tables = FeedbackTable(spark, feedback), TraceIndex(spark, index)
-    for table in tables:
-        table.require()
-    return tables
+    return FeedbackTable(spark, feedback).require(), TraceIndex(spark, index).require()

@@ -7,6 +7,7 @@ from thumbtrace.operators.deduplication import identify
 from thumbtrace.operators.membership import SUMMARY, summarize, with_membership
 from thumbtrace.operators.parsing import parse_bodies
 from thumbtrace.operators.validation import validate
+from thumbtrace.sources.inputs import spread
 from thumbtrace.sources.tables import Table
 
 
@@ -15,7 +16,7 @@ def triage_bodies(requests: DataFrame, output: str) -> DataFrame:
 
     Returns both as written. Authorization headers are left out.
     """
-    parsed = parse_bodies(requests).withColumn("body", F.expr("if(parse_error IS NULL, NULL, body)"))
+    parsed = parse_bodies(spread(requests.drop("auth_header"), "submission_id"))
     return _write_apart(parsed, "if(parse_error IS NULL, 'parsed', 'unparsable')", output)
 
 
@@ -24,7 +25,7 @@ def triage_submissions(submissions: DataFrame, output: str) -> DataFrame:
 
     Returns both as written. Authorization headers are left out.
     """
-    return _write_apart(validate(submissions), "if(is_valid, 'valid', 'rejected')", output)
+    return _write_apart(validate(submissions.drop("auth_header")), "if(is_valid, 'valid', 'rejected')", output)
 
 
 def store_hash_summary(feedback: DataFrame, summary: str) -> None:
@@ -34,14 +35,14 @@ def store_hash_summary(feedback: DataFrame, summary: str) -> None:
 
 def screen_payloads(submissions: DataFrame, summary: str) -> DataFrame:
     """Each valid `payload_hash`, its `submission_count`, and `maybe_stored`. If false, the payload is surely new."""
-    table = Table(submissions.sparkSession, summary, SUMMARY)
-    table.require()
-    payloads = identify(submissions).groupBy("payload_hash").agg(F.count("*").alias("submission_count"))
+    table = Table(submissions.sparkSession, summary, SUMMARY).require()
+    identified = identify(spread(submissions, "submission_id"))
+    payloads = identified.groupBy("payload_hash").agg(F.count("*").alias("submission_count"))
     return with_membership(payloads, "payload_hash", table.read(), "maybe_stored")
 
 
 def _write_apart(rows: DataFrame, verdict: str, output: str) -> DataFrame:
     """One pass over the input fills both folders."""
-    judged = rows.drop("auth_header").withColumn("verdict", F.expr(verdict))
+    judged = rows.withColumn("verdict", F.expr(verdict))
     judged.write.partitionBy("verdict").parquet(output)
     return rows.sparkSession.read.schema(judged.schema).parquet(output)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thumbtrace.operators.traces import merge_deliveries, normalize
-from thumbtrace.queries.dataset import AS_OF, Dataset
+from thumbtrace.queries.dataset import Dataset
 from thumbtrace.reports import integrity, links, service_logs, trace_log
 from thumbtrace.settings import LINKER_TRIGGER_SECONDS, SWEEP_BACKLOG
 
@@ -33,7 +33,7 @@ def unmatched_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each unmatched feedback row has no link."""
     data = Dataset(spark, data_dir)
     tables = data.feedback, data.trace_index, data.traces, data.trace_archive
-    return links.diagnose_unmatched(*tables, SWEEP_BACKLOG.lookback_hours, AS_OF)
+    return links.diagnose_unmatched(*tables, SWEEP_BACKLOG.lookback_hours, data.as_of)
 
 
 def stale_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A folder of exported tables, and a place to run jobs on copies of them."""
+"""A folder of tables, and a place to run jobs on copies of them."""
 
 from datetime import datetime, timezone
 from functools import cached_property
@@ -9,18 +9,25 @@ from pyspark.sql.types import StructType
 from thumbtrace import schemas
 from thumbtrace.sources.inputs import read_input
 from thumbtrace.sources.scratch import Scratch
-from thumbtrace.sources.tables import FeedbackTable, TraceIndex
+from thumbtrace.sources.tables import FeedbackTable, Table, TraceIndex
 
 # The moment as of which the queries judge lookbacks and retention, so that their results can be repeated.
-AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
+AS_OF_SETTING = "spark.thumbtrace.asOf"
+DEFAULT_AS_OF = datetime(2026, 4, 1, tzinfo=timezone.utc)
+
+_OWNED_TABLES = {"feedback": FeedbackTable, "trace_index": TraceIndex}
 
 
 def _table(name: str, schema: StructType | None = None) -> cached_property:
-    return cached_property(lambda dataset: read_input(dataset.spark, dataset.path(name), schema))
+    return cached_property(lambda dataset: dataset.read(name, schema))
 
 
 class Dataset:
-    """The tables `<data_dir>/<name>.parquet`. Trace logs are read with their own schema, as their layouts vary."""
+    """The Parquet files or folders `<data_dir>/<name>.parquet`.
+
+    If the jobs keep their own table at `<data_dir>/feedback` or `<data_dir>/trace_index`, that is read instead. Trace
+    logs are read with their own schema, as their layouts vary.
+    """
 
     submissions: DataFrame = _table("submissions", schemas.SUBMISSIONS)
     raw_requests: DataFrame = _table("raw_requests", schemas.RAW_REQUESTS)
@@ -33,12 +40,18 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
+        self.as_of = datetime.fromisoformat(spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF.isoformat()))
         self._data_dir = data_dir
 
     def path(self, name: str) -> str:
-        """Where a table is."""
+        """Where a Parquet table is."""
         return f"{self._data_dir}/{name}.parquet"
 
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of a table."""
+        owned = self._owned(name)
+        return owned.read() if owned else read_input(self.spark, self.path(name), schema)
+
     @cached_property
     def scratch(self) -> Scratch:
         """This run's own folder. It stays, because the returned DataFrame reads from it."""
@@ -46,14 +59,25 @@ class Dataset:
 
     @cached_property
     def feedback_copy(self) -> FeedbackTable:
-        """A feedback table that jobs may change, loaded with the exported rows."""
-        table = FeedbackTable(self.spark, self.scratch.path("feedback"))
-        table.append(self.feedback)
-        return table
+        """A feedback table that starts from the given rows. Jobs may change it; the original stays as it is."""
+        return self._working_copy("feedback")
 
     @cached_property
     def index_copy(self) -> TraceIndex:
-        """A trace index that jobs may change, loaded with the exported rows."""
-        table = TraceIndex(self.spark, self.scratch.path("trace_index"))
-        table.append(self.trace_index)
-        return table
+        """A trace index that starts from the given rows. Jobs may change it; the original stays as it is."""
+        return self._working_copy("trace_index")
+
+    def _owned(self, name: str) -> Table | None:
+        if name not in _OWNED_TABLES:
+            return None
+        table = _OWNED_TABLES[name](self.spark, f"{self._data_dir}/{name}")
+        return table if table.exists() else None
+
+    def _working_copy(self, name: str) -> Table:
+        source, owned = self.path(name), self._owned(name)
+        if owned:
+            source = self.scratch.path(f"{name}.parquet")
+            owned.read().write.parquet(source)
+        copy = _OWNED_TABLES[name](self.spark, self.scratch.path(name))
+        copy.adopt(source)
+        return copy

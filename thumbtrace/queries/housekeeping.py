@@ -8,7 +8,7 @@ from thumbtrace.operators import purging
 from thumbtrace.plans.provision import create_tables
 from thumbtrace.plans.publish import DailyExport, publish_rated_calls
 from thumbtrace.plans.purge import purge, purge_queue
-from thumbtrace.queries.dataset import AS_OF, Dataset
+from thumbtrace.queries.dataset import Dataset
 from thumbtrace.reports.integrity import column_profile, index_leftovers
 from thumbtrace.schemas import NO_MATCH
 from thumbtrace.settings import PurgeRule
@@ -42,19 +42,19 @@ def purge_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the queue of purge requests, and return each deleted row with the request that removed it."""
     data = Dataset(spark, data_dir)
-    return purge_queue(data.purge_requests, data.feedback_copy.location, data.scratch.path("purges"), AS_OF).deleted
+    return purge_queue(data.purge_requests, data.feedback_copy.location, data.scratch.path("purges"), data.as_of).deleted
 
 
 def purge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each purge request would delete."""
     data = Dataset(spark, data_dir)
-    return purging.preview(data.feedback, data.purge_requests, AS_OF)
+    return purging.preview(data.feedback, data.purge_requests, data.as_of)
 
 
 def purge_index_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indexed traces of the conversations whose feedback the purge queue would erase completely."""
     data = Dataset(spark, data_dir)
-    deleted = purging.deletions(data.feedback, data.purge_requests, AS_OF)
+    deleted = purging.deletions(data.feedback, data.purge_requests, data.as_of)
     return index_leftovers(data.feedback, deleted, data.trace_index)
 
 
@@ -83,5 +83,5 @@ def feedback_by_ingest_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _purged(data: Dataset, rule: PurgeRule) -> DataFrame:
-    purge(data.spark, data.feedback_copy.location, rule, now=AS_OF, journal=data.scratch.path("journal"))
+    purge(data.spark, data.feedback_copy.location, rule, now=data.as_of, journal=data.scratch.path("journal"))
     return data.feedback_copy.read()

@@ -8,7 +8,6 @@ from thumbtrace.plans.ingest import Ingest
 from thumbtrace.queries.dataset import Dataset
 from thumbtrace.queries.requests import ALL_CHECKS
 from thumbtrace.reports.traffic import count_outcomes
-from thumbtrace.schemas import FEEDBACK
 from thumbtrace.settings import STRICT
 
 _ANSWER = ("submission_id", "status_code", "error", "details", "retry_after", "feedback_id", "link_mode", "was_duplicate")
@@ -20,11 +19,6 @@ def ingest_job(data: Dataset, **settings) -> Ingest:
     return Ingest(data.spark, data.feedback_copy.location, data.scratch.path("outcomes"), **settings)
 
 
-def added_feedback(data: Dataset) -> DataFrame:
-    """The rows of the working copy that the exported feedback does not have."""
-    return data.feedback_copy.read().join(data.feedback, "payload_hash", "left_anti").select(FEEDBACK.names)
-
-
 def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw requests with the default settings, and return the answer to each."""
     data = Dataset(spark, data_dir)
@@ -58,7 +52,7 @@ def backfill_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the submissions without quotas or a trace log, and return the added rows, which a sweep can link later."""
     data = Dataset(spark, data_dir)
     ingest_job(data, traces=None, quotas=None).run(data.submissions)
-    return added_feedback(data)
+    return data.feedback_copy.appended()
 
 
 def outcome_counters(spark: SparkSession, data_dir: str) -> DataFrame:

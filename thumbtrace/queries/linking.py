@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from thumbtrace.operators import traces
 from thumbtrace.operators.linking import link_at_ingest, tracking_link_mode, unmatched
 from thumbtrace.operators.preceding import recent_traces
-from thumbtrace.operators.reconciliation import backlog_queues, within_lookback
+from thumbtrace.operators.reconciliation import backlog_queues, is_recent
 from thumbtrace.plans import repair
-from thumbtrace.queries.dataset import AS_OF, Dataset
+from thumbtrace.queries.dataset import Dataset
 from thumbtrace.schemas import LINK
-from thumbtrace.settings import STREAM_BACKLOG, SWEEP_BACKLOG, WHOLE_BACKLOG
+from thumbtrace.settings import STREAM_BACKLOG, SWEEP_BACKLOG, WHOLE_BACKLOG, Backlog
 
 LINK_WINDOW_SECONDS = 3600
 LINK_MAX_CANDIDATES = 5
@@ -73,15 +73,15 @@ def relink_by_tracking_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two queues of unmatched feedback that the streaming linker would reconcile next."""
     data = Dataset(spark, data_dir)
-    waiting = unmatched(data.feedback)
-    return backlog_queues(waiting, STREAM_BACKLOG.lookback_hours, STREAM_BACKLOG.max_rows, AS_OF, data.scratch)
+    recent = unmatched(data.feedback).where(is_recent(STREAM_BACKLOG.lookback_hours, data.as_of))
+    return backlog_queues(recent, STREAM_BACKLOG.max_rows, data.scratch)
 
 
 def reconcile_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep once with the default bounds, and return the link of every feedback row afterwards."""
     data = Dataset(spark, data_dir)
     journal = data.scratch.path("journal")
-    repair.sweep(spark, data.feedback_copy.location, data.index_copy.location, now=AS_OF, journal=journal)
+    repair.sweep(spark, data.feedback_copy.location, data.index_copy.location, now=data.as_of, journal=journal)
     return data.feedback_copy.read().select("feedback_id", *LINK)
 
 
@@ -89,8 +89,9 @@ def reconcile_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep again and again with a cap of half the backlog, and show which rows get linked when, and which starve."""
     data = Dataset(spark, data_dir)
     lookback = SWEEP_BACKLOG.lookback_hours
-    cap = ceil(within_lookback(unmatched(data.feedback), lookback, AS_OF).count() / 2)
-    return repair.sweep_until_stable(spark, data.feedback_copy.location, data.index_copy.location, lookback, cap, AS_OF)
+    cap = ceil(unmatched(data.feedback).where(is_recent(lookback, data.as_of)).count() / 2)
+    tables = data.feedback_copy.location, data.index_copy.location
+    return repair.sweep_until_stable(spark, *tables, Backlog(lookback, cap), data.as_of)
 
 
 def rebuild_index_and_relink(spark: SparkSession, data_dir: str) -> DataFrame:

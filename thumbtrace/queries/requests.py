@@ -17,6 +17,7 @@ from thumbtrace.queries.dataset import Dataset
 from thumbtrace.reports import traffic
 from thumbtrace.schemas import ARRIVAL, PAYLOAD
 from thumbtrace.settings import STRICT, IdPolicies, Quotas
+from thumbtrace.sources.inputs import spread
 
 ALL_CHECKS = IdPolicies(
     trace_pattern=r"^trace-[0-9]+$",
@@ -44,21 +45,21 @@ def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The canonical text, content hash and feedback id of each valid submission."""
-    identified = identify(Dataset(spark, data_dir).submissions)
+    identified = _identified(Dataset(spark, data_dir))
     return identified.select("submission_id", "canonical_payload", "payload_hash", "feedback_id")
 
 
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid submission's feedback id, and whether its payload was stored or sent before."""
     data = Dataset(spark, data_dir)
-    hashed = data.scratch.keep(identify(data.submissions).select(*ARRIVAL, "payload_hash", "feedback_id"))
+    hashed = data.scratch.keep(_identified(data).select(*ARRIVAL, "payload_hash", "feedback_id"))
     return with_receipts(hashed, data.feedback).drop("received_at", "payload_hash")
 
 
 def known_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submitted payloads that the feedback table has already, and since when."""
     data = Dataset(spark, data_dir)
-    return stored_payloads(identify(data.submissions), data.feedback)
+    return stored_payloads(data.scratch.keep(_identified(data).select("payload_hash")), data.feedback)
 
 
 def known_payload_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +156,10 @@ def validation_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.errors_by_application(Dataset(spark, data_dir).submissions)
 
 
+def _identified(data: Dataset) -> DataFrame:
+    return identify(spread(data.submissions, "submission_id"))
+
+
 def _with_all_issues(data: Dataset) -> DataFrame:
     valid = data.scratch.keep(valid_only(data.submissions).select(*_CONVERSATION, "trace_id"))
     checked = policies.with_id_issues(valid, data.traces, ALL_CHECKS)

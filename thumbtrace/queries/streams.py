@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 
 from thumbtrace import schemas
 from thumbtrace.functions.text import non_empty
+from thumbtrace.plans.link_passes import LINK_COUNTS
 from thumbtrace.plans.provision import create_tables
 from thumbtrace.plans.purge import purge
 from thumbtrace.plans.repair import sweep
-from thumbtrace.queries.dataset import AS_OF, Dataset
+from thumbtrace.queries.dataset import Dataset
 from thumbtrace.queries.housekeeping import RETENTION
-from thumbtrace.queries.ingestion import added_feedback, ingest_job
+from thumbtrace.queries.ingestion import ingest_job
 from thumbtrace.schemas import LINK
 from thumbtrace.settings import WHOLE_BACKLOG, Quotas
 from thumbtrace.sources.inputs import no_rows
 from thumbtrace.sources.replay import Replay
 from thumbtrace.sources.tables import KeyedTable, Table
 from thumbtrace.streaming import intake
-from thumbtrace.streaming.linker import LINK_COUNTS, Linker
+from thumbtrace.streaming.linker import Linker
 from thumbtrace.streaming.micro_batches import MicroBatch
 from thumbtrace.streaming.trace_views import ConfirmedClaims, LiveCandidates
 
 # Into how many deliveries a table is cut if it does not say in which it came.
 DELIVERIES = 3
+# Columns of the trace log that no stream reads, so they need not be replayed.
+_CALL_DETAILS = ("response_preview", "trace_state", "execution_duration_ms")
 
 
 class CrashingLinker(Linker):
@@ -78,7 +81,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job, checkpoint = ingest_job(data), data.scratch.path("checkpoint")
     replay = Replay.in_arrival_order(data.raw_requests, DELIVERIES, data.scratch.path("requests"))
     replay.run(intake.start_ingest, job, checkpoint)
-    return added_feedback(data)
+    return data.feedback_copy.appended()
 
 
 def ingest_and_link_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +117,8 @@ def feedback_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     create_tables(spark, feedback, index)
     ingest_job(data).run(data.submissions)
     _trace_deliveries(data).run(_linker(data).start)
-    sweep(spark, feedback, index, now=AS_OF)
-    purge(spark, feedback, RETENTION, now=AS_OF)
+    sweep(spark, feedback, index, now=data.as_of)
+    purge(spark, feedback, RETENTION, now=data.as_of)
     return _final_links(data)
 
 
@@ -152,7 +155,7 @@ def tracking_candidates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each conversation's trace count and latest trace, from trace rows that arrive out of order."""
     data = Dataset(spark, data_dir)
     candidates = LiveCandidates(spark, data.scratch.path("candidates"))
-    traces = data.traces.drop("response_preview")
+    traces = data.traces.drop(*_CALL_DETAILS)
     Replay.out_of_order(traces, "logged_at", DELIVERIES, data.scratch.path("traces")).run(candidates.start)
     return candidates.read()
 
@@ -172,11 +175,11 @@ def claimed_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _linker(data: Dataset) -> Linker:
     tables = data.feedback_copy.location, data.index_copy.location
-    return Linker(data.spark, *tables, data.scratch.path("linker"), journal=data.scratch.path("journal"), now=AS_OF)
+    return Linker(data.spark, *tables, data.scratch.path("linker"), journal=data.scratch.path("journal"), now=data.as_of)
 
 
 def _trace_deliveries(data: Dataset) -> Replay:
-    return Replay(data.traces.drop("response_preview"), F.col("batch_no"), data.scratch.path("traces"))
+    return Replay(data.traces.drop(*_CALL_DETAILS, "logged_at"), F.col("batch_no"), data.scratch.path("traces"))
 
 
 def _finished_batches(linker: Linker, replay: Replay) -> DataFrame:

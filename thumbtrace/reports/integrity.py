@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thumbtrace.functions.identity import canonical_payload, feedback_id, payload_hash
+from thumbtrace.functions.identity import feedback_id, payload_hash
 from thumbtrace.functions.text import first_label_where, labels_where
 from thumbtrace.functions.times import SECOND, period_start
+from thumbtrace.operators.deduplication import with_canonical_payload
 from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.ranking import numbered
 from thumbtrace.operators.traces import normalize, one_row_per_trace
@@ -31,7 +32,7 @@ def feedback_findings(feedback: DataFrame, trace_tables: Sequence[DataFrame]) ->
     findings = labels_where(
         {
             "score_out_of_range": ~scores_ok,
-            "hash_mismatch": scores_ok & (F.col("payload_hash") != payload_hash(canonical_payload(F.col("timestamp")))),
+            "hash_mismatch": scores_ok & (F.col("payload_hash") != payload_hash("canonical_payload")),
             "id_mismatch": F.col("feedback_id") != feedback_id("payload_hash"),
             "unknown_mode": ~mode.isin(NO_MATCH, TRACE_ID_MATCH, EXACT_MATCH, RECENT_MATCH),
             "wrong_count": ~count_ok,
@@ -42,9 +43,8 @@ def feedback_findings(feedback: DataFrame, trace_tables: Sequence[DataFrame]) ->
     # Only this finding needs a shuffle, and it takes two columns through it.
     trace_ids = reduce(DataFrame.union, (table.selectExpr("trace_id AS link_target_trace_id") for table in trace_tables))
     dangling = lookup(feedback.where(F.isnotnull(target)), trace_ids.distinct(), "link_target_trace_id", how="left_anti")
-    return feedback.select("feedback_id", F.explode(findings).alias("finding")).union(
-        dangling.select("feedback_id", F.lit("dangling_target"))
-    )
+    in_rows = with_canonical_payload(feedback).select("feedback_id", F.explode(findings).alias("finding"))
+    return in_rows.union(dangling.select("feedback_id", F.lit("dangling_target")))
 
 
 def index_drift(index: DataFrame, traces: DataFrame) -> DataFrame:

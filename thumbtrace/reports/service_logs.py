@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from thumbtrace.functions.json_values import json_integer, json_string
 from thumbtrace.functions.text import first_label_where
 from thumbtrace.functions.times import utc_date
-from thumbtrace.operators.parsing import with_json_members
+from thumbtrace.operators.parsing import with_json
 from thumbtrace.schemas import LINKER_STAGES
 
 
@@ -17,7 +17,7 @@ def log_events(logs: DataFrame, where: str, **fields: Column) -> DataFrame:
     """
     named = [value.alias(name) for name, value in {"event": _text("event"), **fields}.items()]
     # Passing the fields through a generator keeps the filter from parsing each line again for every condition.
-    parsed = with_json_members(logs, "log_line").select(
+    parsed = with_json(logs, "log_line").select(
         "logged_at", "process_name", F.unhex(F.sha2("log_line", 256)).alias("digest"), F.inline(F.array(F.struct(*named)))
     )
     return parsed.where("event IS NOT NULL").where(where).distinct().drop("digest")
@@ -91,8 +91,8 @@ def linker_health(logs: DataFrame, trigger_seconds: int) -> DataFrame:
 
 
 def _text(name: str) -> Column:
-    return json_string(F.expr(f"members['{name}']"))
+    return json_string(F.variant_get("json", f"$.{name}", "variant"))
 
 
 def _integer(name: str) -> Column:
-    return json_integer(F.expr(f"members['{name}']"))
+    return json_integer(F.variant_get("json", f"$.{name}", "variant"))

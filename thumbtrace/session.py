@@ -10,6 +10,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # The ids of a micro-batch or a backlog fit into this, so the large tables that they filter are not shuffled.
+    "spark.sql.autoBroadcastJoinThreshold": "32MB",
+    # The JVM does not compile longer methods, and the checks on a payload would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

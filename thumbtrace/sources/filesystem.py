@@ -23,6 +23,11 @@ class SharedPath:
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
 
+    def resolve(self) -> str:
+        """The absolute location. Fails if nothing is there."""
+        files, path = self.hadoop()
+        return files.resolvePath(path).toString()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a glob pattern, relative to it."""
         files, path = (self / pattern).hadoop()

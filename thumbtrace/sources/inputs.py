@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Over how many tasks the rows of one are dealt at most, so that a few megabytes do not become thousands of files.
+_MAX_SPREAD = 8
+
 
 def _is_path(source: str) -> bool:
     return "/" in source
@@ -28,6 +31,18 @@ def stream_input(spark: SparkSession, source: str, schema: StructType | None = N
     return reader.load(source, format=fmt, schema=schema, recursiveFileLookup=True)
 
 
+def spread(rows: DataFrame, unique_id: str) -> DataFrame:
+    """Deal the rows of a few medium-sized files out to more tasks, ahead of costly work on each row.
+
+    A Parquet row group is read by a single task, so such an input can leave most cores idle. A tiny input is not worth
+    the shuffle, and a large one has tasks enough.
+    """
+    cores, tasks = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if 1 < tasks <= cores and 0 < len(rows.inputFiles()) < tasks:
+        return rows.repartition(min(cores, tasks * _MAX_SPREAD), unique_id)
+    return rows
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the planner knows to be empty, so that joins and unions with it cost nothing."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

@@ -12,7 +12,7 @@ which is what makes a replayed micro-batch harmless. Nothing is ever overwritten
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from thumbtrace import schemas
+from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.linking import apply_links, unmatched
 from thumbtrace.operators.reduction import greatest_per_key
-from thumbtrace.operators.traces import one_row_per_trace
+from thumbtrace.operators.traces import merge_deliveries
 from thumbtrace.sources.filesystem import SharedPath
 from thumbtrace.sources.inputs import no_rows
 
@@ -30,6 +31,8 @@ _ROWS, _CHANGES, _SNAPSHOT = "rows", "changes", "snapshot"
 _NUMBER_DIGITS = 10
 # A file in each snapshot that lists the folders whose content it holds.
 _INCLUDES = "_includes"
+# The label of a write that holds no rows, but only a file with the location of existing ones.
+_ADOPTED, _SOURCE = "adopted", "_source"
 
 
 class _Write(NamedTuple):
@@ -59,16 +62,25 @@ class Table:
         """Whether anything, even an empty table, has been written here."""
         return bool(self._finished())
 
-    def require(self) -> None:
+    def require(self) -> Self:
         """Refuse to go on without the table, so that a mistyped location does not quietly start a new one."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.location}; provision it first")
+        return self
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():
             self.replace(no_rows(self.spark, self.schema))
 
+    def adopt(self, source: str) -> None:
+        """Count an existing Parquet file or folder among the rows, without copying it. It must stay as it is."""
+        if any(write.label == _ADOPTED for write in self._finished()):
+            raise FileExistsError(f"{self.location} has adopted its first rows already")
+        folder = self._new_folder(_ROWS, _ADOPTED)
+        (folder / _SOURCE).write_text(SharedPath(self.spark, source).resolve())
+        (folder / "_SUCCESS").write_text("")
+
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         return self._combine(self._current(self._finished()))
@@ -76,7 +88,12 @@ class Table:
     def written(self, label: str) -> DataFrame | None:
         """What the write with this label stored, or None if it has not happened."""
         writes = [write for write in self._finished() if write.label == label]
-        return self._scan(writes, writes[0].kind).drop("write") if writes else None
+        return self._scan(writes, self._schema_of(writes[0].kind)) if writes else None
+
+    def appended(self) -> DataFrame:
+        """The rows that were appended since the table was adopted or last rewritten, as they were then."""
+        appends = _of_kind(self._current(self._finished()), _ROWS)
+        return self._scan([write for write in appends if write.label != _ADOPTED], self.schema)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, all or none. Returns them as stored."""
@@ -100,15 +117,12 @@ class Table:
             self.rewrite(lambda rows: rows)
 
     def superseded(self) -> list[str]:
-        """The folders that are no longer part of the table. Purged rows are erased once their owner drops these."""
+        """The locations that are no longer part of the table. Purged rows are erased once their owner drops these."""
         finished = self._finished()
-        return [str(self._root / write.folder) for write in sorted(set(finished) - set(self._current(finished)))]
+        return [self._location_of(write) for write in sorted(set(finished) - set(self._current(finished)))]
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
-        return self._whole_rows(writes)
-
-    def _whole_rows(self, writes: list[_Write]) -> DataFrame:
-        return self._scan(writes, _SNAPSHOT).unionByName(self._scan(writes, _ROWS)).drop("write")
+        return self._scan(_of_kind(writes, _SNAPSHOT, _ROWS), self.schema)
 
     def _schema_of(self, _kind: str) -> StructType:
         return self.schema
@@ -126,24 +140,34 @@ class Table:
         included = set((self._root / latest[0].folder / _INCLUDES).read_text().splitlines()) if latest else set()
         return latest + [write for write in _of_kind(finished, _ROWS, _CHANGES) if write.folder not in included]
 
-    def _scan(self, writes: list[_Write], kind: str) -> DataFrame:
-        """The rows of the writes of one kind, with the number of each in the column `write`."""
-        folders = [str(self._root / write.folder) for write in _of_kind(writes, kind)]
-        if not folders:
-            return no_rows(self.spark, StructType([*self._schema_of(kind), *schemas.schema(write=schemas.BIGINT)]))
-        reader = self.spark.read.schema(self._schema_of(kind)).option("basePath", str(self._root / kind))
-        return reader.parquet(*folders).withColumn("write", F.expr(f"CAST(left(write, {_NUMBER_DIGITS}) AS BIGINT)"))
+    def _location_of(self, write: _Write) -> str:
+        folder = self._root / write.folder
+        return (folder / _SOURCE).read_text() if write.label == _ADOPTED else str(folder)
+
+    def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
+        if not writes:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._location_of, writes), recursiveFileLookup=True)
+
+    def _numbered_changes(self, writes: list[_Write]) -> DataFrame:
+        """The changes, of which there must be some, each with the number of its `write`."""
+        reader = self.spark.read.schema(self._schema_of(_CHANGES)).option("basePath", str(self._root / _CHANGES))
+        changes = reader.parquet(*map(self._location_of, _of_kind(writes, _CHANGES)))
+        return changes.withColumn("write", F.expr(f"CAST(left(write, {_NUMBER_DIGITS}) AS BIGINT)"))
+
+    def _new_folder(self, kind: str, label: str) -> SharedPath:
+        begun = [int(folder.split("=", 1)[1][:_NUMBER_DIGITS]) for folder in self._root.find("*/write=*")]
+        return self._root / _Write(max(begun, default=0) + 1, kind, label).folder
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, includes: list[_Write] | None = None) -> DataFrame:
         earlier = self.written(label) if label else None
         if earlier is not None:
             return earlier
-        begun = [int(folder.split("=", 1)[1][:_NUMBER_DIGITS]) for folder in self._root.find("*/write=*")]
-        folder = self._root / _Write(max(begun, default=0) + 1, kind, label or uuid4().hex).folder
+        folder, schema = self._new_folder(kind, label or uuid4().hex), self._schema_of(kind)
         if includes is not None:
             (folder / _INCLUDES).write_text("\n".join(write.folder for write in includes))
-        schema = self._schema_of(kind)
-        rows.select(schema.names).to(schema).write.mode("append").parquet(str(folder))
+        writer = rows.selectExpr(*schema.names).to(schema).write.mode("append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(folder))
         return self.spark.read.schema(schema).parquet(str(folder))
 
 
@@ -158,13 +182,28 @@ class KeyedTable(Table):
         """Replace the rows with these keys and insert the others. Takes one row per key; returns them as stored."""
         return self._write(rows, _CHANGES, label)
 
+    def matching(self, rows: DataFrame, column: str) -> DataFrame:
+        """The part of the table whose value in this column occurs in the rows.
+
+        The stored versions are filtered first, so asking for a few values costs a scan and no shuffle of the table.
+        """
+        writes = self._current(self._finished())
+        wanted = lookup(self._versions(writes), rows.select(column).distinct(), column, how="left_semi")
+        return self._not_replaced(wanted, writes)
+
     def _combine(self, writes: list[_Write]) -> DataFrame:
-        changes = self._scan(writes, _CHANGES)
-        untouched = self._whole_rows(writes).join(changes, self._keys, "left_anti")
-        if len(_of_kind(writes, _CHANGES)) > 1:
-            values = [name for name in self.schema.names if name not in self._keys]
-            changes = greatest_per_key(changes, self._keys, ["write", *values])
-        return untouched.unionByName(changes.drop("write"))
+        return self._not_replaced(self._versions(writes), writes)
+
+    def _versions(self, writes: list[_Write]) -> DataFrame:
+        whole_rows = super()._combine(writes).withColumn("write", F.lit(0))
+        return whole_rows.unionByName(self._numbered_changes(writes)) if _of_kind(writes, _CHANGES) else whole_rows
+
+    def _not_replaced(self, versions: DataFrame, writes: list[_Write]) -> DataFrame:
+        if _of_kind(writes, _CHANGES) and len(writes) > 1:
+            replaced = " AND ".join(["later.write > held.write", *(f"later.{key} = held.{key}" for key in self._keys)])
+            later = self._numbered_changes(writes).alias("later")
+            versions = versions.alias("held").join(later, F.expr(replaced), "left_anti")
+        return versions.select(self.schema.names)
 
 
 class TraceIndex(KeyedTable):
@@ -173,19 +212,20 @@ class TraceIndex(KeyedTable):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location, schemas.TRACE_INDEX, ["trace_id"])
 
-    def merge(self, traces: DataFrame, label: str | None = None) -> DataFrame:
-        """Upsert one delivery of normalized traces, and return it with one row per trace id.
+    def has_bulk_rows(self) -> bool:
+        """Whether rows were loaded without a merge. They may repeat an id, so the next merge rewrites the table."""
+        return bool(_of_kind(self._current(self._finished()), _ROWS))
 
-        Rows that were bulk-loaded may repeat an id. They are reduced once, before the first merge that follows.
-        """
-        if _of_kind(self._current(self._finished()), _ROWS):
-            self.rewrite(one_row_per_trace)
-        return self.upsert(one_row_per_trace(traces), label)
+    def merge(self, delivery: DataFrame, label: str | None = None) -> None:
+        """Upsert a delivery that has one row per trace id. Afterwards the index has one, too."""
+        if self.has_bulk_rows():
+            self.rewrite(lambda rows: merge_deliveries(rows, delivery), label)
+        else:
+            self.upsert(delivery, label)
 
     def trace_ids(self) -> DataFrame:
         """Every indexed `trace_id`, some more than once. Cheaper than `read`, as no version has to be picked."""
-        writes = self._current(self._finished())
-        return self._whole_rows(writes).select("trace_id").union(self._scan(writes, _CHANGES).select("trace_id"))
+        return self._scan(self._current(self._finished()), self.schema).select("trace_id")
 
 
 class FeedbackTable(Table):
@@ -195,23 +235,28 @@ class FeedbackTable(Table):
         super().__init__(spark, location, schemas.FEEDBACK)
 
     def link(self, links: DataFrame, label: str | None = None) -> DataFrame:
-        """Set the four link columns of unmatched rows. Returns the links as stored."""
+        """Set the four link columns of unmatched rows. Takes one link per row; returns them as stored."""
         return self._write(links, _CHANGES, label)
 
-    def unmatched(self) -> DataFrame:
-        """The key and the two ids of each row that still waits for a link."""
-        writes = self._current(self._finished())
-        return unmatched(self._whole_rows(writes)).join(
-            self._scan(writes, _CHANGES), list(schemas.FEEDBACK_KEY), "left_anti"
-        )
+    def unmatched(self, without_write: str | None = None) -> DataFrame:
+        """The key and the two ids of each row that waits for a link, or would if it were not for a labelled write."""
+        writes = [write for write in self._current(self._finished()) if write.label != without_write]
+        linked = self._scan(_of_kind(writes, _CHANGES), schemas.LINK_CHANGES)
+        return unmatched(super()._combine(writes)).join(linked, list(schemas.FEEDBACK_KEY), "left_anti")
+
+    def payloads(self) -> DataFrame:
+        """The rows without their link columns. Cheaper than `read`, as no link has to be joined to them."""
+        return super()._combine(self._current(self._finished())).drop(*schemas.LINK)
 
     def _combine(self, writes: list[_Write]) -> DataFrame:
-        rows = self._whole_rows(writes)
-        if not _of_kind(writes, _CHANGES):
+        rows, changes = super()._combine(writes), _of_kind(writes, _CHANGES)
+        if not changes:
             return rows
-        # Two jobs that run at once may both link a row. The write that began first counts.
-        links = self._scan(writes, _CHANGES).withColumn("earliness", -F.col("write"))
-        return apply_links(rows, greatest_per_key(links, schemas.FEEDBACK_KEY, ["earliness", *schemas.LINK]))
+        links = self._numbered_changes(writes).withColumn("earliness", -F.col("write"))
+        if len(changes) > 1:
+            # Two jobs that run at once may both link a row. The write that began first counts.
+            links = greatest_per_key(links, schemas.FEEDBACK_KEY, ["earliness", *schemas.LINK])
+        return apply_links(rows, links)
 
     def _schema_of(self, kind: str) -> StructType:
         return schemas.LINK_CHANGES if kind == _CHANGES else self.schema

@@ -41,9 +41,9 @@ class QuotaLedger(Table):
     def __init__(self, stream: DataFrame, checkpoint: str) -> None:
         super().__init__(stream.sparkSession, f"{checkpoint}/quota_ledger", SPENT_QUOTA)
 
-    def spend(self, admissions: DataFrame, window_seconds: int, batch: MicroBatch) -> None:
-        """Add a batch's admissions, and forget those that have left the window."""
-        self.rewrite(lambda earlier: still_counting(earlier.unionByName(admissions), window_seconds), batch.label)
+    def spend(self, admissions: DataFrame, handled: DataFrame, window_seconds: int, label: str) -> None:
+        """Add the admissions of the `handled` requests, and forget those that had left the window by the last one."""
+        self.rewrite(lambda earlier: still_counting(earlier.unionByName(admissions), handled, window_seconds), label)
 
 
 def start_ingest(
@@ -62,9 +62,14 @@ def start_ingest(
             outcomes = ingest.outcome_table.written(batch.label)
             if outcomes is None:
                 outcomes = ingest.outcome_table.append(ingest.answer(screened, scratch, ledger.read()), batch.label)
-            ingest.feedback_table.append(new_feedback(screened, outcomes), batch.label)
+                rows = new_feedback(screened, outcomes)
+            else:
+                # The rows may have been stored and then compacted, which leaves no write with their label.
+                stored = ingest.feedback_table.payloads()
+                rows = new_feedback(screened, outcomes).join(stored, "payload_hash", "left_anti")
+            ingest.feedback_table.append(rows, batch.label)
             if ingest.quotas:
-                ledger.spend(quota_spent(screened, outcomes), ingest.quotas.window_seconds, batch)
+                ledger.spend(quota_spent(screened, outcomes), screened, ingest.quotas.window_seconds, batch.label)
 
     return start_batches(requests, handle, checkpoint, trigger_seconds)
 
@@ -87,7 +92,7 @@ def start_rate_limit(
             judged = rate_limit(batch.rows, keys, limits, window_seconds, scratch, ledger.read())
             written = decisions.append(judged.withColumn("admitted", F.isnull("refused_by")), batch.label)
         admissions = written.where("admitted").withColumn("tier", F.lit(tier))
-        ledger.spend(admissions.select(SPENT_QUOTA.names), window_seconds, batch)
+        ledger.spend(admissions.select(SPENT_QUOTA.names), written, window_seconds, batch.label)
 
     keyed = requests.select("submission_id", "received_at", key.alias("quota_key")).where("quota_key IS NOT NULL")
     return start_batches(keyed, handle, checkpoint, trigger_seconds)

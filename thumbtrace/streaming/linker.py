@@ -11,11 +11,12 @@ from datetime import datetime
 from time import monotonic
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thumbtrace.functions.times import current_time
-from thumbtrace.operators.reconciliation import LinkPasses
-from thumbtrace.operators.traces import normalize
+from thumbtrace.operators.traces import normalize, one_row_per_trace
+from thumbtrace.plans.link_passes import LINK_COUNTS, LinkPasses
 from thumbtrace.schemas import BIGINT, LINKER_STAGES, STRING, TIMESTAMP, schema
 from thumbtrace.settings import LINKER_TRIGGER_SECONDS, STREAM_BACKLOG, Backlog
 from thumbtrace.sources.journal import Journal
@@ -23,8 +24,6 @@ from thumbtrace.sources.scratch import Scratch
 from thumbtrace.sources.tables import FeedbackTable, TraceIndex
 from thumbtrace.streaming.micro_batches import MicroBatch, start_batches
 
-LINK_COUNTS = ("linked_by_trace_id", "linked_by_tracking_id", "reconciled_by_trace_id", "reconciled_by_tracking_id")
-
 # The fields of the records `microbatch_start`, `microbatch_success` and `microbatch_failed`.
 BATCH_RECORDS = schema(
     event=STRING,
@@ -77,9 +76,11 @@ class Linker:
         facts = {"batch_id": batch.batch_id, "label": batch.label}
         try:
             with _timed(facts, "elapsed_ms"), Scratch(self.spark) as scratch:
-                facts["input_row_count"] = batch.rows.count()
+                reduced = one_row_per_trace(batch.rows, copies=F.count("*"))
+                delivery, measured = scratch.keep_measured(reduced, input_row_count=F.zeroifnull(F.sum("copies")))
+                facts |= measured
                 journal.record("microbatch_start", **facts)
-                self._link(batch, facts, scratch)
+                self._link(batch._replace(rows=delivery), facts, scratch)
         except Exception as error:
             journal.record("microbatch_failed", **facts, error=str(error), traceback=traceback.format_exc())
             raise
@@ -94,22 +95,21 @@ class Linker:
         FeedbackTable(self.spark, self.feedback).link(links, batch.label)
 
     def _link(self, batch: MicroBatch, facts: dict, scratch: Scratch) -> None:
-        index_table = TraceIndex(self.spark, self.index)
-        with _timed(facts, LINKER_STAGES[0]):
-            delivery = index_table.merge(batch.rows, batch.label)
-        index = index_table.read()
-        waiting = FeedbackTable(self.spark, self.feedback).unmatched()
-        passes = LinkPasses(waiting, self.backlog, self.now or current_time(), scratch)
-        steps = (
-            lambda: passes.link_by_trace_id(delivery),
-            lambda: passes.link_by_tracking_id(delivery, index),
-            lambda: passes.reconcile_by_trace_id(index_table.trace_ids()),
-            lambda: passes.reconcile_by_tracking_id(index),
-        )
-        for stage, counter, step in zip(LINKER_STAGES[1:], LINK_COUNTS, steps, strict=True):
-            with _timed(facts, stage):
-                facts[counter] = step()
+        index = TraceIndex(self.spark, self.index)
+        # A replayed batch looks past the links that it has stored itself, and so reports the same counts again.
+        waiting = FeedbackTable(self.spark, self.feedback).unmatched(without_write=batch.label)
+        passes = LinkPasses(waiting, index, self.backlog, self.now or current_time(), scratch)
+        with _timed(facts, "merge_index_ms"):
+            index.merge(batch.rows, batch.label)
+        with _timed(facts, "merge_feedback_trace_id_ms"):
+            unmatched_before = passes.link_by_trace_id(batch.rows)
+        with _timed(facts, "merge_feedback_tracking_id_ms"):
+            passes.link_by_tracking_id()
+        with _timed(facts, "reconcile_feedback_trace_id_ms"):
+            passes.reconcile_by_trace_id()
+        with _timed(facts, "reconcile_feedback_tracking_id_ms"):
+            passes.reconcile_by_tracking_id()
         self.store_links(passes.links, batch)
-        facts["unmatched_after"] = passes.unmatched_count
+        facts.update(passes.counts, unmatched_after=unmatched_before - sum(passes.counts.values()))
         if self.count_index:
-            facts["index_rows"] = index.count()
+            facts["index_rows"] = index.trace_ids().distinct().count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thumbtrace.functions.times import seconds_between
-from thumbtrace.operators.joins import lookup, needed_by
+from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.traces import normalize, one_row_per_trace, tracking_candidates
 from thumbtrace.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema
 from thumbtrace.sources.tables import KeyedTable, Table
@@ -45,12 +45,12 @@ class LiveCandidates:
     def _update(self, batch: MicroBatch) -> None:
         version = "struct(batch_no, request_time, tracking_id)"
         arrived = one_row_per_trace(batch.rows, ["batch_no"])
-        held = needed_by(self._traces.read(), batch.rows, "trace_id").selectExpr("trace_id", f"{version} AS held")
+        held = self._traces.matching(arrived, "trace_id").selectExpr("trace_id", f"{version} AS held")
         newer = arrived.join(held, "trace_id", "left").where(f"held IS NULL OR {version} > held")
         changed = self._traces.upsert(newer.withColumn("former_tracking_id", F.col("held.tracking_id")), batch.label)
 
         touched = changed.selectExpr("stack(2, tracking_id, former_tracking_id) AS tracking_id").dropna().distinct()
-        recounted = needed_by(tracking_candidates(self._traces.read()), touched, "tracking_id")
+        recounted = tracking_candidates(self._traces.matching(touched, "tracking_id"))
         self._candidates.upsert(touched.join(recounted, "tracking_id", "left"), batch.label)
 
 
@@ -79,11 +79,11 @@ class ConfirmedClaims:
 
         logged = batch.rows.where("submission_id IS NULL")
         arrived = logged.groupBy("trace_id").agg(F.min("logged_at").alias("trace_logged_at"))
-        held = needed_by(self._first_seen.read(), logged, "trace_id").withColumnRenamed("trace_logged_at", "held")
+        held = self._first_seen.matching(logged, "trace_id").withColumnRenamed("trace_logged_at", "held")
         earlier = arrived.join(held, "trace_id", "left").where("held IS NULL OR trace_logged_at < held")
         new_times = self._first_seen.upsert(earlier, batch.label)
 
-        old_times = needed_by(self._first_seen.read(), new_claims, "trace_id").join(new_times, "trace_id", "left_anti")
+        old_times = self._first_seen.matching(new_claims, "trace_id").join(new_times, "trace_id", "left_anti")
         confirmed = lookup(self._claims.read(), new_times, "trace_id", how="inner").unionByName(
             lookup(new_claims, old_times, "trace_id", how="inner")
         )
