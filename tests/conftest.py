@@ -1,14 +1,17 @@
 import os
 import time
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.hostile_data import write_hostile_tables
+from tests.support import rows_of
 from thumbtrace.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from thumbtrace.session import build_session
 from thumbtrace.sources.scratch import Scratch
+from thumbtrace.sources.tables import FeedbackTable, TraceIndex
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +45,20 @@ def scratch(spark) -> Scratch:
     return Scratch(spark)
 
 
+@pytest.fixture
+def feedback(spark, tmp_path) -> FeedbackTable:
+    table = FeedbackTable(spark, str(tmp_path / "feedback"))
+    table.create()
+    return table
+
+
+@pytest.fixture
+def index(spark, tmp_path) -> TraceIndex:
+    table = TraceIndex(spark, str(tmp_path / "trace_index"))
+    table.create()
+    return table
+
+
 @pytest.fixture
 def every_key_hot(spark) -> Iterator[None]:
     """Sends keys with more than a few rows down the routes that are meant for keys with millions."""
@@ -62,6 +79,11 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("hostile")
@@ -73,3 +95,28 @@ def hostile_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Runs a test once on the sample tables and once on small tables full of ties, repeats and odd values."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def started_queries(request, spark) -> Iterator[dict[str, Future]]:
+    """The runs of all selected tests that take a `result`. On small tables one query alone leaves most cores idle.
+
+    They get a session without the recommended settings, on which their results must not depend.
+    """
+
+    def run(query, data_dir: str) -> list[dict]:
+        return rows_of(query(spark.newSession(), data_dir))
+
+    pool, runs = ThreadPoolExecutor(max_workers=6), {}
+    for test in request.session.items:
+        if "result" in test.fixturenames:
+            given = test.callspec.params
+            runs[test.nodeid] = pool.submit(run, given["query"], request.getfixturevalue(f"{given['data_dir']}_dir"))
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, started_queries, query, data_dir) -> list[dict]:
+    """The rows that the test's `query` gives on its `data_dir`."""
+    return started_queries.pop(request.node.nodeid).result()

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,11 @@ NOW = datetime(2026, 4, 1, tzinfo=timezone.utc)
 START = NOW - timedelta(days=1)
 
 
+def checks(*queries) -> pytest.MarkDecorator:
+    """Run a test once for each of these queries."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 def at(seconds: float) -> datetime:
     """So many seconds into the last day before `NOW`."""
     return START + timedelta(seconds=seconds)
@@ -93,7 +99,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert got.keys() == wanted.keys()
-        assert all(_same_value(got[name], wanted[name]) for name in got), (got, wanted)
+        assert not {name: (got[name], wanted[name]) for name in got if not _same_value(got[name], wanted[name])}, got
 
 
 def _sort_key(row: dict) -> str:

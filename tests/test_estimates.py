@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from tests.support import read_rows, rows_of, sql_rows
+from tests.support import checks, read_rows, sql_rows
 from thumbtrace.queries import audits, insights
 from thumbtrace.queries.audits_sql import LOG_EVENTS
 
@@ -15,15 +15,14 @@ def assert_is_quantile(estimate: float, share: float, values: list[float]) -> No
     assert sum(value <= estimate for value in values) >= (share - 0.001) * len(values)
 
 
-def test_reach(spark, data_dir):
+@checks(insights.approx_feedback_reach)
+def test_reach(result, data_dir):
     groups = defaultdict(list)
     for row in read_rows(data_dir, "feedback"):
         monday = row["ingested_at"].date() - timedelta(days=row["ingested_at"].weekday())
         for period in (monday.isoformat(), "all"):
             groups[row["pims"], period].append(row)
 
-    result = rows_of(insights.approx_feedback_reach(spark, data_dir))
-
     assert sorted((row["pims"], row["period"]) for row in result) == sorted(groups)
     for row in result:
         members = groups[row["pims"], row["period"]]
@@ -32,7 +31,8 @@ def test_reach(spark, data_dir):
             assert row[estimate] == pytest.approx(len({member[column] for member in members} - {None, ""}), rel=0.03)
 
 
-def test_feedback_delay(spark, data_dir):
+@checks(insights.approx_feedback_delay)
+def test_feedback_delay(result, data_dir):
     exact = """
         SELECT link_mode, list((epoch_us(ingested_at) - epoch_us(called_at)) / 1e6) AS delays
         FROM feedback JOIN (SELECT trace_id AS target, max(request_time) AS called_at FROM trace_index GROUP BY 1)
@@ -40,22 +40,19 @@ def test_feedback_delay(spark, data_dir):
         WHERE link_mode <> 'no_match' AND called_at IS NOT NULL GROUP BY link_mode"""
     delays = {row["link_mode"]: row["delays"] for row in sql_rows(data_dir, exact)}
 
-    result = rows_of(insights.approx_feedback_delay(spark, data_dir))
-
     assert {row["link_mode"]: row["linked_rows"] for row in result} == {mode: len(delays[mode]) for mode in delays}
     for row in result:
         for percent in (50, 90, 99):
             assert_is_quantile(row[f"p{percent}_seconds"], percent / 100, delays[row["link_mode"]])
 
 
-def test_request_latency(spark, data_dir):
+@checks(audits.approx_request_latency)
+def test_request_latency(result, data_dir):
     groups = defaultdict(list)
     for event in sql_rows(data_dir, LOG_EVENTS):
         if event["event"] == "request" and event["path"] is not None and event["latency_ms"] is not None:
             groups[event["logged_at"].date(), event["path"]].append(event)
 
-    result = rows_of(audits.approx_request_latency(spark, data_dir))
-
     assert sorted((row["log_date"], row["path"]) for row in result) == sorted(groups)
     for row in result:
         events = groups[row["log_date"], row["path"]]

@@ -10,7 +10,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import Service
-from tests.support import NOW, assert_same_rows, read_rows, rows_of
+from tests.support import NOW, assert_same_rows, checks, read_rows
 from thumbtrace.queries import audits, ingestion, linking, requests, streams
 from thumbtrace.schemas import LINK
 from thumbtrace.settings import Backlog, IdPolicies
@@ -47,28 +47,25 @@ def tables(data_dir) -> Tables:
     return Tables(data_dir)
 
 
-@pytest.fixture
-def check(spark, data_dir):
-    """Compares a query's result with the same columns of some rows."""
-
-    def compare(query, expected: list[dict]) -> None:
-        result = query(spark, data_dir)
-        assert expected
-        assert_same_rows(rows_of(result), [{name: row[name] for name in result.columns} for row in expected])
+def assert_matches(result: list[dict], expected: list[dict]) -> None:
+    """Compare a result with the same columns of some rows."""
+    assert result
+    assert_same_rows(result, [{name: row[name] for name in result[0]} for row in expected])
 
-    return compare
 
+@checks(requests.parse_requests)
+def test_parse_requests(result, tables):
+    assert_matches(result, [row | brute_force.parse(row["body"]) for row in tables["raw_requests"]])
 
-def test_parse_requests(tables, check):
-    check(requests.parse_requests, [row | brute_force.parse(row["body"]) for row in tables["raw_requests"]])
 
-
-def test_payload_identity(tables, check):
+@checks(requests.payload_identity)
+def test_payload_identity(result, tables):
     expected = [row | {"canonical_payload": brute_force.canonical_text(row)} for row in tables.valid_submissions()]
-    check(requests.payload_identity, expected)
+    assert_matches(result, expected)
 
 
-def test_ingest_receipts(tables, check):
+@checks(requests.ingest_receipts)
+def test_ingest_receipts(result, tables):
     stored_at = {row["payload_hash"]: row["ingested_at"] for row in tables["feedback"]}
     expected = [
         row
@@ -81,27 +78,29 @@ def test_ingest_receipts(tables, check):
         for digest, copies in tables.copies_by_hash().items()
         for row in copies
     ]
-    check(requests.ingest_receipts, expected)
+    assert_matches(result, expected)
 
 
-def test_known_payloads(tables, check):
+@checks(requests.known_payloads)
+def test_known_payloads(result, tables):
     sent = tables.copies_by_hash()
     known = [row | {"stored_at": row["ingested_at"]} for row in tables["feedback"] if row["payload_hash"] in sent]
-    check(requests.known_payloads, known)
+    assert_matches(result, known)
 
 
-def test_known_payload_screen(spark, tables):
+@checks(requests.known_payload_screen)
+def test_known_payload_screen(result, tables):
     stored = {row["payload_hash"] for row in tables["feedback"]}
-    screened = rows_of(requests.known_payload_screen(spark, tables.folder))
     counts = {digest: len(copies) for digest, copies in tables.copies_by_hash().items()}
-    assert {row["payload_hash"]: row["submission_count"] for row in screened} == counts
-    suspected = {row["payload_hash"] for row in screened if row["maybe_stored"]}
+    assert {row["payload_hash"]: row["submission_count"] for row in result} == counts
+    suspected = {row["payload_hash"] for row in result if row["maybe_stored"]}
     assert suspected >= stored & counts.keys()
     assert len(suspected - stored) <= 0.01 * len(counts.keys() - stored)
 
 
-def test_request_context(spark, tables):
-    context = {row["submission_id"]: row for row in rows_of(requests.request_context(spark, tables.folder))}
+@checks(requests.request_context)
+def test_request_context(result, tables):
+    context = {row["submission_id"]: row for row in result}
     uses = Counter(row["correlation_id"] for row in context.values())
     assert len(context) == len(tables["submissions"])
     for sent in tables["submissions"]:
@@ -114,43 +113,50 @@ def test_request_context(spark, tables):
             assert row["correlation_id"] and uses[row["correlation_id"]] == 1
 
 
-def test_tracking_uniqueness_strict(tables, check):
+@checks(requests.tracking_uniqueness_strict)
+def test_tracking_uniqueness_strict(result, tables):
     table, expected = list(tables["feedback"]), []
     for row in brute_force.in_arrival_order(tables["submissions"]):
         blocked_since = brute_force.last_collision(row, table, 3600)
         expected.append(row | {"admitted": blocked_since is None, "blocked_since": blocked_since})
         if blocked_since is None:
             table.append(row | {"ingested_at": row["received_at"]})
-    check(requests.tracking_uniqueness_strict, expected)
+    assert_matches(result, expected)
 
 
-def test_ingest_requests(tables, check):
-    check(ingestion.ingest_requests, Service(tables["feedback"], tables["traces"]).answer_all(tables["raw_requests"]))
+@checks(ingestion.ingest_requests)
+def test_ingest_requests(result, tables):
+    assert_matches(result, Service(tables["feedback"], tables["traces"]).answer_all(tables["raw_requests"]))
 
 
-def test_ingest_feedback(tables, check):
+@checks(ingestion.ingest_feedback)
+def test_ingest_feedback(result, tables):
     service = Service(tables["feedback"], tables["traces"])
     service.answer_all(tables["submissions"])
-    check(ingestion.ingest_feedback, service.table)
+    assert_matches(result, service.table)
 
 
-def test_ingest_warn_policies(tables, check):
+@checks(ingestion.ingest_warn_policies)
+def test_ingest_warn_policies(result, tables):
     service = Service(tables["feedback"], tables["traces"], policies=ALL_CHECKS)
-    check(ingestion.ingest_warn_policies, service.answer_all(tables["submissions"]))
+    assert_matches(result, service.answer_all(tables["submissions"]))
 
 
-def test_ingest_strict_policies(tables, check):
+@checks(ingestion.ingest_strict_policies)
+def test_ingest_strict_policies(result, tables):
     service = Service(tables["feedback"], tables["traces"], policies=ALL_STRICT)
-    check(ingestion.ingest_strict_policies, service.answer_all(tables["submissions"]))
+    assert_matches(result, service.answer_all(tables["submissions"]))
 
 
-def test_backfill_feedback(tables, check):
+@checks(ingestion.backfill_feedback)
+def test_backfill_feedback(result, tables):
     service = Service(tables["feedback"], traces=None, quotas=None)
     service.answer_all(tables["submissions"])
-    check(ingestion.backfill_feedback, service.table[len(tables["feedback"]) :])
+    assert_matches(result, service.table[len(tables["feedback"]) :])
 
 
-def test_outcome_counters(tables, check):
+@checks(ingestion.outcome_counters)
+def test_outcome_counters(result, tables):
     totals = Counter()
     for answer in Service(tables["feedback"], tables["traces"], policies=ALL_CHECKS).answer_all(tables["submissions"]):
         totals.update({warning.split("_")[0] + "_policy_warn" for warning in answer["warnings"]})
@@ -160,16 +166,18 @@ def test_outcome_counters(tables, check):
             totals[answer["error"]] += 1
         else:
             totals.update(["accepted", "link_mode_" + answer["link_mode"], *["dedup_hit"] * answer["was_duplicate"]])
-    check(ingestion.outcome_counters, [{"counter_name": name, "total": total} for name, total in totals.items()])
+    assert_matches(result, [{"counter_name": name, "total": total} for name, total in totals.items()])
 
 
-def test_ingest_stream(tables, check):
+@checks(streams.ingest_stream)
+def test_ingest_stream(result, tables):
     service = Service(tables["feedback"], tables["traces"])
     service.answer_all(tables["raw_requests"])
-    check(streams.ingest_stream, service.table[len(tables["feedback"]) :])
+    assert_matches(result, service.table[len(tables["feedback"]) :])
 
 
-def test_dedup_stream(tables, check):
+@checks(streams.dedup_stream)
+def test_dedup_stream(result, tables):
     expected = [
         copies[0]
         | {
@@ -180,31 +188,35 @@ def test_dedup_stream(tables, check):
         }
         for copies in tables.copies_by_hash().values()
     ]
-    check(streams.dedup_stream, expected)
+    assert_matches(result, expected)
 
 
-def test_request_counters_stream(tables, check):
+@checks(streams.request_counters_stream)
+def test_request_counters_stream(result, tables):
     totals = Counter()
     for row in tables["raw_requests"]:
         sent = brute_force.parse(row["body"])
         outcome = "parse_failed" if sent["parse_error"] else "validation_failed" if brute_force.broken_rules(sent) else "valid"
         totals[row["received_at"].replace(minute=0, second=0, microsecond=0), outcome] += 1
     expected = [{"hour_start": hour, "outcome": outcome, "requests": total} for (hour, outcome), total in totals.items()]
-    check(streams.request_counters_stream, expected)
+    assert_matches(result, expected)
 
 
-def test_link_stream(tables, check):
+@checks(streams.link_stream)
+def test_link_stream(result, tables):
     tables.run_linker(tables["feedback"])
-    check(streams.link_stream, tables["feedback"])
+    assert_matches(result, tables["feedback"])
 
 
-def test_link_stream_restart(tables, check):
+@checks(streams.link_stream_restart)
+def test_link_stream_restart(result, tables):
     batches = tables.run_linker(tables["feedback"])
     linked = [row | {"batch_no": batch["batch_no"]} for batch in batches for rows in batch["passes"] for row in rows]
-    check(streams.link_stream_restart, linked)
+    assert_matches(result, linked)
 
 
-def test_microbatch_audit(tables, check):
+@checks(streams.microbatch_audit)
+def test_microbatch_audit(result, tables):
     names = ("linked_by_trace_id", "linked_by_tracking_id", "reconciled_by_trace_id", "reconciled_by_tracking_id")
     expected = [
         {
@@ -216,19 +228,21 @@ def test_microbatch_audit(tables, check):
         }
         for batch in tables.run_linker(tables["feedback"])
     ]
-    check(streams.microbatch_audit, expected)
+    assert_matches(result, expected)
 
 
-def test_feedback_lifecycle(tables, check):
+@checks(streams.feedback_lifecycle)
+def test_feedback_lifecycle(result, tables):
     service = Service(tables["feedback"], tables["traces"])
     service.answer_all(tables["submissions"])
     index = tables.run_linker(service.table)[-1]["index"]
     brute_force.sweep(service.table, index, Backlog(720, 1_000_000), NOW)
     marked = [row | {"is_new": place >= len(tables["feedback"])} for place, row in enumerate(service.table)]
-    check(streams.feedback_lifecycle, [row for row in marked if NOW - row["ingested_at"] <= timedelta(days=30)])
+    assert_matches(result, [row for row in marked if NOW - row["ingested_at"] <= timedelta(days=30)])
 
 
-def test_ingest_and_link_live_loses_no_row_and_no_link(spark, tables):
+@checks(streams.ingest_and_link_live)
+def test_ingest_and_link_live_loses_no_row_and_no_link(result, tables):
     service = Service(tables["feedback"], tables["traces"])
     service.answer_all(tables["raw_requests"])
     index = tables.run_linker([])[-1]["index"]
@@ -237,8 +251,6 @@ def test_ingest_and_link_live_loses_no_row_and_no_link(spark, tables):
     pairs = {(entry["tracking_id"], entry["trace_id"]) for entry in ever_seen}
     pairs |= {((entry["tags"] or {}).get("tracking_id"), entry["trace_id"]) for entry in tables["traces"]}
 
-    result = rows_of(streams.ingest_and_link_live(spark, tables.folder))
-
     assert sorted(row["payload_hash"] for row in result) == sorted(row["payload_hash"] for row in service.table)
     found = {row["payload_hash"]: row for row in result}
     for place, sent in enumerate(service.table):
@@ -254,7 +266,8 @@ def test_ingest_and_link_live_loses_no_row_and_no_link(spark, tables):
             assert (sent["tracking_id"], row["link_target_trace_id"]) in pairs
 
 
-def test_reconcile_until_stable(tables, check):
+@checks(linking.reconcile_until_stable)
+def test_reconcile_until_stable(result, tables):
     feedback, index = tables["feedback"], tables["trace_index"]
     recent = [row for row in feedback if NOW - row["ingested_at"] <= timedelta(hours=720)]
     backlog = [row for row in recent if row["link_mode"] == "no_match"]
@@ -267,10 +280,11 @@ def test_reconcile_until_stable(tables, check):
     for row in backlog:
         matchable = any(entry[key] == row[key] for entry in index for key in ("trace_id", "tracking_id"))
         row["starved"] = row.setdefault("sweep_no") is None and matchable
-    check(linking.reconcile_until_stable, backlog)
+    assert_matches(result, backlog)
 
 
-def test_feedback_integrity_audit(tables, check):
+@checks(audits.feedback_integrity_audit)
+def test_feedback_integrity_audit(result, tables):
     known = {row["trace_id"] for name in ("trace_index", "traces", "trace_archive") for row in tables[name]}
     expected = []
     for row in tables["feedback"]:
@@ -294,4 +308,4 @@ def test_feedback_integrity_audit(tables, check):
             "dangling_target": target is not None and target not in known,
         }
         expected += [row | {"finding": finding} for finding, holds in findings.items() if holds]
-    check(audits.feedback_integrity_audit, expected)
+    assert_matches(result, expected)

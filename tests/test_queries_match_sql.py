@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, checks, rows_of, sql_rows
 from thumbtrace.queries import (
     audits,
     audits_sql,
@@ -76,19 +76,14 @@ WITH_A_ROUTE_FOR_HOT_KEYS = [
 ]
 
 
-def name_of(query) -> str:
-    return query.__name__
-
-
-@pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_query_matches_its_sql(spark, data_dir, query):
+@checks(*STATEMENTS)
+def test_query_matches_its_sql(result, data_dir, query):
     expected = sql_rows(data_dir, STATEMENTS[query])
-    result = query(spark, data_dir)
-    assert result.columns == list(expected[0])
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(result, expected)
+    assert list(result[0]) == list(expected[0])
 
 
 @pytest.mark.usefixtures("every_key_hot")
-@pytest.mark.parametrize("query", WITH_A_ROUTE_FOR_HOT_KEYS, ids=name_of)
+@checks(*WITH_A_ROUTE_FOR_HOT_KEYS)
 def test_route_for_hot_keys_gives_the_same_rows(spark, hostile_dir, query):
     assert_same_rows(rows_of(query(spark, hostile_dir)), sql_rows(hostile_dir, STATEMENTS[query]))

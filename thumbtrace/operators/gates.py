@@ -7,6 +7,7 @@ have to be taken in order. A gate holds the little state that this needs. Times
 import sys
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from typing import Protocol
 
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Batches = Iterator[pa.RecordBatch]
+
 NEVER, FOREVER = -(2**63), 2**63 - 1
 
 # Stands for the hash of any payload that the feedback table already has.
@@ -24,6 +27,8 @@ STORED_PAYLOAD = ""
 class Gate(Protocol):
     """Judges the requests of one lane. A detail that is None stands for a value that the gate has not seen."""
 
+    window: int
+
     def closed_until(self, *details) -> int:
         """The last instant at which such a request would be turned away without leaving a mark."""
 
@@ -35,11 +40,11 @@ class SlidingWindow:
     """Admits at most `limit` requests in any closed span of `window`."""
 
     def __init__(self, limit: int, window: int) -> None:
-        self._window = window
+        self.window = window
         self._latest: deque[int] = deque(maxlen=limit)
 
     def closed_until(self) -> int:
-        return self._latest[0] + self._window if len(self._latest) == self._latest.maxlen else NEVER
+        return self._latest[0] + self.window if len(self._latest) == self._latest.maxlen else NEVER
 
     def admit(self, at: int) -> bool:
         self._latest.append(at)
@@ -50,7 +55,7 @@ class OncePerConversation:
     """Stores a new payload unless its conversation had one stored within `window`, or the quota is spent."""
 
     def __init__(self, window: int, new_quota: Callable[[], SlidingWindow] | None = None) -> None:
-        self._window = window
+        self.window = window
         self._quota = new_quota() if new_quota else None
         self._blocked_until: dict[str, int] = {}
         self._stored = {STORED_PAYLOAD}
@@ -69,39 +74,67 @@ class OncePerConversation:
         if payload is not None:
             self._stored.add(payload)
         if conversation is not None:
-            self._blocked_until[conversation] = at + self._window
+            self._blocked_until[conversation] = at + self.window
         return True
 
 
-def judge(
-    new_gate: Callable[[], Gate], details: Sequence[str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Append `closed_until` to steps that are sorted by lane and time. It is null unless the step was turned away.
+def judge_requests(new_gate: Callable[[], Gate], details: Sequence[str], batches: Batches) -> Batches:
+    """Of requests sorted by lane and arrival, yield those that do not count, each with its `closed_until`."""
+    gate_of = _gate_per_lane(new_gate)
+    for batch in batches:
+        verdicts = [_offer(gate_of(lane), *request) for lane, *request in _rows(batch, "lane", "at", *details)]
+        judged = batch.select(["submission_id", "at"]).append_column("closed_until", pa.array(verdicts, pa.int64()))
+        yield judged.filter(judged["closed_until"].is_valid())
+
 
-    A step is one request, or stands for `size` requests between `at` and `last_at`.
+def judge_blocks(new_gate: Callable[[], Gate], details: Sequence[str], batches: Batches) -> Batches:
+    """Replace the `requests` of blocks, sorted by lane and time, by their verdicts.
+
+    A block that comes with its requests gets one `for_each`. A block without gets one `for_all` if the gate is closed
+    throughout, and else none.
     """
-    names = ("lane", "at", "last_at", "size", *details)
-    current_lane = gate = None
+    gate_of = _gate_per_lane(new_gate)
     for batch in batches:
-        columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in names]
-        verdicts = []
-        for lane, *step in zip(*columns):
-            if lane != current_lane:
-                current_lane, gate = lane, new_gate()
-            verdicts.append(_take_step(gate, *step))
-        yield batch.append_column("closed_until", pa.array(verdicts, pa.int64()))
+        for_all, for_each = [None] * len(batch), [None] * len(batch)
+        outlines = _rows(batch, "lane", "first_at", "last_at", "size", *details)
+        for place, ((lane, *outline), requests) in enumerate(zip(outlines, batch["requests"])):
+            gate = gate_of(lane)
+            if requests.is_valid:
+                opened = pa.RecordBatch.from_struct_array(requests.values)
+                for_each[place] = [_offer(gate, *request) for request in _rows(opened, "at", *details)]
+            else:
+                for_all[place] = _offer_outline(gate, *outline)
+        judged = batch.drop_columns("requests").append_column("for_all", pa.array(for_all, pa.int64()))
+        yield judged.append_column("for_each", pa.array(for_each, pa.list_(pa.int64())))
+
+
+def _gate_per_lane(new_gate: Callable[[], Gate]) -> Callable[[str], Gate]:
+    """Lanes come one after another, so only the current one's gate is held."""
+    return lru_cache(maxsize=1)(lambda _lane: new_gate())
 
 
-def _take_step(gate: Gate, at: int, last_at: int, size: int, *details) -> int | None:
+def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
+    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
+
+
+def _offer(gate: Gate, at: int, *details) -> int | None:
+    """None if the request counts, else until when the gate was closed."""
+    closed_until = gate.closed_until(*details)
+    return None if at > closed_until and gate.admit(at, *details) else closed_until
+
+
+def _offer_outline(gate: Gate, first_at: int, last_at: int, size: int, *details) -> int | None:
+    """Until when the gate is closed, if that turns the whole block away.
+
+    Otherwise the requests are taken to be evenly spaced. That is a guess, good enough to foresee where the gate opens
+    next, so that one pass finds many of the blocks that have to be opened.
+    """
     closed_until = gate.closed_until(*details)
     if last_at <= closed_until:
         return closed_until
-    if size == 1:
-        return None if gate.admit(at, *details) else closed_until
-    # Some of these requests pass. Assume that they are evenly spaced, to foresee where the gate opens next.
-    gap = (last_at - at) // (size - 1)
+    gap = (last_at - first_at) // max(size - 1, 1)
     for position in range(size):
-        gate.admit(min(max(at + position * gap, closed_until + 1 + gap), last_at), *details)
+        gate.admit(min(max(first_at + position * gap, closed_until + 1 + gap), last_at), *details)
         closed_until = gate.closed_until(*details)
         if last_at <= closed_until:
             break

@@ -1,4 +1,9 @@
-"""Taking requests through a gate in arrival order, lane by lane, even when one lane is a flood."""
+"""Taking requests through a gate in arrival order, even when one sender floods it.
+
+A *lane* is a set of requests that can affect each other, such as one burst of one address. Lanes are independent, so
+they are judged in parallel. Spark does the sorting, spilling as needed, and Python holds one Arrow batch and one gate
+at a time.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -8,13 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from thumbtrace.operators.gates import Gate, judge
+from thumbtrace.operators.gates import Gate, judge_blocks, judge_requests
 from thumbtrace.operators.hot_keys import find_hot_keys, hot_key_rows
-from thumbtrace.operators.ranking import numbered
+from thumbtrace.schemas import BIGINT, schema
 from thumbtrace.sources.scratch import Scratch
 
-_RESULT = ("submission_id", "at", "closed_until")
+_TURNED_AWAY = schema(submission_id=BIGINT, at=BIGINT, closed_until=BIGINT)
+_BLOCK_VERDICTS = schema(for_all=BIGINT, for_each=T.ArrayType(BIGINT))
 _BLOCK = ["lane", "block"]
+
+# Where a window holds no more blocks than this, few could be skipped, so all are opened from the start.
+_FEW_BLOCKS = 8
 # Each further pass over a flood opens this many times as many blocks around those that it had to guess.
 _WIDENING = 8
 
@@ -28,66 +37,78 @@ def turned_away(
 ) -> DataFrame:
     """The `submission_id`, `at` and `closed_until` of each request that its lane's gate does not count.
 
-    Requests have a `lane`, a time `at`, a `submission_id` and the `details` that the gate asks for. Lanes do not affect
-    each other. A caller that knows that there are `at_most` so many requests may save the search for hot lanes.
+    Requests have a `lane`, a time `at`, a `submission_id` and the `details` that the gate asks for. Knowing that there
+    are `at_most` so many requests may save the search for hot lanes.
     """
     requests = requests.select("lane", "at", "submission_id", *details)
-    scan = partial(_scan, new_gate=new_gate, details=details)
     few = at_most is not None and at_most <= hot_key_rows(requests.sparkSession)
     hot = None if few else find_hot_keys(requests, ["lane"])
-    judged = scan(_one_step_each(requests if hot is None else requests.where(~hot)), "submission_id").select(*_RESULT)
-    if hot is not None:
-        judged = judged.union(_scan_floods(requests.where(hot), scan, details, scratch))
-    return judged.where("closed_until IS NOT NULL")
-
-
-def _scan(steps: DataFrame, tie_break: str, new_gate: Callable[[], Gate], details: Sequence[str]) -> DataFrame:
-    """Spark sorts, spilling as needed; Python holds one Arrow batch and one gate at a time."""
-    judged = T.StructType([*steps.schema, T.StructField("closed_until", T.LongType())])
-    in_order = steps.repartition("lane").sortWithinPartitions("lane", "at", tie_break)
-    return in_order.mapInArrow(partial(judge, new_gate, tuple(details)), judged)
+    ordinary = requests if hot is None else requests.where(~hot)
+    in_order = ordinary.repartition("lane").sortWithinPartitions("lane", "at", "submission_id")
+    refused = in_order.mapInArrow(partial(judge_requests, new_gate, details), _TURNED_AWAY)
+    return refused if hot is None else refused.union(_judge_floods(requests.where(hot), new_gate, details, scratch))
 
 
-def _one_step_each(requests: DataFrame) -> DataFrame:
-    return requests.selectExpr("*", "at AS last_at", "1L AS size")
-
-
-def _scan_floods(
-    requests: DataFrame, scan: Callable[[DataFrame, str], DataFrame], details: Sequence[str], scratch: Scratch
+def _judge_floods(
+    requests: DataFrame, new_gate: Callable[[], Gate], details: Sequence[str], scratch: Scratch
 ) -> DataFrame:
     """Judge hot lanes exactly, without taking all their requests through one task.
 
     A gate lets few requests pass per window, however many arrive, so a flood meets it closed nearly all the time. The
-    lane is cut into blocks in parallel, and the scan gets one step per block. A block that ends while the gate is
-    closed is turned away whole. Any other is opened for the next pass, along with its neighbours, and the first pass
-    that guesses nothing is exact. The scanning task thus reads the blocks around the admissions, and the neighbourhoods
-    widen fast enough to keep the number of passes logarithmic.
+    lane is cut into small blocks in parallel, and the gate is shown only the outline of each. A block that ends while
+    the gate is closed is turned away whole. For any other the gate has to guess, and that block is opened for the next
+    pass, along with its neighbours. The first pass that guesses nothing is exact. The judging task thus reads the
+    requests around the admissions, and the neighbourhoods widen fast enough to keep the number of passes logarithmic.
     """
-    block_size = isqrt(hot_key_rows(requests.sparkSession)) + 1
-    placed = numbered(requests, ["lane"], ["at", "submission_id"], scratch)
-    requests = scratch.keep(placed.withColumn("block", F.expr(f"place DIV {block_size}")))
-    sealed = requests.groupBy(_BLOCK).agg(
-        F.min("at").alias("at"),
-        F.max("at").alias("last_at"),
-        F.count("*").alias("size"),
-        F.min("place").alias("place"),
-        F.lit(True).alias("is_block"),
-        *(_common_value(name).alias(name) for name in details),
-    )
-    guessed = F.expr("is_block AND closed_until IS NULL")
-    steps, reach = sealed.withColumn("submission_id", F.lit(None).cast("bigint")), 1
+    blocks = scratch.keep(_in_blocks(requests, details))
+    outline = blocks.drop("requests").schema
+    judge = partial(judge_blocks, new_gate, details)
+    is_sparse = (F.col("last_at") - F.col("first_at")) * _FEW_BLOCKS > new_gate().window
+    guessed = F.isnull("for_all") & F.isnull("for_each")
+
+    shown, reach = blocks.withColumn("requests", F.when(is_sparse, F.col("requests"))), 1
     while True:
-        judged, measured = scratch.keep_measured(scan(steps, "place"), guesses=F.count_if(guessed))
+        in_order = shown.repartition("lane").sortWithinPartitions(_BLOCK)
+        judged = in_order.mapInArrow(judge, T.StructType([*outline, *_BLOCK_VERDICTS]))
+        judged, measured = scratch.keep_measured(judged, guesses=F.count_if(guessed))
         if not measured["guesses"]:
             break
         region = F.expr(f"block DIV {reach}")
         to_open = judged.where(guessed).select("lane", F.explode(F.sequence(region - 1, region + 1)).alias("region"))
-        sealed = judged.where("is_block").withColumn("region", region).join(to_open, ["lane", "region"], "left_anti")
-        opened = _one_step_each(requests.join(sealed, _BLOCK, "left_anti")).withColumn("is_block", F.lit(False))
-        steps, reach = opened.unionByName(sealed.drop("region", "closed_until")), reach * _WIDENING
-    by_block = requests.join(judged.where("is_block").select(*_BLOCK, "closed_until"), _BLOCK)
-    return judged.where("NOT is_block").select(*_RESULT).union(by_block.select(*_RESULT))
+        sealed = judged.where("for_each IS NULL").withColumn("region", region)
+        sealed = sealed.join(to_open, ["lane", "region"], "left_anti").select(outline.names)
+        shown = blocks.join(sealed, _BLOCK, "left_anti").unionByName(sealed, allowMissingColumns=True)
+        reach *= _WIDENING
+
+    return (
+        blocks.join(judged.select(*_BLOCK, *_BLOCK_VERDICTS.names), _BLOCK)
+        .withColumn("closed_until", F.coalesce("for_each", F.array_repeat("for_all", F.size("requests"))))
+        .select(F.inline(F.arrays_zip("requests", "closed_until")))
+        .where("closed_until IS NOT NULL")
+        .select("requests.submission_id", "requests.at", "closed_until")
+    )
+
+
+def _in_blocks(requests: DataFrame, details: Sequence[str]) -> DataFrame:
+    """A row for every few hundred consecutive `requests` of a lane, with their outline.
+
+    The outline is their first and last time, their number, and each detail that all of them share.
+    """
+    block_size = isqrt(hot_key_rows(requests.sparkSession)) + 1
+    # A range sort spreads a single lane over the cluster, and the ids that it leaves rise along the lane.
+    in_order = requests.orderBy("lane", "at", "submission_id")
+    return (
+        in_order.withColumn("block", F.expr(f"monotonically_increasing_id() DIV {block_size}"))
+        .groupBy(_BLOCK)
+        .agg(
+            F.min("at").alias("first_at"),
+            F.max("at").alias("last_at"),
+            F.count("*").alias("size"),
+            *(_shared_value(name).alias(name) for name in details),
+            F.sort_array(F.collect_list(F.struct("at", "submission_id", *details))).alias("requests"),
+        )
+    )
 
 
-def _common_value(name: str) -> Column:
+def _shared_value(name: str) -> Column:
     return F.expr(f"if(min({name}) = max({name}) AND count({name}) = count(*), min({name}), NULL)")

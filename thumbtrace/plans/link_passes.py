@@ -34,7 +34,7 @@ class LinkPasses:
         self, waiting: DataFrame, index: TraceIndex, backlog: Backlog, now: datetime, scratch: Scratch
     ) -> None:
         self._index, self._scratch = index, scratch
-        self._recent, self._max_rows = is_recent(backlog.lookback_hours, now), backlog.max_rows
+        self._eligible, self._max_rows = is_recent(backlog.lookback_hours, now), backlog.max_rows
         self._rows = without_links(waiting)
         self._backlog_size: int | None = None
         self.counts = dict.fromkeys(LINK_COUNTS, 0)
@@ -53,7 +53,9 @@ class LinkPasses:
         rows = with_presence(rows, delivery.select("tracking_id").distinct(), "conversation_delivered")
         everyone = Observation()
         rows = offer_link(rows, trace_link(), F.col("trace_delivered")).observe(everyone, F.count("*").alias("rows"))
-        self._keep(rows.where(F.col("trace_delivered") | F.col("conversation_delivered") | self._recent))
+        # The next pass links every row of a delivered conversation, so none of those will count against a cap.
+        self._eligible &= ~F.col("conversation_delivered")
+        self._keep(rows.where(F.col("trace_delivered") | F.col("conversation_delivered") | self._eligible))
         return everyone.get["rows"]
 
     def link_by_tracking_id(self) -> None:
@@ -67,7 +69,7 @@ class LinkPasses:
     def reconcile_by_trace_id(self) -> None:
         """Link the backlog to traces that were indexed at any time."""
         if self._backlog_size is None:
-            self._keep(self._rows.where(self._recent))
+            self._keep(self._rows.where(self._eligible))
         backlog = self._backlog("trace_id")
         rows = with_trace_known(self._rows, self._index.trace_ids(), among=self._rows.where(backlog))
         self._keep(reconcile(rows, "trace_id", backlog))
@@ -80,7 +82,7 @@ class LinkPasses:
 
     def _backlog(self, join_key: str, caps: int = 1) -> Column:
         max_rows = None if self._max_rows is None else caps * self._max_rows
-        return taken_up(self._rows, join_key, self._recent, max_rows, self._scratch, self._backlog_size)
+        return taken_up(self._rows, join_key, self._eligible, max_rows, self._scratch, self._backlog_size)
 
     def _with_candidates(self, rows: DataFrame, asking: Column) -> DataFrame:
         conversations = self._index.matching(rows.where(asking), "tracking_id")
@@ -88,6 +90,6 @@ class LinkPasses:
 
     def _keep(self, rows: DataFrame) -> None:
         linked = {name: F.expr(f"count_if(link.link_reason = '{reason}')") for name, reason in LINK_COUNTS.items()}
-        backlog_size = F.count_if(F.isnull("link") & self._recent)
+        backlog_size = F.count_if(F.isnull("link") & self._eligible)
         self._rows, self.counts = self._scratch.keep_measured(rows, **linked, backlog_size=backlog_size)
         self._backlog_size = self.counts.pop("backlog_size")

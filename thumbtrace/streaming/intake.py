@@ -1,6 +1,6 @@
 """Streams of arriving requests: the whole submit job, and its rate limit, deduplication and counters on their own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,8 +38,8 @@ class QuotaLedger(Table):
     tiers. Per-key group state could do neither.
     """
 
-    def __init__(self, stream: DataFrame, checkpoint: str) -> None:
-        super().__init__(stream.sparkSession, f"{checkpoint}/quota_ledger", SPENT_QUOTA)
+    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
+        super().__init__(spark, f"{checkpoint}/quota_ledger", SPENT_QUOTA)
 
     def spend(self, admissions: DataFrame, handled: DataFrame, window_seconds: int, label: str) -> None:
         """Add the admissions of the `handled` requests, and forget those that had left the window by the last one."""
@@ -54,7 +54,7 @@ def start_ingest(
     The outcomes are written first, and all else follows from them as written, so a replayed batch completes the
     decisions that it had made and does not make new ones.
     """
-    ledger = QuotaLedger(requests, checkpoint)
+    ledger = QuotaLedger(ingest.spark, checkpoint)
 
     def handle(batch: MicroBatch) -> None:
         with Scratch(ingest.spark) as scratch:
@@ -84,7 +84,7 @@ def start_rate_limit(
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
     """Append one row of `QUOTA_DECISIONS` for each request that has a key. Expects requests in arrival order."""
-    ledger, tier = QuotaLedger(requests, checkpoint), "key"
+    ledger, tier = QuotaLedger(decisions.spark, checkpoint), "key"
 
     def handle(batch: MicroBatch) -> None:
         with Scratch(decisions.spark) as scratch:
