@@ -170,7 +170,8 @@ class Service:
         if messages := broken_rules(request):
             yield {"status_code": 400, "error": "validation_failed", "details": messages}
         policies = self._policies
-        if self._traces is None and policies.trace_mode != "off" and policies.trace_max_age_seconds and request["trace_id"]:
+        checks_age = policies.trace_mode != "off" and policies.trace_max_age_seconds
+        if checks_age and request["trace_id"] and self._traces is None:
             yield {"status_code": 500, "error": "policy_check_failed", "details": ["trace_table_unconfigured"]}
         found = self._issues(request)
         for subject, mode in (("trace_id", policies.trace_mode), ("tracking_id", policies.tracking_mode)):

@@ -2,7 +2,9 @@ import os
 import time
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -91,6 +93,14 @@ def hostile_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, hostile_dir) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for file in Path(hostile_dir).iterdir():
+        pq.write_table(pq.read_schema(file).empty_table(), folder / file.name)
+    return str(folder)
+
+
 @pytest.fixture(params=["sample", "hostile"])
 def data_dir(request) -> str:
     """Runs a test once on the sample tables and once on small tables full of ties, repeats and odd values."""

@@ -12,14 +12,30 @@ from tests import brute_force
 from tests.support import NOW, START, payload, write_file
 from thumbtrace import schemas
 
-_TRACKING_IDS = [*(f"track-{number}" for number in range(150)), *["track-0"] * 60, "", " TRACK-7 ", "\u00e9", "\U0001f642", "\uffee"]
-_TRACE_IDS = [*(f"trace-{number}" for number in range(200)), *["trace-0"] * 30, *[None] * 30, "", "trace-5\n", "trace-6\r"]
+_ODD_TRACKING_IDS = ["", " TRACK-7 ", "é", "\U0001f642", "￮"]
+_TRACKING_IDS = [*(f"track-{number}" for number in range(150)), *["track-0"] * 60, *_ODD_TRACKING_IDS]
+_ODD_TRACE_IDS = [*[None] * 30, "", "trace-5\n", "trace-6\r"]
+_TRACE_IDS = [*(f"trace-{number}" for number in range(200)), *["trace-0"] * 30, *_ODD_TRACE_IDS]
 _USERS = ["user-kiosk", "user-kiosk", "user-kiosk", "user-a", "user-b", "User-A", " ", "", None]
 _SYSTEMS = ["sys-a", "sys-a", "sys-a", "SYS-A", "sys-\u00f6"]
 _COMMENTS = [None, "", "fine", 'a "quote" \\ / \n\t\x00\x1f\x7f', "\u00e9\u4e2d\U0001f642\u2028", "\U0001f642" * 2000]
 _HEADERS = [*["Bearer made-up-1"] * 6, "bEARER \u00a0made-up-1\t", "Bearer made-up-2\x1f", "Bearer  ", "Basic x", None]
-_SENT_TIMES = ["2026-03-31T00:00:00Z", "2026-03-31 00:00:00.000-00:00", "2026-03-08T02:30:00.12+00:00", "1969-12-31T23:59:59.5Z"]
-_BAD_TIMES = ["2026-03-31T00:00:00", "2026-03-31T00:00:00+18:00", "2026-03-31T00:00:00-18:01", "2026-02-30T00:00:00Z", "2026", " 2026-03-31T00:00:00Z", "2026-03-31T23:59:60Z", "2026-03-31T00:00:00Z\n"]
+_SENT_TIMES = [
+    "2026-03-31T00:00:00Z",
+    "2026-03-31 00:00:00.000-00:00",
+    "2026-03-08T02:30:00.12+00:00",
+    "1969-12-31T23:59:59.5Z",
+]
+_BAD_TIMES = [
+    "2026-03-31T00:00:00",
+    "2026-03-31T00:00:00+18:00",
+    "2026-03-31T00:00:00-18:01",
+    "2026-02-30T00:00:00Z",
+    "2026",
+    " 2026-03-31T00:00:00Z",
+    "2026-03-31T23:59:60Z",
+    "2026-03-31T00:00:00Z\n",
+]
 _FAULTS = [
     {"schema_version": "V1"},
     {"pims": "\x1c\u3000"},
@@ -77,7 +93,8 @@ class _Maker(Random):
         return rows
 
     def raw_request(self, submission: dict) -> dict:
-        fields = {name: submission[name] for name in schemas.PAYLOAD if submission[name] is not None or self.random() < 0.5}
+        sent = [name for name in schemas.PAYLOAD if submission[name] is not None or self.random() < 0.5]
+        fields = {name: submission[name] for name in sent}
         if self.random() < 0.1:
             name = self.choice(list(_LOOSE_VALUES))
             fields[name] = self.choice(_LOOSE_VALUES[name])
@@ -87,9 +104,8 @@ class _Maker(Random):
 
     def feedback(self, fields: dict) -> dict:
         row = fields | brute_force.identity(fields) | {"timestamp": brute_force.read_time(fields["timestamp"])}
-        mode, count = self.choice(
-            [*[("no_match", 0)] * 5, ("trace_id_match", 1), ("tracking_id_exact_match", 1), ("tracking_id_recent_match", 2)]
-        )
+        linked = [("trace_id_match", 1), ("tracking_id_exact_match", 1), ("tracking_id_recent_match", 2)]
+        mode, count = self.choice([*[("no_match", 0)] * 5, *linked])
         target = None if mode == "no_match" else row["trace_id"] or self.choice(_TRACE_IDS)
         row |= {"link_mode": mode, "link_target_trace_id": target, "link_match_count": count, "is_valid": True}
         row |= {"link_reason": self.choice(["found", "found_reconciled"]), "ingested_at": self.long_ago()}
@@ -133,7 +149,8 @@ class _Maker(Random):
         return {"trace_id": self.choice(_TRACE_IDS), "trace_metadata": self.tracking_map(), "request_time": time_text}
 
     def purge_request(self, purge_id: int) -> dict:
-        narrow = {"tracking_id": self.choice(_TRACKING_IDS[:150]), "retention_days": self.choice([None, None, 0, -1, 7])}
+        conversation = self.choice(_TRACKING_IDS[:150])
+        narrow = {"tracking_id": conversation, "retention_days": self.choice([None, None, 0, -1, 7])}
         broad = {"tracking_id": self.choice([None, ""]), "retention_days": self.choice([13, 30, 31, 2**31 - 1])}
         others = {"user_id": self.choice([None, "", self.choice(_USERS)]), "pims": self.choice([None, "", "SYS-A"])}
         conditions = self.choice([*[narrow | others] * 6, *[broad | others] * 3, {"user_id": "user-b"}, {"pims": ""}])

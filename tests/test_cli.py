@@ -16,7 +16,10 @@ def test_from_request_to_report(spark, tmp_path, capsys):
         return capsys.readouterr().out
 
     bodies = [payload(user_id="early"), payload(user_id="late", tracking_id="track-2"), payload(user_id="gone"), {}]
-    requests = [{"submission_id": n, "received_at": str(at(n)), "body": json.dumps(body)} for n, body in enumerate(bodies)]
+    requests = [
+        {"submission_id": number, "received_at": str(at(number)), "body": json.dumps(body)}
+        for number, body in enumerate(bodies)
+    ]
     (tmp_path / "requests.json").write_text("\n".join(map(json.dumps, requests)))
     write_file(tmp_path / "traces.parquet" / "first.parquet", [trace("t1", "track-1")], TRACES)
     tables, now = "--feedback @feedback --index @trace_index", f"--now {NOW.isoformat()}"

@@ -75,7 +75,6 @@ def test_a_stream_that_crashes_ends_like_a_single_run(new_job, crowd, tmp_path,
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="crashed"):
         patched.setattr(QuotaLedger, "spend", crash)
         replay.step(start_ingest, job, checkpoint)
-    replay.resume(start_ingest, job, checkpoint)
     replay.run(start_ingest, job, checkpoint)
 
     assert_handled_one_by_one(job, crowd)

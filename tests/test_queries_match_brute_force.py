@@ -196,9 +196,11 @@ def test_request_counters_stream(result, tables):
     totals = Counter()
     for row in tables["raw_requests"]:
         sent = brute_force.parse(row["body"])
-        outcome = "parse_failed" if sent["parse_error"] else "validation_failed" if brute_force.broken_rules(sent) else "valid"
+        outcome = "parse_failed"
+        if not sent["parse_error"]:
+            outcome = "validation_failed" if brute_force.broken_rules(sent) else "valid"
         totals[row["received_at"].replace(minute=0, second=0, microsecond=0), outcome] += 1
-    expected = [{"hour_start": hour, "outcome": outcome, "requests": total} for (hour, outcome), total in totals.items()]
+    expected = [{"hour_start": hour, "outcome": kind, "requests": total} for (hour, kind), total in totals.items()]
     assert_matches(result, expected)
 
 

@@ -46,8 +46,9 @@ STATEMENTS = {
     housekeeping.provision_tables: housekeeping_sql.COLUMN_PROFILES,
     housekeeping.purge_by_retention: housekeeping_sql.WITHIN_RETENTION,
     housekeeping.purge_by_key: housekeeping_sql.WITHOUT_KIOSK_DEFAULTS,
+    housekeeping.purge_preview: housekeeping_sql.PAST_RETENTION,
     housekeeping.purge_request_batch: housekeeping_sql.DELETIONS,
-    housekeeping.purge_dry_run: housekeeping_sql.PURGE_PREVIEW,
+    housekeeping.purge_dry_run: housekeeping_sql.MATCHES_PER_REQUEST,
     housekeeping.purge_index_leftovers: housekeeping_sql.INDEX_LEFTOVERS,
     housekeeping.feedback_with_traces: housekeeping_sql.RATED_CALLS,
     housekeeping.feedback_by_ingest_date: housekeeping_sql.ROWS_PER_INGEST_DATE,

@@ -75,8 +75,8 @@ def run_ingest(spark: SparkSession, args: Arguments) -> None:
 
 def run_ingest_stream(spark: SparkSession, args: Arguments) -> None:
     """Ingest requests continuously, as their files arrive."""
-    job, requests = _ingest_job(spark, args), stream_input(spark, args.requests, _request_schema(args), args.format)
-    start_ingest(requests, job, args.checkpoint, args.trigger_seconds).awaitTermination()
+    requests = stream_input(spark, args.requests, _request_schema(args), args.format, args.files_per_batch)
+    start_ingest(requests, _ingest_job(spark, args), args.checkpoint, args.trigger_seconds).awaitTermination()
 
 
 def run_link_stream(spark: SparkSession, args: Arguments) -> None:
@@ -84,7 +84,8 @@ def run_link_stream(spark: SparkSession, args: Arguments) -> None:
     backlog = Backlog(args.lookback_hours, args.max_rows)
     tables = args.feedback, args.index
     linker = Linker(spark, *tables, args.checkpoint, args.query_version, backlog, args.journal, args.now)
-    linker.start(stream_input(spark, args.traces), args.trigger_seconds).awaitTermination()
+    traces = stream_input(spark, args.traces, files_per_batch=args.files_per_batch)
+    linker.start(traces, args.trigger_seconds).awaitTermination()
 
 
 def run_sweep(spark: SparkSession, args: Arguments) -> None:
@@ -225,6 +226,7 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_trigger_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--files-per-batch", type=int, help="work off a backlog of files in batches of this size")
     trigger = parser.add_mutually_exclusive_group()
     trigger.add_argument("--trigger-seconds", type=int, default=LINKER_TRIGGER_SECONDS, help="(%(default)s)")
     once = "handle what has arrived, then stop"

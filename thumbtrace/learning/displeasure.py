@@ -31,14 +31,16 @@ def score_displeasure(feedback: DataFrame, traces: DataFrame, train_before: date
     early = F.col("ingested_at") < time_before(train_before, 0)
     up = F.col("feedback_boolean")
     counted = {"early_up": early & up, "early_down": early & ~up, "late_up": ~early & up, "late_down": ~early & ~up}
-    thumbs = ratings(feedback).groupBy("trace_id").agg(*(F.count_if(holds).alias(name) for name, holds in counted.items()))
+    counts = [F.count_if(holds).alias(name) for name, holds in counted.items()]
+    thumbs = ratings(feedback).groupBy("trace_id").agg(*counts)
     described = model_calls(traces).selectExpr("trace_id", *(f"{value} AS {name}" for name, value in _FEATURES.items()))
     calls = scratch.keep(described.join(thumbs, "trace_id", "left").fillna(0, subset=list(counted)))
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=4096)
 
     def examples(period: str) -> DataFrame:
         labelled = calls.selectExpr(*_FEATURES, f"stack(2, 1D, {period}_down, 0D, {period}_up) AS (label, weight)")
-        return hasher.transform(labelled.where("weight > 0").groupBy(*_FEATURES, "label").agg(F.expr("sum(weight) AS weight")))
+        alike = labelled.where("weight > 0").groupBy(*_FEATURES, "label")
+        return hasher.transform(alike.agg(F.sum("weight").alias("weight")))
 
     with_chance = fit_probability(scratch.keep(examples("early")), _PENALTY)
     predictions = with_chance(hasher.transform(calls)).selectExpr(

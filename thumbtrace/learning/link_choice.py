@@ -7,6 +7,7 @@ So every candidate is considered, and yet no feedback is paired with all traces
 
 from collections import Counter
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def choose_traces(feedback: DataFrame, index: DataFrame, train_before: datetime,
 
 
 def _options(feedback: DataFrame, index: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each row with several candidates, and each `band` that has one: the latest, as `preceding`, and its `rank`."""
+    """For each row with several candidates: the latest one of each `band`, as `preceding`, and its `rank`."""
     # A trace without a time counts as very old.
     timed = F.expr("coalesce(max(request_time), timestamp_seconds(0)) AS request_time")
     candidates = scratch.keep(index.groupBy("tracking_id", "trace_id").agg(timed))
@@ -56,7 +57,8 @@ def _options(feedback: DataFrame, index: DataFrame, scratch: Scratch) -> DataFra
     rows = lookup(rows, tracking_candidates(candidates).where("match_count > 1"), "tracking_id", how="inner")
     rows = lookup(rows, candidates.selectExpr("tracking_id", "trace_id", "true AS labelled"), "tracking_id", "trace_id")
 
-    bands = ", ".join(f"{number}, {start}L, {end}L" for number, (start, end) in enumerate(zip(_BAND_STARTS, [*_BAND_STARTS[1:], _ENDLESS])))
+    limits = pairwise([*_BAND_STARTS, _ENDLESS])
+    bands = ", ".join(f"{number}, {start}L, {end}L" for number, (start, end) in enumerate(limits))
     probes = (
         scratch.keep(rows.drop("latest_request_time"))
         .selectExpr("*", f"stack({len(_BAND_STARTS)}, {bands}) AS (band, least_delay, next_delay)")

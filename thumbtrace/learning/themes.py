@@ -5,11 +5,11 @@ its most telling phrase, so clauses that word the rest differently still meet in
 themes to be chosen, and names each theme in the users' own words.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.words import comment_text, phrases, words
-from thumbtrace.operators.joins import lookup
+from thumbtrace.operators.joins import lookup, needed_by
 from thumbtrace.operators.reduction import greatest_per_key
 from thumbtrace.operators.traces import model_calls
 from thumbtrace.sources.scratch import Scratch
@@ -19,8 +19,6 @@ NO_THEME = "(other)"
 
 _CLAUSE_BREAK = r"[.;!?\n…。！？；]+"
 _PHRASE_WORDS = 3
-# Thumbs decide; without them, a clearly low or high first score does.
-_IS_NEGATIVE = "coalesce(NOT feedback_boolean, CASE WHEN feedback_score_1 <= 2 THEN true WHEN feedback_score_1 >= 4 THEN false END)"
 
 
 def assign_themes(feedback: DataFrame, scratch: Scratch, min_clauses: int = 3, min_ratio: float = 2.0) -> DataFrame:
@@ -29,7 +27,7 @@ def assign_themes(feedback: DataFrame, scratch: Scratch, min_clauses: int = 3, m
     A theme occurs in at least `min_clauses` negative clauses, and `min_ratio` times as often there as in positive ones.
     """
     clauses = (
-        feedback.withColumn("negative", F.expr(_IS_NEGATIVE))
+        feedback.withColumn("negative", _is_negative())
         .where("negative IS NOT NULL")
         .select("feedback_id", "link_target_trace_id", "negative", F.explode(F.split(comment_text(), _CLAUSE_BREAK)))
         .withColumn("words", words("col"))
@@ -60,22 +58,41 @@ def themes_by_model(feedback: DataFrame, traces: DataFrame, scratch: Scratch) ->
     call is unknown have a null model.
     """
     clauses = scratch.keep(assign_themes(feedback, scratch))
-    examples = greatest_per_key(clauses.dropna(subset="theme").groupBy("theme", "clause").count(), ["theme"], ["count", "clause"])
+    wordings = clauses.where("theme IS NOT NULL").groupBy("theme", "clause").count()
+    examples = greatest_per_key(wordings, ["theme"], ["count", "clause"]).selectExpr("theme", "clause AS example")
+
+    counts, totals = scratch.keep_measured(_complaints_per_model(clauses, traces), everybody=F.sum("complaints"))
+    per_model = counts.groupBy("call").agg(F.sum("complaints").alias("of_model"))
+    per_theme = counts.groupBy("theme").agg(F.sum("complaints").alias("of_theme")).join(examples, "theme", "left")
+    share_of_theme = F.col("complaints") / F.col("of_theme")
+    share_of_model = F.col("of_model") / (totals["everybody"] or 1)
+    return lookup(lookup(counts, per_model, "call"), per_theme, "theme").select(
+        "theme",
+        "example",
+        "call.*",
+        "complaints",
+        share_of_theme.alias("share_of_theme"),
+        (share_of_theme / share_of_model).alias("lift"),
+    )
+
+
+def _is_negative() -> Column:
+    """Thumbs decide; without them, a clearly low or high first score does. Null if neither tells."""
+    score = F.col("feedback_score_1")
+    return F.coalesce(~F.col("feedback_boolean"), F.when(score.between(1, 2), True).when(score.between(4, 5), False))
+
+
+def _complaints_per_model(clauses: DataFrame, traces: DataFrame) -> DataFrame:
+    """A feedback row counts once for each of its themes, or for `NO_THEME`. `call` is its model and prompt version."""
+    rated = clauses.withColumnRenamed("link_target_trace_id", "trace_id")
     complaints = (
-        clauses.groupBy("feedback_id", F.col("link_target_trace_id").alias("trace_id"))
+        rated.groupBy("feedback_id", "trace_id")
         .agg(F.collect_set("theme").alias("themes"))
         .select("trace_id", F.explode_outer("themes").alias("theme"))
         .fillna({"theme": NO_THEME})
     )
-    counts = lookup(complaints, model_calls(traces), "trace_id").groupBy("theme", F.struct("model", "prompt_version").alias("call")).count()
-    counts, totals = scratch.keep_measured(counts, complaints=F.sum("count"))
-    per_call = counts.groupBy("call").agg(F.sum("count").alias("call_complaints"))
-    share_of_theme = F.col("count") / F.sum("count").over(Window.partitionBy("theme"))
-    return lookup(lookup(counts, per_call, "call"), examples.drop("count"), "theme").select(
-        "theme",
-        F.col("clause").alias("example"),
-        "call.*",
-        F.col("count").alias("complaints"),
-        share_of_theme.alias("share_of_theme"),
-        (share_of_theme * (totals["complaints"] or 0) / F.col("call_complaints")).alias("lift"),
+    return (
+        lookup(complaints, needed_by(model_calls(traces), rated, "trace_id"), "trace_id")
+        .groupBy("theme", F.struct("model", "prompt_version").alias("call"))
+        .agg(F.count("*").alias("complaints"))
     )

@@ -63,24 +63,25 @@ def decide(
     `screened` is read several times, so it should have been kept. Without `quotas` no rate limit applies.
     """
     valid = screened.where("is_valid").select(*_NARROW)
-    quota = None
-    if quotas:
-        quota = QuotaCheck(_claims(screened), quotas.limits, quotas.window_seconds, scratch, spent)
+    quota = QuotaCheck(_claims(screened), quotas.limits, quotas.window_seconds, scratch, spent) if quotas else None
+    if quota:
         quota.apply("ip")
         quota.apply("token")
-        valid = _without(valid, quota.refusals)
 
-    checked = _check_ids(valid, feedback, traces, policies, quota, scratch)
-    rejections = checked.select("submission_id", policy_rejection(policies).alias("rejection")).dropna()
+    reaching_policies = _without(valid, quota.refusals) if quota else valid
+    checked = _check_ids(reaching_policies, feedback, traces, policies, quota, scratch)
+    rejections = checked.select("submission_id", policy_rejection(policies).alias("rejection"))
+    rejections = rejections.where("rejection IS NOT NULL")
     if quota:
         quota.apply("user", rejected=rejections)
         refused = quota_rejection(F.col("refused_by"), F.col("retry_after"))
         rejections = rejections.union(quota.refusals.select("submission_id", refused))
 
-    accepted = with_receipts(_without(valid, rejections), feedback)
+    accepted = with_receipts(_without(valid, rejections), stored_payloads(valid, feedback))
     if policies.uniqueness_mode == WARN:
         accepted = scratch.keep(accepted)
-        checked = with_duplicate_issue(checked, policies.uniqueness_seconds, feedback, accepted.where("NOT was_duplicate"))
+        newly_stored = accepted.where("NOT was_duplicate")
+        checked = with_duplicate_issue(checked, policies.uniqueness_seconds, feedback, newly_stored)
 
     receipts = link_at_ingest(accepted, traces, among=screened).withColumns(
         {"status_code": F.lit(ACCEPTED), "details": _nothing(), "feedback_id": feedback_id("payload_hash")}

@@ -11,13 +11,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -
     """Give each `node` a `component`, the same for all that are joined by a chain of edges `(a, b)`.
 
     In each step every node merges into whichever of itself and its neighbours has the least hash. That shrinks the
-    graph by a constant factor, so even a long chain takes a logarithmic number of steps. A step is an aggregate and
-    two lookups, and never gathers a node's neighbours.
+    graph by a constant factor, so even a long chain takes a logarithmic number of steps. In every other step a node may
+    not choose itself, which merges all the leaves around a hub at once. A step is an aggregate and two lookups, and
+    never gathers a node's neighbours.
     """
     merges = []
     edges, remaining = scratch.keep_counted(_simplified(edges))
     while remaining:
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
+        choices = "stack(2, a, b, b, a)" if len(merges) % 2 else "stack(4, a, b, b, a, a, a, b, b)"
+        neighbours = edges.selectExpr(f"{choices} AS (node, other)")
         rank = F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other")
         merge = scratch.keep(neighbours.groupBy("node").agg(F.min(rank)["other"].alias("component")))
         edges, remaining = scratch.keep_counted(_simplified(_renamed(_renamed(edges, "a", merge), "b", merge)))

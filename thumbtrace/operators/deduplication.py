@@ -48,12 +48,13 @@ def stored_payloads(submissions: DataFrame, feedback: DataFrame) -> DataFrame:
     return needed_by(stored, submissions, "payload_hash")
 
 
-def with_receipts(submissions: DataFrame, feedback: DataFrame) -> DataFrame:
+def with_receipts(submissions: DataFrame, stored: DataFrame) -> DataFrame:
     """Tell hashed submissions `already_stored`, `first_submission_id`, `was_duplicate` and `ingested_at`.
 
-    Of the copies of a payload that is not stored yet, exactly one is no duplicate: the first to arrive.
+    `stored` comes from `stored_payloads`. Of the copies of any other payload, exactly one is no duplicate: the first
+    to arrive.
     """
-    payloads = copies_per_payload(submissions).join(stored_payloads(submissions, feedback), "payload_hash", "left")
+    payloads = copies_per_payload(submissions).join(stored, "payload_hash", "left")
     return lookup(submissions, payloads, "payload_hash", how="inner").selectExpr(
         *submissions.columns,
         "stored_at IS NOT NULL AS already_stored",

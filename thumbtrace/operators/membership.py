@@ -24,7 +24,8 @@ SUMMARY = schema(block=BIGINT, block_count=BIGINT, **dict.fromkeys(_WORDS, BIGIN
 def summarize(rows: DataFrame, column: str) -> DataFrame:
     """A filter of all values in the column, sized for the number of rows."""
     block_count = max(1, ceil(rows.count() / _VALUES_PER_BLOCK))
-    blocks = rows.groupBy(_block(column, block_count)).agg(*(F.bit_or(_bit(column, word)).alias(word) for word in _WORDS))
+    words = [F.bit_or(_bit(column, word)).alias(word) for word in _WORDS]
+    blocks = rows.groupBy(_block(column, block_count)).agg(*words)
     return blocks.withColumn("block_count", F.lit(block_count)).to(SUMMARY)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from thumbtrace.functions.times import SECOND
 from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.timeline import running
+from thumbtrace.sources.scratch import Scratch
 
 
 def with_preceding_trace(moments: DataFrame, index: DataFrame) -> DataFrame:
@@ -25,7 +26,9 @@ def with_preceding_trace(moments: DataFrame, index: DataFrame) -> DataFrame:
     return timeline.where("_is_trace IS NULL").drop("_is_trace")
 
 
-def recent_traces(feedback: DataFrame, index: DataFrame, window_seconds: int, max_candidates: int) -> DataFrame:
+def recent_traces(
+    feedback: DataFrame, index: DataFrame, window_seconds: int, max_candidates: int, scratch: Scratch
+) -> DataFrame:
     """For each feedback row, the latest distinct index rows of its conversation in the window up to `ingested_at`.
 
     A conversation's traces are numbered in time order, and each feedback row learns how many came up to its time. Its
@@ -40,7 +43,8 @@ def recent_traces(feedback: DataFrame, index: DataFrame, window_seconds: int, ma
         .selectExpr("*", "unix_micros(request_time) AS at", "1 AS so_far")
     )
     moments = feedback.selectExpr("feedback_id", "tracking_id", "unix_micros(ingested_at) AS at", "0 AS so_far")
-    timeline = running(traces.unionByName(moments, allowMissingColumns=True), ["tracking_id"], so_far=F.sum)
+    events = scratch.keep(traces).unionByName(moments, allowMissingColumns=True)
+    timeline = scratch.keep(running(events, ["tracking_id"], so_far=F.sum))
 
     numbered = timeline.where("tie_no IS NOT NULL").selectExpr(
         "tracking_id", "so_far - tie_no + 1 AS trace_no", "trace_id", "request_time"

@@ -110,7 +110,8 @@ def _in_bursts(claims: DataFrame, limits: dict[str, int], window: int) -> DataFr
     those two together hold no more than the limit, the whole period is admitted whatever came earlier. A burst
     therefore starts anew at each such period, which is what spreads a hot key over many tasks.
     """
-    timed = claims.withColumn("at", F.unix_micros("received_at")).withColumn("period", period_start(F.col("at"), window))
+    at = F.unix_micros("received_at")
+    timed = claims.withColumns({"at": at, "period": period_start(at, window)})
     timeline = Window.partitionBy("tier", "quota_key").orderBy("period")
     periods = (
         timed.groupBy("tier", "quota_key", "period")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranked_by: Sequence[str], **totals: Column) -> DataFrame:
     """For each key, the greatest tuple of the `ranked_by` columns, nulls lowest, and any `totals` over all its rows.
 
-    This is an aggregate and not a window, so each task sends on one row per key, however hot the key is. Spark sorts
-    for it, and goes by the first bytes of the first column, which ids tend to share. The hash makes that sort quick.
+    This is an aggregate and not a window, so each task sends on one row per key, however hot the key is.
     """
     aggregates = {"greatest": F.max(F.struct(*ranked_by)), **totals}
-    groups = rows.groupBy(F.xxhash64(*keys), *keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    groups = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return groups.selectExpr(*keys, "greatest.*", *totals)

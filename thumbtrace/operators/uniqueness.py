@@ -110,5 +110,7 @@ def _lanes_under_quota(identified: DataFrame, quota: QuotaCheck) -> DataFrame:
     in_lanes = lookup(identified, shared_lanes, "conversation").withColumn(
         "lane", F.coalesce("shared_lane", "conversation")
     )
-    earlier = contested.where("submission_id IS NULL").selectExpr("quota_key AS lane", "timestamp_micros(at) AS received_at")
+    earlier = contested.where("submission_id IS NULL").selectExpr(
+        "quota_key AS lane", "timestamp_micros(at) AS received_at"
+    )
     return in_lanes.unionByName(earlier, allowMissingColumns=True)

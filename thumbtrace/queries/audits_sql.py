@@ -158,7 +158,8 @@ LINKER_HEALTH = f"""
         FROM events WHERE event = 'microbatch_success'
         QUALIFY row_number() OVER (PARTITION BY process_name, batch_id ORDER BY logged_at DESC, log_line DESC) = 1)
     SELECT process_name, batch_id, starts, failures,
-           CASE WHEN event IS NOT NULL THEN 'succeeded' WHEN failures > 0 THEN 'failed' ELSE 'unfinished' END AS outcome,
+           CASE WHEN event IS NOT NULL THEN 'succeeded' WHEN failures > 0 THEN 'failed'
+                ELSE 'unfinished' END AS outcome,
            elapsed_ms, elapsed_ms > 60000 AS overran,
            CASE greatest({", ".join(LINKER_STAGES)}) {_SLOWEST_STAGE} END AS slowest_stage
     FROM batches LEFT JOIN successes USING (process_name, batch_id)"""

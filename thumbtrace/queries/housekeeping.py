@@ -39,10 +39,18 @@ def purge_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _purged(Dataset(spark, data_dir), KIOSK_DEFAULTS)
 
 
+def purge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the retention purge would delete, for a look before it is run."""
+    data = Dataset(spark, data_dir)
+    doomed = data.feedback.where(purging.matches_rule(RETENTION, data.as_of))
+    return doomed.select("feedback_id", "ingested_at", *purging.SCOPE)
+
+
 def purge_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry out the queue of purge requests, and return each deleted row with the request that removed it."""
     data = Dataset(spark, data_dir)
-    return purge_queue(data.purge_requests, data.feedback_copy.location, data.scratch.path("purges"), data.as_of).deleted
+    report = purge_queue(data.purge_requests, data.feedback_copy.location, data.scratch.path("purges"), data.as_of)
+    return report.deleted
 
 
 def purge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ COLUMN_PROFILES = " UNION ALL ".join(
 
 WITHIN_RETENTION = f"SELECT * FROM feedback WHERE ingested_at >= {NOW} - INTERVAL 720 HOUR"
 
+PAST_RETENTION = f"""
+    SELECT feedback_id, ingested_at, tracking_id, user_id, pims
+    FROM feedback WHERE ingested_at < {NOW} - INTERVAL 720 HOUR"""
+
 WITHOUT_KIOSK_DEFAULTS = """
     SELECT * FROM feedback WHERE (user_id = 'user-kiosk' AND tracking_id = 'track-000000000000') IS NOT TRUE"""
 
@@ -34,7 +38,7 @@ DELETIONS = f"""
     FROM feedback f JOIN {_REQUESTS} r ON NOT r.dry_run AND {_MATCHES}
     GROUP BY f.feedback_id, f.ingested_at"""
 
-PURGE_PREVIEW = f"""
+MATCHES_PER_REQUEST = f"""
     SELECT r.purge_id, r.refused, count(f.feedback_id) AS matched_rows,
            min(f.ingested_at) AS oldest_ingested_at, max(f.ingested_at) AS newest_ingested_at
     FROM {_REQUESTS} r LEFT JOIN feedback f ON {_MATCHES}

@@ -10,7 +10,8 @@ from thumbtrace.queries.requests import ALL_CHECKS
 from thumbtrace.reports.traffic import count_outcomes
 from thumbtrace.settings import STRICT
 
-_ANSWER = ("submission_id", "status_code", "error", "details", "retry_after", "feedback_id", "link_mode", "was_duplicate")
+_VERDICT = ("submission_id", "status_code", "error", "details")
+_ANSWER = (*_VERDICT, "retry_after", "feedback_id", "link_mode", "was_duplicate")
 
 
 def ingest_job(data: Dataset, **settings) -> Ingest:
@@ -37,7 +38,7 @@ def ingest_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_warn_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the submissions with every id check warning, and return the answers with their warnings."""
     outcomes = _outcomes_with_warnings(Dataset(spark, data_dir))
-    return outcomes.select("submission_id", "status_code", "error", "details", "warnings", "feedback_id", "was_duplicate")
+    return outcomes.select(*_VERDICT, "warnings", "feedback_id", "was_duplicate")
 
 
 def ingest_strict_policies(spark: SparkSession, data_dir: str) -> DataFrame:

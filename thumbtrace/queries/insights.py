@@ -56,7 +56,8 @@ def approx_feedback_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_negative_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of a thumbs down for every logged trace."""
     data = Dataset(spark, data_dir)
-    return _reported(data, "displeasure", score_displeasure(data.feedback, data.traces, DISPLEASURE_SPLIT, data.scratch))
+    learned = score_displeasure(data.feedback, data.traces, DISPLEASURE_SPLIT, data.scratch)
+    return _reported(data, "displeasure", learned)
 
 
 def infer_verdict_from_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def infer_verdict_from_comments(spark: SparkSession, data_dir: str) -> DataFrame
 def learn_link_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest trace for each recent feedback row whose conversation has several."""
     data = Dataset(spark, data_dir)
-    return _reported(data, "link_choice", choose_traces(data.feedback, data.trace_index, LINK_CHOICE_SPLIT, data.scratch))
+    learned = choose_traces(data.feedback, data.trace_index, LINK_CHOICE_SPLIT, data.scratch)
+    return _reported(data, "link_choice", learned)
 
 
 def complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:

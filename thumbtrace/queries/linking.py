@@ -106,4 +106,4 @@ def rebuild_index_and_relink(spark: SparkSession, data_dir: str) -> DataFrame:
 def windowed_link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest traces of its conversation in the hour before each feedback row."""
     data = Dataset(spark, data_dir)
-    return recent_traces(data.feedback, data.trace_index, LINK_WINDOW_SECONDS, LINK_MAX_CANDIDATES)
+    return recent_traces(data.feedback, data.trace_index, LINK_WINDOW_SECONDS, LINK_MAX_CANDIDATES, data.scratch)

@@ -53,7 +53,7 @@ def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid submission's feedback id, and whether its payload was stored or sent before."""
     data = Dataset(spark, data_dir)
     hashed = data.scratch.keep(_identified(data).select(*ARRIVAL, "payload_hash", "feedback_id"))
-    return with_receipts(hashed, data.feedback).drop("received_at", "payload_hash")
+    return with_receipts(hashed, stored_payloads(hashed, data.feedback)).drop("received_at", "payload_hash")
 
 
 def known_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,8 @@ def sliding_window_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     key = quota_keys()["ip"]
     judged = rate_limit(data.submissions, {"ip": key}, _QUOTAS.limits, _QUOTAS.window_seconds, data.scratch)
-    return judged.select("submission_id", key.alias("quota_key"), F.isnull("refused_by").alias("admitted"), "retry_after")
+    admitted = F.isnull("refused_by")
+    return judged.select("submission_id", key.alias("quota_key"), admitted.alias("admitted"), "retry_after")
 
 
 def tiered_quotas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ _VALIDATED = rf"""
     ], lambda message: message IS NOT NULL) AS validation_errors
     FROM (SELECT *, {iso_micros('"timestamp"')} AS sent_micros FROM submissions)"""
 
-VALIDATION_ERRORS = f"SELECT submission_id, len(validation_errors) = 0 AS is_valid, validation_errors FROM ({_VALIDATED})"
+VALIDATION_ERRORS = f"""
+    SELECT submission_id, len(validation_errors) = 0 AS is_valid, validation_errors FROM ({_VALIDATED})"""
 
 ERRORS_BY_APPLICATION = f"""
     WITH counted AS (SELECT *, count(*) OVER (PARTITION BY source_app) AS sent FROM ({_VALIDATED})),
@@ -85,7 +86,8 @@ TIERED_QUOTAS = f"""
 
 PEAK_LOAD = f"""
     WITH claims AS (
-        SELECT received_at, micros, unnest([ip_key, token_key, user_key]) AS quota_key, unnest([300, 120, 60]) AS allowed
+        SELECT received_at, micros, unnest([ip_key, token_key, user_key]) AS quota_key,
+               unnest([300, 120, 60]) AS allowed
         FROM ({_KEYED})),
     loads AS (
         SELECT *, count(*) OVER (PARTITION BY quota_key ORDER BY micros RANGE 60000000 PRECEDING) AS in_window
@@ -105,7 +107,8 @@ TRACE_AGES = """
     SELECT submission_id, trace_time, (epoch_us(received_at) - epoch_us(trace_time)) / 1e6 AS age_seconds,
            CASE WHEN trace_time IS NULL THEN 'trace_id_not_found' WHEN age_seconds > 3600 THEN 'trace_id_too_old' END
                AS issue
-    FROM submissions LEFT JOIN (SELECT trace_id, max(request_time) AS trace_time FROM traces GROUP BY 1) USING (trace_id)
+    FROM submissions
+    LEFT JOIN (SELECT trace_id, max(request_time) AS trace_time FROM traces GROUP BY 1) USING (trace_id)
     WHERE trace_id <> ''"""
 
 RECENT_DUPLICATES = """

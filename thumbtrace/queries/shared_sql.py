@@ -1,4 +1,4 @@
-"""Pieces of SQL that several of the reference statements build on."""
+"""Pieces of SQL that several statements build on."""
 
 NOW = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, run over a replay of the exported tables. Each is restarted from its checkpoint per delivery."""
+"""The streaming jobs, run over a replay of the exported tables. Each delivery is one micro-batch."""
 
 from dataclasses import replace
 
@@ -18,7 +18,7 @@ from thumbtrace.queries.ingestion import ingest_job
 from thumbtrace.schemas import LINK
 from thumbtrace.settings import WHOLE_BACKLOG, Quotas
 from thumbtrace.sources.inputs import no_rows
-from thumbtrace.sources.replay import Replay
+from thumbtrace.sources.replay import Replay, running
 from thumbtrace.sources.tables import KeyedTable, Table
 from thumbtrace.streaming import intake
 from thumbtrace.streaming.linker import Linker
@@ -48,7 +48,7 @@ def link_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the linker, crash it and resume it. Returns each new link with the delivery that made it."""
+    """A recovery drill: stop, crash and resume the linker. Returns each new link with the delivery that made it."""
     data = Dataset(spark, data_dir)
     replay, linker = _trace_deliveries(data), _linker(data)
     replay.step(linker.start)
@@ -57,7 +57,6 @@ def link_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     except StreamingQueryException as failure:
         if CrashingLinker.MESSAGE not in str(failure):
             raise
-        replay.resume(linker.start)
     replay.run(linker.start)
 
     links = no_rows(spark, schemas.LINK_CHANGES).withColumn("batch_no", F.lit(None).cast("int"))
@@ -80,7 +79,7 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job, checkpoint = ingest_job(data), data.scratch.path("checkpoint")
     replay = Replay.in_arrival_order(data.raw_requests, DELIVERIES, data.scratch.path("requests"))
-    replay.run(intake.start_ingest, job, checkpoint)
+    replay.run_with_restart(intake.start_ingest, job, checkpoint)
     return data.feedback_copy.appended()
 
 
@@ -94,18 +93,16 @@ def ingest_and_link_live(spark: SparkSession, data_dir: str) -> DataFrame:
     traces, linker = _trace_deliveries(data), _linker(data)
     requests = Replay.in_arrival_order(data.raw_requests, DELIVERIES, data.scratch.path("requests"))
     job = ingest_job(data, traces=traces.inbox if traces.deliver_next() else None)
-    running = [linker.start(traces.stream(), trigger_seconds=0)]
-    try:
-        running.append(intake.start_ingest(requests.stream(), job, data.scratch.path("ingest"), trigger_seconds=0))
+    with (
+        running(linker.start(traces.stream(), trigger_seconds=0)) as linking,
+        running(intake.start_ingest(requests.stream(), job, data.scratch.path("ingest"), 0)) as ingesting,
+    ):
         arrived = True
         while arrived:
             arrived = requests.deliver_next()
-            for query in running:
-                query.processAllAvailable()
+            linking.processAllAvailable()
+            ingesting.processAllAvailable()
             arrived |= traces.deliver_next()
-    finally:
-        for query in running:
-            query.stop()
     sweep(spark, linker.feedback, linker.index, WHOLE_BACKLOG)
     return _final_links(data)
 
@@ -129,7 +126,7 @@ def quota_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = data.submissions.select(*schemas.ARRIVAL, "user_id")
     replay = Replay.in_arrival_order(requests, DELIVERIES, data.scratch.path("submissions"))
     settings = non_empty("user_id"), quotas.per_user, quotas.window_seconds
-    replay.run(intake.start_rate_limit, *settings, decisions, data.scratch.path("checkpoint"))
+    replay.run_with_restart(intake.start_rate_limit, *settings, decisions, data.scratch.path("checkpoint"))
     return decisions.read().selectExpr("submission_id", "quota_key AS user_id", "admitted", "retry_after")
 
 
@@ -138,7 +135,7 @@ def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     payloads = KeyedTable(spark, data.scratch.path("payloads"), intake.PAYLOADS_SEEN, ["payload_hash"])
     replay = Replay.out_of_order(data.submissions, "submission_id", DELIVERIES, data.scratch.path("submissions"))
-    replay.run(intake.start_deduplication, payloads, data.scratch.path("checkpoint"))
+    replay.run_with_restart(intake.start_deduplication, payloads, data.scratch.path("checkpoint"))
     return payloads.read()
 
 
@@ -147,7 +144,7 @@ def request_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     counters = KeyedTable(spark, data.scratch.path("counters"), intake.HOURLY_COUNTS, ["hour_start", "outcome"])
     replay = Replay.out_of_order(data.raw_requests, "submission_id", DELIVERIES, data.scratch.path("requests"))
-    replay.run(intake.start_request_counters, counters, data.scratch.path("checkpoint"))
+    replay.run_with_restart(intake.start_request_counters, counters, data.scratch.path("checkpoint"))
     return counters.read()
 
 
@@ -156,12 +153,13 @@ def tracking_candidates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     candidates = LiveCandidates(spark, data.scratch.path("candidates"))
     traces = data.traces.drop(*_CALL_DETAILS)
-    Replay.out_of_order(traces, "logged_at", DELIVERIES, data.scratch.path("traces")).run(candidates.start)
+    replay = Replay.out_of_order(traces, "logged_at", DELIVERIES, data.scratch.path("traces"))
+    replay.run_with_restart(candidates.start)
     return candidates.read()
 
 
 def claimed_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claimed traces confirmed between two streams that both arrive out of order, and how long each claim waited."""
+    """The claimed traces confirmed between two streams that arrive out of order, and how long each claim waited."""
     data = Dataset(spark, data_dir)
     confirmed = ConfirmedClaims(spark, data.scratch.path("claims"))
     claims = data.submissions.select(*schemas.ARRIVAL, "trace_id")
@@ -175,7 +173,8 @@ def claimed_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _linker(data: Dataset) -> Linker:
     tables = data.feedback_copy.location, data.index_copy.location
-    return Linker(data.spark, *tables, data.scratch.path("linker"), journal=data.scratch.path("journal"), now=data.as_of)
+    checkpoint, journal = data.scratch.path("linker"), data.scratch.path("journal")
+    return Linker(data.spark, *tables, checkpoint, journal=journal, now=data.as_of)
 
 
 def _trace_deliveries(data: Dataset) -> Replay:

@@ -11,8 +11,9 @@ from thumbtrace.functions.text import first_label_where, labels_where
 from thumbtrace.functions.times import SECOND, period_start
 from thumbtrace.operators.deduplication import with_canonical_payload
 from thumbtrace.operators.joins import lookup
+from thumbtrace.operators.linking import with_trace_known
 from thumbtrace.operators.ranking import numbered
-from thumbtrace.operators.traces import normalize, one_row_per_trace
+from thumbtrace.operators.traces import merge_deliveries
 from thumbtrace.operators.validation import score_in_range
 from thumbtrace.schemas import EXACT_MATCH, FEEDBACK_KEY, NO_MATCH, PAYLOAD, RECENT_MATCH, SCORE_FIELDS, TRACE_ID_MATCH
 from thumbtrace.sources.scratch import Scratch
@@ -41,8 +42,9 @@ def feedback_findings(feedback: DataFrame, trace_tables: Sequence[DataFrame]) ->
         }
     )
     # Only this finding needs a shuffle, and it takes two columns through it.
-    trace_ids = reduce(DataFrame.union, (table.selectExpr("trace_id AS link_target_trace_id") for table in trace_tables))
-    dangling = lookup(feedback.where(F.isnotnull(target)), trace_ids.distinct(), "link_target_trace_id", how="left_anti")
+    trace_ids = reduce(DataFrame.union, (table.select("trace_id") for table in trace_tables))
+    targets = feedback.where(F.isnotnull(target)).select("feedback_id", target.alias("trace_id"))
+    dangling = with_trace_known(targets, trace_ids).where("NOT trace_known")
     in_rows = with_canonical_payload(feedback).select("feedback_id", F.explode(findings).alias("finding"))
     return in_rows.union(dangling.select("feedback_id", F.lit("dangling_target")))
 
@@ -50,7 +52,7 @@ def feedback_findings(feedback: DataFrame, trace_tables: Sequence[DataFrame]) ->
 def index_drift(index: DataFrame, traces: DataFrame) -> DataFrame:
     """Each trace on which the index and the last delivered row of the trace log disagree, with the first `finding`."""
     values = "struct(tracking_id, request_time)"
-    logged = one_row_per_trace(normalize(traces, "batch_no"), ["batch_no"]).selectExpr("trace_id", f"{values} AS logged")
+    logged = merge_deliveries(None, traces).selectExpr("trace_id", f"{values} AS logged")
     indexed = index.groupBy("trace_id").agg(F.expr("count(*) AS index_rows"), F.expr(f"max({values}) AS indexed"))
     finding = first_label_where(
         {
@@ -87,7 +89,11 @@ def escaped_retries(feedback: DataFrame, max_gap_seconds: int, scratch: Scratch)
     continues = F.col("earliest.at") - F.lag("last_at").over(timeline) <= gap
     runs = (
         rows.groupBy("content", "slice")
-        .agg(F.expr("min(struct(at, feedback_id)) AS earliest"), F.expr("max(at) AS last_at"), F.expr("count(*) AS size"))
+        .agg(
+            F.min(F.struct("at", "feedback_id")).alias("earliest"),
+            F.max("at").alias("last_at"),
+            F.count("*").alias("size"),
+        )
         .withColumn("opens", F.when(continues, None).otherwise(F.col("earliest")))
         .withColumn("original", F.max("opens").over(timeline))
         .withColumn("run_size", F.sum("size").over(Window.partitionBy("content", "original")))

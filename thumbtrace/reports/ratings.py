@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thumbtrace.functions.text import is_given, non_empty
 from thumbtrace.functions.times import utc_monday
-from thumbtrace.operators.joins import lookup
+from thumbtrace.operators.joins import lookup, needed_by
 from thumbtrace.operators.reduction import greatest_per_key
 from thumbtrace.operators.validation import score_in_range
 from thumbtrace.schemas import FEEDBACK_KEY, NO_MATCH, SCORE_FIELDS
@@ -31,7 +31,8 @@ def ratings(feedback: DataFrame) -> DataFrame:
 def rated_calls(feedback: DataFrame, calls: DataFrame) -> DataFrame:
     """Each linked feedback row next to the model call that it rates, if that call is known."""
     rated = ratings(feedback)
-    return lookup(rated, calls, "trace_id", how="inner").select(*rated.columns, *_CALL_FACTS)
+    joined = lookup(rated, needed_by(calls, rated, "trace_id"), "trace_id", how="inner")
+    return joined.select(*rated.columns, *_CALL_FACTS)
 
 
 def model_scores(feedback: DataFrame, calls: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def satisfaction_rollup(feedback: DataFrame) -> DataFrame:
 
 
 def reach(feedback: DataFrame) -> DataFrame:
-    """Estimated distinct users and conversations per system, for each week and, from the same sketches, for all time."""
+    """Estimated distinct users and conversations per system, per week and, from the same sketches, for all time."""
     counted = {"approx_users": "user_id", "approx_conversations": "tracking_id"}
     weekly = feedback.groupBy("pims", utc_monday("ingested_at").cast("string").alias("week")).agg(
         F.count("*").alias("feedback_rows"),

@@ -10,28 +10,30 @@ from thumbtrace.operators.parsing import with_json
 from thumbtrace.schemas import LINKER_STAGES
 
 
-def log_events(logs: DataFrame, where: str, **fields: Column) -> DataFrame:
-    """The `event` and the given fields of the lines that meet a condition on those. A line shipped twice counts once.
+def log_events(logs: DataFrame, **fields: Column) -> DataFrame:
+    """The `event` and the given fields of the lines that have the first of them. A line shipped twice counts once.
 
     Copies are recognized by a digest, after parsing and filtering, so long and irrelevant lines are never shuffled.
     """
+    line, required = F.col("log_line"), next(iter(fields))
+    # A line that does not name the field can have it only by way of escapes. All others need no parsing.
+    likely = logs.where(line.contains(required) | line.contains("\\u"))
     named = [value.alias(name) for name, value in {"event": _text("event"), **fields}.items()]
-    # Passing the fields through a generator keeps the filter from parsing each line again for every condition.
-    parsed = with_json(logs, "log_line").select(
-        "logged_at", "process_name", F.unhex(F.sha2("log_line", 256)).alias("digest"), F.inline(F.array(F.struct(*named)))
+    # Passing the fields through a generator keeps later filters from parsing each line again for every condition.
+    parsed = with_json(likely, "log_line").select(
+        "logged_at", "process_name", F.unhex(F.sha2(line, 256)).alias("digest"), F.inline(F.array(F.struct(*named)))
     )
-    return parsed.where("event IS NOT NULL").where(where).distinct().drop("digest")
+    return parsed.dropna(subset=["event", required]).distinct().drop("digest")
 
 
 def request_histories(logs: DataFrame) -> DataFrame:
     """What happened under each correlation id, retries included."""
     events = log_events(
         logs,
-        "correlation_id != ''",
         correlation_id=_text("correlation_id"),
         status_code=_integer("status_code"),
         latency_ms=_integer("latency_ms"),
-    )
+    ).where("correlation_id != ''")
     last_request = "max(struct(logged_at, status_code)) FILTER (WHERE event = 'request')"
     return events.groupBy("correlation_id").agg(
         F.expr("min(logged_at) AS first_seen"),
@@ -46,12 +48,8 @@ def request_histories(logs: DataFrame) -> DataFrame:
 def request_latency(logs: DataFrame) -> DataFrame:
     """Per date and path: exact counts of requests and errors, and estimated latency percentiles."""
     requests = log_events(
-        logs,
-        "event = 'request' AND path IS NOT NULL AND latency_ms IS NOT NULL",
-        path=_text("path"),
-        status_code=_integer("status_code"),
-        latency_ms=_integer("latency_ms"),
-    )
+        logs, latency_ms=_integer("latency_ms"), path=_text("path"), status_code=_integer("status_code")
+    ).where("event = 'request' AND path IS NOT NULL")
     percents = (50, 95, 99)
     latencies = F.percentile_approx("latency_ms", [percent / 100 for percent in percents])
     return requests.groupBy(utc_date("logged_at").alias("log_date"), "path").agg(
@@ -63,13 +61,12 @@ def request_latency(logs: DataFrame) -> DataFrame:
 
 
 def linker_health(logs: DataFrame, trigger_seconds: int) -> DataFrame:
-    """Each logged micro-batch: whether it ended well, whether it took longer than the trigger, and its slowest stage."""
+    """Each logged micro-batch: how it ended, whether it took longer than the trigger, and its slowest stage."""
     events = log_events(
         logs,
-        "event IN ('microbatch_start', 'microbatch_failed', 'microbatch_success') AND batch_id IS NOT NULL",
-        success_line=F.when(_text("event") == "microbatch_success", F.col("log_line")),
         **{name: _integer(name) for name in ("batch_id", "elapsed_ms", *LINKER_STAGES)},
-    )
+        success_line=F.when(_text("event") == "microbatch_success", F.col("log_line")),
+    ).where("event IN ('microbatch_start', 'microbatch_failed', 'microbatch_success')")
     success = F.when(F.isnotnull("success_line"), F.struct("logged_at", "success_line", "elapsed_ms", *LINKER_STAGES))
     batches = events.groupBy("process_name", "batch_id").agg(
         F.expr("count_if(event = 'microbatch_start') AS starts"),
@@ -78,12 +75,13 @@ def linker_health(logs: DataFrame, trigger_seconds: int) -> DataFrame:
     )
     stage_times = {stage: F.col(f"success.{stage}") for stage in LINKER_STAGES}
     longest = F.greatest(*stage_times.values())
+    outcome = F.when(F.isnotnull("success"), "succeeded").when(F.col("failures") > 0, "failed").otherwise("unfinished")
     return batches.select(
         "process_name",
         "batch_id",
         "starts",
         "failures",
-        F.expr("CASE WHEN success IS NOT NULL THEN 'succeeded' WHEN failures > 0 THEN 'failed' ELSE 'unfinished' END").alias("outcome"),
+        outcome.alias("outcome"),
         "success.elapsed_ms",
         F.expr(f"success.elapsed_ms > {trigger_seconds * 1000} AS overran"),
         first_label_where({stage: time == longest for stage, time in stage_times.items()}).alias("slowest_stage"),

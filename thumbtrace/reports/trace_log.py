@@ -84,6 +84,7 @@ def conversation_groups(traces: DataFrame, scratch: Scratch) -> DataFrame:
     Each tracking id gets the least one of its group as `group_id`, and the `group_size`.
     """
     pairs = traces.where("trace_id != '' AND tracking_id != ''").selectExpr("trace_id", "tracking_id AS b")
+    pairs = scratch.keep(pairs)
     # A trace ties each of its tracking ids to the least one, which connects them all without pairing them up.
     shared = pairs.groupBy("trace_id").agg(F.expr("min(b) AS a"), F.expr("max(b) AS greatest")).where("a != greatest")
     edges = lookup(pairs, shared, "trace_id", how="inner")

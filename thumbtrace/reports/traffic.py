@@ -31,7 +31,9 @@ def count_outcomes(outcomes: DataFrame) -> DataFrame:
             "tracking_policy_warn": warns_about("tracking", warnings),
         }
     )
-    varying_names = F.array(F.concat(F.lit("rate_limited_"), refusing_tier()), F.concat(F.lit("link_mode_"), "link_mode"))
+    varying_names = F.array(
+        F.concat(F.lit("rate_limited_"), refusing_tier()), F.concat(F.lit("link_mode_"), "link_mode")
+    )
     counted = outcomes.select(F.explode(F.concat(fixed_names, varying_names)).alias("counter_name")).dropna()
     return counted.groupBy("counter_name").agg(F.count("*").alias("total"))
 
@@ -56,7 +58,10 @@ def compare_policy_modes(checked: DataFrame) -> DataFrame:
 
     size = F.col("count")
     kinds = checked.groupBy("trace_issues", "tracking_issues", "uncheckable").count()
-    effects = [effect(IdPolicies(trace_mode=one, tracking_mode=other)) for one, other in product(POLICY_MODES, repeat=2)]
+    effects = [
+        effect(IdPolicies(trace_mode=trace_mode, tracking_mode=tracking_mode))
+        for trace_mode, tracking_mode in product(POLICY_MODES, repeat=2)
+    ]
     return kinds.agg(F.array(*effects).alias("effects")).select(F.inline("effects"))
 
 

@@ -22,9 +22,18 @@ def read_input(spark: SparkSession, source: str, schema: StructType | None = Non
     return spark.read.load(source, format=fmt, schema=schema, recursiveFileLookup=True)
 
 
-def stream_input(spark: SparkSession, source: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
+def stream_input(
+    spark: SparkSession,
+    source: str,
+    schema: StructType | None = None,
+    fmt: str = "parquet",
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Follow a folder or a catalog table as a stream. Rows that were rewritten or have expired do not stop it."""
-    reader = spark.readStream.option("ignoreMissingFiles", True)
+    # By default Spark would pass over a file that is delivered more than a week after it was written.
+    reader = spark.readStream.options(ignoreMissingFiles=True, maxFileAge="36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not _is_path(source):
         return reader.options(ignoreChanges=True, ignoreDeletes=True).table(source)
     schema = schema or read_input(spark, source, fmt=fmt).schema

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,18 +57,28 @@ class Replay:
         """The inbox as a stream, with the table's schema."""
         return stream_input(self._spark, self.inbox, self._schema)
 
-    def resume(self, start: StartJob, *settings) -> None:
-        """Start a job from its checkpoint, and let it work off what has been delivered."""
-        start(self.stream(), *settings, trigger_seconds=None).awaitTermination()
-
-    def step(self, start: StartJob, *settings) -> bool:
-        """Make the next delivery and let the job handle it, as one micro-batch. False if none is left."""
-        delivered = self.deliver_next()
-        if delivered:
-            self.resume(start, *settings)
-        return delivered
+    def step(self, start: StartJob, *settings) -> None:
+        """Make the next delivery, if any is left, and start a job from its checkpoint for just that micro-batch."""
+        if self.deliver_next():
+            start(self.stream(), *settings, trigger_seconds=None).awaitTermination()
 
     def run(self, start: StartJob, *settings) -> None:
-        """Take the job through all remaining deliveries, stopping and resuming it between them."""
-        while self.step(start, *settings):
-            pass
+        """Start a job from its checkpoint, and make all remaining deliveries while it runs, one per micro-batch."""
+        with running(start(self.stream(), *settings, trigger_seconds=0)) as query:
+            query.processAllAvailable()
+            while self.deliver_next():
+                query.processAllAvailable()
+
+    def run_with_restart(self, start: StartJob, *settings) -> None:
+        """Like `run`, but stop the job after the first delivery and resume it for the others."""
+        self.step(start, *settings)
+        self.run(start, *settings)
+
+
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop the query at the end of the block."""
+    try:
+        yield query
+    finally:
+        query.stop()

@@ -114,7 +114,7 @@ class Table:
     def compact(self) -> None:
         """Put the table into one folder, so that reading it needs no join."""
         if len(self._current(self._finished())) > 1:
-            self.rewrite(lambda rows: rows)
+            self.rewrite(self._laid_out)
 
     def superseded(self) -> list[str]:
         """The locations that are no longer part of the table. Purged rows are erased once their owner drops these."""
@@ -124,6 +124,9 @@ class Table:
     def _combine(self, writes: list[_Write]) -> DataFrame:
         return self._scan(_of_kind(writes, _SNAPSHOT, _ROWS), self.schema)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _schema_of(self, _kind: str) -> StructType:
         return self.schema
 
@@ -258,5 +261,9 @@ class FeedbackTable(Table):
             links = greatest_per_key(links, schemas.FEEDBACK_KEY, ["earliness", *schemas.LINK])
         return apply_links(rows, links)
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Unmatched rows get files of their own, by age, so the linker and the sweep skip the others by statistics."""
+        return rows.repartitionByRange("link_mode", *schemas.FEEDBACK_KEY)
+
     def _schema_of(self, kind: str) -> StructType:
         return schemas.LINK_CHANGES if kind == _CHANGES else self.schema
