@@ -1,8 +1,9 @@
-"""The rules of ingest and linking in their plainest form: one row at a time, searching lists from end to end."""
+"""The rules of ingest and linking in their plainest form: one row at a time, in lists and dictionaries."""
 
 import hashlib
 import json
 import re
+from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
 from thumbtrace.schemas import FEEDBACK, LINK, PAYLOAD
@@ -120,7 +121,8 @@ def last_collision(request: dict, table: list[dict], window_seconds: int) -> dat
     colliding = [
         row["ingested_at"]
         for row in table
-        if (row["tracking_id"], row["pims"]) == (request["tracking_id"], request["pims"])
+        if row["tracking_id"] == request["tracking_id"]
+        and row["pims"] == request["pims"]
         and request["user_id"] in (None, "", row["user_id"])
         and 0 <= (request["received_at"] - row["ingested_at"]).total_seconds() <= window_seconds
     ]
@@ -150,6 +152,10 @@ class Service:
         self.table = [dict(row) for row in table]
         self._traces, self._quotas, self._policies = traces, quotas, policies
         self._admissions: dict[str, list[datetime]] = {}
+        self._with_trace_id, self._with_tag = defaultdict(list), defaultdict(list)
+        for row in traces or ():
+            self._with_trace_id[row["trace_id"]].append(row)
+            self._with_tag[(row["tags"] or {}).get("tracking_id")].append(row)
 
     def answer_all(self, requests: list[dict]) -> list[dict]:
         blank = dict.fromkeys(("error", "retry_after", "feedback_id", "link_mode", "was_duplicate"))
@@ -192,7 +198,7 @@ class Service:
     def _issues(self, request: dict) -> list[str]:
         policies, claimed = self._policies, request["trace_id"]
         max_age, window = claimed and policies.trace_max_age_seconds, policies.uniqueness_seconds
-        rows = [row for row in self._traces or () if row["trace_id"] == claimed] if max_age else []
+        rows = self._with_trace_id[claimed] if max_age else []
         ages = [(request["received_at"] - row["request_time"]).total_seconds() for row in rows if row["request_time"]]
         found = {
             "trace_id_format_invalid": claimed and not re.match(policies.trace_pattern or "", claimed),
@@ -206,9 +212,9 @@ class Service:
     def _link(self, request: dict) -> dict:
         if self._traces is None:
             return _link("no_match", None, 0, "trace_table_unconfigured")
-        if request["trace_id"] and any(row["trace_id"] == request["trace_id"] for row in self._traces):
+        if request["trace_id"] and self._with_trace_id[request["trace_id"]]:
             return _link("trace_id_match", request["trace_id"], 1, "trace_id_verified")
-        tagged = [row for row in self._traces if (row["tags"] or {}).get("tracking_id") == request["tracking_id"]]
+        tagged = self._with_tag[request["tracking_id"]]
         link = _tracking_link(tagged, "tracking_id_match") if tagged else {}
         return link if link.get("link_target_trace_id") else _link("no_match", None, 0, "no_match")
 

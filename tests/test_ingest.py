@@ -13,6 +13,7 @@ from thumbtrace.plans.ingest import Ingest
 from thumbtrace.schemas import SUBMISSIONS
 from thumbtrace.settings import IdPolicies, Quotas
 from thumbtrace.sources.replay import Replay
+from thumbtrace.sources.tables import FeedbackTable
 from thumbtrace.streaming.intake import QuotaLedger, start_ingest
 
 TIGHT = Quotas(window_seconds=10, per_ip=40, per_token=25, per_user=3)
@@ -65,16 +66,20 @@ def test_a_rerun_adds_nothing(new_job, crowd, hostile_dir):
     assert_handled_one_by_one(job, crowd, read_rows(hostile_dir, "traces"))
 
 
-def test_a_stream_that_crashes_ends_like_a_single_run(new_job, crowd, tmp_path, monkeypatch):
+def test_a_stream_that_crashes_ends_like_a_single_run(new_job, crowd, tmp_path):
     job, checkpoint = new_job(quotas=TIGHT, policies=ONCE_PER_CONVERSATION), str(tmp_path / "checkpoint")
     replay = Replay.in_arrival_order(crowd, 2, str(tmp_path / "requests"))
 
-    def crash(*_arguments) -> None:
-        raise OSError("crashed before the quota was stored")
+    class FailsAfterAppending(FeedbackTable):
+        def append(self, rows, label=None):
+            super().append(rows, label)
+            raise OSError("crashed before the quota was stored")
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="crashed"):
-        patched.setattr(QuotaLedger, "spend", crash)
-        replay.step(start_ingest, job, checkpoint)
+    class CrashingIngest(Ingest):
+        feedback_table = FailsAfterAppending(job.spark, job.feedback)
+
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        replay.step(start_ingest, CrashingIngest(**vars(job)), checkpoint)
     replay.run(start_ingest, job, checkpoint)
 
     assert_handled_one_by_one(job, crowd)

@@ -83,11 +83,11 @@ def test_a_verdict_depends_on_the_comments_alone(spark, scratch, thumbs):
 def test_planted_complaints_are_found_with_their_models(spark, scratch):
     # The comments are made up for this test.
     said = [
-        *[("m1", False, "The dose was wrong. Sent from my phone")] * 4,
-        ("m1", False, "again the dose was wrong today"),
-        *[("m2", False, "far too slow!")] * 3,
-        ("m2", False, "unique gripe"),
-        *[("m2", True, "Sent from my phone")] * 4,
+        *[("m1", False, "The dose was wrong. Sent from my phone")] * 12,
+        *[("m1", False, "again the dose was wrong today")] * 2,
+        *[("m2", False, "far too slow!")] * 10,
+        *[("m2", False, "too rare to tell")] * 3,
+        *[("m2", True, "Sent from my phone")] * 12,
     ]
     rows = [
         stored(str(number), link_target_trace_id=model, feedback_boolean=up, feedback_comment_1=text)
@@ -97,5 +97,5 @@ def test_planted_complaints_are_found_with_their_models(spark, scratch):
 
     themes = rows_of(themes_by_model(frame(spark, rows, FEEDBACK), traces, scratch))
 
-    found = {(row["example"] or row["theme"], row["model"]): row["complaints"] for row in themes}
-    assert found == {("the dose was wrong", "m1"): 5, ("far too slow", "m2"): 3, (NO_THEME, "m2"): 1}
+    found = {(row["theme"], row["model"]): row["complaints"] for row in themes}
+    assert found == {("the dose was wrong", "m1"): 14, ("far too slow", "m2"): 10, (NO_THEME, "m2"): 3}

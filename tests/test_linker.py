@@ -55,6 +55,12 @@ def test_a_sweep_takes_up_the_oldest_rows(spark, feedback, index, hostile_tables
     assert_same_rows(rows_of(index.read()), indexed)
 
 
+def test_traces_are_indexed_while_no_feedback_waits(spark, linker, index):
+    linker.process(MicroBatch(normalize(frame(spark, [trace("t", "track-1")], TRACES)), 0, "only"))
+    assert column_by(index.read(), "trace_id", "tracking_id") == {"t": "track-1"}
+    assert column_by(linker.records(), "event", "unmatched_after")["microbatch_success"] == 0
+
+
 def test_a_replay_and_a_new_query_version_keep_the_links(spark, linker, feedback, tmp_path):
     class FailsAfterLinking(Linker):
         def store_links(self, links, batch) -> None:

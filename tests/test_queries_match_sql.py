@@ -73,6 +73,7 @@ WITH_A_ROUTE_FOR_HOT_KEYS = [
     requests.quota_peak_load,
     requests.tracking_recent_duplicates,
     linking.windowed_link_candidates,
+    audits.tracking_id_groups,
     insights.tracking_fallback_accuracy,
 ]
 

@@ -30,7 +30,7 @@ from thumbtrace.settings import (
     Quotas,
 )
 from thumbtrace.sources.inputs import read_input, stream_input
-from thumbtrace.sources.tables import FeedbackTable
+from thumbtrace.sources.tables import FeedbackTable, Table
 from thumbtrace.streaming.intake import start_ingest
 from thumbtrace.streaming.linker import Linker
 
@@ -44,6 +44,7 @@ _LOCATIONS = {
     "archive": "an older trace log: a Parquet path, or a catalog table",
     "requests": "the requests: a path, or a catalog table",
     "checkpoint": "folder in which the stream keeps its progress",
+    "table": "folder of any table that the jobs own, such as <checkpoint>/quota_ledger of an ingest stream",
     "output": "folder to write the result to",
 }
 
@@ -55,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("thumbtrace").setLevel(logging.INFO)
     try:
-        args.job(build_session(f"thumbtrace {args.command}"), args)
+        args.job(build_session(f"thumbtrace {args.command}", dict(args.conf)), args)
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         parser.exit(2, f"thumbtrace {args.command}: {refusal}\n")
 
@@ -132,6 +133,12 @@ def run_compact(spark: SparkSession, args: Arguments) -> None:
         print(location)
 
 
+def run_superseded(spark: SparkSession, args: Arguments) -> None:
+    """List the locations that a table no longer needs, for you to drop."""
+    for location in Table(spark, args.table, StructType()).require().superseded():
+        print(location)
+
+
 def run_publish(spark: SparkSession, args: Arguments) -> None:
     """Publish linked feedback next to the model call that it rates."""
     publish.publish_rated_calls(_stored_feedback(spark, args), read_input(spark, args.traces), args.output)
@@ -162,6 +169,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         for location in locations:
             subparser.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        subparser.add_argument(
+            "--conf", type=spark_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         return subparser
 
     provisioning = command("provision", run_provision, "feedback", "index")
@@ -194,6 +204,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_run_options(purging)
 
     command("compact", run_compact, "feedback", "index")
+    command("superseded", run_superseded, "table")
     command("publish", run_publish, "feedback", "traces", "output")
     command("export", run_export, "feedback", "output")
 
@@ -206,6 +217,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def spark_setting(text: str) -> tuple[str, str]:
+    """The two parts of `KEY=VALUE`."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--traces", help=f"{_LOCATIONS['traces']}; without it feedback is stored unlinked")
     parser.add_argument("--format", default="parquet", help="file format of the requests (%(default)s)")

@@ -1,8 +1,8 @@
 """The recurring complaints in negative feedback, and the models that draw them.
 
 A theme is a phrase that is much more common in negative feedback than in positive. Each clause of a complaint goes to
-its most telling phrase, so clauses that word the rest differently still meet in one theme. This needs no number of
-themes to be chosen, and names each theme in the users' own words.
+the phrase of its own that accounts for the most words of all complaints, so clauses that word the rest differently
+still meet in one theme. This needs no number of themes to be chosen, and names each theme in the users' own words.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,37 +18,31 @@ from thumbtrace.sources.scratch import Scratch
 NO_THEME = "(other)"
 
 _CLAUSE_BREAK = r"[.;!?\n…。！？；]+"
-_PHRASE_WORDS = 3
+_PHRASE_LENGTHS = range(3, 7)
 
 
-def assign_themes(feedback: DataFrame, scratch: Scratch, min_clauses: int = 3, min_ratio: float = 2.0) -> DataFrame:
-    """Each clause of negative feedback with its `theme`, null if it has none.
+def assign_themes(feedback: DataFrame, scratch: Scratch, min_ratio: float = 2.0, min_sigmas: float = 3.0) -> DataFrame:
+    """Each `clause` of negative feedback with its `theme`, null if it has none.
 
-    A theme occurs in at least `min_clauses` negative clauses, and `min_ratio` times as often there as in positive ones.
+    A theme is at least `min_ratio` times as common in negative clauses as in positive ones, by a margin of
+    `min_sigmas` standard deviations.
     """
-    clauses = (
-        feedback.withColumn("negative", _is_negative())
-        .where("negative IS NOT NULL")
-        .select("feedback_id", "link_target_trace_id", "negative", F.explode(F.split(comment_text(), _CLAUSE_BREAK)))
-        .withColumn("words", words("col"))
-        .drop("col")
-        .where("size(words) > 0")
+    clauses, totals = scratch.keep_measured(
+        _clauses(feedback), negative=F.count_if("negative"), positive=F.count_if(~F.col("negative"))
     )
-    clauses, totals = scratch.keep_measured(clauses, bad=F.count_if("negative"), good=F.count_if(~F.col("negative")))
-    mentions = clauses.withColumn("phrase", F.explode(F.array_distinct(phrases("words", _PHRASE_WORDS))))
-
-    expected = F.expr("count_if(NOT negative)") * (totals["bad"] / max(totals["good"], 1))
+    mentions = _mentions(clauses)
+    # How often a phrase would occur in negative clauses if it were as common there as in positive ones.
+    observed, expected = F.col("negative"), F.col("positive") * (totals["negative"] / max(totals["positive"], 1))
     telling = (
-        mentions.groupBy("phrase")
-        .agg(F.expr("count_if(negative) AS observed"), expected.alias("expected"))
-        .where(f"observed >= {min_clauses} AND observed >= {min_ratio} * expected")
-        .selectExpr("phrase", "observed - expected AS excess")
-    )
-    return (
-        lookup(mentions.where("negative"), telling, "phrase")
-        .groupBy("feedback_id", "link_target_trace_id", F.array_join("words", " ").alias("clause"))
-        .agg(F.expr("max(if(excess IS NULL, NULL, struct(excess, phrase))).phrase AS theme"))
+        mentions.groupBy("theme")
+        .agg(F.sum("negative").alias("negative"), F.sum("positive").alias("positive"))
+        .where((observed >= min_ratio * expected) & (observed - expected >= min_sigmas * F.sqrt(observed + expected)))
+        .select("theme", ((observed - expected) * F.size(F.split("theme", " "))).alias("words_explained"))
     )
+    offered = lookup(mentions.where("negative > 0"), telling, "theme", how="inner")
+    themes = greatest_per_key(offered, ["clause_id"], ["words_explained", "theme"])
+    assigned = lookup(clauses.where("negative"), themes, "clause_id")
+    return assigned.select("feedback_id", "link_target_trace_id", "clause", "theme")
 
 
 def themes_by_model(feedback: DataFrame, traces: DataFrame, scratch: Scratch) -> DataFrame:
@@ -82,6 +76,28 @@ def _is_negative() -> Column:
     return F.coalesce(~F.col("feedback_boolean"), F.when(score.between(1, 2), True).when(score.between(4, 5), False))
 
 
+def _clauses(feedback: DataFrame) -> DataFrame:
+    rated = feedback.withColumn("negative", _is_negative()).where("negative IS NOT NULL")
+    return (
+        rated.withColumn("clause", F.explode(F.split(comment_text(), _CLAUSE_BREAK)))
+        .select("feedback_id", "link_target_trace_id", "negative", F.trim("clause").alias("clause"))
+        .where("clause != ''")
+        .withColumn("clause_id", F.md5("clause"))
+    )
+
+
+def _mentions(clauses: DataFrame) -> DataFrame:
+    """Every phrase of each distinct clause as a possible `theme`, with the clause's negative and positive uses."""
+    all_phrases = F.array_distinct(F.concat(*(phrases("words", length) for length in _PHRASE_LENGTHS)))
+    return (
+        clauses.groupBy("clause_id", "clause")
+        .agg(F.count_if("negative").alias("negative"), F.count_if(~F.col("negative")).alias("positive"))
+        .withColumn("words", words("clause"))
+        .select("clause_id", "negative", "positive", F.explode(all_phrases).alias("theme"))
+        .where("theme != ''")
+    )
+
+
 def _complaints_per_model(clauses: DataFrame, traces: DataFrame) -> DataFrame:
     """A feedback row counts once for each of its themes, or for `NO_THEME`. `call` is its model and prompt version."""
     rated = clauses.withColumnRenamed("link_target_trace_id", "trace_id")

@@ -63,8 +63,9 @@ def decide(
     `screened` is read several times, so it should have been kept. Without `quotas` no rate limit applies.
     """
     valid = screened.where("is_valid").select(*_NARROW)
-    quota = QuotaCheck(_claims(screened), quotas.limits, quotas.window_seconds, scratch, spent) if quotas else None
-    if quota:
+    quota = None
+    if quotas:
+        quota = QuotaCheck(screened, _screened_keys(), quotas.limits, quotas.window_seconds, scratch, spent)
         quota.apply("ip")
         quota.apply("token")
 
@@ -106,13 +107,13 @@ def quota_spent(screened: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The admissions that the requests got from each tier. Quota is not returned when a later gate rejects."""
     rejected = outcomes.where(F.col("status_code") != ACCEPTED)
     fates = rejected.select("submission_id", "error", refusing_tier().alias("refused_by"))
-    claims = _claims(screened).join(fates, "submission_id", "left")
+    claims = quota_claims(screened, _screened_keys()).join(fates, "submission_id", "left")
     got_past = "error IS NULL OR (tier != 'user' AND coalesce(refused_by, '') NOT IN ('ip', tier))"
     return claims.where(got_past).select(SPENT_QUOTA.names)
 
 
-def _claims(screened: DataFrame) -> DataFrame:
-    return quota_claims(screened, {tier: F.col(f"{tier}_key") for tier in Quotas().limits})
+def _screened_keys() -> dict[str, Column]:
+    return {tier: F.col(f"{tier}_key") for tier in Quotas().limits}
 
 
 def _check_ids(

@@ -1,4 +1,4 @@
-"""Decisions that depend on earlier decisions. This is the only Python that runs on executors.
+"""Decisions that depend on earlier decisions. This module runs on the executors.
 
 A refused request spends no quota and blocks nobody, so no window function can tell which requests are admitted: they
 have to be taken in order. A gate holds the little state that this needs. Times are in microseconds.

@@ -45,8 +45,7 @@ def link_at_ingest(submissions: DataFrame, traces: DataFrame | None, among: Data
     that include the submissions and are cheaper to compute; only the traces that they ask for are grouped.
     """
     if traces is None:
-        has_an_id = is_given("trace_id") | is_given("tracking_id")
-        link = _no_link(F.when(has_an_id, schemas.NO_TRACE_TABLE).otherwise(schemas.MISSING_TRACKING_ID))
+        link = _no_link(F.lit(schemas.NO_TRACE_TABLE))
         return submissions.withColumn("link", link).select(*submissions.columns, "link.*")
 
     asking = submissions if among is None else among

@@ -60,10 +60,11 @@ def _judge_floods(
     pass, along with its neighbours. The first pass that guesses nothing is exact. The judging task thus reads the
     requests around the admissions, and the neighbourhoods widen fast enough to keep the number of passes logarithmic.
     """
-    blocks = scratch.keep(_in_blocks(requests, details))
+    block_size = isqrt(hot_key_rows(requests.sparkSession)) + 1
+    blocks = scratch.keep(_in_blocks(requests, block_size, details))
     outline = blocks.drop("requests").schema
     judge = partial(judge_blocks, new_gate, details)
-    is_sparse = (F.col("last_at") - F.col("first_at")) * _FEW_BLOCKS > new_gate().window
+    is_sparse = F.expr(f"size < {block_size} OR (last_at - first_at) * {_FEW_BLOCKS} > {new_gate().window}")
     guessed = F.isnull("for_all") & F.isnull("for_each")
 
     shown, reach = blocks.withColumn("requests", F.when(is_sparse, F.col("requests"))), 1
@@ -89,12 +90,11 @@ def _judge_floods(
     )
 
 
-def _in_blocks(requests: DataFrame, details: Sequence[str]) -> DataFrame:
-    """A row for every few hundred consecutive `requests` of a lane, with their outline.
+def _in_blocks(requests: DataFrame, block_size: int, details: Sequence[str]) -> DataFrame:
+    """A row for every `block_size` consecutive `requests` of a lane, with their outline.
 
     The outline is their first and last time, their number, and each detail that all of them share.
     """
-    block_size = isqrt(hot_key_rows(requests.sparkSession)) + 1
     # A range sort spreads a single lane over the cluster, and the ids that it leaves rise along the lane.
     in_order = requests.orderBy("lane", "at", "submission_id")
     return (

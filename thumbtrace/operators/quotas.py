@@ -43,7 +43,8 @@ class QuotaCheck:
 
     def __init__(
         self,
-        claims: DataFrame,
+        requests: DataFrame,
+        keys: dict[str, Column],
         limits: dict[str, int],
         window_seconds: int,
         scratch: Scratch,
@@ -51,16 +52,16 @@ class QuotaCheck:
     ) -> None:
         if min([window_seconds, *limits.values()]) < 1:
             raise ValueError("a quota needs a window and a limit of at least 1")
+        self._requests, self._keys, self._spent = requests, keys, spent
         self._limits, self._window, self._scratch = limits, window_seconds * SECOND, scratch
-        # Earlier admissions are simply offered again. They have no id, so they go first at the same instant.
-        claims = claims if spent is None else claims.unionByName(spent, allowMissingColumns=True)
-        sizes = {tier: F.count_if(F.col("tier") == tier) for tier in limits}
-        self._contested, self._sizes = scratch.keep_measured(_in_bursts(claims, limits, self._window), **sizes)
-        self.refusals = no_rows(claims.sparkSession, _REFUSALS)
+        sizes = {tier: F.sum(F.when(F.col("tier") == tier, F.col("at_most"))) for tier in keys}
+        self._bursts, self._sizes = scratch.keep_measured(_bursts(self._claims(*keys), limits, self._window), **sizes)
+        self.refusals = no_rows(requests.sparkSession, _REFUSALS)
 
     def contested(self, tier: str) -> DataFrame:
-        """Every claim that this tier could refuse, or that could make it refuse another."""
-        return self._contested.where(F.col("tier") == tier)
+        """Every claim that this tier could refuse, or that could make it refuse another, with its `lane`."""
+        bursts = self._bursts.where(F.col("tier") == tier).select("quota_key", "period", "lane")
+        return lookup(self._claims(tier), bursts, "quota_key", "period", how="inner")
 
     def gate(self, tier: str) -> Callable[[], SlidingWindow]:
         """Makes this tier's gate for one key."""
@@ -81,6 +82,15 @@ class QuotaCheck:
         )
         self.refusals = self.refusals.union(self._scratch.keep(refused))
 
+    def _claims(self, *tiers: str) -> DataFrame:
+        """The claims on these tiers with their time `at`, and the `period` of one window's length that it falls in."""
+        claims = quota_claims(self._requests, {tier: self._keys[tier] for tier in tiers})
+        if self._spent is not None:
+            # Earlier admissions are simply offered again. They have no id, so they go first at the same instant.
+            claims = claims.unionByName(self._spent.where(F.col("tier").isin(*tiers)), allowMissingColumns=True)
+        at = F.unix_micros("received_at")
+        return claims.withColumns({"at": at, "period": period_start(at, self._window)})
+
 
 def rate_limit(
     requests: DataFrame,
@@ -91,7 +101,7 @@ def rate_limit(
     spent: DataFrame | None = None,
 ) -> DataFrame:
     """Apply the tiers of `keys` in turn. Adds `refused_by`, null if admitted, and `retry_after` in seconds or 0."""
-    check = QuotaCheck(quota_claims(requests, keys), limits, window_seconds, scratch, spent)
+    check = QuotaCheck(requests, keys, limits, window_seconds, scratch, spent)
     for tier in keys:
         check.apply(tier)
     return requests.join(check.refusals, "submission_id", "left").fillna({"retry_after": 0})
@@ -103,30 +113,20 @@ def still_counting(admissions: DataFrame, handled: DataFrame, window_seconds: in
     return admissions.where(F.unix_micros("received_at") >= latest - window_seconds * SECOND)
 
 
-def _in_bursts(claims: DataFrame, limits: dict[str, int], window: int) -> DataFrame:
-    """The claims near which their key may reach its limit, with a `lane` for each burst.
+def _bursts(claims: DataFrame, limits: dict[str, int], window: int) -> DataFrame:
+    """The periods in which a key may reach its limit, with a `lane` for each burst and `at_most` so many claims.
 
-    Time is cut into periods of one window, so a request's window lies within its own period and the one before. If
-    those two together hold no more than the limit, the whole period is admitted whatever came earlier. A burst
-    therefore starts anew at each such period, which is what spreads a hot key over many tasks.
+    A request's window lies within its own period and the one before. It can thus be refused only if one of the two is
+    busy, with more than half the limit. A burst is a run of busy periods and their neighbours. Its first period is
+    admitted whole, whatever came earlier, so the bursts of a hot key can be judged in different tasks.
     """
-    at = F.unix_micros("received_at")
-    timed = claims.withColumns({"at": at, "period": period_start(at, window)})
+    busy = claims.groupBy("tier", "quota_key", "period").count().where(F.col("count") * 2 > tier_limit(limits))
     timeline = Window.partitionBy("tier", "quota_key").orderBy("period")
-    periods = (
-        timed.groupBy("tier", "quota_key", "period")
-        .agg(F.count("*").alias("own"))
-        .withColumns(
-            {
-                "with_previous": F.sum("own").over(timeline.rangeBetween(-window, 0)),
-                "with_next": F.sum("own").over(timeline.rangeBetween(0, window)),
-                "allowed": tier_limit(limits),
-            }
-        )
-        .where("greatest(with_previous, with_next) > allowed")
+    continues = F.col("period") - F.lag("period").over(timeline) <= 2 * window
+    return (
+        busy.withColumn("opens", F.when(continues, None).otherwise(F.col("period")))
+        .withColumn("lane", F.concat_ws(" ", F.max("opens").over(timeline), "quota_key"))
+        .withColumn("period", F.expr(f"explode(array(period - {window}, period, period + {window}))"))
+        .groupBy("tier", "quota_key", "period", "lane")
+        .agg(F.max("count").alias("at_most"))
     )
-    starts_anew = F.expr("if(with_previous <= allowed OR with_previous = own, period, NULL)")
-    lane = F.concat_ws(" ", F.max(starts_anew).over(timeline), "quota_key")
-    bursts = periods.select("tier", "quota_key", "period", lane.alias("lane"))
-    contested = lookup(timed, bursts, "tier", "quota_key", "period", how="inner")
-    return contested.select("tier", "quota_key", "lane", "at", "submission_id")

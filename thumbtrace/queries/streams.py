@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from thumbtrace import schemas
 from thumbtrace.functions.text import non_empty
+from thumbtrace.operators.joins import lookup
 from thumbtrace.plans.link_passes import LINK_COUNTS
 from thumbtrace.plans.provision import create_tables
 from thumbtrace.plans.purge import purge
@@ -17,7 +18,7 @@ from thumbtrace.queries.housekeeping import RETENTION
 from thumbtrace.queries.ingestion import ingest_job
 from thumbtrace.schemas import LINK
 from thumbtrace.settings import WHOLE_BACKLOG, Quotas
-from thumbtrace.sources.inputs import no_rows
+from thumbtrace.sources.inputs import spread
 from thumbtrace.sources.replay import Replay, running
 from thumbtrace.sources.tables import KeyedTable, Table
 from thumbtrace.streaming import intake
@@ -59,9 +60,7 @@ def link_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             raise
     replay.run(linker.start)
 
-    links = no_rows(spark, schemas.LINK_CHANGES).withColumn("batch_no", F.lit(None).cast("int"))
-    for batch in _finished_batches(linker, replay).select("label", "batch_no").collect():
-        links = links.union(data.feedback_copy.written(batch.label).withColumn("batch_no", F.lit(batch.batch_no)))
+    links = lookup(data.feedback_copy.recent_links(), _finished_batches(linker, replay), "label")
     return links.select("feedback_id", "batch_no", *LINK)
 
 
@@ -178,7 +177,8 @@ def _linker(data: Dataset) -> Linker:
 
 
 def _trace_deliveries(data: Dataset) -> Replay:
-    return Replay(data.traces.drop(*_CALL_DETAILS, "logged_at"), F.col("batch_no"), data.scratch.path("traces"))
+    traces = spread(data.traces.drop(*_CALL_DETAILS, "logged_at"), "trace_id")
+    return Replay(traces, F.col("batch_no"), data.scratch.path("traces"))
 
 
 def _finished_batches(linker: Linker, replay: Replay) -> DataFrame:

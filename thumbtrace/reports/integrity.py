@@ -16,6 +16,7 @@ from thumbtrace.operators.ranking import numbered
 from thumbtrace.operators.traces import merge_deliveries
 from thumbtrace.operators.validation import score_in_range
 from thumbtrace.schemas import EXACT_MATCH, FEEDBACK_KEY, NO_MATCH, PAYLOAD, RECENT_MATCH, SCORE_FIELDS, TRACE_ID_MATCH
+from thumbtrace.sources.inputs import spread
 from thumbtrace.sources.scratch import Scratch
 
 
@@ -45,7 +46,8 @@ def feedback_findings(feedback: DataFrame, trace_tables: Sequence[DataFrame]) ->
     trace_ids = reduce(DataFrame.union, (table.select("trace_id") for table in trace_tables))
     targets = feedback.where(F.isnotnull(target)).select("feedback_id", target.alias("trace_id"))
     dangling = with_trace_known(targets, trace_ids).where("NOT trace_known")
-    in_rows = with_canonical_payload(feedback).select("feedback_id", F.explode(findings).alias("finding"))
+    rehashed = with_canonical_payload(spread(feedback, "feedback_id"))
+    in_rows = rehashed.select("feedback_id", F.explode(findings).alias("finding"))
     return in_rows.union(dangling.select("feedback_id", F.lit("dangling_target")))
 
 

@@ -3,6 +3,16 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# These can only be set when a session starts.
+AT_START = {
+    "spark.ui.enabled": "false",
+    # A micro-batch generates more classes than Spark keeps by default, so each would compile all of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster's configuration names them.
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution sizes the shuffles, and splits the partition of a hot key in a join.
@@ -20,8 +30,8 @@ RECOMMENDED = {
 
 
 def build_session(app_name: str = "thumbtrace", settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session. `settings` and the cluster's own configuration win over the recommended values."""
-    spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+    """Get or create a session. `settings` win over the values above."""
+    spark = SparkSession.builder.appName(app_name).config(map=AT_START | (settings or {})).getOrCreate()
     configured: SparkConf = spark.sparkContext.getConf()
     for name, value in RECOMMENDED.items():
         if not configured.contains(name):

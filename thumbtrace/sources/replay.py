@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thumbtrace.sources.filesystem import SharedPath
-from thumbtrace.sources.inputs import stream_input
+from thumbtrace.sources.inputs import spread, stream_input
 
 # Starts a streaming job when called as `start(stream, *settings, trigger_seconds=...)`.
 StartJob = Callable[..., StreamingQuery]
@@ -37,12 +37,13 @@ class Replay:
         """Deliveries of about equal size, each received later than the one before."""
         at = F.unix_micros("received_at")
         cuts = requests.select(F.percentile_approx(at, [part / parts for part in range(parts)])).first()[0] or []
-        return cls(requests, sum(((at >= cut).cast("int") for cut in cuts[1:]), F.lit(0)), folder)
+        delivery_no = sum(((at >= cut).cast("int") for cut in cuts[1:]), F.lit(0))
+        return cls(spread(requests, "submission_id"), delivery_no, folder)
 
     @classmethod
     def out_of_order(cls, rows: DataFrame, mixed_by: str, parts: int, folder: str) -> Replay:
         """Deliveries of about equal size, each with rows of all ages, dealt out by the hash of a column."""
-        return cls(rows, F.pmod(F.xxhash64(mixed_by), F.lit(parts)), folder)
+        return cls(spread(rows, mixed_by), F.pmod(F.xxhash64(mixed_by), F.lit(parts)), folder)
 
     def deliver_next(self) -> bool:
         """Put the next delivery into the inbox. False if none is left."""

@@ -152,11 +152,15 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self._location_of, writes), recursiveFileLookup=True)
 
-    def _numbered_changes(self, writes: list[_Write]) -> DataFrame:
-        """The changes, of which there must be some, each with the number of its `write`."""
-        reader = self.spark.read.schema(self._schema_of(_CHANGES)).option("basePath", str(self._root / _CHANGES))
-        changes = reader.parquet(*map(self._location_of, _of_kind(writes, _CHANGES)))
-        return changes.withColumn("write", F.expr(f"CAST(left(write, {_NUMBER_DIGITS}) AS BIGINT)"))
+    def _changes(self, writes: list[_Write]) -> DataFrame:
+        """The changes among the writes, each with the number of its `write` and that write's `label`."""
+        folders, schema = [self._location_of(write) for write in _of_kind(writes, _CHANGES)], self._schema_of(_CHANGES)
+        if folders:
+            changes = self.spark.read.schema(schema).option("basePath", str(self._root / _CHANGES)).parquet(*folders)
+        else:
+            changes = no_rows(self.spark, schema).withColumn("write", F.lit(None).cast("string"))
+        number, label = f"bigint(left(write, {_NUMBER_DIGITS}))", f"substring(write, {_NUMBER_DIGITS + 2})"
+        return changes.selectExpr(*schema.names, f"{number} AS write", f"{label} AS label")
 
     def _new_folder(self, kind: str, label: str) -> SharedPath:
         begun = [int(folder.split("=", 1)[1][:_NUMBER_DIGITS]) for folder in self._root.find("*/write=*")]
@@ -199,12 +203,12 @@ class KeyedTable(Table):
 
     def _versions(self, writes: list[_Write]) -> DataFrame:
         whole_rows = super()._combine(writes).withColumn("write", F.lit(0))
-        return whole_rows.unionByName(self._numbered_changes(writes)) if _of_kind(writes, _CHANGES) else whole_rows
+        return whole_rows.unionByName(self._changes(writes).drop("label"))
 
     def _not_replaced(self, versions: DataFrame, writes: list[_Write]) -> DataFrame:
         if _of_kind(writes, _CHANGES) and len(writes) > 1:
             replaced = " AND ".join(["later.write > held.write", *(f"later.{key} = held.{key}" for key in self._keys)])
-            later = self._numbered_changes(writes).alias("later")
+            later = self._changes(writes).alias("later")
             versions = versions.alias("held").join(later, F.expr(replaced), "left_anti")
         return versions.select(self.schema.names)
 
@@ -247,6 +251,10 @@ class FeedbackTable(Table):
         linked = self._scan(_of_kind(writes, _CHANGES), schemas.LINK_CHANGES)
         return unmatched(super()._combine(writes)).join(linked, list(schemas.FEEDBACK_KEY), "left_anti")
 
+    def recent_links(self) -> DataFrame:
+        """The links set since the table was last rewritten, each with the `label` of its write."""
+        return self._changes(self._current(self._finished())).drop("write")
+
     def payloads(self) -> DataFrame:
         """The rows without their link columns. Cheaper than `read`, as no link has to be joined to them."""
         return super()._combine(self._current(self._finished())).drop(*schemas.LINK)
@@ -255,7 +263,7 @@ class FeedbackTable(Table):
         rows, changes = super()._combine(writes), _of_kind(writes, _CHANGES)
         if not changes:
             return rows
-        links = self._numbered_changes(writes).withColumn("earliness", -F.col("write"))
+        links = self._changes(writes).withColumn("earliness", -F.col("write"))
         if len(changes) > 1:
             # Two jobs that run at once may both link a row. The write that began first counts.
             links = greatest_per_key(links, schemas.FEEDBACK_KEY, ["earliness", *schemas.LINK])
