@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.support import NOW, START, payload, write_file
 from thumbtrace import schemas
 
-_ODD_TRACKING_IDS = ["", " TRACK-7 ", "é", "\U0001f642", "￮"]
+_ODD_TRACKING_IDS = ["", " TRACK-7 ", "\u00e9", "\U0001f642", "\uffee"]
 _TRACKING_IDS = [*(f"track-{number}" for number in range(150)), *["track-0"] * 60, *_ODD_TRACKING_IDS]
 _ODD_TRACE_IDS = [*[None] * 30, "", "trace-5\n", "trace-6\r"]
 _TRACE_IDS = [*(f"trace-{number}" for number in range(200)), *["trace-0"] * 30, *_ODD_TRACE_IDS]

@@ -4,11 +4,11 @@ import json
 from random import Random
 
 from tests import brute_force
-from tests.support import column_by, frame, payload, submission
+from tests.support import assert_same_rows, column_by, frame, payload, rows_of, submission
 from thumbtrace.operators.deduplication import identify
 from thumbtrace.operators.parsing import parse_bodies
 from thumbtrace.operators.validation import validate
-from thumbtrace.schemas import RAW_REQUESTS, SUBMISSIONS
+from thumbtrace.schemas import PAYLOAD, RAW_REQUESTS, SUBMISSIONS
 
 
 def body(**changes) -> str:
@@ -29,7 +29,7 @@ def test_the_first_fault_of_a_body_is_named(spark):
     expected = {
         body(): None,
         body(user_id=None): None,
-        with_member(r'"user_id": "u"'): None,
+        with_member(r'"user\u005fid": "u"'): None,
         body(feedback_comment_1="x: BIGINT"): None,
         **dict.fromkeys([None, "", "null", "7", '"{}"', f"[{body()}]", body()[:-1], f"{body()} x"], "malformed"),
         **dict.fromkeys([f"{body()}]", f"{body()},{body()}", f'{body()},"x"]', "[" * 5000], "malformed"),
@@ -53,6 +53,24 @@ def test_the_first_fault_of_a_body_is_named(spark):
     assert parsed(spark, expected, "parse_error") == expected
 
 
+def test_randomly_damaged_bodies_are_read_like_a_strict_parser_reads_them(spark):
+    intact = body(user_id='a "b" \\ é', site_id=None, feedback_boolean=True, feedback_score_1=4.5)
+    pieces = [*'{}[]",:\\ \n\t019.-+eu', "", "null", "true", '"pims": "x", ', ', "site_id": null', '"pims_id": "", ']
+    random, bodies = Random(7), []
+    for _ in range(8000):
+        text = intact
+        for _ in range(random.choice([1, 1, 2])):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(pieces) + text[place + random.choice([0, 0, 1, 3]) :]
+        bodies.append(text)
+    rows = [{"submission_id": number, "body": text} for number, text in enumerate(bodies)]
+
+    result = parse_bodies(frame(spark, rows, RAW_REQUESTS)).select("submission_id", "parse_error", *PAYLOAD)
+
+    expected = [{"submission_id": number} | brute_force.parse(text) for number, text in enumerate(bodies)]
+    assert_same_rows(rows_of(result), expected)
+
+
 def test_loosely_typed_values_are_understood(spark):
     readings = {
         "feedback_boolean": [("YES", True), ("off", False), (1, True), (0.0, False), (False, False)],
@@ -69,7 +87,7 @@ def test_every_broken_rule_is_listed_in_order(spark):
     past_them = {"site_id": "s" * 256, "feedback_comment_1": "x" * 2001, "feedback_score_1": float("nan")}
     rows = [
         submission(1, **on_the_limits, timestamp="2026-03-31 00:00:00-00:00"),
-        submission(2, **past_them, schema_version="v2", pims="　", timestamp="2026-03-31T00:00:00+01:00"),
+        submission(2, **past_them, schema_version="v2", pims="\u3000", timestamp="2026-03-31T00:00:00+01:00"),
         submission(3, timestamp="2026-03-31T00:00:00"),
         submission(4, timestamp=None, tracking_id=None),
     ]
@@ -90,7 +108,7 @@ def test_every_broken_rule_is_listed_in_order(spark):
 
 def test_canonical_text_is_exact_for_any_character_score_and_time(spark):
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10400), 0x10FFFF]))
-    look_alikes = [r"É", "\\É", 'a,"pims":', "ends,", '","timestamp":"x.000000', "$1 $0 \\", "\x7f"]
+    look_alikes = [r"\u00C9", "\\É", 'a,"pims":', "ends,", '","timestamp":"x.000000', "$1 $0 \\", "\x7f"]
     comments = [characters[start : start + 2000] for start in range(0, len(characters), 2000)] + look_alikes
     times = ["0001-01-01T00:00:00Z", "1582-10-10 12:00:00.5Z", "9999-12-31T23:59:59.999999+00:00"]
     random = Random(1)

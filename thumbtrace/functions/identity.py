@@ -10,18 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.text import ascii_lower
+from thumbtrace.functions.times import SECOND
 from thumbtrace.schemas import PAYLOAD
 
 # A feedback id is this prefix and so many leading digits of the payload hash.
 FEEDBACK_ID_PREFIX = "fb_"
 FEEDBACK_ID_DIGITS = 16
 
-_JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "writeNonAsciiCharacterAsCodePoint": "true",
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
-}
+_JSON_OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "true", "timeZone": "UTC"}
 
 
 def client_time() -> Column:
@@ -32,11 +28,16 @@ def client_time() -> Column:
 @cache
 def sorted_json() -> Column:
     """The row's payload columns as JSON that is canonical but for the spelling of its escapes."""
-    fields = [client_time().alias(name) if name == "timestamp" else name for name in sorted(PAYLOAD)]
-    compact = F.to_json(F.struct(*fields), _JSON_OPTIONS)
-    # Quotes within a value are escaped, so neither pattern can match there.
-    timed = F.regexp_replace(compact, r'(,"timestamp":"[^."]+)\.000000', "$1")
-    return F.regexp_replace(F.regexp_replace(timed, r',("\w+":)', ", $1 "), r'\A\{"\w+":', "$0 ")
+    names = sorted(PAYLOAD)
+    fields = F.struct(*(client_time().alias(name) if name == "timestamp" else name for name in names))
+
+    def compact(fraction: str) -> Column:
+        return F.to_json(fields, _JSON_OPTIONS | {"timestampFormat": f"yyyy-MM-dd HH:mm:ss{fraction}xxx"})
+
+    text = F.when(F.unix_micros(client_time()) % SECOND == 0, compact("")).otherwise(compact(".SSSSSS"))
+    after_first_colon = len(f'{{"{names[0]}":') + 1
+    # Quotes within a value are escaped, so the pattern finds only keys.
+    return F.overlay(F.regexp_replace(text, r',("\w++":)', ", $1 "), F.lit(" "), after_first_colon, 0)
 
 
 def with_canonical_escapes(text: Column) -> Column:

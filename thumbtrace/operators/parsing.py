@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from thumbtrace.functions.json_values import lenient_boolean, lenient_number, lenient_time_text
 from thumbtrace.functions.text import first_label_where
-from thumbtrace.schemas import PAYLOAD, REQUIRED_FIELDS, SCORE_FIELDS
+from thumbtrace.schemas import BOOLEAN, DOUBLE, PAYLOAD, REQUIRED_FIELDS, SCORE_FIELDS, STRING
 
 _PAYLOAD_AS_TEXT = f"struct<{', '.join(f'{name}: string' for name in PAYLOAD)}>"
 
+# The usual spelling of a JSON value of each type.
+_PLAIN_VALUES = {
+    STRING: r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"',
+    BOOLEAN: "true|false",
+    DOUBLE: r"[0-9](?:\.[0-9]{1,16})?",
+}
+
 
 def with_json(rows: DataFrame, text: str) -> DataFrame:
     """Add `json`, a variant. It is null unless the text is exactly one JSON value without repeated keys.
@@ -35,14 +42,16 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     `unknown_field`, `missing_field` and `wrong_type`. The `body` is kept only where there is an error.
     """
     envelope = [name for name in requests.columns if name != "body"]
-    # Taking all values and all types in one call each is several times faster than asking field by field.
+    # Most bodies are plain: they take the quick parser, and have no `keys` or `types` left to check.
+    plain = F.col("is_plain")
     unpacked = {
-        "keys": F.map_keys(F.try_variant_get("json", "$", "map<string, variant>")),
-        "sent": F.try_variant_get("json", "$", _PAYLOAD_AS_TEXT),
-        "types": F.schema_of_variant("json"),
+        "sent": F.when(plain, F.from_json("body", _PAYLOAD_AS_TEXT)).otherwise(_json_as(_PAYLOAD_AS_TEXT)),
+        "keys": F.when(plain, F.array()).otherwise(F.map_keys(_json_as("map<string, variant>"))),
+        "types": F.when(plain, "").otherwise(F.schema_of_variant("json")),
     }
+    sorted_out = requests.withColumn("is_plain", F.col("body").rlike(_plain_body_pattern()))
     return (
-        with_json(requests, "body")
+        with_json(sorted_out.withColumn("unusual_body", F.when(~plain, F.col("body"))), "unusual_body")
         .withColumns(unpacked)
         .select("*", "sent.*")
         .withColumns(_lenient_fields())
@@ -56,6 +65,22 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     )
 
 
+def _plain_body_pattern() -> str:
+    """Matches only a well-formed object of known fields, each at most once and with a value of its own type."""
+
+    def member(number: int, name: str) -> str:
+        # The empty group can be matched only once, because it must not find its own earlier match.
+        only_once = rf"(?<seen{number}>(?!\k<seen{number}>))"
+        return f'{name}"{only_once}: ?(?:null|{_PLAIN_VALUES[PAYLOAD[name]]})'
+
+    members = "|".join(member(number, name) for number, name in enumerate(PAYLOAD))
+    return rf'\A\{{(?:[ \n]*+"(?:{members})(?:,|[ \n]*+\}}\z))++(?<=\}})\z'
+
+
+def _json_as(data_type: str) -> Column:
+    return F.try_variant_get("json", "$", data_type)
+
+
 @cache
 def _lenient_fields() -> dict[str, Column]:
     """The readings of the fields that take more than JSON strings. `types` reads like `OBJECT<pims: STRING>`."""
