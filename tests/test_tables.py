@@ -85,6 +85,12 @@ def test_a_trace_that_moves_leaves_its_conversation(spark, index):
     assert column_by(index.matching(asking, "tracking_id"), "trace_id", "tracking_id") == {"a": "x", "d": "x"}
 
 
+def test_compaction_does_not_preserve_repeated_trace_ids(spark, index):
+    index.append(frame(spark, [trace("a", "newer", 1), trace("a", "older", 0)], TRACE_INDEX))
+    index.compact()
+    assert column_by(index.read(), "trace_id", "tracking_id") == {"a": "newer"}
+
+
 def test_a_compacted_table_needs_none_of_the_superseded_folders(spark, feedback, index, tmp_path):
     feedback.append(frame(spark, [stored("a"), stored("b")], FEEDBACK))
     feedback.link(link_to(spark, "t", stored("a")))

@@ -23,7 +23,7 @@ from thumbtrace import schemas
 from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.linking import apply_links, unmatched
 from thumbtrace.operators.reduction import greatest_per_key
-from thumbtrace.operators.traces import merge_deliveries
+from thumbtrace.operators.traces import merge_deliveries, one_row_per_trace
 from thumbtrace.sources.filesystem import SharedPath
 from thumbtrace.sources.inputs import no_rows
 
@@ -114,7 +114,7 @@ class Table:
     def compact(self) -> None:
         """Put the table into one folder, so that reading it needs no join."""
         if len(self._current(self._finished())) > 1:
-            self.rewrite(self._laid_out)
+            self.rewrite(self._compacted)
 
     def superseded(self) -> list[str]:
         """The locations that are no longer part of the table. Purged rows are erased once their owner drops these."""
@@ -124,7 +124,7 @@ class Table:
     def _combine(self, writes: list[_Write]) -> DataFrame:
         return self._scan(_of_kind(writes, _SNAPSHOT, _ROWS), self.schema)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _compacted(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _schema_of(self, _kind: str) -> StructType:
@@ -226,7 +226,7 @@ class TraceIndex(KeyedTable):
     def merge(self, delivery: DataFrame, label: str | None = None) -> None:
         """Upsert a delivery that has one row per trace id. Afterwards the index has one, too."""
         if self.has_bulk_rows():
-            self.rewrite(lambda rows: merge_deliveries(rows, delivery), label)
+            self.rewrite(lambda rows: merge_deliveries(rows, delivery))
         else:
             self.upsert(delivery, label)
 
@@ -234,6 +234,9 @@ class TraceIndex(KeyedTable):
         """Every indexed `trace_id`, some more than once. Cheaper than `read`, as no version has to be picked."""
         return self._scan(self._current(self._finished()), self.schema).select("trace_id")
 
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return one_row_per_trace(rows) if self.has_bulk_rows() else rows
+
 
 class FeedbackTable(Table):
     """The stored feedback. A row never changes, except that an unmatched one can be linked, once."""
@@ -269,7 +272,7 @@ class FeedbackTable(Table):
             links = greatest_per_key(links, schemas.FEEDBACK_KEY, ["earliness", *schemas.LINK])
         return apply_links(rows, links)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _compacted(self, rows: DataFrame) -> DataFrame:
         """Unmatched rows get files of their own, by age, so the linker and the sweep skip the others by statistics."""
         return rows.repartitionByRange("link_mode", *schemas.FEEDBACK_KEY)
 
