@@ -8,6 +8,8 @@ import sys
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import product
+from operator import itemgetter
 from typing import Protocol
 
 import pyarrow as pa
@@ -123,19 +125,23 @@ def _offer(gate: Gate, at: int, *details) -> int | None:
     return None if at > closed_until and gate.admit(at, *details) else closed_until
 
 
-def _offer_outline(gate: Gate, first_at: int, last_at: int, size: int, *details) -> int | None:
-    """Until when the gate is closed, if that turns the whole block away.
+def _offer_outline(gate: Gate, first_at: int, last_at: int, size: int, *values: Sequence) -> int | None:
+    """Until when the gate is closed to all `values` of the details, if that turns the whole block away.
 
     Otherwise the requests are taken to be evenly spaced. That is a guess, good enough to foresee where the gate opens
     next, so that one pass finds many of the blocks that have to be opened.
     """
-    closed_until = gate.closed_until(*details)
+
+    def first_to_open() -> tuple[int, tuple]:
+        return min(((gate.closed_until(*details), details) for details in product(*values)), key=itemgetter(0))
+
+    closed_until, details = first_to_open()
     if last_at <= closed_until:
         return closed_until
     gap = (last_at - first_at) // max(size - 1, 1)
     for position in range(size):
         gate.admit(min(max(first_at + position * gap, closed_until + 1 + gap), last_at), *details)
-        closed_until = gate.closed_until(*details)
+        closed_until, details = first_to_open()
         if last_at <= closed_until:
             break
     return None

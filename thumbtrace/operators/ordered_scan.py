@@ -24,6 +24,8 @@ _BLOCK = ["lane", "block"]
 
 # Where a window holds no more blocks than this, few could be skipped, so all are opened from the start.
 _FEW_BLOCKS = 8
+# An outline lists at most this many values of a detail.
+_FEW_VALUES = 32
 # Each further pass over a flood opens this many times as many blocks around those that it had to guess.
 _WIDENING = 8
 
@@ -93,7 +95,7 @@ def _judge_floods(
 def _in_blocks(requests: DataFrame, block_size: int, details: Sequence[str]) -> DataFrame:
     """A row for every `block_size` consecutive `requests` of a lane, with their outline.
 
-    The outline is their first and last time, their number, and each detail that all of them share.
+    The outline is their first and last time, their number, and the values of each detail if those are few.
     """
     # A range sort spreads a single lane over the cluster, and the ids that it leaves rise along the lane.
     in_order = requests.orderBy("lane", "at", "submission_id")
@@ -104,11 +106,14 @@ def _in_blocks(requests: DataFrame, block_size: int, details: Sequence[str]) ->
             F.min("at").alias("first_at"),
             F.max("at").alias("last_at"),
             F.count("*").alias("size"),
-            *(_shared_value(name).alias(name) for name in details),
+            *(_few_values(name).alias(name) for name in details),
             F.sort_array(F.collect_list(F.struct("at", "submission_id", *details))).alias("requests"),
         )
     )
 
 
-def _shared_value(name: str) -> Column:
-    return F.expr(f"if(min({name}) = max({name}) AND count({name}) = count(*), min({name}), NULL)")
+def _few_values(name: str) -> Column:
+    """The distinct values of a detail, or just a null, which stands for any value, if there are many."""
+    values = F.collect_set(name)
+    are_all = (F.size(values) <= _FEW_VALUES) & (F.count(name) == F.count("*"))
+    return F.when(are_all, values).otherwise(F.array(F.lit(None)))
