@@ -16,7 +16,7 @@ def triage_bodies(requests: DataFrame, output: str) -> DataFrame:
 
     Returns both as written. Authorization headers are left out.
     """
-    parsed = parse_bodies(spread(requests.drop("auth_header"), "submission_id"))
+    parsed = parse_bodies(spread(requests.drop("auth_header")))
     return _write_apart(parsed, "if(parse_error IS NULL, 'parsed', 'unparsable')", output)
 
 
@@ -36,8 +36,7 @@ def store_hash_summary(feedback: DataFrame, summary: str) -> None:
 def screen_payloads(submissions: DataFrame, summary: str) -> DataFrame:
     """Each valid `payload_hash`, its `submission_count`, and `maybe_stored`. If false, the payload is surely new."""
     table = Table(submissions.sparkSession, summary, SUMMARY).require()
-    identified = identify(spread(submissions, "submission_id"))
-    payloads = identified.groupBy("payload_hash").agg(F.count("*").alias("submission_count"))
+    payloads = identify(spread(submissions)).groupBy("payload_hash").agg(F.count("*").alias("submission_count"))
     return with_membership(payloads, "payload_hash", table.read(), "maybe_stored")
 
 

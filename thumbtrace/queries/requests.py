@@ -158,7 +158,7 @@ def validation_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _identified(data: Dataset) -> DataFrame:
-    return identify(spread(data.submissions, "submission_id"))
+    return identify(spread(data.submissions))
 
 
 def _with_all_issues(data: Dataset) -> DataFrame:

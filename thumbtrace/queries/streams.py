@@ -177,7 +177,7 @@ def _linker(data: Dataset) -> Linker:
 
 
 def _trace_deliveries(data: Dataset) -> Replay:
-    traces = spread(data.traces.drop(*_CALL_DETAILS, "logged_at"), "trace_id")
+    traces = spread(data.traces.drop(*_CALL_DETAILS, "logged_at"))
     return Replay(traces, F.col("batch_no"), data.scratch.path("traces"))
 
 

@@ -46,7 +46,7 @@ def feedback_findings(feedback: DataFrame, trace_tables: Sequence[DataFrame]) ->
     trace_ids = reduce(DataFrame.union, (table.select("trace_id") for table in trace_tables))
     targets = feedback.where(F.isnotnull(target)).select("feedback_id", target.alias("trace_id"))
     dangling = with_trace_known(targets, trace_ids).where("NOT trace_known")
-    rehashed = with_canonical_payload(spread(feedback, "feedback_id"))
+    rehashed = with_canonical_payload(spread(feedback))
     in_rows = rehashed.select("feedback_id", F.explode(findings).alias("finding"))
     return in_rows.union(dangling.select("feedback_id", F.lit("dangling_target")))
 

@@ -21,7 +21,7 @@ def log_events(logs: DataFrame, **fields: Column) -> DataFrame:
     likely = logs.where(line.contains(required) | line.contains("\\u"))
     named = [value.alias(name) for name, value in {"event": _text("event"), **fields}.items()]
     # Passing the fields through a generator keeps later filters from parsing each line again for every condition.
-    parsed = with_json(spread(likely, "logged_at"), "log_line").select(
+    parsed = with_json(spread(likely), "log_line").select(
         "logged_at", "process_name", F.unhex(F.sha2(line, 256)).alias("digest"), F.inline(F.array(F.struct(*named)))
     )
     return parsed.dropna(subset=["event", required]).distinct().drop("digest")

@@ -40,15 +40,15 @@ def stream_input(
     return reader.load(source, format=fmt, schema=schema, recursiveFileLookup=True)
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Deal the rows of a few medium-sized files out to more tasks by a column, ahead of costly work on each row.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few medium-sized files out to more tasks, ahead of costly work on each row.
 
     A Parquet row group is read by a single task, so such an input can leave most cores idle. A tiny input is not worth
     the shuffle, and a large one has tasks enough.
     """
     cores, tasks = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
     if 1 < tasks <= cores and 0 < len(rows.inputFiles()) < tasks:
-        return rows.repartition(min(cores, tasks * _MAX_SPREAD), by)
+        return rows.repartition(min(cores, tasks * _MAX_SPREAD))
     return rows
 
 

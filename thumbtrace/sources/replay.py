@@ -38,12 +38,12 @@ class Replay:
         at = F.unix_micros("received_at")
         cuts = requests.select(F.percentile_approx(at, [part / parts for part in range(parts)])).first()[0] or []
         delivery_no = sum(((at >= cut).cast("int") for cut in cuts[1:]), F.lit(0))
-        return cls(spread(requests, "submission_id"), delivery_no, folder)
+        return cls(spread(requests), delivery_no, folder)
 
     @classmethod
     def out_of_order(cls, rows: DataFrame, mixed_by: str, parts: int, folder: str) -> Replay:
         """Deliveries of about equal size, each with rows of all ages, dealt out by the hash of a column."""
-        return cls(spread(rows, mixed_by), F.pmod(F.xxhash64(mixed_by), F.lit(parts)), folder)
+        return cls(spread(rows), F.pmod(F.xxhash64(mixed_by), F.lit(parts)), folder)
 
     def deliver_next(self) -> bool:
         """Put the next delivery into the inbox. False if none is left."""
