@@ -15,7 +15,8 @@ def test_from_request_to_report(spark, tmp_path, capsys):
         main(command.replace("@", f"{tmp_path}/").split())
         return capsys.readouterr().out
 
-    bodies = [payload(user_id="early"), payload(user_id="late", tracking_id="track-2"), payload(user_id="gone"), {}]
+    bodies = [payload(user_id="early"), payload(user_id="late", tracking_id="track-2"), payload(user_id="gone")]
+    bodies.append({"user_id": "gone"})
     requests = [
         {"submission_id": number, "received_at": str(at(number)), "body": json.dumps(body)}
         for number, body in enumerate(bodies)
@@ -28,7 +29,8 @@ def test_from_request_to_report(spark, tmp_path, capsys):
     run("ingest --requests @requests.json --format json --feedback @feedback --outcomes @out --traces @traces.parquet")
     write_file(tmp_path / "traces.parquet" / "second.parquet", [trace("t2", "track-2")], TRACES)
     run(f"link-stream {tables} --traces @traces.parquet --checkpoint @checkpoint --once {now}")
-    assert run("purge --feedback @feedback --user-id gone") == "deleted 1 rows\n"
+    purged = run("purge --feedback @feedback --outcomes @out --user-id gone")
+    assert purged == "deleted 1 rows\nand 1 rejected payloads\n"
     assert f"{tmp_path}/feedback/rows/" in run(f"compact {tables}")
     run(f"query model_feedback_scores --data {tmp_path} --output @scores {now}")
 

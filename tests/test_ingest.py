@@ -13,8 +13,8 @@ from thumbtrace.plans.ingest import Ingest
 from thumbtrace.schemas import SUBMISSIONS
 from thumbtrace.settings import IdPolicies, Quotas
 from thumbtrace.sources.replay import Replay
-from thumbtrace.sources.tables import FeedbackTable
-from thumbtrace.streaming.intake import QuotaLedger, start_ingest
+from thumbtrace.sources.tables import FeedbackTable, KeyedTable
+from thumbtrace.streaming.intake import PAYLOADS_SEEN, QuotaLedger, start_deduplication, start_ingest
 
 TIGHT = Quotas(window_seconds=10, per_ip=40, per_token=25, per_user=3)
 ONCE_PER_CONVERSATION = IdPolicies(tracking_mode="strict", uniqueness_seconds=15)
@@ -87,6 +87,22 @@ def test_a_stream_that_crashes_ends_like_a_single_run(new_job, crowd, tmp_path):
     assert min(still_held) >= at(119.5 - TIGHT.window_seconds)
 
 
+def test_a_replayed_batch_counts_no_copy_twice(spark, tmp_path):
+    class FailsAfterWriting(KeyedTable):
+        def upsert(self, rows, label=None):
+            super().upsert(rows, label)
+            raise OSError("crashed before the checkpoint")
+
+    table = spark, str(tmp_path / "payloads"), PAYLOADS_SEEN, ["payload_hash"]
+    copies = frame(spark, [submission(number, number, request_id="same") for number in range(10)], SUBMISSIONS)
+    replay = Replay.out_of_order(copies, "submission_id", 2, str(tmp_path / "requests"))
+    with pytest.raises(StreamingQueryException, match="crashed"):
+        replay.step(start_deduplication, FailsAfterWriting(*table), str(tmp_path / "checkpoint"))
+    replay.run(start_deduplication, KeyedTable(*table), str(tmp_path / "checkpoint"))
+
+    assert column_by(KeyedTable(*table).read(), "first_submission_id", "deliveries") == {0: 10}
+
+
 def test_an_age_check_without_a_trace_log_cannot_be_answered(spark, new_job):
     job = new_job(quotas=None, policies=IdPolicies(trace_max_age_seconds=60))
     job.run(frame(spark, [submission(1, trace_id="trace-1"), submission(2, trace_id="")], SUBMISSIONS))

@@ -91,6 +91,13 @@ def test_a_replay_and_a_new_query_version_keep_the_links(spark, linker, feedback
     ]
 
 
+def test_the_trace_log_may_be_a_catalog_table(spark, linker, feedback):
+    feedback.append(frame(spark, [stored("a")], FEEDBACK))
+    frame(spark, [trace("t", "track-1")], TRACES).write.saveAsTable("trace_log")
+    linker.start(stream_input(spark, "default.trace_log"), trigger_seconds=None).awaitTermination()
+    assert column_by(feedback.read(), "feedback_id", "link_target_trace_id") == {"a": "t"}
+
+
 @pytest.mark.parametrize(
     ("missing", "expected"),
     [

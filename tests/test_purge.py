@@ -4,9 +4,10 @@ import pytest
 
 from tests.support import NOW, at, column_by, frame, stored
 from thumbtrace.operators.purging import matches_rule
-from thumbtrace.plans.purge import purge, purge_queue
-from thumbtrace.schemas import FEEDBACK, PURGE_REQUESTS
+from thumbtrace.plans.purge import purge, purge_queue, purge_rejected_payloads
+from thumbtrace.schemas import FEEDBACK, OUTCOMES, PURGE_REQUESTS
 from thumbtrace.settings import PurgeRule
+from thumbtrace.sources.tables import Table
 
 ROWS = [
     stored("older", -0.000001, user_id="u"),
@@ -45,6 +46,18 @@ def test_a_dry_run_and_a_second_run_delete_nothing(spark, feedback):
     assert ids(feedback.read()) == {"anonymous", "upper_case"}
 
 
+def test_rejected_payloads_are_blanked_and_their_answers_stay(spark, tmp_path):
+    # The cut-off body is made up for this test.
+    sent = ['{"user_id": "u"}', '{"user_id": "other"}', '{"pims": "cut off', None]
+    rows = [{"submission_id": n, "received_at": at(n), "rejected_payload": text} for n, text in enumerate(sent)]
+    outcomes = Table(spark, str(tmp_path), OUTCOMES)
+    outcomes.append(frame(spark, rows, OUTCOMES))
+
+    assert purge_rejected_payloads(spark, outcomes.location, PurgeRule(user_id="u")) == 1
+    assert column_by(outcomes.read(), "submission_id", "rejected_payload") == dict(enumerate([None, *sent[1:]]))
+    assert purge_rejected_payloads(spark, outcomes.location, PurgeRule(retention_days=0), now=NOW) == 2
+
+
 def test_a_queue_credits_the_first_request_and_reports_the_refused(spark, feedback, tmp_path):
     feedback.append(frame(spark, ROWS, FEEDBACK))
     conditions = [{"pims": ""}, {"pims": "sys", "dry_run": True}, {"retention_days": 1}, {"user_id": "u"}]

@@ -115,6 +115,9 @@ def run_purge(spark: SparkSession, args: Arguments) -> None:
     rule = PurgeRule(args.retention_days, args.tracking_id, args.user_id, args.pims)
     matched = purge.purge(spark, args.feedback, rule, args.dry_run, args.now, args.journal)
     print(f"{'would delete' if args.dry_run else 'deleted'} {matched} rows")
+    if args.outcomes:
+        matched = purge.purge_rejected_payloads(spark, args.outcomes, rule, args.dry_run, args.now, args.journal)
+        print(f"and {matched} rejected payloads")
 
 
 def run_purge_queue(spark: SparkSession, args: Arguments) -> None:
@@ -196,6 +199,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("rebuild-index", run_rebuild_index, "archive", "traces", "index", "feedback")
 
     by_rule = command("purge", run_purge, "feedback")
+    by_rule.add_argument("--outcomes", help="outcomes table whose rejected payloads the purge is to reach too")
     by_rule.add_argument("--retention-days", type=int, help="only rows ingested more than so many days ago")
     for column in ("tracking-id", "user-id", "pims"):
         by_rule.add_argument(f"--{column}", help="only rows with exactly this value")

@@ -36,7 +36,7 @@ def screen(requests: DataFrame) -> DataFrame:
     """
     keys = quota_keys()
     sender = {"ip_key": keys["ip"], "token_key": keys["token"], "correlation_id": correlation_id()}
-    requests = spread(requests.withColumns(sender).drop("auth_header", "client_ip"), "submission_id")
+    requests = spread(requests.withColumns(sender).drop("auth_header", "client_ip"))
     if "body" in requests.columns:
         parsed = parse_bodies(requests)
     else:

@@ -26,6 +26,12 @@ def matches_rule(rule: PurgeRule, now: datetime) -> Column:
     return reduce(and_, conditions)
 
 
+def with_sender(outcomes: DataFrame) -> DataFrame:
+    """Give outcomes the columns that a rule looks at, as far as their `rejected_payload` can be read."""
+    scope = {name: F.get_json_object("rejected_payload", f"$.{name}") for name in SCOPE}
+    return outcomes.withColumns({**scope, "ingested_at": F.col("received_at")})
+
+
 def with_conditions(requests: DataFrame) -> DataFrame:
     """Purge requests with their scope filled in, their `min_age` in days, and `refused` if they set no condition."""
     scoped = requests.fillna("", subset=list(SCOPE))

@@ -69,6 +69,7 @@ class LinkPasses:
     def reconcile_by_trace_id(self) -> None:
         """Link the backlog to traces that were indexed at any time."""
         if self._backlog_size is None:
+            # A sweep begins here.
             self._keep(self._rows.where(self._eligible))
         backlog = self._backlog("trace_id")
         rows = with_trace_known(self._rows, self._index.trace_ids(), among=self._rows.where(backlog))
@@ -77,6 +78,7 @@ class LinkPasses:
     def reconcile_by_tracking_id(self) -> None:
         """Link the backlog, selected afresh, to conversations that were indexed at any time."""
         backlog = self._backlog("tracking_id")
+        # In a micro-batch, the second pass has looked up the backlog's conversations along with its own.
         rows = self._rows if "match_count" in self._rows.columns else self._with_candidates(self._rows, backlog)
         self._keep(reconcile(rows, "tracking_id", backlog).where("link IS NOT NULL"))
 

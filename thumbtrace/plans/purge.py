@@ -8,10 +8,11 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thumbtrace.functions.times import current_time
-from thumbtrace.operators.purging import deletions, matches_rule, with_conditions
-from thumbtrace.schemas import BIGINT, FEEDBACK_KEY, PURGE_REQUESTS, STRING, TIMESTAMP, schema
+from thumbtrace.operators.purging import deletions, matches_rule, with_conditions, with_sender
+from thumbtrace.schemas import BIGINT, FEEDBACK_KEY, OUTCOMES, PURGE_REQUESTS, STRING, TIMESTAMP, schema
 from thumbtrace.settings import PurgeRule
 from thumbtrace.sources.journal import Journal
 from thumbtrace.sources.tables import FeedbackTable, Table
@@ -44,6 +45,28 @@ def purge(
     return matched
 
 
+def purge_rejected_payloads(
+    spark: SparkSession,
+    outcomes: str,
+    rule: PurgeRule,
+    dry_run: bool = False,
+    now: datetime | None = None,
+    journal: str | None = None,
+) -> int:
+    """Blank what rejected requests that meet the rule had sent, and return their number. Their answers stay.
+
+    A body that is not JSON names no sender, so only a retention rule reaches it.
+    """
+    table = Table(spark, outcomes, OUTCOMES).require()
+    doomed = F.isnotnull("rejected_payload") & matches_rule(rule, now or current_time())
+    matched = with_sender(table.read()).where(doomed).count()
+    if matched and not dry_run:
+        spared = F.when(~doomed, F.col("rejected_payload"))
+        table.rewrite(lambda rows: with_sender(rows).withColumn("rejected_payload", spared))
+    _record(table, journal, matched_rows=matched, dry_run=dry_run)
+    return matched
+
+
 def purge_queue(
     requests: DataFrame, feedback: str, report: str, now: datetime | None = None, journal: str | None = None
 ) -> PurgeReport:
@@ -64,7 +87,7 @@ def purge_queue(
     return PurgeReport(deleted, refused)
 
 
-def _record(table: FeedbackTable, journal: str | None, **facts) -> None:
+def _record(table: Table, journal: str | None, **facts) -> None:
     Journal(table.spark, journal).record(
-        "purge_complete", feedback_table=table.location, **facts, superseded_folders=table.superseded()
+        "purge_complete", table=table.location, **facts, superseded_folders=table.superseded()
     )

@@ -24,6 +24,10 @@ RECOMMENDED = {
     "spark.sql.autoBroadcastJoinThreshold": "32MB",
     # The JVM does not compile longer methods, and the checks on a payload would make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The deduplicating stream forgets no hash, so its state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -103,7 +103,7 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Keep one row of `PAYLOADS_SEEN` per valid payload, in whatever order and however late its copies arrive.
 
-    There is no watermark, because no hash may be forgotten. Use the RocksDB state store when there are many.
+    There is no watermark, because no hash may be forgotten. The recommended settings keep the state in RocksDB.
     """
     copies = copies_per_payload(identify(submissions)).withColumn("feedback_id", feedback_id("payload_hash"))
     return _keep_current(copies, payloads, checkpoint, trigger_seconds)
