@@ -4,17 +4,27 @@ import json
 
 import pytest
 
-from tests.support import NOW, at, column_by, payload, trace, write_file
+from tests.support import NOW, at, column_by, payload, submission, trace, write_file
 from thumbtrace.cli import build_parser, main
-from thumbtrace.schemas import TRACES
+from thumbtrace.schemas import PURGE_REQUESTS, SUBMISSIONS, TRACES
 from thumbtrace.sources.tables import FeedbackTable
 
+TABLES = "--feedback @feedback --index @trace_index"
+CLOCK = f"--now {NOW.isoformat()}"
 
-def test_from_request_to_report(spark, tmp_path, capsys):
-    def run(command: str) -> str:
+
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Runs a command, in which `@` stands for the test's folder, and returns what it printed."""
+
+    def run_command(command: str) -> str:
         main(command.replace("@", f"{tmp_path}/").split())
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_from_request_to_report(spark, tmp_path, run):
     bodies = [payload(user_id="early"), payload(user_id="late", tracking_id="track-2"), payload(user_id="gone")]
     bodies.append({"user_id": "gone"})
     requests = [
@@ -23,22 +33,43 @@ def test_from_request_to_report(spark, tmp_path, capsys):
     ]
     (tmp_path / "requests.json").write_text("\n".join(map(json.dumps, requests)))
     write_file(tmp_path / "traces.parquet" / "first.parquet", [trace("t1", "track-1")], TRACES)
-    tables, now = "--feedback @feedback --index @trace_index", f"--now {NOW.isoformat()}"
 
-    run(f"provision {tables}")
+    run(f"provision {TABLES}")
     run("ingest --requests @requests.json --format json --feedback @feedback --outcomes @out --traces @traces.parquet")
     write_file(tmp_path / "traces.parquet" / "second.parquet", [trace("t2", "track-2")], TRACES)
-    run(f"link-stream {tables} --traces @traces.parquet --checkpoint @checkpoint --once {now}")
+    run(f"link-stream {TABLES} --traces @traces.parquet --checkpoint @checkpoint --once {CLOCK}")
     purged = run("purge --feedback @feedback --outcomes @out --user-id gone")
     assert purged == "deleted 1 rows\nand 1 rejected payloads\n"
-    assert f"{tmp_path}/feedback/rows/" in run(f"compact {tables}")
-    run(f"query model_feedback_scores --data {tmp_path} --output @scores {now}")
+    assert f"{tmp_path}/feedback/rows/" in run(f"compact {TABLES}")
+    run(f"query model_feedback_scores --data {tmp_path} --output @scores {CLOCK}")
 
     stored = FeedbackTable(spark, f"{tmp_path}/feedback").read()
     assert column_by(stored, "user_id", "link_target_trace_id") == {"early": "t1", "late": "t2"}
     assert spark.read.parquet(f"{tmp_path}/scores").select("trace_count", "feedback_rows").collect() == [(2, 2)]
 
 
+def test_from_backfill_to_export(spark, tmp_path, run):
+    names = ["archived", "logged", "late"]
+    sent = [submission(number, tracking_id=name) for number, name in enumerate(names)]
+    write_file(tmp_path / "inbox" / "first.parquet", sent, SUBMISSIONS)
+    for name in names:
+        write_file(tmp_path / name, [trace(f"trace-{name}", name)], TRACES)
+    write_file(tmp_path / "queue", [{"purge_id": 1, "tracking_id": "late", "dry_run": False}], PURGE_REQUESTS)
+
+    run(f"provision {TABLES}")
+    run("ingest-stream --requests @inbox --typed --no-quotas --feedback @feedback --outcomes @o --checkpoint @c --once")
+    run(f"rebuild-index {TABLES} --archive @archived --traces @logged")
+    run("index --index @trace_index --traces @late")
+    run(f"sweep {TABLES} {CLOCK}")
+    run("purge-queue --requests @queue --feedback @feedback --output @purges --dry-run")
+    published = run("publish --feedback @feedback --traces @logged --output @rated").strip()
+    exported = spark.read.parquet(run("export --feedback @feedback --output @exports").strip())
+
+    assert column_by(exported, "tracking_id", "link_target_trace_id") == {name: f"trace-{name}" for name in names}
+    assert column_by(spark.read.parquet(f"{tmp_path}/purges/preview"), "purge_id", "matched_rows") == {1: 1}
+    assert list(column_by(spark.read.parquet(published), "trace_id", "pims")) == ["trace-logged"]
+
+
 @pytest.mark.usefixtures("spark")
 @pytest.mark.parametrize(("options", "reason"), [([], "without any condition"), (["--pims", "x"], "provision it")])
 def test_a_refusal_is_a_message_and_an_exit_code(tmp_path, capsys, options, reason):

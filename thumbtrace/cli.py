@@ -143,8 +143,8 @@ def run_superseded(spark: SparkSession, args: Arguments) -> None:
 
 
 def run_publish(spark: SparkSession, args: Arguments) -> None:
-    """Publish linked feedback next to the model call that it rates."""
-    publish.publish_rated_calls(_stored_feedback(spark, args), read_input(spark, args.traces), args.output)
+    """Publish linked feedback next to the model call that it rates, as plain Parquet, and print where."""
+    print(publish.publish_rated_calls(_stored_feedback(spark, args), read_input(spark, args.traces), args.output))
 
 
 def run_export(spark: SparkSession, args: Arguments) -> None:

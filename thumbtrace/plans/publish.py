@@ -9,15 +9,13 @@ from thumbtrace.functions.times import current_time, utc_date
 from thumbtrace.operators.traces import model_calls
 from thumbtrace.reports.ratings import rated_calls
 from thumbtrace.schemas import FEEDBACK
-from thumbtrace.sources.tables import Table
 
 
-def publish_rated_calls(feedback: DataFrame, traces: DataFrame, output: str) -> DataFrame:
-    """Store linked feedback next to the model call that it rates, in place of the last edition, and return it."""
-    rows = rated_calls(feedback, model_calls(traces))
-    table = Table(feedback.sparkSession, output, rows.schema)
-    table.replace(rows)
-    return table.read()
+def publish_rated_calls(feedback: DataFrame, traces: DataFrame, parent: str) -> str:
+    """Write linked feedback next to the model call that it rates to a new folder below `parent`, and return that."""
+    location = _new_edition(parent)
+    rated_calls(feedback, model_calls(traces)).write.parquet(location)
+    return location
 
 
 class DailyExport:
@@ -28,7 +26,7 @@ class DailyExport:
 
     def __init__(self, feedback: DataFrame, parent: str) -> None:
         self._spark = feedback.sparkSession
-        self.location = f"{parent}/export-{current_time():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        self.location = _new_edition(parent)
         self._writer(feedback).parquet(self.location)
 
     def rewrite(self, feedback: DataFrame) -> None:
@@ -45,3 +43,7 @@ class DailyExport:
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         dated = feedback.select(*FEEDBACK.names, utc_date("ingested_at").alias("ingest_date"))
         return dated.hint("rebalance", "ingest_date").write.partitionBy("ingest_date")
+
+
+def _new_edition(parent: str) -> str:
+    return f"{parent}/edition-{current_time():%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"

@@ -69,7 +69,7 @@ def purge_index_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
 def feedback_with_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish linked feedback next to the model call that it rates."""
     data = Dataset(spark, data_dir)
-    return publish_rated_calls(data.feedback, data.traces, data.scratch.path("rated_calls"))
+    return spark.read.parquet(publish_rated_calls(data.feedback, data.traces, data.scratch.path("rated_calls")))
 
 
 def feedback_by_ingest_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,9 +99,9 @@ class Table:
         """Add rows, all or none. Returns them as stored."""
         return self._write(rows, _ROWS, label)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Let these rows be the whole table."""
-        self.rewrite(lambda _current_rows: rows, label)
+        self.rewrite(lambda _current_rows: rows)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
         """Let `change(rows)` be the whole table. What other jobs append or update meanwhile stays on top of it."""
