@@ -74,10 +74,7 @@ def test_no_python_and_no_pairing_of_all_rows(spark, plan_of, sample_dir, query)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan_of(query(spark, sample_dir)))
 
 
-@pytest.mark.usefixtures("either_route")
 def test_a_long_chain_is_one_component(spark, scratch):
-    nodes = spark.range(200).select(F.col("id").cast("string").alias("node"))
-    edges = spark.range(198).where("id != 149").selectExpr("string(id) AS a", "string(id + 1) AS b")
-    found = column_by(connected_components(nodes, edges, scratch), "node", "component")
-    parts = [{found[str(node)] for node in part} for part in (range(150), range(150, 199), [199])]
-    assert [len(part) for part in parts] == [1, 1, 1] and len(set.union(*parts)) == 3
+    edges = spark.range(198).where("id != 149").selectExpr("id AS a", "id + 1 AS b")
+    found = column_by(connected_components(edges, scratch), "node", "component")
+    assert found == {node: 0 if node < 150 else 150 for node in range(199)}

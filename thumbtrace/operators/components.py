@@ -1,37 +1,40 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thumbtrace.operators.hot_keys import hot_key_rows
 from thumbtrace.operators.joins import lookup
 from thumbtrace.sources.scratch import Scratch
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each `node`, a string, a `component`: the same for all that are joined by a chain of edges `(a, b)`.
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each `node` with an edge `(a, b)` to another, its `component`: the smallest node that edges lead it to.
 
-    In each step every node merges into whichever of itself and its neighbours has the least hash. That shrinks the
-    graph by a constant factor, so even a long chain takes a logarithmic number of steps. A step is an aggregate and
-    two lookups, and never gathers a node's neighbours. Once the edges are few enough for one task, that task finishes.
+    In each step every node merges into the least of itself and its neighbours, until no edge is left. Ranking nodes by
+    value closes stars and cliques at once. Every third step ranks them by a hash instead, which shrinks any graph by a
+    constant factor, so even a long chain takes a logarithmic number of steps. A step is an aggregate and two lookups,
+    and never gathers a node's neighbours.
     """
     merges = []
     edges, remaining = scratch.keep_counted(_simplified(edges))
-    while remaining > hot_key_rows(nodes.sparkSession):
+    while remaining:
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        rank = F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other")
-        merge = scratch.keep(neighbours.groupBy("node").agg(F.min(rank)["other"].alias("component")))
+        by_hash = F.min(F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other"))["other"]
+        least = by_hash if len(merges) % 3 == 2 else F.min("other")
+        merge = scratch.keep(neighbours.groupBy("node").agg(least.alias("component")))
         edges, remaining = scratch.keep_counted(_simplified(_renamed(_renamed(edges, "a", merge), "b", merge)))
         merges.append(merge)
 
     # Going backwards keeps each join as small as the graph was at that step.
-    final = scratch.keep(_union_find(edges))
+    merged = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
     for merge in reversed(merges):
-        final = _renamed(merge, "component", final)
-    return _renamed(nodes.withColumn("component", F.col("node")), "component", final)
+        merged = _renamed(merge, "component", merged)
+    if len(merges) < 2:
+        return merged.select("node", "component")
+    # After a step by hash, a component is no longer named by its smallest node.
+    merged = scratch.keep(merged)
+    smallest = merged.groupBy("component").agg(F.min("node").alias("smallest"))
+    return lookup(merged, smallest, "component").selectExpr("node", "smallest AS component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -42,24 +45,3 @@ def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in a column by what they merged into."""
     targets = merge.selectExpr("component AS _merged", f"node AS {column}")
     return lookup(rows, targets, column).withColumn(column, F.coalesce("_merged", column)).drop("_merged")
-
-
-def _union_find(few_edges: DataFrame) -> DataFrame:
-    """The `component` of each `node` that has an edge."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        if nodes := list(parents):
-            yield pa.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
-
-    return few_edges.coalesce(1).mapInArrow(label, "node string, component string")

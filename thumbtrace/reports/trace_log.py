@@ -88,6 +88,8 @@ def conversation_groups(traces: DataFrame, scratch: Scratch) -> DataFrame:
     # A trace ties each of its tracking ids to the least one, which connects them all without pairing them up.
     shared = pairs.groupBy("trace_id").agg(F.expr("min(b) AS a"), F.expr("max(b) AS greatest")).where("a != greatest")
     edges = lookup(pairs, scratch.keep(shared), "trace_id", how="inner")
-    members = scratch.keep(connected_components(pairs.selectExpr("b AS node").distinct(), edges, scratch))
-    groups = members.groupBy("component").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
-    return lookup(members, groups, "component", how="inner").selectExpr("node AS tracking_id", "group_id", "group_size")
+    members = scratch.keep(connected_components(edges, scratch))
+    sized = lookup(members, members.groupBy("component").agg(F.expr("count(*) AS size")), "component")
+    return lookup(pairs.selectExpr("b AS node").distinct(), sized, "node").selectExpr(
+        "node AS tracking_id", "coalesce(component, node) AS group_id", "coalesce(size, 1) AS group_size"
+    )
