@@ -98,8 +98,8 @@ def _grams(order: int) -> Column:
     """One row for each character of the URL and for its end, with the `order` characters before it."""
 
     def windows(characters: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(characters) - order)
-        return F.transform(places, lambda place: F.array_join(F.slice(characters, place, order + 1), ""))
+        places = F.sequence(F.lit(0), F.size(characters) - order - 1)
+        return F.transform(places, lambda place: F.concat(*(characters[place + step] for step in range(order + 1))))
 
     padded = F.concat(F.lit(_START * order), fold_ascii(F.col("url")), F.lit(_END))
     return F.explode(bind(F.split(padded, ""), windows))
