@@ -1,7 +1,9 @@
 """The models do well on feedback that they were not trained on, and cope with odd or missing examples."""
 
+import json
+import logging
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from statistics import mean
 
 import pytest
@@ -14,31 +16,44 @@ from thumbtrace.queries import insights
 from thumbtrace.schemas import FEEDBACK, TRACES
 
 
+@pytest.fixture
+def reported_quality(caplog):
+    """What the last model said about itself."""
+    caplog.set_level(logging.INFO, "thumbtrace")
+    return lambda: [json.loads(message) for message in caplog.messages if "held_out_quality" in message][-1]
+
+
 def area_under_roc(positives: list[float], negatives: list[float]) -> float:
     ranked = sorted(negatives)
     return mean((bisect_left(ranked, score) + bisect_right(ranked, score)) / 2 for score in positives) / len(ranked)
 
 
-def test_displeasure_is_foreseen(spark, large_sample_dir):
-    chances = column_by(insights.predict_negative_feedback(spark, large_sample_dir), "trace_id", "p_negative")
+def test_displeasure_is_foreseen(spark, large_sample_dir, reported_quality):
+    scored = rows_of(insights.predict_negative_feedback(spark, large_sample_dir))
+    chances = {row["trace_id"]: row["p_negative"] for row in scored}
 
-    held_out = defaultdict(list)
+    held_out, examples = defaultdict(list), Counter()
     for row in read_rows(large_sample_dir, "feedback"):
         is_rating = row["link_mode"] != "no_match" and row["link_target_trace_id"] in chances
         if is_rating and row["ingested_at"] >= insights.DISPLEASURE_SPLIT:
             held_out[row["feedback_boolean"]].append(chances[row["link_target_trace_id"]])
+        elif is_rating and row["feedback_boolean"] is not None:
+            examples[row["link_target_trace_id"]] += 1
+    assert Counter({row["trace_id"]: row["training_examples"] for row in scored}) == examples
     down, up = held_out[False], held_out[True]
     assert area_under_roc(down, up) >= 0.65
+    assert reported_quality()["area_under_roc"] == pytest.approx(area_under_roc(down, up), abs=0.005)
     assert mean(down + up) == pytest.approx(len(down) / len(down + up), abs=0.05)
 
 
-def test_verdicts_agree_with_thumbs(spark, large_sample_dir):
+def test_verdicts_agree_with_thumbs(spark, large_sample_dir, reported_quality):
     thumbs = {row["feedback_id"]: row["feedback_boolean"] for row in read_rows(large_sample_dir, "feedback")}
     held_out = rows_of(insights.infer_verdict_from_comments(spark, large_sample_dir).where("data_split = 'test'"))
-    assert mean(row["verdict"] == thumbs[row["feedback_id"]] for row in held_out) >= 0.75
+    accuracy = mean(row["verdict"] == thumbs[row["feedback_id"]] for row in held_out)
+    assert accuracy >= 0.75 and reported_quality()["accuracy"] == pytest.approx(accuracy)
 
 
-def test_the_learned_choice_beats_the_latest_trace(spark, large_sample_dir):
+def test_the_learned_choice_beats_the_latest_trace(spark, large_sample_dir, reported_quality):
     conversations = defaultdict(list)
     for row in read_rows(large_sample_dir, "trace_index"):
         conversations[row["tracking_id"]].append(row)
@@ -57,6 +72,7 @@ def test_the_learned_choice_beats_the_latest_trace(spark, large_sample_dir):
                 gains.append((chosen == row["trace_id"]) - (latest["trace_id"] == row["trace_id"]))
     assert not choices
     assert mean(gains) >= 0.05
+    assert reported_quality()["hit_rate"] - reported_quality()["latest_trace_hit_rate"] == pytest.approx(mean(gains))
 
 
 def test_every_trace_is_scored_whatever_its_values(spark, hostile_dir):
@@ -86,7 +102,9 @@ def test_planted_complaints_are_found_with_their_models(spark, scratch):
         *[("m1", False, "The dose was wrong. Sent from my phone")] * 12,
         *[("m1", False, "again the dose was wrong today")] * 2,
         *[("m2", False, "far too slow!")] * 10,
-        *[("m2", False, "too rare to tell")] * 3,
+        ("m1", False, "The dose was"),
+        *[("m2", False, "要点が抜けています。")] * 10,
+        *[("m2", False, "too rare to tell. " * 20)] * 3,
         *[("m2", True, "Sent from my phone")] * 12,
     ]
     rows = [
@@ -98,4 +116,16 @@ def test_planted_complaints_are_found_with_their_models(spark, scratch):
     themes = rows_of(themes_by_model(frame(spark, rows, FEEDBACK), traces, scratch))
 
     found = {(row["theme"], row["model"]): row["complaints"] for row in themes}
-    assert found == {("the dose was wrong", "m1"): 14, ("far too slow", "m2"): 10, (NO_THEME, "m2"): 3}
+    assert found == {
+        ("the dose was wrong", "m1"): 15,
+        ("far too slow", "m2"): 10,
+        ("要点が抜けています", "m2"): 10,
+        (NO_THEME, "m2"): 3,
+    }
+
+
+def test_every_theme_recurs(spark, large_sample_dir):
+    complaints = Counter()
+    for row in rows_of(insights.complaint_themes(spark, large_sample_dir)):
+        complaints[row["theme"]] += row["complaints"]
+    assert len(complaints) > 10 and min(complaints.values()) >= 9

@@ -21,7 +21,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def phrases(words_column: str, length: int) -> Column:
+def spelled_words(text: Column | str) -> Column:
+    """The same words, each with the spaces and punctuation before it, so that joining them gives the text back."""
+    return F.regexp_extract_all(text, F.lit(rf"(?s)\G.*?(?:{_WORD})"), 0)
+
+
+def phrases(words_column: str, length: Column | int) -> Column:
     """Every run of `length` consecutive words. A text with fewer words is one phrase."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(words_column) - (length - 1), F.lit(1)))
     return F.transform(starts, lambda start: F.array_join(F.slice(words_column, start, F.lit(length)), " "))

@@ -1,15 +1,16 @@
 """The recurring complaints in negative feedback, and the models that draw them.
 
-A theme is a phrase that is much more common in negative feedback than in positive. Each clause of a complaint goes to
-the phrase of its own that accounts for the most words of all complaints, so clauses that word the rest differently
-still meet in one theme. This needs no number of themes to be chosen, and names each theme in the users' own words.
+A theme grows from a seed: a short phrase that is much more common in negative feedback than in positive. Each clause of
+a complaint goes to the seed of its own that accounts for the most words of all complaints, so clauses that word the
+rest differently still meet. The theme is the longest stretch around the seed that all of them share, as the users
+spelled it. This needs no number of themes to be chosen.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thumbtrace.functions.words import comment_text, phrases, words
-from thumbtrace.operators.joins import lookup, needed_by
+from thumbtrace.functions.words import comment_text, phrases, spelled_words, words
+from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.reduction import greatest_per_key
 from thumbtrace.operators.traces import model_calls
 from thumbtrace.sources.scratch import Scratch
@@ -18,14 +19,15 @@ from thumbtrace.sources.scratch import Scratch
 NO_THEME = "(other)"
 
 _CLAUSE_BREAK = r"[.;!?\n…。！？；]+"
-_PHRASE_LENGTHS = range(3, 7)
+_SEED_LENGTHS = range(3, 7)
 
 
 def assign_themes(feedback: DataFrame, scratch: Scratch, min_ratio: float = 2.0, min_sigmas: float = 3.0) -> DataFrame:
     """Each `clause` of negative feedback with its `theme`, null if it has none.
 
-    A theme is at least `min_ratio` times as common in negative clauses as in positive ones, by a margin of
-    `min_sigmas` standard deviations.
+    A seed is at least `min_ratio` times as common in negative clauses as in positive ones, by a margin of `min_sigmas`
+    standard deviations. It becomes a theme only if the complaints that go to it would pass that margin by themselves.
+    Otherwise they join a theme whose seed contains theirs, if there is one.
     """
     clauses, totals = scratch.keep_measured(
         _clauses(feedback), negative=F.count_if("negative"), positive=F.count_if(~F.col("negative"))
@@ -34,15 +36,19 @@ def assign_themes(feedback: DataFrame, scratch: Scratch, min_ratio: float = 2.0,
     # How often a phrase would occur in negative clauses if it were as common there as in positive ones.
     observed, expected = F.col("negative"), F.col("positive") * (totals["negative"] / max(totals["positive"], 1))
     telling = (
-        mentions.groupBy("theme")
+        mentions.groupBy("seed")
         .agg(F.sum("negative").alias("negative"), F.sum("positive").alias("positive"))
         .where((observed >= min_ratio * expected) & (observed - expected >= min_sigmas * F.sqrt(observed + expected)))
-        .select("theme", ((observed - expected) * F.size(F.split("theme", " "))).alias("words_explained"))
+        .select("seed", ((observed - expected) * F.size(F.split("seed", " "))).alias("words_explained"))
     )
-    offered = lookup(mentions.where("negative > 0"), telling, "theme", how="inner")
-    themes = greatest_per_key(offered, ["clause_id"], ["words_explained", "theme"])
-    assigned = lookup(clauses.where("negative"), themes, "clause_id")
-    return assigned.select("feedback_id", "link_target_trace_id", "clause", "theme")
+    offered = lookup(mentions.where("negative > 0"), telling, "seed", how="inner")
+    seeds = greatest_per_key(offered, ["clause_id"], ["words_explained", "seed"])
+    seeded = scratch.keep(lookup(clauses.where("negative"), seeds, "clause_id"))
+
+    themes = _grown(seeded).where(F.col("complaints") >= min_sigmas**2).withColumn("words", F.split("seed", " "))
+    parts = themes.withColumn("part", F.explode(_possible_seeds())).withColumn("is_whole", F.expr("part = seed"))
+    homes = greatest_per_key(parts, ["part"], ["is_whole", "complaints", "theme"]).selectExpr("part AS seed", "theme")
+    return lookup(seeded, homes, "seed").select("feedback_id", "link_target_trace_id", "clause", "theme")
 
 
 def themes_by_model(feedback: DataFrame, traces: DataFrame, scratch: Scratch) -> DataFrame:
@@ -78,23 +84,52 @@ def _is_negative() -> Column:
 
 def _clauses(feedback: DataFrame) -> DataFrame:
     rated = feedback.withColumn("negative", _is_negative()).where("negative IS NOT NULL")
+    # A clause does not recur by being repeated within one comment.
+    distinct = F.array_distinct(F.transform(F.split(comment_text(), _CLAUSE_BREAK), lambda clause: F.trim(clause)))
     return (
-        rated.withColumn("clause", F.explode(F.split(comment_text(), _CLAUSE_BREAK)))
-        .select("feedback_id", "link_target_trace_id", "negative", F.trim("clause").alias("clause"))
+        rated.select("feedback_id", "link_target_trace_id", "negative", F.explode(distinct).alias("clause"))
         .where("clause != ''")
         .withColumn("clause_id", F.md5("clause"))
     )
 
 
+def _possible_seeds() -> Column:
+    return F.array_distinct(F.concat(*(phrases("words", length) for length in _SEED_LENGTHS)))
+
+
 def _mentions(clauses: DataFrame) -> DataFrame:
-    """Every phrase of each distinct clause as a possible `theme`, with the clause's negative and positive uses."""
-    all_phrases = F.array_distinct(F.concat(*(phrases("words", length) for length in _PHRASE_LENGTHS)))
+    """Every possible `seed` of each distinct clause, with the clause's negative and positive uses."""
     return (
         clauses.groupBy("clause_id", "clause")
         .agg(F.count_if("negative").alias("negative"), F.count_if(~F.col("negative")).alias("positive"))
         .withColumn("words", words("clause"))
-        .select("clause_id", "negative", "positive", F.explode(all_phrases).alias("theme"))
-        .where("theme != ''")
+        .select("clause_id", "negative", "positive", F.explode(_possible_seeds()).alias("seed"))
+        .where("seed != ''")
+    )
+
+
+def _grown(seeded: DataFrame) -> DataFrame:
+    """For each `seed`, its number of `complaints` and its `theme`."""
+
+    def shared_start(some_words: Column) -> Column:
+        # What the least and the greatest have in common at their start, all have.
+        least, greatest = F.min(some_words), F.max(some_words)
+        agreement = F.zip_with(least, greatest, lambda one, other: one.eqNullSafe(other))
+        return F.slice(least, 1, F.array_position(F.array_append(agreement, False), False).cast("int") - 1)
+
+    start, length = F.col("start"), F.size(F.split("seed", " "))
+    before = F.reverse(shared_start(F.reverse(F.slice("spelled", 1, start - 1))))
+    after = shared_start(F.slice("spelled", start + length, F.size("spelled")))
+    stretch = F.array_join(F.concat(before, F.min(F.slice("spelled", start, length)), after), "")
+    return (
+        seeded.where("seed IS NOT NULL")
+        .withColumns({"words": words("clause"), "spelled": spelled_words(F.concat(F.lit(" "), "clause"))})
+        .withColumn("start", F.array_position(phrases("words", length), F.col("seed")).cast("int"))
+        .groupBy("seed")
+        .agg(
+            F.count_distinct("feedback_id").alias("complaints"),
+            F.regexp_replace(stretch, r"^[\s\p{P}]+", "").alias("theme"),
+        )
     )
 
 
@@ -108,7 +143,7 @@ def _complaints_per_model(clauses: DataFrame, traces: DataFrame) -> DataFrame:
         .fillna({"theme": NO_THEME})
     )
     return (
-        lookup(complaints, needed_by(model_calls(traces), rated, "trace_id"), "trace_id")
+        lookup(complaints, model_calls(traces), "trace_id")
         .groupBy("theme", F.struct("model", "prompt_version").alias("call"))
         .agg(F.count("*").alias("complaints"))
     )
