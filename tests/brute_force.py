@@ -39,8 +39,8 @@ def _read_field(name: str, value):
     return value if isinstance(value, str) and (name != "timestamp" or read_time(value)) else None
 
 
-def parse(body: str | None) -> dict:
-    """`parse_error` and the payload fields."""
+def json_object(body: str | None) -> dict | None:
+    """None if the body is malformed."""
 
     def distinct_keys(members: list) -> dict:
         if len(dict(members)) < len(members):
@@ -50,8 +50,13 @@ def parse(body: str | None) -> dict:
     try:
         sent = json.loads(body or "", object_pairs_hook=distinct_keys, parse_constant=int)
     except ValueError:
-        sent = None
-    if not isinstance(sent, dict):
+        return None
+    return sent if isinstance(sent, dict) else None
+
+
+def parse(body: str | None) -> dict:
+    """`parse_error` and the payload fields."""
+    if (sent := json_object(body)) is None:
         return {"parse_error": "malformed", **dict.fromkeys(PAYLOAD)}
     fields = {name: _read_field(name, sent.get(name)) for name in PAYLOAD}
     faults = {
@@ -151,6 +156,7 @@ class Service:
     ) -> None:
         self.table = [dict(row) for row in table]
         self._traces, self._quotas, self._policies = traces, quotas, policies
+        self._clock: datetime | None = None
         self._admissions: dict[str, list[datetime]] = {}
         self._with_trace_id, self._with_tag = defaultdict(list), defaultdict(list)
         for row in traces or ():
@@ -158,13 +164,13 @@ class Service:
             self._with_tag[(row["tags"] or {}).get("tracking_id")].append(row)
 
     def answer_all(self, requests: list[dict]) -> list[dict]:
-        blank = dict.fromkeys(("error", "retry_after", "feedback_id", "link_mode", "was_duplicate"))
+        blank = dict.fromkeys(("error", "retry_after", "feedback_id", "link_mode", "was_duplicate", "ingested_at"))
         answers = []
         for request in in_arrival_order(requests):
             request = request | parse(request["body"]) if "body" in request else request
-            warnings = []
+            warnings, self._clock = [], max(request["received_at"], self._clock or request["received_at"])
             verdict = next(self._rejections(request, warnings), None) or self._accept(request)
-            answers.append({"submission_id": request["submission_id"], "warnings": warnings} | blank | verdict)
+            answers.append(request | {"judged_at": self._clock, "warnings": warnings} | blank | verdict)
         return answers
 
     def _rejections(self, request: dict, warnings: list[str]):
@@ -191,7 +197,7 @@ class Service:
         key, quotas = quota_keys(request)[tier], self._quotas
         if key and quotas:
             admissions = self._admissions.setdefault(key, [])
-            if wait := seconds_to_wait(admissions, request["received_at"], quotas.limits[tier], quotas.window_seconds):
+            if wait := seconds_to_wait(admissions, self._clock, quotas.limits[tier], quotas.window_seconds):
                 details = [f"{tier} limit exceeded"]
                 yield {"status_code": 429, "error": "rate_limited", "details": details, "retry_after": wait}
 
@@ -220,12 +226,24 @@ class Service:
 
     def _accept(self, request: dict) -> dict:
         ids, link = identity(request), self._link(request)
-        was_duplicate = any(row["payload_hash"] == ids["payload_hash"] for row in self.table)
-        if not was_duplicate:
+        stored_at = next((row["ingested_at"] for row in self.table if row["payload_hash"] == ids["payload_hash"]), None)
+        if not stored_at:
             times = {"timestamp": read_time(request["timestamp"]), "ingested_at": request["received_at"]}
             row = request | ids | link | times | {"is_valid": True}
             self.table.append({name: row.get(name) for name in FEEDBACK.names})
-        return {"status_code": 200, "details": [], "was_duplicate": was_duplicate} | ids | link
+        receipt = {"was_duplicate": bool(stored_at), "ingested_at": stored_at or request["received_at"]}
+        return {"status_code": 200, "details": []} | receipt | ids | link
+
+
+def first_purge(row: dict, ingested_at: datetime, queue: list[dict], now: datetime) -> int | None:
+    """The first request of the queue that deletes a row with these fields."""
+    for request in sorted(queue, key=lambda request: (request["requested_at"], request["purge_id"])):
+        met = [row.get(name) == request[name] for name in ("tracking_id", "user_id", "pims") if request[name]]
+        if request["retention_days"] is not None:
+            met.append((now - ingested_at) / timedelta(days=1) > request["retention_days"])
+        if met and all(met) and not request["dry_run"]:
+            return request["purge_id"]
+    return None
 
 
 def _one_per_trace(rows: list[dict]) -> dict[str, dict]:

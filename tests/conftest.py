@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.hostile_data import write_hostile_tables
+from tests.query_columns import COLUMNS
 from tests.support import rows_of
-from thumbtrace.operators.hot_keys import HOT_KEY_ROWS_SETTING
 from thumbtrace.session import build_session
 from thumbtrace.sources.scratch import Scratch
 from thumbtrace.sources.tables import FeedbackTable, TraceIndex
@@ -59,21 +59,6 @@ def index(spark, tmp_path) -> TraceIndex:
     return table
 
 
-@pytest.fixture
-def every_key_hot(spark) -> Iterator[None]:
-    """Sends keys with more than a few rows down the routes that are meant for keys with millions."""
-    spark.conf.set(HOT_KEY_ROWS_SETTING, "8")
-    yield
-    spark.conf.unset(HOT_KEY_ROWS_SETTING)
-
-
-@pytest.fixture(params=["plain", "hot"])
-def either_route(request) -> None:
-    """Runs a test once on the routes for ordinary keys and once on those for hot keys."""
-    if request.param == "hot":
-        request.getfixturevalue("every_key_hot")
-
-
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -99,6 +84,17 @@ def empty_dir(tmp_path_factory, hostile_dir) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def partitioned_dir(spark, tmp_path_factory, sample_dir) -> str:
+    """The sample tables, some of them with a column that is only in their folder names."""
+    folder = tmp_path_factory.mktemp("partitioned")
+    columns = {"feedback": "link_mode", "traces": "batch_no", "submissions": "schema_version", "trace_index": None}
+    for name, partitions in columns.items():
+        rows = spark.read.parquet(f"{sample_dir}/{name}.parquet")
+        rows.write.parquet(f"{folder}/{name}.parquet", partitionBy=partitions)
+    return str(folder)
+
+
 @pytest.fixture(params=["sample", "hostile"])
 def data_dir(request) -> str:
     """Runs a test once on the sample tables and once on small tables full of ties, repeats and odd values."""
@@ -109,11 +105,15 @@ def data_dir(request) -> str:
 def started_queries(request, spark) -> Iterator[dict[str, Future]]:
     """The runs of all selected tests that take a `result`. On small tables one query alone leaves most cores idle.
 
-    They get a session without the recommended settings, on which their results must not depend.
+    They get a session without the recommended settings, on which their results must not depend. A run fails if its
+    columns are not those listed for the query.
     """
 
     def run(query, data_dir: str) -> list[dict]:
-        return rows_of(query(spark.newSession(), data_dir))
+        rows = query(spark.newSession(), data_dir)
+        if query.__name__ in COLUMNS:
+            assert rows.dtypes == [tuple(column.split()) for column in COLUMNS[query.__name__].split(",")]
+        return rows_of(rows)
 
     pool, runs = ThreadPoolExecutor(max_workers=6), {}
     for test in request.session.items:

@@ -92,6 +92,12 @@ class _Maker(Random):
             rows.append(envelope | fields | (self.choice(_FAULTS) if self.random() < 0.1 else {}))
         return rows
 
+    def delivered(self, submission: dict) -> dict:
+        """The first burst runs across midnight, where a delivery closes. Some rows come one delivery late."""
+        received_at = submission["received_at"] - timedelta(seconds=40)
+        on_time = 1 + (received_at >= START) + (received_at >= START + timedelta(minutes=60))
+        return submission | {"received_at": received_at, "batch_no": min(on_time + (self.random() < 0.15), 3)}
+
     def raw_request(self, submission: dict) -> dict:
         sent = [name for name in schemas.PAYLOAD if submission[name] is not None or self.random() < 0.5]
         fields = {name: submission[name] for name in sent}
@@ -178,7 +184,7 @@ class _Maker(Random):
 
 
 def write_hostile_tables(folder: Path, seed: int) -> None:
-    """Write all eight tables."""
+    """Write all nine tables."""
     make = _Maker(seed)
     known = [make.payload() for _ in range(120)]
     retried = [fields | {"request_id": f"rq-{number}"} for number, fields in enumerate(make.choices(known[:6], k=120))]
@@ -196,6 +202,7 @@ def write_hostile_tables(folder: Path, seed: int) -> None:
         "trace_archive": (make.with_copies([make.archived() for _ in range(80)]), archive),
         "purge_requests": ([make.purge_request(number) for number in range(80)], schemas.PURGE_REQUESTS),
         "service_logs": (make.with_copies([make.log_row() for _ in range(600)]), schemas.SERVICE_LOGS),
+        "submission_deliveries": (list(map(make.delivered, make.submissions(2000, known))), schemas.SUBMISSION_DELIVERIES),
     }
     for name, (rows, schema) in tables.items():
         write_file(folder / f"{name}.parquet", rows, schema)

@@ -1,5 +1,6 @@
 """Building small inputs, and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
@@ -70,6 +71,11 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist(maps_as_pydicts="strict")
 
 
+def records_in(journal: Path) -> list[dict]:
+    """What jobs have recorded in this folder, oldest first."""
+    return [json.loads(file.read_text()) for file in sorted(journal.glob("*.json"))]
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """The rows, with times in UTC."""
     return result.toArrow().to_pylist()

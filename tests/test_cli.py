@@ -7,7 +7,6 @@ import pytest
 from tests.support import NOW, at, column_by, payload, submission, trace, write_file
 from thumbtrace.cli import build_parser, main
 from thumbtrace.schemas import PURGE_REQUESTS, SUBMISSIONS, TRACES
-from thumbtrace.sources.tables import FeedbackTable
 
 TABLES = "--feedback @feedback --index @trace_index"
 CLOCK = f"--now {NOW.isoformat()}"
@@ -34,7 +33,7 @@ def test_from_request_to_report(spark, tmp_path, run):
     (tmp_path / "requests.json").write_text("\n".join(map(json.dumps, requests)))
     write_file(tmp_path / "traces.parquet" / "first.parquet", [trace("t1", "track-1")], TRACES)
 
-    run(f"provision {TABLES}")
+    run(f"provision {TABLES} --feedback-name all_feedback")
     run("ingest --requests @requests.json --format json --feedback @feedback --outcomes @out --traces @traces.parquet")
     write_file(tmp_path / "traces.parquet" / "second.parquet", [trace("t2", "track-2")], TRACES)
     run(f"link-stream {TABLES} --traces @traces.parquet --checkpoint @checkpoint --once {CLOCK}")
@@ -43,7 +42,9 @@ def test_from_request_to_report(spark, tmp_path, run):
     assert f"{tmp_path}/feedback/rows/" in run(f"compact {TABLES}")
     run(f"query model_feedback_scores --data {tmp_path} --output @scores {CLOCK}")
 
-    stored = FeedbackTable(spark, f"{tmp_path}/feedback").read()
+    assert f"{tmp_path}/out/rows/" in run("superseded --table @out")
+    assert "2026-03-31 accepted 3 3\n" in run("counters --outcomes @out")
+    stored = spark.sql("SELECT * FROM all_feedback")
     assert column_by(stored, "user_id", "link_target_trace_id") == {"early": "t1", "late": "t2"}
     assert spark.read.parquet(f"{tmp_path}/scores").select("trace_count", "feedback_rows").collect() == [(2, 2)]
 

@@ -1,24 +1,44 @@
-"""Which blocks of a flood a gate can turn away without reading their requests."""
+"""The gates give the verdicts of a plain loop, however their input is cut, and hold little state."""
 
 from functools import partial
+from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from thumbtrace.operators.gates import OncePerConversation, judge_blocks
+from thumbtrace.operators.gates import NEVER, OncePerConversation, SlidingWindow, judge_blocks
 
 
-@pytest.mark.parametrize(
-    ("conversations", "last_at", "closed_until"),
-    [(["a", "b"], 100, 100), (["b"], 101, 101), (["a", "b"], 101, None), (["a", "new"], 50, None), ([None], 50, None)],
-)
-def test_a_block_is_refused_whole_only_if_all_its_conversations_stay_closed(conversations, last_at, closed_until):
-    outline = {"lane": "u", "first_at": 2, "last_at": last_at, "size": 9, "conversation": conversations}
-    outline |= {"payload": ["p", "q"]}
-    first_requests = [{"at": at, "conversation": name, "payload": name} for at, name in enumerate("ab")]
-    blocks = pa.RecordBatch.from_pylist([outline | {"requests": first_requests}, outline | {"requests": None}])
+def one_by_one(times: list[int], limit: int, window: int) -> list[int | None]:
+    admissions, verdicts = [], []
+    for at in times:
+        counting = [moment for moment in admissions if moment >= at - window]
+        verdicts.append(counting[0] + window if len(counting) >= limit else None)
+        admissions += [at] * (len(counting) < limit)
+    return verdicts
 
-    (judged,) = judge_blocks(partial(OncePerConversation, 100), ["conversation", "payload"], iter([blocks]))
 
-    assert judged["for_each"].to_pylist() == [[None, None], None]
-    assert judged["for_all"].to_pylist() == [None, closed_until]
+@pytest.mark.parametrize("limit", [1, 2, 7])
+@pytest.mark.parametrize("time_span", [5, 100, 1000])
+def test_jumping_between_admissions_equals_a_loop(limit, time_span):
+    random = Random(limit * time_span)
+    lanes = {lane: sorted(random.choices(range(time_span), k=random.choice([1, 40, 300]))) for lane in "abcdef"}
+    blocks = pa.RecordBatch.from_pylist(
+        [
+            {"lane": lane, "block": first, "at": times[first : first + 9]}
+            for lane, times in lanes.items()
+            for first in range(0, len(times), 9)
+        ]
+    )
+    judged = judge_blocks(partial(SlidingWindow, limit, 10), (blocks[row : row + 4] for row in range(0, len(blocks), 4)))
+    verdicts = [verdict for batch in judged for verdict in batch["closed_until"].flatten().to_pylist()]
+    assert verdicts == [verdict for times in lanes.values() for verdict in one_by_one(times, limit, 10)]
+
+
+def test_conversations_and_payloads_are_forgotten_once_they_cannot_matter():
+    gate, times = OncePerConversation(window=5), np.arange(1000)
+    conversations = np.array([f"conversation-{at}" for at in times], object)
+    payloads = np.array([f"payload-{at}" for at in times], object)
+    assert (gate.judge(times, times, conversations, payloads, times + 20) == NEVER).all()
+    assert len(gate.held_until) < 30

@@ -6,15 +6,36 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.brute_force import Service
-from tests.support import assert_same_rows, at, column_by, frame, read_rows, rows_of, submission
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    at,
+    column_by,
+    frame,
+    read_rows,
+    records_in,
+    rows_of,
+    submission,
+    trace,
+    write_file,
+)
 from thumbtrace.plans.ingest import Ingest
-from thumbtrace.schemas import SUBMISSIONS
+from thumbtrace.plans.purge import purge_queue
+from thumbtrace.reports.traffic import count_outcomes
+from thumbtrace.schemas import PURGE_REQUESTS, SUBMISSIONS, TRACES
 from thumbtrace.settings import IdPolicies, Quotas
 from thumbtrace.sources.replay import Replay
-from thumbtrace.sources.tables import FeedbackTable, KeyedTable
-from thumbtrace.streaming.intake import PAYLOADS_SEEN, QuotaLedger, start_deduplication, start_ingest
+from thumbtrace.sources.tables import FeedbackTable, KeyedTable, Table
+from thumbtrace.streaming.intake import (
+    PAYLOADS_SEEN,
+    QUOTA_DECISIONS,
+    start_deduplication,
+    start_ingest,
+    start_rate_limit,
+)
 
 TIGHT = Quotas(window_seconds=10, per_ip=40, per_token=25, per_user=3)
 ONCE_PER_CONVERSATION = IdPolicies(tracking_mode="strict", uniqueness_seconds=15)
@@ -45,14 +66,14 @@ def crowd(spark):
     return frame(spark, rows, SUBMISSIONS)
 
 
-def assert_handled_one_by_one(job: Ingest, requests, traces=None) -> None:
+def assert_handled_one_by_one(job: Ingest, *deliveries, traces=None) -> None:
     service = Service([], traces, job.quotas, job.policies)
-    answers = [{name: answer[name] for name in ANSWER} for answer in service.answer_all(rows_of(requests))]
+    answers = [answer for requests in deliveries for answer in service.answer_all(rows_of(requests))]
+    answers = [{name: answer[name] for name in ANSWER} for answer in answers]
     assert_same_rows(rows_of(job.outcome_table.read().select(*ANSWER)), answers)
     assert_same_rows(rows_of(job.feedback_table.read()), service.table)
 
 
-@pytest.mark.usefixtures("either_route")
 def test_uniqueness_quota_and_storage_feed_each_other(new_job, crowd):
     job = new_job(quotas=TIGHT, policies=ONCE_PER_CONVERSATION)
     job.run(crowd)
@@ -63,7 +84,68 @@ def test_a_rerun_adds_nothing(new_job, crowd, hostile_dir):
     job = new_job(f"{hostile_dir}/traces.parquet", quotas=None)
     job.run(crowd)
     job.run(crowd)
-    assert_handled_one_by_one(job, crowd, read_rows(hostile_dir, "traces"))
+    assert_handled_one_by_one(job, crowd, traces=read_rows(hostile_dir, "traces"))
+
+
+def test_a_later_run_meets_the_spent_quota_also_with_late_requests(new_job, crowd, tmp_path):
+    job = new_job(quotas=TIGHT, policies=ONCE_PER_CONVERSATION, journal=str(tmp_path / "journal"))
+    is_early = (F.col("received_at") < at(60)) & (F.col("submission_id") % 7 > 0)
+    job.run(crowd.where(is_early))
+    job.run(crowd)
+    assert_handled_one_by_one(job, crowd.where(is_early), crowd.where(~is_early))
+    late = crowd.where(~is_early & (F.col("received_at") < at(59.5))).count()
+    assert [record["late_requests"] for record in records_in(tmp_path / "journal")] == [0, late]
+
+
+def test_a_rerun_brings_back_nothing_that_was_erased(spark, new_job, tmp_path):
+    rows = [submission(1, user_id="u"), submission(2, user_id="u", pims=""), submission(3, user_id="other")]
+    job, requests = new_job(quotas=None), frame(spark, rows, SUBMISSIONS)
+    queue = frame(spark, [{"purge_id": 9, "requested_at": NOW, "user_id": "u", "dry_run": False}], PURGE_REQUESTS)
+    job.run(requests)
+    purge_queue(queue, job.feedback, str(tmp_path / "report"), outcomes=job.outcomes)
+    job.run(requests)
+
+    assert list(column_by(job.feedback_table.read(), "user_id", "pims")) == ["other"]
+    answers = column_by(job.outcome_table.read(), "submission_id", "status_code", "rejected_payload", "purge_id")
+    assert answers == {1: (200, None, None), 2: (400, None, 9), 3: (200, None, None)}
+
+
+def test_a_run_that_stopped_between_its_writes_is_completed_first(spark, new_job):
+    class Unwritable(FeedbackTable):
+        def append(self, rows, label=None):
+            raise OSError("crashed before the feedback was stored")
+
+    job, requests = new_job(quotas=None), frame(spark, [submission(1), submission(2)], SUBMISSIONS)
+
+    class CrashingIngest(Ingest):
+        feedback_table = Unwritable(job.spark, job.feedback)
+
+    with pytest.raises(OSError, match="crashed"):
+        CrashingIngest(**vars(job)).run(requests.where("submission_id = 1"))
+    with pytest.raises(ValueError, match="stopped midway"):
+        job.run(requests.where("submission_id = 2"))
+    job.run(requests)
+    assert_handled_one_by_one(job, requests)
+
+
+def test_a_late_file_does_not_get_past_the_rate_limit(spark, tmp_path):
+    sent = [(0, 0, "u"), (0, 50, "u"), (0, 500, "other"), (1, 10, "u"), (1, 20, "u")]
+    rows = [submission(10 * delivery + n, seconds, user_id=user) for n, (delivery, seconds, user) in enumerate(sent)]
+    decisions = Table(spark, str(tmp_path / "decisions"), QUOTA_DECISIONS)
+    replay = Replay(frame(spark, rows, SUBMISSIONS), F.expr("submission_id DIV 10"), str(tmp_path / "requests"))
+    replay.run(start_rate_limit, F.col("user_id"), 1, 60, decisions, str(tmp_path / "checkpoint"))
+    judged = column_by(decisions.read().where("quota_key = 'u'"), "submission_id", "judged_at", "retry_after")
+    assert judged == {0: (at(0), 0), 1: (at(50), 11), 13: (at(500), 0), 14: (at(500), 61)}
+
+
+def test_a_fixed_trace_log_is_read_only_once(spark, new_job, tmp_path):
+    write_file(tmp_path / "traces" / "log.parquet", [trace("t", "track-1")], TRACES)
+    job, start = new_job(str(tmp_path / "traces"), quotas=None), partial(start_ingest, fixed_traces=True)
+    replay = Replay(frame(spark, [submission(1), submission(2)], SUBMISSIONS), F.col("submission_id"), f"{tmp_path}/in")
+    replay.step(start, job, str(tmp_path / "checkpoint"))
+    write_file(tmp_path / "traces" / "log.parquet", [], TRACES)
+    replay.step(start, job, str(tmp_path / "checkpoint"))
+    assert column_by(job.outcome_table.read(), "submission_id", "link_target_trace_id") == {1: "t", 2: "t"}
 
 
 def test_a_stream_that_crashes_ends_like_a_single_run(new_job, crowd, tmp_path):
@@ -83,7 +165,7 @@ def test_a_stream_that_crashes_ends_like_a_single_run(new_job, crowd, tmp_path):
     replay.run(start_ingest, job, checkpoint)
 
     assert_handled_one_by_one(job, crowd)
-    still_held = [row["received_at"] for row in rows_of(QuotaLedger(job.spark, checkpoint).read())]
+    still_held = [row["judged_at"] for row in rows_of(job.ledger.after(job.outcome_table.appends()).spent)]
     assert min(still_held) >= at(119.5 - TIGHT.window_seconds)
 
 
@@ -110,6 +192,8 @@ def test_an_age_check_without_a_trace_log_cannot_be_answered(spark, new_job):
         1: (500, ["trace_table_unconfigured"], None),
         2: (200, [], "trace_table_unconfigured"),
     }
+    counters = column_by(count_outcomes(job.outcome_table.read()), "counter_name", "total")
+    assert counters == {"policy_check_failed": 1, "accepted": 1, "link_mode_no_match": 1}
 
 
 def test_a_policy_that_is_off_reports_nothing(spark, new_job):

@@ -1,17 +1,34 @@
 """The streaming linker and the sweep: caps, replays, query versions and trace layouts."""
 
 from dataclasses import replace
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests import brute_force
-from tests.support import NOW, assert_same_rows, at, column_by, frame, read_rows, rows_of, stored, trace, write_file
+from tests.support import (
+    NOW,
+    assert_same_rows,
+    at,
+    column_by,
+    frame,
+    read_rows,
+    records_in,
+    rows_of,
+    stored,
+    trace,
+    write_file,
+)
+from thumbtrace.operators import linking
 from thumbtrace.operators.traces import normalize
-from thumbtrace.plans.repair import sweep
-from thumbtrace.schemas import FEEDBACK, TRACES
+from thumbtrace.plans.repair import sweep, sweep_until_stable
+from thumbtrace.schemas import FEEDBACK, LINKER_STAGES, TRACE_INDEX, TRACES
 from thumbtrace.settings import Backlog
-from thumbtrace.sources.inputs import stream_input
+from thumbtrace.sources.inputs import stream_traces
+from thumbtrace.sources.scratch import Scratch
 from thumbtrace.streaming.linker import Linker
 from thumbtrace.streaming.micro_batches import MicroBatch
 
@@ -43,18 +60,81 @@ def test_a_batch_reconciles_only_as_far_as_its_cap(spark, linker, feedback, host
     assert_same_rows(rows_of(feedback.read()), table)
 
 
-@pytest.mark.usefixtures("either_route")
-def test_a_sweep_takes_up_the_oldest_rows(spark, feedback, index, hostile_tables):
+def test_a_sweep_takes_up_the_oldest_rows(spark, feedback, index, hostile_tables, tmp_path):
     table, indexed = hostile_tables
     backlog = Backlog(lookback_hours=48, max_rows=15)
 
-    sweep(spark, feedback.location, index.location, backlog, NOW)
+    sweep(spark, feedback.location, index.location, backlog, NOW, journal=str(tmp_path / "journal"))
 
-    assert all(brute_force.sweep(table, indexed, backlog, NOW))
+    linked = [len(rows) for rows in brute_force.sweep(table, indexed, backlog, NOW)]
+    start, end = records_in(tmp_path / "journal")
+    assert (start["event"], start["lookback_hours"], start["max_rows"]) == ("reconcile_sweep_start", 48, 15)
+    assert (end["event"], end["feedback_table"]) == ("reconcile_sweep_complete", feedback.location)
+    assert all(linked) and [end["reconciled_by_trace_id"], end["reconciled_by_tracking_id"]] == linked
     assert_same_rows(rows_of(feedback.read()), table)
     assert_same_rows(rows_of(index.read()), indexed)
 
 
+def test_many_sweeps_write_the_backlog_as_often_as_one(spark, feedback, index, monkeypatch):
+    kinds = [{"trace_id": "t"}, {"tracking_id": "known"}, {"trace_id": "t", "tracking_id": "known"}, {"trace_id": "lost"}]
+    table = [dict.fromkeys(FEEDBACK.names) | stored(f"{n:02}", n, **kinds[int(kind)]) for n, kind in enumerate("3012310200121321")]
+    indexed, writes, keep = [trace("t", "known")], [], Scratch.keep
+    feedback.append(frame(spark, table, FEEDBACK))
+    index.append(frame(spark, indexed, TRACE_INDEX))
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: writes.append(scratch.spark) or keep(scratch, rows))
+
+    swept = sweep_until_stable(spark, feedback.location, index.location, Backlog(48, 3), NOW)
+
+    expected = dict.fromkeys(row["feedback_id"] for row in table)
+    for sweep_no in count(1):
+        if not (linked := sum(brute_force.sweep(table, indexed, Backlog(48, 3), NOW), [])):
+            break
+        expected |= {row["feedback_id"]: sweep_no for row in linked}
+    assert sweep_no > 5 and writes.count(spark) == 3
+    assert column_by(swept, "feedback_id", "sweep_no") == expected
+    assert_same_rows(rows_of(feedback.read()), table)
+
+
+def test_a_count_that_the_column_cannot_hold_is_clamped_and_reported(spark, linker, feedback, monkeypatch):
+    assert spark.range(1).select(linking.storable_count(F.lit(2**31))).first()[0] == 2**31 - 1
+    monkeypatch.setattr(linking, "MAX_MATCH_COUNT", 50_000)
+    feedback.append(frame(spark, [stored("a"), stored("b", tracking_id="track-0")], FEEDBACK))
+    traces = spark.range(50_003).selectExpr(
+        "string(id) AS trace_id", "if(id = 0, 'track-0', 'track-1') AS tracking_id", "timestamp(id) AS request_time"
+    )
+    linker.process(MicroBatch(traces, 0, "only"))
+    assert column_by(feedback.read(), "feedback_id", "link_match_count") == {"a": 50_000, "b": 1}
+    assert column_by(linker.records(), "event", "clamped_counts")["microbatch_success"] == 1
+
+
+def test_the_linker_starts_on_an_empty_folder_and_takes_any_layout_later(spark, linker, index, tmp_path):
+    folder = tmp_path / "traces"
+    folder.mkdir()
+    traces = stream_traces(spark, str(folder))
+    tags_only = StructType([TRACES[name] for name in ("trace_id", "tags", "request_time")])
+    column_only = StructType([TRACES[name] for name in ("trace_id", "tracking_id", "request_time")])
+    write_file(folder / "batch_no=6" / "old.parquet", [trace("t1", "from-tags")], tags_only)
+    write_file(folder / "batch_no=7" / "new.parquet", [trace("t2", "from-column")], column_only)
+
+    linker.start(traces, trigger_seconds=None).awaitTermination()
+
+    assert column_by(index.read(), "trace_id", "tracking_id") == {"t1": "from-tags", "t2": "from-column"}
+    _, success = records_in(tmp_path / "journal")
+    assert success["batch_no"] == 7 and 0 < sum(success[stage] for stage in LINKER_STAGES) <= success["elapsed_ms"]
+
+
+def test_a_source_file_that_expires_before_it_is_read_does_not_stop_the_linker(spark, linker, index, tmp_path):
+    class LosesAFile(Linker):
+        def process(self, batch) -> None:
+            (tmp_path / "traces" / "expiring.parquet").unlink()
+            super().process(batch)
+
+    for name in ("expiring", "staying"):
+        write_file(tmp_path / "traces" / f"{name}.parquet", [trace(name)], TRACES)
+    LosesAFile(**vars(linker)).start(stream_traces(spark, str(tmp_path / "traces")), None).awaitTermination()
+    assert list(column_by(index.read(), "trace_id", "tracking_id")) == ["staying"]
+
+
 def test_traces_are_indexed_while_no_feedback_waits(spark, linker, index):
     linker.process(MicroBatch(normalize(frame(spark, [trace("t", "track-1")], TRACES)), 0, "only"))
     assert column_by(index.read(), "trace_id", "tracking_id") == {"t": "track-1"}
@@ -68,7 +148,7 @@ def test_a_replay_and_a_new_query_version_keep_the_links(spark, linker, feedback
             raise OSError("crashed before the checkpoint")
 
     def run(job: Linker) -> None:
-        job.start(stream_input(spark, str(tmp_path / "traces"), TRACES), trigger_seconds=None).awaitTermination()
+        job.start(stream_traces(spark, str(tmp_path / "traces")), trigger_seconds=None).awaitTermination()
 
     feedback.append(frame(spark, [stored("a"), stored("b", tracking_id="track-2")], FEEDBACK))
     write_file(tmp_path / "traces" / "first.parquet", [trace("old", "track-1")] * 2, TRACES)
@@ -94,7 +174,7 @@ def test_a_replay_and_a_new_query_version_keep_the_links(spark, linker, feedback
 def test_the_trace_log_may_be_a_catalog_table(spark, linker, feedback):
     feedback.append(frame(spark, [stored("a")], FEEDBACK))
     frame(spark, [trace("t", "track-1")], TRACES).write.saveAsTable("trace_log")
-    linker.start(stream_input(spark, "default.trace_log"), trigger_seconds=None).awaitTermination()
+    linker.start(stream_traces(spark, "default.trace_log"), trigger_seconds=None).awaitTermination()
     assert column_by(feedback.read(), "feedback_id", "link_target_trace_id") == {"a": "t"}
 
 

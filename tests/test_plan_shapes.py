@@ -5,14 +5,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import checks, column_by, frame, trace
+from tests.support import NOW, checks, column_by, frame, stored, trace
 from thumbtrace.operators.components import connected_components
 from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.linking import link_at_ingest
-from thumbtrace.queries import linking, requests
-from thumbtrace.schemas import TRACE_INDEX
+from thumbtrace.operators.reconciliation import lookback_start
+from thumbtrace.operators.traces import TraceFacts
+from thumbtrace.queries import audits, linking, requests
+from thumbtrace.schemas import FEEDBACK, TRACE_INDEX
 
 
 @pytest.fixture
@@ -52,7 +53,8 @@ def test_a_hot_key_is_split_in_a_join_to_a_grouped_table(spark, plan_of):
 
 def test_a_small_batch_filters_the_trace_log_before_it_is_shuffled(spark, plan_of, sample_dir):
     batch = spark.read.parquet(f"{sample_dir}/submissions.parquet").select("trace_id", "tracking_id")
-    plan = plan_of(link_at_ingest(batch, spark.read.parquet(f"{sample_dir}/traces.parquet")))
+    traces = TraceFacts.of(spark.read.parquet(f"{sample_dir}/traces.parquet"))
+    plan = plan_of(link_at_ingest(batch, traces.asked_by(batch)))
     steps = re.findall(r"Exchange hashpartitioning|LeftSemi|FileScan", plan)
     assert list(zip(steps, steps[1:])).count(("LeftSemi", "FileScan")) == 2
 
@@ -64,6 +66,20 @@ def test_asking_the_index_for_some_conversations_does_not_shuffle_it(spark, plan
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["tracking_id"]
 
 
+@pytest.mark.parametrize(("query", "joins", "scans"), [(linking.link_submissions, 2, 3), (audits.unmatched_diagnosis, 1, 4)])
+def test_whole_tables_are_joined_once_per_lookup(spark, plan_of, sample_dir, query, joins, scans):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(query(spark, sample_dir))
+    assert (len(re.findall(r"\w+Join\b", plan)), plan.count("FileScan")) == (joins, scans)
+
+
+def test_a_lookback_reads_only_its_dates(spark, plan_of, feedback):
+    feedback.replace(frame(spark, [stored("old", -5 * 86_400), stored("recent")], FEEDBACK))
+    waiting = feedback.unmatched(since=lookback_start(48, NOW))
+    assert re.search(r"PartitionFilters: \[[^\]]*ingest_date\S* >= 2026-03-30", plan_of(waiting))
+    assert list(column_by(waiting, "feedback_id", "ingested_at")) == ["recent"]
+
+
 def test_linking_reads_no_long_text(spark, plan_of, sample_dir):
     plan = plan_of(linking.link_submissions(spark, sample_dir))
     assert "response_preview" not in plan and "feedback_comment" not in plan

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import at, column_by, frame, stored, submission, trace
 from thumbtrace.operators.policies import with_format_issues, with_trace_age
+from thumbtrace.operators.traces import TraceFacts
 from thumbtrace.operators.uniqueness import with_last_collision
 from thumbtrace.schemas import FEEDBACK, SUBMISSIONS, TRACES
 
@@ -18,7 +19,7 @@ def test_a_pattern_is_anchored_at_the_start_only(spark, pattern, flagged):
 
 @pytest.mark.parametrize("max_age", [60, 0, None])
 def test_a_trace_may_be_exactly_as_old_as_the_maximum(spark, max_age):
-    traces = frame(spark, [trace("t", seconds=-9), trace("t"), trace("untimed", seconds=None)], TRACES)
+    traces = TraceFacts.of(frame(spark, [trace("t", seconds=-9), trace("t"), trace("untimed", seconds=None)], TRACES))
     rows = [submission(1, 60, trace_id="t"), submission(2, 60.000001, trace_id="t"), submission(3, trace_id="untimed")]
     issues = column_by(with_trace_age(frame(spark, rows, SUBMISSIONS), traces, max_age), "submission_id", "age_issue")
     expected = {1: None, 2: "trace_id_too_old", 3: "trace_id_not_found"}

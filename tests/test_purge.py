@@ -1,5 +1,7 @@
 """Deleting feedback by a rule and by a queue of requests."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import NOW, at, column_by, frame, stored
@@ -7,7 +9,7 @@ from thumbtrace.operators.purging import matches_rule
 from thumbtrace.plans.purge import purge, purge_queue, purge_rejected_payloads
 from thumbtrace.schemas import FEEDBACK, OUTCOMES, PURGE_REQUESTS
 from thumbtrace.settings import PurgeRule
-from thumbtrace.sources.tables import Table
+from thumbtrace.sources.tables import OutcomeTable
 
 ROWS = [
     stored("older", -0.000001, user_id="u"),
@@ -46,11 +48,24 @@ def test_a_dry_run_and_a_second_run_delete_nothing(spark, feedback):
     assert ids(feedback.read()) == {"anonymous", "upper_case"}
 
 
+def test_a_retention_purge_rewrites_only_the_date_of_its_cutoff(spark, feedback):
+    hours = {"expired": -60, "just_expired": -40, "just_kept": -30, "recent": 1}
+    feedback.replace(frame(spark, [stored(name, hour * 3600) for name, hour in hours.items()], FEEDBACK))
+    before = set(feedback.read().inputFiles())
+
+    assert purge(spark, feedback.location, PurgeRule(retention_days=2), now=at(12 * 3600)) == 2
+
+    assert ids(feedback.read()) == {"just_kept", "recent"}
+    assert [Path(file).parent.name for file in set(feedback.read().inputFiles()) - before] == ["ingest_date=2026-03-29"]
+    dropped = [Path(location).name for location in feedback.superseded() if "ingest_date=2" in location]
+    assert dropped == ["ingest_date=2026-03-28", "ingest_date=2026-03-29"]
+
+
 def test_rejected_payloads_are_blanked_and_their_answers_stay(spark, tmp_path):
     # The cut-off body is made up for this test.
     sent = ['{"user_id": "u"}', '{"user_id": "other"}', '{"pims": "cut off', None]
     rows = [{"submission_id": n, "received_at": at(n), "rejected_payload": text} for n, text in enumerate(sent)]
-    outcomes = Table(spark, str(tmp_path), OUTCOMES)
+    outcomes = OutcomeTable(spark, str(tmp_path))
     outcomes.append(frame(spark, rows, OUTCOMES))
 
     assert purge_rejected_payloads(spark, outcomes.location, PurgeRule(user_id="u")) == 1

@@ -5,13 +5,15 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.brute_force import Service
 from tests.support import NOW, assert_same_rows, checks, read_rows
-from thumbtrace.queries import audits, ingestion, linking, requests, streams
+from thumbtrace.queries import audits, housekeeping, ingestion, linking, requests, streams
 from thumbtrace.schemas import LINK
 from thumbtrace.settings import Backlog, IdPolicies
 
@@ -48,7 +50,7 @@ def tables(data_dir) -> Tables:
 
 
 def assert_matches(result: list[dict], expected: list[dict]) -> None:
-    """Compare a result with the same columns of some rows."""
+    """Compare a result, whose columns have been checked when it was made, with the same columns of some rows."""
     assert result
     assert_same_rows(result, [{name: row[name] for name in result[0]} for row in expected])
 
@@ -155,20 +157,88 @@ def test_backfill_feedback(result, tables):
     assert_matches(result, service.table[len(tables["feedback"]) :])
 
 
+def counters_of(answer: dict) -> list[str]:
+    names = list({warning.split("_")[0] + "_policy_warn" for warning in answer["warnings"]})
+    if answer["error"] == "rate_limited":
+        return [*names, "rate_limited_" + answer["details"][0].split()[0]]
+    if answer["error"]:
+        return [*names, answer["error"].replace("_id_policy_failed", "_policy_rejected")]
+    return [*names, "accepted", "link_mode_" + answer["link_mode"], *["dedup_hit"] * answer["was_duplicate"]]
+
+
 @checks(ingestion.outcome_counters)
 def test_outcome_counters(result, tables):
-    totals = Counter()
-    for answer in Service(tables["feedback"], tables["traces"], policies=ALL_CHECKS).answer_all(tables["submissions"]):
-        totals.update({warning.split("_")[0] + "_policy_warn" for warning in answer["warnings"]})
-        if answer["error"] == "rate_limited":
-            totals["rate_limited_" + answer["details"][0].split()[0]] += 1
-        elif answer["error"]:
-            totals[answer["error"]] += 1
-        else:
-            totals.update(["accepted", "link_mode_" + answer["link_mode"], *["dedup_hit"] * answer["was_duplicate"]])
+    answers = Service(tables["feedback"], tables["traces"], policies=ALL_CHECKS).answer_all(tables["submissions"])
+    totals = Counter(name for answer in answers for name in counters_of(answer))
     assert_matches(result, [{"counter_name": name, "total": total} for name, total in totals.items()])
 
 
+@checks(ingestion.stored_outcome_counters)
+def test_stored_outcome_counters(result, tables):
+    answers = Service(tables["feedback"], tables["traces"], policies=ALL_STRICT).answer_all(tables["submissions"])
+    days = Counter((answer["received_at"].date(), name) for answer in answers for name in counters_of(answer))
+    so_far, expected = Counter(), []
+    for (date, name), total in sorted(days.items()):
+        so_far[name] += total
+        expected.append({"outcome_date": date, "counter_name": name, "day_total": total, "running_total": so_far[name]})
+    assert_matches(result, expected)
+
+
+@checks(ingestion.ingest_scheduled_runs)
+def test_ingest_scheduled_runs(result, tables):
+    answers = Service(tables["feedback"], tables["traces"]).answer_all(tables["submission_deliveries"])
+    for answer in answers:
+        answer["run_no"] = 1 + sum(answer["received_at"] >= NOW - timedelta(days=days) for days in (5, 3, 1))
+    assert_matches(result, answers)
+
+
+@checks(streams.ingest_stream_late_requests)
+def test_ingest_stream_late_requests(result, tables):
+    service, deliveries, answers = Service(tables["feedback"], tables["traces"]), tables["submission_deliveries"], []
+    for batch_no in sorted({row["batch_no"] for row in deliveries}):
+        answers += service.answer_all([row for row in deliveries if row["batch_no"] == batch_no])
+    assert_matches(result, [answer | {"is_late": answer["judged_at"] > answer["received_at"]} for answer in answers])
+    assert {row["status_code"] for row in result if row["is_late"]} >= {200, 429}
+
+
+@checks(housekeeping.purge_rejected_payloads)
+def test_purge_rejected_payloads(result, tables):
+    answers = Service(tables["feedback"], tables["traces"]).answer_all(tables["raw_requests"])
+    rejected = [answer for answer in answers if answer["error"]]
+    for answer in rejected:
+        sent = brute_force.json_object(answer["body"]) or {}
+        answer["purge_id"] = brute_force.first_purge(sent, answer["received_at"], tables["purge_requests"], NOW)
+        answer["body"] = answer["body"] if answer["purge_id"] is None else None
+    assert_matches(result, rejected)
+
+
+@checks(housekeeping.feedback_by_catalog_name)
+def test_feedback_by_catalog_name(result, tables):
+    def reading(stage_no: int, table: list[dict]) -> list[dict]:
+        groups = defaultdict(list)
+        for row in table:
+            groups[row["pims"], row["link_mode"]].append(row)
+        return [
+            rows[0]
+            | {
+                "stage_no": stage_no,
+                "feedback_rows": len(rows),
+                "linked_traces": len({row["link_target_trace_id"] for row in rows} - {None}),
+                "first_ingested_at": min(row["ingested_at"] for row in rows),
+                "last_ingested_at": max(row["ingested_at"] for row in rows),
+            }
+            for rows in groups.values()
+        ]
+
+    service = Service(tables["feedback"], traces=None, quotas=None)
+    expected = reading(0, service.table)
+    service.answer_all(tables["submissions"])
+    expected += reading(1, service.table)
+    brute_force.sweep(service.table, tables["trace_index"], Backlog(720, 1_000_000), NOW)
+    retained = [row for row in service.table if NOW - row["ingested_at"] <= timedelta(days=30)]
+    assert_matches(result, expected + reading(2, service.table) + reading(3, retained))
+
+
 @checks(streams.ingest_stream)
 def test_ingest_stream(result, tables):
     service = Service(tables["feedback"], tables["traces"])
@@ -311,3 +381,12 @@ def test_feedback_integrity_audit(result, tables):
         }
         expected += [row | {"finding": finding} for finding, holds in findings.items() if holds]
     assert_matches(result, expected)
+
+
+@checks(streams.ingest_stream)
+@pytest.mark.parametrize("data_dir", ["hostile"], indirect=True)
+def test_no_stream_has_left_a_token_in_the_checkpoint_folder(spark, result):
+    """This looks at the replays of all the queries above. The generated tables' tokens all contain "made-up"."""
+    replayed = list(Path(spark.conf.get("spark.checkpoint.dir")).glob("thumbtrace-*/*/inbox/*/*.parquet"))
+    assert any("token_key" in pq.read_schema(file).names for file in replayed)
+    assert not [file for file in replayed if "made-up" in str(pq.ParquetFile(file).read().to_pydict())]

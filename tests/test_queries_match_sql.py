@@ -1,8 +1,6 @@
 """Each query whose result SQL can state gives the same rows as DuckDB."""
 
-import pytest
-
-from tests.support import assert_same_rows, checks, rows_of, sql_rows
+from tests.support import assert_same_rows, checks, sql_rows
 from thumbtrace.queries import (
     audits,
     audits_sql,
@@ -68,24 +66,9 @@ STATEMENTS = {
     insights.tracking_fallback_accuracy: insights_sql.FALLBACK_ACCURACY,
 }
 
-WITH_A_ROUTE_FOR_HOT_KEYS = [
-    requests.tiered_quotas,
-    requests.quota_peak_load,
-    requests.tracking_recent_duplicates,
-    linking.windowed_link_candidates,
-    audits.tracking_id_groups,
-    insights.tracking_fallback_accuracy,
-]
-
 
 @checks(*STATEMENTS)
 def test_query_matches_its_sql(result, data_dir, query):
     expected = sql_rows(data_dir, STATEMENTS[query])
     assert_same_rows(result, expected)
     assert list(result[0]) == list(expected[0])
-
-
-@pytest.mark.usefixtures("every_key_hot")
-@checks(*WITH_A_ROUTE_FOR_HOT_KEYS)
-def test_route_for_hot_keys_gives_the_same_rows(spark, hostile_dir, query):
-    assert_same_rows(rows_of(query(spark, hostile_dir)), sql_rows(hostile_dir, STATEMENTS[query]))

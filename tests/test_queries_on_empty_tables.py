@@ -2,14 +2,19 @@
 
 import pytest
 
+from tests.query_columns import COLUMNS
 from tests.support import checks
-from thumbtrace.queries import housekeeping, requests
+from thumbtrace.queries import housekeeping, insights, requests
 from thumbtrace.queries.catalog import all_queries
 
-ROWS_REGARDLESS = {housekeeping.provision_tables: 29 + 3, requests.policy_mode_matrix: 9}
+ROWS_REGARDLESS = {housekeeping.provision_tables: 29 + 3, requests.policy_mode_matrix: 9, insights.feedback_rollup: 1}
 
 
 @checks(*all_queries().values())
 @pytest.mark.parametrize("data_dir", ["empty"], indirect=True)
 def test_query_runs_on_empty_tables(result, query):
     assert len(result) == ROWS_REGARDLESS.get(query, 0)
+
+
+def test_the_columns_of_every_query_are_listed():
+    assert COLUMNS.keys() == all_queries().keys()

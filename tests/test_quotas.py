@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import at, column_by, frame, submission
 from thumbtrace.functions.envelope import quota_keys
-from thumbtrace.operators.quotas import SPENT_QUOTA, rate_limit
-from thumbtrace.schemas import SUBMISSIONS
+from thumbtrace.operators.quotas import QuotaCheck, on_clock, rate_limit
+from thumbtrace.schemas import SPENT_QUOTA, SUBMISSIONS
 from thumbtrace.settings import Quotas
 
 
@@ -34,7 +34,7 @@ def test_refused_requests_spend_nothing(waits):
 
 
 def test_admissions_of_an_earlier_run_count(spark, waits):
-    spent = frame(spark, [{"tier": "user", "quota_key": "u", "received_at": at(10)}] * 2, SPENT_QUOTA)
+    spent = frame(spark, [{"tier": "user", "quota_key": "u", "judged_at": at(10)}] * 2, SPENT_QUOTA)
     assert waits([10, 20, 71], limit=3, spent=spent) == [0, 51, 0]
 
 
@@ -49,7 +49,6 @@ def test_a_tier_sees_only_what_passed_the_one_before(spark, scratch):
     assert column_by(judged, "submission_id", "refused_by") == {0: None, 1: "token", 2: "ip", 3: None, 4: "user"}
 
 
-@pytest.mark.usefixtures("every_key_hot")
 @pytest.mark.parametrize("steps_per_second", [1, 1000], ids=["tied", "distinct"])
 def test_a_flood_is_judged_exactly(waits, steps_per_second):
     random = Random(steps_per_second)
@@ -59,6 +58,20 @@ def test_a_flood_is_judged_exactly(waits, steps_per_second):
     assert waits(seconds, limit=7, window_seconds=5) == expected
 
 
+def test_a_steady_key_just_over_its_limit_is_judged_exactly(waits):
+    seconds, admissions = [number * 0.95 for number in range(1500)], []
+    expected = [brute_force.seconds_to_wait(admissions, at(second), 60, 60) for second in seconds]
+    assert any(expected) and waits(seconds, limit=60) == expected
+
+
+def test_only_the_bursts_of_a_steady_key_are_taken_in_order(spark, scratch):
+    seconds = [number * 1.05 for number in range(2000)] + [630] * 5 + [1530] * 5
+    requests = frame(spark, (submission(*numbered, user_id="u") for numbered in enumerate(seconds)), SUBMISSIONS)
+    check = QuotaCheck(on_clock(requests), {"user": F.col("user_id")}, {"user": 60}, 60, scratch)
+    lanes = column_by(check.contested("user").groupBy("lane").count(), "lane", "count")
+    assert len(lanes) == 2 and max(lanes.values()) <= 3 * 60
+
+
 def test_a_limit_below_one_is_refused():
     with pytest.raises(ValueError, match="per_user"):
         Quotas(per_user=0)

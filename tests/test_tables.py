@@ -6,9 +6,11 @@ from shutil import copytree
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column_by, frame, stored, trace, write_file
-from thumbtrace.plans.provision import compact_tables, create_tables
+from tests.support import assert_same_rows, column_by, frame, rows_of, stored, trace, write_file
+from thumbtrace.plans.provision import compact_tables, create_tables, name_tables
 from thumbtrace.schemas import FEEDBACK, LINK_CHANGES, TRACE_INDEX
+from thumbtrace.sources import batches
+from thumbtrace.sources.filesystem import SharedPath
 from thumbtrace.sources.tables import FeedbackTable
 
 
@@ -53,6 +55,52 @@ def test_the_first_link_of_a_row_is_final(spark, feedback):
     assert column_by(feedback.unmatched(), "feedback_id", "tracking_id") == {"c": "track-1"}
 
 
+def test_a_link_that_was_seen_outlasts_a_write_that_began_earlier(spark, feedback, monkeypatch):
+    feedback.append(frame(spark, [stored("a"), stored("b")], FEEDBACK))
+
+    def finish_after_the_linker(staged: SharedPath, target: SharedPath) -> bool:
+        monkeypatch.undo()
+        feedback.link(link_to(spark, "by-linker", stored("a")))
+        assert targets(feedback) == {"a": "by-linker", "b": None}
+        return staged.move_to(target)
+
+    monkeypatch.setattr(SharedPath, "move_to", finish_after_the_linker)
+    feedback.link(link_to(spark, "by-sweep", stored("a"), stored("b")))
+    assert targets(feedback) == {"a": "by-linker", "b": "by-sweep"}
+
+
+def test_a_reader_opens_few_folders_however_many_writes_there_were(spark, feedback, index, monkeypatch):
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
+    for name in "abcde":
+        feedback.append(frame(spark, [stored(name)], FEEDBACK))
+        feedback.link(link_to(spark, name, *map(stored, {"a", name})))
+        index.merge(frame(spark, [trace(name, name), trace("moving", name)], TRACE_INDEX))
+
+    assert targets(feedback) == {name: name for name in "abcde"}
+    assert column_by(index.read(), "trace_id", "tracking_id") == {name: name for name in "abcde"} | {"moving": "e"}
+    for table in (feedback, index):
+        assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2 * (1 + batches.FOLD_EVERY)
+
+
+def test_the_catalog_shows_the_current_rows_after_each_write(spark, feedback, index):
+    def assert_current() -> None:
+        for name, table in {"named_feedback": feedback, "named_index": index}.items():
+            shown = spark.newSession().sql(f"SELECT * FROM {name}")
+            assert shown.dtypes == table.read().dtypes
+            assert_same_rows(rows_of(shown), rows_of(table.read()))
+
+    name_tables(spark, feedback.location, index.location, "default.named_feedback", "named_index")
+    feedback.append(frame(spark, [stored("a"), stored("b", -86_400)], FEEDBACK))
+    for target in ("first", "second", "third"):
+        FeedbackTable(spark, feedback.location).link(link_to(spark, target, stored("a")))
+        index.merge(frame(spark, [trace("t", target)], TRACE_INDEX))
+    assert_current()
+    compact_tables(spark, feedback.location, index.location)
+    assert_current()
+    feedback.rewrite(lambda rows: rows.limit(0))
+    assert spark.table("named_feedback").isEmpty()
+
+
 def test_what_is_written_during_a_rewrite_is_not_lost(spark, feedback):
     feedback.append(frame(spark, [stored("a"), stored("gone")], FEEDBACK))
 
@@ -71,7 +119,7 @@ def test_two_rewrites_at_once_are_reported(feedback):
         feedback.replace(rows)
         return rows
 
-    with pytest.raises(RuntimeError, match="at once"):
+    with pytest.raises(FileExistsError, match="at once"):
         feedback.rewrite(rewrite_meanwhile)
 
 
@@ -101,7 +149,7 @@ def test_a_compacted_table_needs_none_of_the_superseded_folders(spark, feedback,
         return [name for name in names if f"{folder}/{name}" in superseded]
 
     rest = copytree(feedback.location, tmp_path / "rest", ignore=left_out)
-    assert len(list(Path(rest).glob("*/write=*"))) == 1
+    assert not list(Path(rest).glob("*/batches/batch=*")) and len(list(Path(rest).glob("rows/**/*.parquet"))) == 1
     assert targets(FeedbackTable(spark, str(rest))) == {"a": "t", "b": None}
 
 

@@ -16,6 +16,7 @@ from thumbtrace.plans import provision, publish, purge, repair
 from thumbtrace.plans.ingest import Ingest
 from thumbtrace.queries.catalog import all_queries
 from thumbtrace.queries.dataset import AS_OF_SETTING
+from thumbtrace.reports.traffic import daily_counters
 from thumbtrace.session import build_session
 from thumbtrace.settings import (
     LINKER_TRIGGER_SECONDS,
@@ -29,8 +30,9 @@ from thumbtrace.settings import (
     PurgeRule,
     Quotas,
 )
-from thumbtrace.sources.inputs import read_input, stream_input
-from thumbtrace.sources.tables import FeedbackTable, Table
+from thumbtrace.sources.inputs import read_input, read_traces, stream_input, stream_traces
+from thumbtrace.sources.ledger import QuotaLedger
+from thumbtrace.sources.tables import FeedbackTable, OutcomeTable
 from thumbtrace.streaming.intake import start_ingest
 from thumbtrace.streaming.linker import Linker
 
@@ -44,7 +46,7 @@ _LOCATIONS = {
     "archive": "an older trace log: a Parquet path, or a catalog table",
     "requests": "the requests: a path, or a catalog table",
     "checkpoint": "folder in which the stream keeps its progress",
-    "table": "folder of any table that the jobs own, such as <checkpoint>/quota_ledger of an ingest stream",
+    "table": "folder of the feedback table, the trace index or an outcomes table",
     "output": "folder to write the result to",
 }
 
@@ -62,11 +64,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def run_provision(spark: SparkSession, args: Arguments) -> None:
-    """Create the feedback table and the trace index where they are absent."""
+    """Create the feedback table and the trace index where they are absent, and name them in the catalog if asked."""
     tables = provision.create_tables(spark, args.feedback, args.index)
     for table, source in zip(tables, (args.adopt_feedback, args.adopt_index)):
         if source:
             table.adopt(source)
+    provision.name_tables(spark, args.feedback, args.index, args.feedback_name, args.index_name)
 
 
 def run_ingest(spark: SparkSession, args: Arguments) -> None:
@@ -77,7 +80,14 @@ def run_ingest(spark: SparkSession, args: Arguments) -> None:
 def run_ingest_stream(spark: SparkSession, args: Arguments) -> None:
     """Ingest requests continuously, as their files arrive."""
     requests = stream_input(spark, args.requests, _request_schema(args), args.format, args.files_per_batch)
-    start_ingest(requests, _ingest_job(spark, args), args.checkpoint, args.trigger_seconds).awaitTermination()
+    job = _ingest_job(spark, args)
+    start_ingest(requests, job, args.checkpoint, args.trigger_seconds, args.fixed_traces).awaitTermination()
+
+
+def run_counters(spark: SparkSession, args: Arguments) -> None:
+    """Print the service's counters from its stored outcomes: date, counter, that day's count, and the count so far."""
+    for row in sorted(daily_counters(OutcomeTable(spark, args.outcomes).require().read()).collect()):
+        print(*row)
 
 
 def run_link_stream(spark: SparkSession, args: Arguments) -> None:
@@ -85,7 +95,7 @@ def run_link_stream(spark: SparkSession, args: Arguments) -> None:
     backlog = Backlog(args.lookback_hours, args.max_rows)
     tables = args.feedback, args.index
     linker = Linker(spark, *tables, args.checkpoint, args.query_version, backlog, args.journal, args.now)
-    traces = stream_input(spark, args.traces, files_per_batch=args.files_per_batch)
+    traces = stream_traces(spark, args.traces, args.files_per_batch)
     linker.start(traces, args.trigger_seconds).awaitTermination()
 
 
@@ -101,12 +111,12 @@ def run_sweep(spark: SparkSession, args: Arguments) -> None:
 
 def run_index(spark: SparkSession, args: Arguments) -> None:
     """Merge a trace log into the trace index."""
-    repair.index_traces(read_input(spark, args.traces), args.index)
+    repair.index_traces(read_traces(spark, args.traces), args.index)
 
 
 def run_rebuild_index(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the trace index from archive and trace log, then link unmatched feedback of every age."""
-    repair.rebuild_index(read_input(spark, args.archive), read_input(spark, args.traces), args.index)
+    repair.rebuild_index(read_traces(spark, args.archive), read_traces(spark, args.traces), args.index)
     repair.sweep(spark, args.feedback, args.index, WHOLE_BACKLOG)
 
 
@@ -138,13 +148,15 @@ def run_compact(spark: SparkSession, args: Arguments) -> None:
 
 def run_superseded(spark: SparkSession, args: Arguments) -> None:
     """List the locations that a table no longer needs, for you to drop."""
-    for location in Table(spark, args.table, StructType()).require().superseded():
+    # Listing looks at folder names only, and the feedback table has every kind of folder.
+    table = FeedbackTable(spark, args.table).require()
+    for location in table.superseded() + QuotaLedger(spark, args.table).superseded():
         print(location)
 
 
 def run_publish(spark: SparkSession, args: Arguments) -> None:
     """Publish linked feedback next to the model call that it rates, as plain Parquet, and print where."""
-    print(publish.publish_rated_calls(_stored_feedback(spark, args), read_input(spark, args.traces), args.output))
+    print(publish.publish_rated_calls(_stored_feedback(spark, args), read_traces(spark, args.traces), args.output))
 
 
 def run_export(spark: SparkSession, args: Arguments) -> None:
@@ -180,11 +192,14 @@ def build_parser() -> argparse.ArgumentParser:
     provisioning = command("provision", run_provision, "feedback", "index")
     for table in ("feedback", "index"):
         provisioning.add_argument(f"--adopt-{table}", metavar="PATH", help="Parquet rows to start from, not copied")
+        provisioning.add_argument(f"--{table}-name", metavar="NAME", help="catalog view that shows the current rows")
 
     _add_ingest_options(command("ingest", run_ingest, "requests", "feedback", "outcomes"))
     intake = command("ingest-stream", run_ingest_stream, "requests", "feedback", "outcomes", "checkpoint")
     _add_ingest_options(intake)
     _add_trigger_options(intake)
+    intake.add_argument("--fixed-traces", action="store_true", help="the trace log does not change; read it only once")
+    command("counters", run_counters, "outcomes")
 
     linker = command("link-stream", run_link_stream, "traces", "feedback", "index", "checkpoint")
     linker.add_argument("--query-version", default=Linker.query_version, help="a new one reads the traces afresh")
@@ -231,6 +246,7 @@ def _add_ingest_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--traces", help=f"{_LOCATIONS['traces']}; without it feedback is stored unlinked")
     parser.add_argument("--format", default="parquet", help="file format of the requests (%(default)s)")
     parser.add_argument("--typed", action="store_true", help="requests have the payload columns and no JSON body")
+    _add_journal_option(parser)
 
     quotas = parser.add_argument_group("rate limits")
     quotas.add_argument("--no-quotas", action="store_true", help="apply none, as for a backfill")
@@ -266,13 +282,17 @@ def _add_clock_option(parser: argparse.ArgumentParser) -> None:
 
 def _add_run_options(parser: argparse.ArgumentParser) -> None:
     _add_clock_option(parser)
+    _add_journal_option(parser)
+
+
+def _add_journal_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--journal", help="folder in which to keep the job's log records as JSON")
 
 
 def _ingest_job(spark: SparkSession, args: Arguments) -> Ingest:
     quotas = None if args.no_quotas else Quotas(args.window_seconds, args.per_ip, args.per_token, args.per_user)
     policies = IdPolicies(**{setting: getattr(args, setting) for setting in vars(IdPolicies())})
-    return Ingest(spark, args.feedback, args.outcomes, args.traces, quotas, policies)
+    return Ingest(spark, args.feedback, args.outcomes, args.traces, quotas, policies, args.journal)
 
 
 def _request_schema(args: Arguments) -> StructType:

@@ -16,31 +16,38 @@ from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.linking import link_at_ingest
 from thumbtrace.operators.parsing import parse_bodies
 from thumbtrace.operators.policies import policy_rejection, policy_warnings, with_duplicate_issue, with_id_issues
-from thumbtrace.operators.quotas import SPENT_QUOTA, QuotaCheck, quota_claims
+from thumbtrace.operators.quotas import QuotaCheck, quota_claims
+from thumbtrace.operators.traces import TraceFacts
 from thumbtrace.operators.uniqueness import stored_under_uniqueness
 from thumbtrace.operators.validation import validate
-from thumbtrace.schemas import ARRIVAL, FEEDBACK, LINK, OUTCOMES, PAYLOAD
+from thumbtrace.schemas import ARRIVAL, FEEDBACK, LINK, OUTCOMES, PAYLOAD, SPENT_QUOTA
 from thumbtrace.settings import STRICT, WARN, IdPolicies, Quotas
-from thumbtrace.sources.inputs import spread
 from thumbtrace.sources.scratch import Scratch
 
+_REQUEST = (*ARRIVAL, "judged_at", "correlation_id")
 # All that the gates need to know of a valid request. Comments stay out of their shuffles.
-_NARROW = (*ARRIVAL, "correlation_id", "trace_id", "tracking_id", "pims", "user_id", "user_key", "payload_hash")
+_NARROW = (*_REQUEST, "trace_id", "tracking_id", "pims", "user_id", "user_key", "payload_hash")
+
+
+def without_tokens(requests: DataFrame) -> DataFrame:
+    """Put `token_key`, a hash, in place of the authorization header. Do this before requests are written anywhere."""
+    if "auth_header" not in requests.columns:
+        return requests
+    return requests.withColumn("token_key", quota_keys()["token"]).drop("auth_header")
 
 
 def screen(requests: DataFrame) -> DataFrame:
     """Work out all that depends on one request alone: its payload, errors, quota keys and, if it is valid, hash.
 
-    Requests have either a JSON `body` or the payload columns. A request has no key for a quota tier that it cannot
-    reach. The authorization header is not passed on.
+    Requests come `without_tokens`, and have either a JSON `body` or the payload columns. A request has no key for a
+    quota tier that it cannot reach.
     """
     keys = quota_keys()
-    sender = {"ip_key": keys["ip"], "token_key": keys["token"], "correlation_id": correlation_id()}
-    requests = spread(requests.withColumns(sender).drop("auth_header", "client_ip"))
+    requests = requests.withColumns({"ip_key": keys["ip"], "correlation_id": correlation_id()}).drop("client_ip")
     if "body" in requests.columns:
         parsed = parse_bodies(requests)
     else:
-        parsed = requests.selectExpr("*", "string(NULL) AS body", "string(NULL) AS parse_error")
+        parsed = requests.selectExpr("*", "string(NULL) AS parse_error")
     derived = {
         **{name: F.when(F.isnull("parse_error"), F.col(name)) for name in ("ip_key", "token_key")},
         "user_key": F.when(F.col("is_valid"), keys["user"]),
@@ -52,7 +59,7 @@ def screen(requests: DataFrame) -> DataFrame:
 def decide(
     screened: DataFrame,
     feedback: DataFrame,
-    traces: DataFrame | None,
+    traces: TraceFacts | None,
     quotas: Quotas | None,
     policies: IdPolicies,
     scratch: Scratch,
@@ -84,10 +91,11 @@ def decide(
         newly_stored = accepted.where("NOT was_duplicate")
         checked = with_duplicate_issue(checked, policies.uniqueness_seconds, feedback, newly_stored)
 
-    receipts = link_at_ingest(accepted, traces, among=screened).withColumns(
+    receipts = link_at_ingest(accepted, traces).withColumns(
         {"status_code": F.lit(ACCEPTED), "details": _nothing(), "feedback_id": feedback_id("payload_hash")}
     )
     outcomes = receipts.unionByName(_rejected(screened, rejections), allowMissingColumns=True)
+    outcomes = outcomes.selectExpr("*", "int(NULL) AS run_no", "bigint(NULL) AS purge_id")
     if not policies.has_checks:
         return outcomes.withColumn("warnings", _nothing()).select(OUTCOMES.names)
     warned = checked.select("submission_id", policy_warnings(policies).alias("warnings")).where("size(warnings) > 0")
@@ -107,7 +115,7 @@ def quota_spent(screened: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The admissions that the requests got from each tier. Quota is not returned when a later gate rejects."""
     rejected = outcomes.where(F.col("status_code") != ACCEPTED)
     fates = rejected.select("submission_id", "error", refusing_tier().alias("refused_by"))
-    claims = quota_claims(screened, _screened_keys()).join(fates, "submission_id", "left")
+    claims = quota_claims(screened, _screened_keys(), "judged_at").join(fates, "submission_id", "left")
     got_past = "error IS NULL OR (tier != 'user' AND coalesce(refused_by, '') NOT IN ('ip', tier))"
     return claims.where(got_past).select(SPENT_QUOTA.names)
 
@@ -119,7 +127,7 @@ def _screened_keys() -> dict[str, Column]:
 def _check_ids(
     valid: DataFrame,
     feedback: DataFrame,
-    traces: DataFrame | None,
+    traces: TraceFacts | None,
     policies: IdPolicies,
     quota: QuotaCheck | None,
     scratch: Scratch,
@@ -135,7 +143,7 @@ def _check_ids(
     checked = lookup(checked, stored_payloads(valid, feedback), "payload_hash").withColumn("payload", payload)
     checked = scratch.keep(checked)
     contenders = checked.where(F.isnull(policy_rejection(policies)))
-    contenders = contenders.select(*ARRIVAL, "tracking_id", "pims", "user_id", "user_key", "payload")
+    contenders = contenders.select(*ARRIVAL, "judged_at", "tracking_id", "pims", "user_id", "user_key", "payload")
     stored = stored_under_uniqueness(contenders, feedback, policies.uniqueness_seconds, scratch, quota)
     return scratch.keep(with_duplicate_issue(checked, policies.uniqueness_seconds, feedback, stored))
 
@@ -146,12 +154,12 @@ def _rejected(screened: DataFrame, rejections: DataFrame) -> DataFrame:
         F.col("rejection"),
         F.when(~F.col("is_valid"), rejection("validation_failed", F.col("validation_errors"))),
     )
-    sent = F.coalesce("body", F.to_json(F.struct(*PAYLOAD)))
+    sent = F.col("body") if "body" in screened.columns else F.to_json(F.struct(*PAYLOAD))
     return (
         screened.join(rejections, "submission_id", "left")
         .where("rejection IS NOT NULL OR NOT is_valid")
         .withColumn("rejection", first_failure)
-        .select(*ARRIVAL, "correlation_id", "rejection.*", sent.alias("rejected_payload"))
+        .select(*_REQUEST, "rejection.*", sent.alias("rejected_payload"))
     )
 
 

@@ -1,17 +1,18 @@
 """Decisions that depend on earlier decisions. This module runs on the executors.
 
 A refused request spends no quota and blocks nobody, so no window function can tell which requests are admitted: they
-have to be taken in order. A gate holds the little state that this needs. Times are in microseconds.
+have to be taken in order. A gate holds the little state that this needs, and goes from one admission to the next by
+bisection, without looking at the refused requests between them. Times are in microseconds.
 """
 
 import sys
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
-from itertools import product
-from operator import itemgetter
+from collections.abc import Callable, Iterator
+from heapq import heappop, heappush
+from itertools import pairwise
 from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -20,128 +21,107 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
-NEVER, FOREVER = -(2**63), 2**63 - 1
+NEVER, FOREVER = -(2**62), 2**62
 
 # Stands for the hash of any payload that the feedback table already has.
 STORED_PAYLOAD = ""
 
 
 class Gate(Protocol):
-    """Judges the requests of one lane. A detail that is None stands for a value that the gate has not seen."""
+    """Judges the requests of one lane."""
 
-    window: int
-
-    def closed_until(self, *details) -> int:
-        """The last instant at which such a request would be turned away without leaving a mark."""
-
-    def admit(self, at: int, *details) -> bool:
-        """Take in a request that came later than that. False if it does not count after all."""
+    def judge(self, times: np.ndarray, *details: np.ndarray) -> np.ndarray:
+        """For each of the next requests, `NEVER` if it counts, and otherwise until when the gate was closed to it."""
 
 
 class SlidingWindow:
     """Admits at most `limit` requests in any closed span of `window`."""
 
     def __init__(self, limit: int, window: int) -> None:
-        self.window = window
-        self._latest: deque[int] = deque(maxlen=limit)
+        self._window = window
+        self._latest = deque([NEVER] * limit, maxlen=limit)
 
     def closed_until(self) -> int:
-        return self._latest[0] + self.window if len(self._latest) == self._latest.maxlen else NEVER
+        return self._latest[0] + self._window
 
-    def admit(self, at: int) -> bool:
+    def admit(self, at: int) -> None:
         self._latest.append(at)
-        return True
-
-
-class OncePerConversation:
-    """Stores a new payload unless its conversation had one stored within `window`, or the quota is spent."""
 
-    def __init__(self, window: int, new_quota: Callable[[], SlidingWindow] | None = None) -> None:
-        self.window = window
-        self._quota = new_quota() if new_quota else None
-        self._blocked_until: dict[str, int] = {}
-        self._stored = {STORED_PAYLOAD}
-
-    def closed_until(self, conversation: str | None, payload: str | None) -> int:
-        blocked_until = self._blocked_until.get(conversation, NEVER)
-        if self._quota:
-            return max(blocked_until, self._quota.closed_until())
-        return FOREVER if payload in self._stored else blocked_until
-
-    def admit(self, at: int, conversation: str | None, payload: str | None) -> bool:
-        if self._quota:
-            self._quota.admit(at)
-        if payload in self._stored:
-            return False
-        if payload is not None:
-            self._stored.add(payload)
-        if conversation is not None:
-            self._blocked_until[conversation] = at + self.window
-        return True
-
-
-def judge_requests(new_gate: Callable[[], Gate], details: Sequence[str], batches: Batches) -> Batches:
-    """Of requests sorted by lane and arrival, yield those that do not count, each with its `closed_until`."""
-    gate_of = _gate_per_lane(new_gate)
-    for batch in batches:
-        verdicts = [_offer(gate_of(lane), *request) for lane, *request in _rows(batch, "lane", "at", *details)]
-        judged = batch.select(["submission_id", "at"]).append_column("closed_until", pa.array(verdicts, pa.int64()))
-        yield judged.filter(judged["closed_until"].is_valid())
+    def judge(self, times: np.ndarray) -> np.ndarray:
+        """Each step finds `limit` admissions: the first requests after the previous `limit` have left the window."""
+        earlier = latest = np.array(self._latest)
+        turns, admitted, start = np.arange(len(latest)), np.zeros(len(times), bool), 0
+        while start < len(times):
+            first_possible = np.maximum(times.searchsorted(latest + self._window, side="right"), start)
+            places = np.maximum.accumulate(first_possible - turns) + turns
+            start, places = places[-1] + 1, places[places < len(times)]
+            admitted[places], latest = True, times[places]
+        admissions = np.concatenate((earlier, times[admitted]))
+        self._latest.extend(admissions[-len(turns) :].tolist())
+        return np.where(admitted, NEVER, admissions[admitted.cumsum()] + self._window)
 
 
-def judge_blocks(new_gate: Callable[[], Gate], details: Sequence[str], batches: Batches) -> Batches:
-    """Replace the `requests` of blocks, sorted by lane and time, by their verdicts.
+class OncePerConversation:
+    """Stores a new payload unless its conversation had one stored within `window`, or the quota is spent.
 
-    A block that comes with its requests gets one `for_each`. A block without gets one `for_all` if the gate is closed
-    throughout, and else none.
+    It holds a conversation for one window and a stored payload until its last copy has come, and then forgets them.
     """
-    gate_of = _gate_per_lane(new_gate)
-    for batch in batches:
-        for_all, for_each = [None] * len(batch), [None] * len(batch)
-        outlines = _rows(batch, "lane", "first_at", "last_at", "size", *details)
-        for place, ((lane, *outline), requests) in enumerate(zip(outlines, batch["requests"])):
-            gate = gate_of(lane)
-            if requests.is_valid:
-                opened = pa.RecordBatch.from_struct_array(requests.values)
-                for_each[place] = [_offer(gate, *request) for request in _rows(opened, "at", *details)]
-            else:
-                for_all[place] = _offer_outline(gate, *outline)
-        judged = batch.drop_columns("requests").append_column("for_all", pa.array(for_all, pa.int64()))
-        yield judged.append_column("for_each", pa.array(for_each, pa.list_(pa.int64())))
-
-
-def _gate_per_lane(new_gate: Callable[[], Gate]) -> Callable[[str], Gate]:
-    """Lanes come one after another, so only the current one's gate is held."""
-    return lru_cache(maxsize=1)(lambda _lane: new_gate())
 
+    DETAILS = ("arrived", "conversation", "payload", "last_copy")
 
-def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in names))
-
+    def __init__(self, window: int, new_quota: Callable[[], SlidingWindow] | None = None) -> None:
+        self._window = window
+        self._quota = new_quota() if new_quota else None
+        self.held_until: dict[str, int] = {STORED_PAYLOAD: FOREVER}
+        self._expiring: list[tuple[int, str]] = []
+
+    def judge(self, times, arrivals, conversations, payloads, last_copies) -> np.ndarray:
+        """The quota goes by `times`, uniqueness by `arrivals`. They differ for a request that was delivered late."""
+        verdicts, run_bounds, place = np.full(len(times), FOREVER), _run_bounds(conversations), 0
+        while place < len(times):
+            while self._expiring and self._expiring[0][0] < arrivals[place]:
+                del self.held_until[heappop(self._expiring)[1]]
+            if self._quota and times[place] <= self._quota.closed_until():
+                place = times.searchsorted(self._quota.closed_until(), side="right")
+            elif conversations[place] in self.held_until:
+                reopens = arrivals.searchsorted(self.held_until[conversations[place]], side="right")
+                place = min(reopens, run_bounds[run_bounds.searchsorted(place, side="right")])
+            else:
+                if self._quota:
+                    self._quota.admit(times[place])
+                if payloads[place] not in self.held_until:
+                    self._hold(conversations[place], arrivals[place] + self._window)
+                    self._hold(payloads[place], last_copies[place])
+                    verdicts[place] = NEVER
+                place += 1
+        return verdicts
 
-def _offer(gate: Gate, at: int, *details) -> int | None:
-    """None if the request counts, else until when the gate was closed."""
-    closed_until = gate.closed_until(*details)
-    return None if at > closed_until and gate.admit(at, *details) else closed_until
+    def _hold(self, name: str | None, until: int) -> None:
+        if name is not None:
+            self.held_until[name] = until
+            heappush(self._expiring, (until, name))
 
 
-def _offer_outline(gate: Gate, first_at: int, last_at: int, size: int, *values: Sequence) -> int | None:
-    """Until when the gate is closed to all `values` of the details, if that turns the whole block away.
+def judge_blocks(new_gate: Callable[[], Gate], batches: Batches) -> Batches:
+    """For blocks sorted by `lane` and `block`, with one list for each argument of the gate, a list of `closed_until`.
 
-    Otherwise the requests are taken to be evenly spaced. That is a guess, good enough to foresee where the gate opens
-    next, so that one pass finds many of the blocks that have to be opened.
+    That is null for a request that counts. Lanes come one after another, so only the current one's gate is held.
     """
-
-    def first_to_open() -> tuple[int, tuple]:
-        return min(((gate.closed_until(*details), details) for details in product(*values)), key=itemgetter(0))
-
-    closed_until, details = first_to_open()
-    if last_at <= closed_until:
-        return closed_until
-    gap = (last_at - first_at) // max(size - 1, 1)
-    for position in range(size):
-        gate.admit(min(max(first_at + position * gap, closed_until + 1 + gap), last_at), *details)
-        closed_until, details = first_to_open()
-        if last_at <= closed_until:
-            break
-    return None
+    lane = gate = None
+    for batch in batches:
+        lanes, lists = batch["lane"].to_numpy(zero_copy_only=False), batch.drop_columns(["lane", "block"]).columns
+        bounds = lists[0].offsets.to_numpy() - lists[0].offsets[0].as_py()
+        arguments = [values.flatten().to_numpy(zero_copy_only=False) for values in lists]
+        verdicts = np.empty(bounds[-1], np.int64)
+        for first, end in pairwise(_run_bounds(lanes)):
+            if lanes[first] != lane:
+                lane, gate = lanes[first], new_gate()
+            requests = slice(bounds[first], bounds[end])
+            verdicts[requests] = gate.judge(*(values[requests] for values in arguments))
+        closed_until = pa.ListArray.from_arrays(bounds, pa.array(verdicts, mask=verdicts == NEVER))
+        yield batch.select(["lane", "block"]).append_column("closed_until", closed_until)
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, and where the last one ends."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1], [True])))

@@ -21,8 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 def needed_by(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
     """The part of a table, grouped by the keys, that the rows ask for.
 
-    When the rows are few enough to broadcast, Spark moves this filter below the grouping. A micro-batch then costs
-    one narrow scan of the large table and no shuffle of it. With many rows the grouping comes first.
+    This is for micro-batches. When the rows are few enough to broadcast, Spark moves the filter below the grouping, and
+    the large table is scanned but not shuffled. Between two whole tables it would only be a second join.
     """
     return table.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 

@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from thumbtrace import schemas
 from thumbtrace.functions.text import is_given
-from thumbtrace.operators.joins import lookup, needed_by, with_presence
-from thumbtrace.operators.traces import request_time, tracking_candidates, tracking_id_in
+from thumbtrace.operators.joins import lookup, with_presence
+from thumbtrace.operators.traces import TraceFacts, tracking_candidates
 from thumbtrace.schemas import FEEDBACK_KEY, LINK, NO_MATCH
 
+# The most that `link_match_count` can hold.
+MAX_MATCH_COUNT = 2**31 - 1
+
 
 def tracking_link_mode(match_count: Column) -> Column:
     """Whether a tracking id points at a single trace, or the most recent of several had to be picked."""
@@ -29,31 +32,27 @@ def tracking_link(reconciled: bool = False) -> Column:
 
 def storable_count(match_count: Column) -> Column:
     """The count as the table's 32-bit column holds it. A default tracking id can have more traces than that."""
-    return F.least(match_count, F.lit(2**31 - 1)).cast("int")
+    return F.least(match_count, F.lit(MAX_MATCH_COUNT)).cast("int")
+
 
+def count_clamped() -> Column:
+    """The aggregate `clamped_counts`, for a job's record: how many links say "at least" and not "exactly" so many."""
+    return F.expr(f"count_if(link_match_count = {MAX_MATCH_COUNT}) AS clamped_counts")
 
-def with_trace_known(rows: DataFrame, traces: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """Add `trace_known`: whether the row's `trace_id` occurs in the traces and, if that is given, in `among`."""
-    known = needed_by(traces.select("trace_id").distinct(), rows if among is None else among, "trace_id")
-    return with_presence(rows, known, "trace_known")
 
+def with_trace_known(rows: DataFrame, traces: DataFrame) -> DataFrame:
+    """Add `trace_known`: whether the row's `trace_id` occurs in the traces."""
+    return with_presence(rows, traces.select("trace_id").distinct(), "trace_known")
 
-def link_at_ingest(submissions: DataFrame, traces: DataFrame | None, among: DataFrame | None = None) -> DataFrame:
-    """Add the four link columns to each submission, judging by the raw trace log.
 
-    At ingest only the tags are searched for the tracking id, and every row of the log counts. `among` may name rows
-    that include the submissions and are cheaper to compute; only the traces that they ask for are grouped.
-    """
+def link_at_ingest(submissions: DataFrame, traces: TraceFacts | None) -> DataFrame:
+    """Add the four link columns to each submission."""
     if traces is None:
         link = _no_link(F.lit(schemas.NO_TRACE_TABLE))
         return submissions.withColumn("link", link).select(*submissions.columns, "link.*")
 
-    asking = submissions if among is None else among
-    tagged = traces.select(
-        "trace_id", tracking_id_in(traces, "tags").alias("tracking_id"), request_time(traces).alias("request_time")
-    )
-    found = with_trace_known(submissions, traces.where("trace_id != ''"), among)
-    found = lookup(found, needed_by(tracking_candidates(tagged), asking, "tracking_id"), "tracking_id")
+    found = with_presence(submissions, traces.times.select("trace_id"), "trace_known")
+    found = lookup(found, traces.candidates, "tracking_id")
     link = (
         F.when(F.col("trace_known"), trace_link())
         .when(~is_given("tracking_id"), _no_link(F.lit(schemas.MISSING_TRACKING_ID)))
@@ -78,13 +77,11 @@ def links_by_tracking_id(waiting: DataFrame, index: DataFrame) -> DataFrame:
     return _as_changes(lookup(waiting, tracking_candidates(index), "tracking_id", how="inner"), tracking_link())
 
 
-def apply_links(feedback: DataFrame, links: DataFrame) -> DataFrame:
-    """The feedback with these links, at most one per row, set on it. A row that has a link keeps it."""
-    changes = links.select(*FEEDBACK_KEY, F.struct(*LINK).alias("new"))
+def linked_columns() -> list[str]:
+    """SQL for each column of feedback that was joined to its `new` link. A row that has a link keeps it."""
     takes_link = f"link_mode = '{NO_MATCH}' AND new IS NOT NULL"
-    return feedback.join(changes, list(FEEDBACK_KEY), "left").selectExpr(
-        *(f"if({takes_link}, new.{name}, {name}) AS {name}" if name in LINK else name for name in feedback.columns)
-    )
+    names = schemas.FEEDBACK.names
+    return [f"if({takes_link}, new.{name}, {name}) AS {name}" if name in LINK else name for name in names]
 
 
 def _reason(reason: str, reconciled: bool) -> Column:

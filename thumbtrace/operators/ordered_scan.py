@@ -1,119 +1,38 @@
 """Taking requests through a gate in arrival order, even when one sender floods it.
 
 A *lane* is a set of requests that can affect each other, such as one burst of one address. Lanes are independent, so
-they are judged in parallel. Spark does the sorting, spilling as needed, and Python holds one Arrow batch and one gate
-at a time.
+they are judged in parallel. Within a lane, all that can be done in parallel is: each second's requests are sorted and
+packed into one row, and get their verdicts by a join. The lane's own task only streams over packed arrays.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from thumbtrace.operators.gates import Gate, judge_blocks, judge_requests
-from thumbtrace.operators.hot_keys import find_hot_keys, hot_key_rows
-from thumbtrace.schemas import BIGINT, schema
-from thumbtrace.sources.scratch import Scratch
+from thumbtrace.functions.times import SECOND, period_start
+from thumbtrace.operators.gates import Gate, judge_blocks
+from thumbtrace.schemas import ARRIVAL
 
-_TURNED_AWAY = schema(submission_id=BIGINT, at=BIGINT, closed_until=BIGINT)
-_BLOCK_VERDICTS = schema(for_all=BIGINT, for_each=T.ArrayType(BIGINT))
 _BLOCK = ["lane", "block"]
+_VERDICTS = "lane string, block long, closed_until array<long>"
 
-# Where a window holds no more blocks than this, few could be skipped, so all are opened from the start.
-_FEW_BLOCKS = 8
-# An outline lists at most this many values of a detail.
-_FEW_VALUES = 32
-# Each further pass over a flood opens this many times as many blocks around those that it had to guess.
-_WIDENING = 8
 
-
-def turned_away(
-    requests: DataFrame,
-    new_gate: Callable[[], Gate],
-    scratch: Scratch,
-    details: Sequence[str] = (),
-    at_most: int | None = None,
-) -> DataFrame:
+def turned_away(requests: DataFrame, new_gate: Callable[[], Gate], details: Sequence[str] = ()) -> DataFrame:
     """The `submission_id`, `at` and `closed_until` of each request that its lane's gate does not count.
 
-    Requests have a `lane`, a time `at`, a `submission_id` and the `details` that the gate asks for. Knowing that there
-    are `at_most` so many requests may save the search for hot lanes.
-    """
-    requests = requests.select("lane", "at", "submission_id", *details)
-    few = at_most is not None and at_most <= hot_key_rows(requests.sparkSession)
-    hot = None if few else find_hot_keys(requests, ["lane"])
-    ordinary = requests if hot is None else requests.where(~hot)
-    in_order = ordinary.repartition("lane").sortWithinPartitions("lane", "at", "submission_id")
-    refused = in_order.mapInArrow(partial(judge_requests, new_gate, details), _TURNED_AWAY)
-    return refused if hot is None else refused.union(_judge_floods(requests.where(hot), new_gate, details, scratch))
-
-
-def _judge_floods(
-    requests: DataFrame, new_gate: Callable[[], Gate], details: Sequence[str], scratch: Scratch
-) -> DataFrame:
-    """Judge hot lanes exactly, without taking all their requests through one task.
-
-    A gate lets few requests pass per window, however many arrive, so a flood meets it closed nearly all the time. The
-    lane is cut into small blocks in parallel, and the gate is shown only the outline of each. A block that ends while
-    the gate is closed is turned away whole. For any other the gate has to guess, and that block is opened for the next
-    pass, along with its neighbours. The first pass that guesses nothing is exact. The judging task thus reads the
-    requests around the admissions, and the neighbourhoods widen fast enough to keep the number of passes logarithmic.
+    Requests have a `lane`, a time `at` that never falls in arrival order, and the `details` that the gate asks for.
     """
-    block_size = isqrt(hot_key_rows(requests.sparkSession)) + 1
-    blocks = scratch.keep(_in_blocks(requests, block_size, details))
-    outline = blocks.drop("requests").schema
-    judge = partial(judge_blocks, new_gate, details)
-    is_sparse = F.expr(f"size < {block_size} OR (last_at - first_at) * {_FEW_BLOCKS} > {new_gate().window}")
-    guessed = F.isnull("for_all") & F.isnull("for_each")
-
-    shown, reach = blocks.withColumn("requests", F.when(is_sparse, F.col("requests"))), 1
-    while True:
-        in_order = shown.repartition("lane").sortWithinPartitions(_BLOCK)
-        judged = in_order.mapInArrow(judge, T.StructType([*outline, *_BLOCK_VERDICTS]))
-        judged, measured = scratch.keep_measured(judged, guesses=F.count_if(guessed))
-        if not measured["guesses"]:
-            break
-        region = F.expr(f"block DIV {reach}")
-        to_open = judged.where(guessed).select("lane", F.explode(F.sequence(region - 1, region + 1)).alias("region"))
-        sealed = judged.where("for_each IS NULL").withColumn("region", region)
-        sealed = sealed.join(to_open, ["lane", "region"], "left_anti").select(outline.names)
-        shown = blocks.join(sealed, _BLOCK, "left_anti").unionByName(sealed, allowMissingColumns=True)
-        reach *= _WIDENING
-
+    in_order = F.sort_array(F.collect_list(F.struct("at", *ARRIVAL, *details)))
+    # The join would add this filter to one use of the blocks. With it on both, they share their shuffle.
+    placed = requests.withColumn("block", period_start(F.col("at"), SECOND)).where("block IS NOT NULL")
+    blocks = placed.groupBy(_BLOCK).agg(in_order.alias("requests"))
+    shown = blocks.selectExpr(*_BLOCK, *(f"requests.{name}" for name in ("at", *details)))
+    verdicts = shown.repartition("lane").sortWithinPartitions(_BLOCK).mapInArrow(partial(judge_blocks, new_gate), _VERDICTS)
     return (
-        blocks.join(judged.select(*_BLOCK, *_BLOCK_VERDICTS.names), _BLOCK)
-        .withColumn("closed_until", F.coalesce("for_each", F.array_repeat("for_all", F.size("requests"))))
+        blocks.join(verdicts.hint("merge"), _BLOCK)
         .select(F.inline(F.arrays_zip("requests", "closed_until")))
         .where("closed_until IS NOT NULL")
         .select("requests.submission_id", "requests.at", "closed_until")
     )
-
-
-def _in_blocks(requests: DataFrame, block_size: int, details: Sequence[str]) -> DataFrame:
-    """A row for every `block_size` consecutive `requests` of a lane, with their outline.
-
-    The outline is their first and last time, their number, and the values of each detail if those are few.
-    """
-    # A range sort spreads a single lane over the cluster, and the ids that it leaves rise along the lane.
-    in_order = requests.orderBy("lane", "at", "submission_id")
-    return (
-        in_order.withColumn("block", F.expr(f"monotonically_increasing_id() DIV {block_size}"))
-        .groupBy(_BLOCK)
-        .agg(
-            F.min("at").alias("first_at"),
-            F.max("at").alias("last_at"),
-            F.count("*").alias("size"),
-            *(_few_values(name).alias(name) for name in details),
-            F.sort_array(F.collect_list(F.struct("at", "submission_id", *details))).alias("requests"),
-        )
-    )
-
-
-def _few_values(name: str) -> Column:
-    """The distinct values of a detail, or just a null, which stands for any value, if there are many."""
-    values = F.collect_set(name)
-    are_all = (F.size(values) <= _FEW_VALUES) & (F.count(name) == F.count("*"))
-    return F.when(are_all, values).otherwise(F.array(F.lit(None)))

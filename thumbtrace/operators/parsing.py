@@ -39,9 +39,8 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
     """Add `parse_error` and the payload columns, which are all null after an error. Works on streams too.
 
     Parsing is strict on keys and lenient on values. The error is the first that applies of `malformed`,
-    `unknown_field`, `missing_field` and `wrong_type`. The `body` is kept only where there is an error.
+    `unknown_field`, `missing_field` and `wrong_type`.
     """
-    envelope = [name for name in requests.columns if name != "body"]
     # Most bodies are plain: they take the quick parser, and have no `keys` or `types` left to check.
     plain = F.col("is_plain")
     unpacked = {
@@ -57,8 +56,7 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
         .withColumns(_lenient_fields())
         .withColumn("parse_error", _parse_error())
         .selectExpr(
-            *envelope,
-            "if(parse_error IS NULL, NULL, body) AS body",
+            *requests.columns,
             "parse_error",
             *(f"if(parse_error IS NULL, {name}, NULL) AS {name}" for name in PAYLOAD),
         )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from thumbtrace.functions.outcomes import rejection
 from thumbtrace.functions.text import is_given, matches_at_start
 from thumbtrace.functions.times import SECOND, micros_between
-from thumbtrace.operators.joins import lookup, needed_by
-from thumbtrace.operators.traces import request_time
+from thumbtrace.operators.joins import lookup
+from thumbtrace.operators.traces import TraceFacts
 from thumbtrace.operators.uniqueness import with_last_collision
 from thumbtrace.schemas import NO_TRACE_TABLE
 from thumbtrace.settings import OFF, STRICT, WARN, IdPolicies
@@ -39,9 +39,8 @@ def with_format_issues(submissions: DataFrame, trace_pattern: str | None, tracki
     )
 
 
-def with_trace_age(submissions: DataFrame, traces: DataFrame, max_age_seconds: int | None) -> DataFrame:
+def with_trace_age(submissions: DataFrame, traces: TraceFacts, max_age_seconds: int | None) -> DataFrame:
     """Add the claimed trace's `trace_time`, its `age_seconds` on arrival, and an `age_issue` if there is a maximum."""
-    times = traces.groupBy("trace_id").agg(F.max(request_time(traces)).alias("trace_time"))
     age = micros_between("trace_time", "received_at")
     issue = F.lit(None).cast("string")
     if max_age_seconds:
@@ -50,11 +49,11 @@ def with_trace_age(submissions: DataFrame, traces: DataFrame, max_age_seconds: i
             .when(F.isnull("trace_time"), "trace_id_not_found")
             .when(age > max_age_seconds * SECOND, "trace_id_too_old")
         )
-    timed = lookup(submissions, needed_by(times, submissions, "trace_id"), "trace_id")
+    timed = lookup(submissions, traces.times, "trace_id")
     return timed.withColumns({"age_seconds": age / SECOND, "age_issue": issue})
 
 
-def with_id_issues(submissions: DataFrame, traces: DataFrame | None, policies: IdPolicies) -> DataFrame:
+def with_id_issues(submissions: DataFrame, traces: TraceFacts | None, policies: IdPolicies) -> DataFrame:
     """Add the arrays `trace_issues` and `tracking_issues` for the checks that do not depend on stored feedback.
 
     `uncheckable` is true if the trace's age is asked for and there is no trace log to tell it.

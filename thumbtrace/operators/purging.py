@@ -1,5 +1,6 @@
 """Which feedback a purge rule, or a whole queue of purge requests, applies to."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import and_
@@ -7,8 +8,10 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thumbtrace.functions.json_values import json_string
 from thumbtrace.functions.times import DAY, epoch_micros, period_start, time_before
-from thumbtrace.operators.joins import lookup, needed_by
+from thumbtrace.operators.joins import lookup
+from thumbtrace.operators.parsing import with_json
 from thumbtrace.schemas import FEEDBACK_KEY
 from thumbtrace.settings import PurgeRule
 
@@ -26,10 +29,14 @@ def matches_rule(rule: PurgeRule, now: datetime) -> Column:
     return reduce(and_, conditions)
 
 
-def with_sender(outcomes: DataFrame) -> DataFrame:
-    """Give outcomes the columns that a rule looks at, as far as their `rejected_payload` can be read."""
-    scope = {name: F.get_json_object("rejected_payload", f"$.{name}") for name in SCOPE}
-    return outcomes.withColumns({**scope, "ingested_at": F.col("received_at")})
+def rejected_senders(outcomes: DataFrame) -> DataFrame:
+    """For each outcome that a purge can reach: its `submission_id`, and the columns that a rule looks at.
+
+    Those are the strings under the top-level keys of its `rejected_payload`, and null if that is not well-formed JSON.
+    """
+    sent = with_json(outcomes.selectExpr("submission_id", "received_at", "rejected_payload"), "rejected_payload")
+    scope = (json_string(F.try_variant_get("json", f"$.{name}", "variant")).alias(name) for name in SCOPE)
+    return sent.select("submission_id", "received_at", F.col("received_at").alias("ingested_at"), *scope)
 
 
 def with_conditions(requests: DataFrame) -> DataFrame:
@@ -42,8 +49,8 @@ def with_conditions(requests: DataFrame) -> DataFrame:
     )
 
 
-def deletions(feedback: DataFrame, requests: DataFrame, now: datetime) -> DataFrame:
-    """The key of each feedback row that the queue deletes, with the `purge_id` of the first request to match it.
+def deletions(rows: DataFrame, requests: DataFrame, now: datetime, key: Sequence[str] = FEEDBACK_KEY) -> DataFrame:
+    """The key of each row that the queue deletes, with the `purge_id` of the first request to match it.
 
     The requests of a scope are reduced to disjoint age ranges, each with its first request. A row thus finds at most
     one match in each of its scopes, however many requests repeat or overlap.
@@ -59,9 +66,9 @@ def deletions(feedback: DataFrame, requests: DataFrame, now: datetime) -> DataFr
         .withColumn("next_age", F.lead("min_age").over(by_age))
     )
     return (
-        lookup(_in_every_scope(feedback, now), ranges, *SCOPE, how="inner")
+        lookup(_in_every_scope(rows, now, key), ranges, *SCOPE, how="inner")
         .where("age >= min_age AND (next_age IS NULL OR age < next_age)")
-        .groupBy(*FEEDBACK_KEY)
+        .groupBy(*key)
         .agg(F.expr("min(request).purge_id AS purge_id"))
     )
 
@@ -79,7 +86,7 @@ def preview(feedback: DataFrame, requests: DataFrame, now: datetime) -> DataFram
         .agg(F.expr("count(*) AS size"), F.expr("min(ingested_at) AS oldest"), F.expr("max(ingested_at) AS newest"))
     )
     matched = (
-        lookup(needed_by(per_day, conditions, *SCOPE), conditions, *SCOPE, how="inner")
+        lookup(per_day, conditions, *SCOPE, how="inner")
         .where("age >= min_age")
         .groupBy(*SCOPE, "min_age")
         .agg(F.expr("sum(size) AS size"), F.expr("min(oldest) AS oldest"), F.expr("max(newest) AS newest"))
@@ -93,13 +100,13 @@ def preview(feedback: DataFrame, requests: DataFrame, now: datetime) -> DataFram
     )
 
 
-def _in_every_scope(feedback: DataFrame, now: datetime) -> DataFrame:
+def _in_every_scope(rows: DataFrame, now: datetime, key: Sequence[str] = FEEDBACK_KEY) -> DataFrame:
     """Each row once for every scope that holds it, at most eight, so that requests can be matched by equality.
 
     `age` is the longest retention, in days, that would delete the row.
     """
     age = period_start(epoch_micros(now) - 1 - F.unix_micros("ingested_at"), DAY) / DAY
-    rows = feedback.select(*FEEDBACK_KEY, *SCOPE, age.cast("bigint").alias("age"))
+    rows = rows.select(*key, *SCOPE, age.cast("bigint").alias("age"))
     for name in SCOPE:
         rows = rows.withColumn(name, F.expr(f"explode(if({name} != '', array('', {name}), array('')))"))
     return rows

@@ -11,34 +11,40 @@ from thumbtrace.functions.times import SECOND, period_start
 from thumbtrace.operators.gates import SlidingWindow
 from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.ordered_scan import turned_away
-from thumbtrace.schemas import ARRIVAL, BIGINT, INT, STRING, TIMESTAMP
+from thumbtrace.schemas import ARRIVAL, BIGINT, INT, STRING
 from thumbtrace.sources.inputs import no_rows
 from thumbtrace.sources.scratch import Scratch
 
-# Admissions that an earlier run made and that may still count.
-SPENT_QUOTA = schemas.schema(tier=STRING, quota_key=STRING, received_at=TIMESTAMP)
 _REFUSALS = schemas.schema(submission_id=BIGINT, refused_by=STRING, retry_after=INT)
 
 
-def quota_claims(requests: DataFrame, keys: dict[str, Column]) -> DataFrame:
+def on_clock(requests: DataFrame, clock: int | None = None) -> DataFrame:
+    """Add `judged_at`: when the request arrived or, if earlier runs have got further than that, their clock.
+
+    Quotas go by this time. It never runs backwards, so a late delivery cannot spend a window that is already over.
+    """
+    return requests.withColumn("judged_at", F.greatest("received_at", F.timestamp_micros(F.lit(clock).cast("long"))))
+
+
+def quota_claims(requests: DataFrame, keys: dict[str, Column], *also: str) -> DataFrame:
     """One row for each request and tier in which it has a key: its arrival, the `tier` and the `quota_key`."""
-    keyed = requests.select(*ARRIVAL, *(key.alias(tier) for tier, key in keys.items()))
-    return keyed.unpivot(list(ARRIVAL), list(keys), "tier", "quota_key").where("quota_key IS NOT NULL")
+    keyed = requests.select(*ARRIVAL, *also, *(key.alias(tier) for tier, key in keys.items()))
+    return keyed.unpivot([*ARRIVAL, *also], list(keys), "tier", "quota_key").where("quota_key IS NOT NULL")
 
 
 def tier_limit(limits: dict[str, int]) -> Column:
     """The limit of a claim's tier."""
-    return F.coalesce(*(F.when(F.col("tier") == tier, limit) for tier, limit in limits.items()))
+    return _by_tier({tier: F.lit(limit) for tier, limit in limits.items()})
 
 
 class QuotaCheck:
-    """Takes requests through quota tiers, one after another, and gathers those that a tier refuses.
+    """Takes requests, which have a `judged_at`, through quota tiers in turn, and gathers those that a tier refuses.
 
     A tier admits a request if it admitted fewer than its limit for the same key in the window up to that moment, both
     ends included. A refused request spends nothing at that tier or at later ones.
 
-    Most requests never need to be taken in order, because their key is nowhere near its limit at the time. The others
-    are `contested`, and each burst of a key is a lane of its own.
+    Most requests never need to be taken in order, because even all requests of their window stay within the limit. The
+    others are `contested`, and each burst of a key is a lane of its own.
     """
 
     def __init__(
@@ -52,29 +58,30 @@ class QuotaCheck:
     ) -> None:
         if min([window_seconds, *limits.values()]) < 1:
             raise ValueError("a quota needs a window and a limit of at least 1")
-        self._requests, self._keys, self._spent = requests, keys, spent
-        self._limits, self._window, self._scratch = limits, window_seconds * SECOND, scratch
-        sizes = {tier: F.sum(F.when(F.col("tier") == tier, F.col("at_most"))) for tier in keys}
-        self._bursts, self._sizes = scratch.keep_measured(_bursts(self._claims(*keys), limits, self._window), **sizes)
+        self._requests, self._keys, self._spent, self._scratch = requests, keys, spent, scratch
+        self._limits, self.window = {tier: limits[tier] for tier in keys}, window_seconds * SECOND
+        bursts = _bursts(self._claims(*keys), self._limits, self.window)
+        self._bursts, measured = scratch.keep_measured(bursts, tiers=F.collect_set("tier"))
+        self._crowded_tiers = measured["tiers"]
         self.refusals = no_rows(requests.sparkSession, _REFUSALS)
 
     def contested(self, tier: str) -> DataFrame:
         """Every claim that this tier could refuse, or that could make it refuse another, with its `lane`."""
-        bursts = self._bursts.where(F.col("tier") == tier).select("quota_key", "period", "lane")
-        return lookup(self._claims(tier), bursts, "quota_key", "period", how="inner")
+        bursts = self._bursts.where(F.col("tier") == tier).drop("tier")
+        claims = lookup(self._claims(tier), bursts, "sender", "period", how="inner")
+        return claims.withColumn("lane", F.concat_ws(" ", "burst", "quota_key"))
 
     def gate(self, tier: str) -> Callable[[], SlidingWindow]:
         """Makes this tier's gate for one key."""
-        return partial(SlidingWindow, self._limits[tier], self._window)
+        return partial(SlidingWindow, self._limits[tier], self.window)
 
     def apply(self, tier: str, rejected: DataFrame | None = None) -> None:
         """Add this tier's `refusals`. It sees no request that an earlier tier refused or that is in `rejected`."""
-        if not self._sizes[tier]:
+        if tier not in self._crowded_tiers:
             return
         gone = self.refusals.select("submission_id")
         gone = gone if rejected is None else gone.union(rejected.select("submission_id"))
-        arriving = self.contested(tier).join(gone, "submission_id", "left_anti")
-        refused = turned_away(arriving, self.gate(tier), self._scratch, at_most=self._sizes[tier])
+        refused = turned_away(self.contested(tier).join(gone, "submission_id", "left_anti"), self.gate(tier))
         refused = refused.where("submission_id IS NOT NULL").select(
             "submission_id",
             F.lit(tier).alias("refused_by"),
@@ -83,13 +90,16 @@ class QuotaCheck:
         self.refusals = self.refusals.union(self._scratch.keep(refused))
 
     def _claims(self, *tiers: str) -> DataFrame:
-        """The claims on these tiers with their time `at`, and the `period` of one window's length that it falls in."""
-        claims = quota_claims(self._requests, {tier: self._keys[tier] for tier in tiers})
+        """The claims on these tiers with their time `at`, and the `period` of one window's length that it falls in.
+
+        `sender` is a short hash of the key. Two keys that share one look busier than they are, which changes no verdict.
+        """
+        claims = quota_claims(self._requests, {tier: self._keys[tier] for tier in tiers}, "judged_at")
         if self._spent is not None:
-            # Earlier admissions are simply offered again. They have no id, so they go first at the same instant.
+            # Earlier admissions are simply offered again. They have no arrival, so they go first at the same instant.
             claims = claims.unionByName(self._spent.where(F.col("tier").isin(*tiers)), allowMissingColumns=True)
-        at = F.unix_micros("received_at")
-        return claims.withColumns({"at": at, "period": period_start(at, self._window)})
+        at = F.unix_micros("judged_at")
+        return claims.withColumns({"at": at, "period": period_start(at, self.window), "sender": F.xxhash64("quota_key")})
 
 
 def rate_limit(
@@ -99,34 +109,37 @@ def rate_limit(
     window_seconds: int,
     scratch: Scratch,
     spent: DataFrame | None = None,
+    clock: int | None = None,
 ) -> DataFrame:
-    """Apply the tiers of `keys` in turn. Adds `refused_by`, null if admitted, and `retry_after` in seconds or 0."""
+    """Apply the tiers of `keys` in turn. Adds `judged_at`, `refused_by`, null if admitted, and `retry_after` or 0."""
+    requests = on_clock(requests, clock)
     check = QuotaCheck(requests, keys, limits, window_seconds, scratch, spent)
     for tier in keys:
         check.apply(tier)
     return requests.join(check.refusals, "submission_id", "left").fillna({"retry_after": 0})
 
 
-def still_counting(admissions: DataFrame, handled: DataFrame, window_seconds: int) -> DataFrame:
-    """The admissions that can still count against a request that arrives after the `handled` ones."""
-    latest = F.coalesce(handled.select(F.max(F.unix_micros("received_at"))).scalar(), F.unix_micros("received_at"))
-    return admissions.where(F.unix_micros("received_at") >= latest - window_seconds * SECOND)
+def _by_tier(values: dict[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("tier") == tier, value) for tier, value in values.items()))
 
 
 def _bursts(claims: DataFrame, limits: dict[str, int], window: int) -> DataFrame:
-    """The periods in which a key may reach its limit, with a `lane` for each burst and `at_most` so many claims.
+    """The periods in which a sender's requests have to be taken in order, each with the start of its `burst`.
 
-    A request's window lies within its own period and the one before. It can thus be refused only if one of the two is
-    busy, with more than half the limit. A burst is a run of busy periods and their neighbours. Its first period is
-    admitted whole, whatever came earlier, so the bursts of a hot key can be judged in different tasks.
+    A request's window lies within its own period and the one before, so the requests in it are counted there, exactly.
+    A period is crowded if that count ever exceeds the limit. A burst is a run of crowded periods and the one before
+    them. That one is admitted whole, whatever came earlier, so the bursts of a hot key are independent.
     """
-    busy = claims.groupBy("tier", "quota_key", "period").count().where(F.col("count") * 2 > tier_limit(limits))
-    timeline = Window.partitionBy("tier", "quota_key").orderBy("period")
-    continues = F.col("period") - F.lag("period").over(timeline) <= 2 * window
+    seen = claims.selectExpr("tier", "sender", "at", f"explode(array(period, period + {window})) AS period")
+    in_order = Window.partitionBy("tier", "sender", "period").orderBy("at")
+    limit_requests_ago = _by_tier({tier: F.lag("at", limit).over(in_order) for tier, limit in limits.items()})
+    too_many = seen.withColumn("span", F.col("at") - limit_requests_ago).where(f"at >= period AND span <= {window}")
+    timeline = Window.partitionBy("tier", "sender").orderBy("period")
+    continues = F.col("period") - F.lag("period").over(timeline) == window
     return (
-        busy.withColumn("opens", F.when(continues, None).otherwise(F.col("period")))
-        .withColumn("lane", F.concat_ws(" ", F.max("opens").over(timeline), "quota_key"))
-        .withColumn("period", F.expr(f"explode(array(period - {window}, period, period + {window}))"))
-        .groupBy("tier", "quota_key", "period", "lane")
-        .agg(F.max("count").alias("at_most"))
+        too_many.select("tier", "sender", "period")
+        .distinct()
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("period")))
+        .withColumn("burst", F.max("opens").over(timeline))
+        .selectExpr("tier", "sender", "burst", f"explode(array_compact(array(opens - {window}, period))) AS period")
     )

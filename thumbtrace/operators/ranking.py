@@ -1,34 +1,29 @@
-"""Exact places in an order, for groups too large to sort in one task."""
+"""Exact places in an order, for rows too many to sort in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.times import HOUR, period_start
-from thumbtrace.operators.hot_keys import hot_key_rows
 from thumbtrace.sources.scratch import Scratch
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Add `place`: each row's number from 1 among the rows of its key, which is not null.
+def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch, **counted: Column) -> DataFrame:
+    """Add `place`, each row's number from 1 within its key, and for each `counted` condition the rows so far that meet it.
 
-    A range sort spreads even a single key evenly over the cluster. Each task numbers its own rows, and the sizes of
-    the earlier parts are added afterwards. The sorted rows are kept, because another sort could cut elsewhere.
+    The rows are dealt out in ranges, which spreads even a single key evenly. Each task counts within its own range, and
+    the totals of the earlier ones are added. The ranges are kept, because dealing them out again could cut elsewhere.
+    Keys are not null.
     """
-    position = {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    ordered = scratch.keep(rows.orderBy(*keys, *order).withColumns(position))
-    rows_so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_part"))
-    shifts = (
-        ordered.groupBy(*keys, "_part")
-        .agg(F.count("*").alias("_size"), F.max("_row").alias("_last_row"))
-        .select(*keys, "_part", (rows_so_far - F.col("_last_row")).alias("_shift"))
-    )
-    return (
-        ordered.join(shifts, [*keys, "_part"])
-        .withColumn("place", F.expr("_row + _shift"))
-        .drop("_part", "_row", "_shift")
-    )
+    counted, part = {"place": F.lit(True), **counted}, [*keys, "_range"]
+    ranges = scratch.keep(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    totals = ranges.groupBy(part).agg(*(F.count_if(holds).alias(name) for name, holds in counted.items()))
+    earlier_ranges = Window.partitionBy(*keys).orderBy("_range")
+    ahead = totals.withColumns({name: F.sum(name).over(earlier_ranges) - F.col(name) for name in counted})
+    so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = {name: F.col(name) + F.count_if(holds).over(so_far) for name, holds in counted.items()}
+    return ranges.join(ahead, part).withColumns(counts).drop("_range")
 
 
 def among_earliest(
@@ -37,27 +32,16 @@ def among_earliest(
     """A condition that, of these rows, holds for the first `count` by time and id.
 
     Counts per hour show in which hour the limit falls, and only that hour is sorted. Unlike a sort with a limit, this
-    leaves the chosen rows where they are. Knowing that there are `at_most` so many rows may save either step.
+    leaves the chosen rows where they are. If there are `at_most` so many rows that all fit, nothing needs counting.
     """
     if count == 0 or (at_most is not None and at_most <= count):
         return F.lit(count > 0)
     at = F.unix_micros(time)
     marks = rows.select(period_start(at, HOUR).alias("hour"), at.alias("at"), F.col(unique_id).alias("id"))
-    first_out = _mark_at(marks, count + 1, at_most, scratch)
-    if first_out is None:
-        return F.lit(True)
-    return (at < first_out.at) | ((at == first_out.at) & (F.col(unique_id) < first_out.id))
-
-
-def _mark_at(marks: DataFrame, place: int, at_most: int | None, scratch: Scratch) -> Row | None:
-    one_task = hot_key_rows(marks.sparkSession)
-    if at_most is not None and at_most <= one_task:
-        return marks.orderBy("at", "id").offset(place - 1).first()
     for hour, size in sorted(marks.groupBy("hour").count().collect()):
-        if size >= place:
-            in_hour = marks.where(F.col("hour") == hour)
-            if size <= one_task:
-                return _mark_at(in_hour, place, size, scratch)
-            return numbered(in_hour, ["hour"], ["at", "id"], scratch).where(F.col("place") == place).first()
-        place -= size
-    return None
+        if size > count:
+            in_hour = numbered(marks.where(F.col("hour") == hour), ["hour"], ["at", "id"], scratch)
+            first_out = in_hour.where(F.col("place") == count + 1).first()
+            return (at < first_out.at) | ((at == first_out.at) & (F.col(unique_id) < first_out.id))
+        count -= size
+    return F.lit(True)

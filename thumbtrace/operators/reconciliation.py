@@ -5,15 +5,15 @@ and no later pass changes it.
 """
 
 from datetime import datetime
-from itertools import count
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.times import HOUR, time_before
-from thumbtrace.operators.joins import lookup, needed_by
+from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.linking import trace_link, tracking_link, with_trace_known
-from thumbtrace.operators.ranking import among_earliest
+from thumbtrace.operators.ranking import among_earliest, numbered
 from thumbtrace.operators.traces import tracking_candidates
 from thumbtrace.schemas import FEEDBACK_KEY, LINK, schema
 from thumbtrace.sources.scratch import Scratch
@@ -22,9 +22,14 @@ from thumbtrace.sources.scratch import Scratch
 JOIN_KEYS = ("trace_id", "tracking_id")
 
 
+def lookback_start(lookback_hours: int | None, now: datetime) -> Column | None:
+    """The time so many hours before `now`, or None if there is no bound."""
+    return None if lookback_hours is None else time_before(now, lookback_hours * HOUR)
+
+
 def is_recent(lookback_hours: int | None, now: datetime) -> Column:
     """Whether a row was ingested no earlier than so many hours before `now`."""
-    return F.lit(True) if lookback_hours is None else F.col("ingested_at") >= time_before(now, lookback_hours * HOUR)
+    return F.lit(True) if lookback_hours is None else F.col("ingested_at") >= lookback_start(lookback_hours, now)
 
 
 def without_links(waiting: DataFrame) -> DataFrame:
@@ -82,20 +87,54 @@ def backlog_queues(recent: DataFrame, max_rows: int, scratch: Scratch) -> DataFr
 def sweep_repeatedly(waiting: DataFrame, index: DataFrame, max_rows: int | None, scratch: Scratch) -> DataFrame:
     """Sweep with a fixed cap until a sweep links nothing. Gives each waiting row `sweep_no`, `starved` and `link`.
 
-    A row starves if the index could link it, but rows that it cannot link fill the cap first. The index does not
-    change between sweeps, so it is consulted once, and each sweep only finds out how far its passes reach.
+    A row starves if the index could link it, but rows that it cannot link fill the cap first. Each pass has linked all
+    that it can up to some place in the backlog, so the sweeps are just two places that advance. The backlog is looked
+    up and numbered once, and a sweep reads only the running counts between a pass's old place and its new one.
     """
-    candidates = needed_by(tracking_candidates(index), waiting, "tracking_id")
-    rows = lookup(with_trace_known(without_links(waiting), index), candidates, "tracking_id")
-    rows, unlinked = scratch.keep_counted(rows.withColumn("sweep_no", F.lit(None).cast("int")))
-
-    for sweep_no in count(1):
-        for key in JOIN_KEYS:
-            rows = reconcile(rows, key, taken_up(rows, key, F.lit(True), max_rows, scratch, unlinked))
-        rows = rows.withColumn("sweep_no", F.expr(f"if(link IS NULL, NULL, coalesce(sweep_no, {sweep_no}))"))
-        rows, measured = scratch.keep_measured(rows, linked=F.count_if(F.col("sweep_no") == sweep_no))
-        unlinked -= measured["linked"]
-        if not measured["linked"]:
-            break
+    matches = {"trace_id": F.col("trace_known"), "tracking_id": F.isnotnull("match_count")}
+    counted = {"matched_twice": matches["trace_id"] & matches["tracking_id"]}
+    for key, other in permutations(JOIN_KEYS):
+        queued = F.isnotnull(key)
+        counted |= {f"{key}_queued": queued, f"{key}_matched": matches[key], f"{key}_relieved": queued & matches[other]}
+    rows = scratch.keep(lookup(with_trace_known(waiting, index), tracking_candidates(index), "tracking_id"))
+    rows = scratch.keep(numbered(rows, [], FEEDBACK_KEY, scratch, **counted))
+
+    counts = rows.select("place", *counted)
+    reach = dict.fromkeys(JOIN_KEYS, dict.fromkeys(counts.columns, 0))
+    places, linked = {key: [] for key in JOIN_KEYS}, None
+    while linked != (linked := _linked_within(reach)):
+        for key, other in permutations(JOIN_KEYS):
+            reach[key] = _advanced(counts, key, reach[key], reach[other], max_rows)
+            places[key].append(reach[key]["place"])
+
+    sweeps = {key: F.when(matches[key], _first_sweep_to_reach(places[key])) for key in JOIN_KEYS}
+    rows = without_links(rows).withColumn("sweep_no", F.least(*sweeps.values()))
+    for key in JOIN_KEYS:
+        rows = reconcile(rows, key, sweeps[key] == F.col("sweep_no"))
     starved = "link IS NULL AND (trace_known OR match_count IS NOT NULL) AS starved"
     return rows.selectExpr(*FEEDBACK_KEY, "sweep_no", starved, "link")
+
+
+def _linked_within(reach: dict[str, dict[str, int]]) -> int:
+    twice = min(counts["matched_twice"] for counts in reach.values())
+    return sum(counts[f"{key}_matched"] for key, counts in reach.items()) - twice
+
+
+def _advanced(counts: DataFrame, key: str, own: dict, other: dict, max_rows: int | None) -> dict[str, int]:
+    """The running counts at the last place up to which no more than `max_rows` rows are still queued for this pass."""
+    further = counts.where(F.col("place") > own["place"])
+    if max_rows is not None:
+        room = max_rows + own[f"{key}_matched"] - min(own["matched_twice"], other["matched_twice"])
+        queued = F.col(f"{key}_queued")
+        further = further.where((queued <= room + other[f"{key}_relieved"]) & (queued <= room + F.col(f"{key}_relieved")))
+    last = further.orderBy(F.desc("place")).first()
+    return last.asDict() if last else own
+
+
+def _first_sweep_to_reach(places: list[int], earlier_sweeps: int = 0) -> Column:
+    """By bisection, the number of the first of these rising places that the row's is not beyond, else null."""
+    if len(places) == 1:
+        return F.when(F.col("place") <= places[0], earlier_sweeps + 1)
+    half = len(places) // 2
+    early = F.when(F.col("place") <= places[half - 1], _first_sweep_to_reach(places[:half], earlier_sweeps))
+    return early.otherwise(_first_sweep_to_reach(places[half:], earlier_sweeps + half))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.times import MINUTE, period_start
-from thumbtrace.operators.hot_keys import find_hot_keys
 from thumbtrace.operators.joins import lookup
 
 # An aggregate that can be applied to its own results, such as `sum`, `min` or `max`.
@@ -20,16 +19,9 @@ Combine = Callable[[str], Column]
 def running(events: DataFrame, keys: Sequence[str], **combine: Combine) -> DataFrame:
     """Replace each named column by its aggregate over the key's events up to this one's time, ties included.
 
-    Events have their time in microseconds in the column `at`; keys and times are not null. Ordinary keys take a plain
-    window. Hot keys are worked out by `running_per_instant`, and their rows look the result up.
+    Events have their time in microseconds in the column `at`; keys and times are not null.
     """
-    so_far = _over(Window.partitionBy(*keys).orderBy("at"), combine)
-    hot = find_hot_keys(events, keys)
-    if hot is None:
-        return events.withColumns(so_far)
-    crowd = events.where(hot)
-    spread = lookup(crowd.drop(*combine), running_per_instant(crowd, keys, **combine), *keys, "at", how="inner")
-    return events.where(~hot).withColumns(so_far).unionByName(spread)
+    return lookup(events.drop(*combine), running_per_instant(events, keys, **combine), *keys, "at", how="inner")
 
 
 def running_per_instant(

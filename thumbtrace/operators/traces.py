@@ -1,12 +1,14 @@
 """From the trace log, in whichever layout, to what linking needs of it."""
 
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thumbtrace.functions.times import parse_iso_time
+from thumbtrace.operators.joins import needed_by
 from thumbtrace.operators.reduction import greatest_per_key
 from thumbtrace.schemas import TRACE_INDEX
 
@@ -34,9 +36,19 @@ def request_time(traces: DataFrame) -> Column:
     return parse_iso_time(stored.cast("string"))
 
 
+def tagged_id(kind: str) -> Column:
+    """The value of this id column with its name in front, so that one join can serve several kinds of id."""
+    return F.concat(F.lit(f"{kind}:"), kind)
+
+
 def normalize(traces: DataFrame, *also: str) -> DataFrame:
     """The index's three columns, and any others named, for each row that has a trace id. Repeats stay."""
-    return traces.where("trace_id IS NOT NULL").select(
+    return index_columns(traces.where("trace_id IS NOT NULL"), *also)
+
+
+def index_columns(traces: DataFrame, *also: Column | str) -> DataFrame:
+    """The index's three columns, and any others, for every row."""
+    return traces.select(
         "trace_id",
         resolved_tracking_id(traces).alias("tracking_id"),
         request_time(traces).alias("request_time"),
@@ -75,6 +87,26 @@ def tracking_candidates(traces: DataFrame) -> DataFrame:
     )
 
 
+class TraceFacts(NamedTuple):
+    """All that ingest asks of the trace log: each `trace_id` with its `trace_time`, and the tracking candidates."""
+
+    times: DataFrame
+    candidates: DataFrame
+
+    @classmethod
+    def of(cls, traces: DataFrame) -> Self:
+        """At ingest only the tags are searched for the tracking id, and every row of the log counts."""
+        tagged = traces.select(
+            "trace_id", tracking_id_in(traces, "tags").alias("tracking_id"), request_time(traces).alias("request_time")
+        )
+        times = tagged.where("trace_id != ''").groupBy("trace_id").agg(F.max("request_time").alias("trace_time"))
+        return cls(times, tracking_candidates(tagged))
+
+    def asked_by(self, requests: DataFrame) -> Self:
+        """The part that a batch of requests needs."""
+        return TraceFacts(needed_by(self.times, requests, "trace_id"), needed_by(self.candidates, requests, "tracking_id"))
+
+
 def model_calls(traces: DataFrame) -> DataFrame:
     """One row per trace id: what its last logged row says about the call."""
     facts = ["logged_at", "request_time", "trace_state", "execution_duration_ms", "model", "prompt_version"]

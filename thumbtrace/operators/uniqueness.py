@@ -6,20 +6,18 @@ user only with that user's own.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.text import is_given
-from thumbtrace.functions.times import SECOND
-from thumbtrace.operators.gates import OncePerConversation
+from thumbtrace.functions.times import SECOND, period_start
+from thumbtrace.operators.gates import NEVER, STORED_PAYLOAD, OncePerConversation
 from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.ordered_scan import turned_away
 from thumbtrace.operators.quotas import QuotaCheck
 from thumbtrace.operators.timeline import running
 from thumbtrace.sources.scratch import Scratch
 
-_GATE_DETAILS = ("conversation", "payload")
-
 
 def with_last_collision(
     submissions: DataFrame,
@@ -64,31 +62,34 @@ def stored_under_uniqueness(
 ) -> DataFrame:
     """The submissions that get stored when a collision rejects. Only they block later ones.
 
-    `payload` is each submission's hash, `STORED_PAYLOAD` if the table has it, or null if copies do not matter. With a
-    `quota`, submissions also have a `user_key`, and are stored only if its user tier admits them.
+    Submissions have a `judged_at`, and as `payload` their hash, `STORED_PAYLOAD` if the table has it, or null if copies
+    do not matter. With a `quota`, they also have a `user_key`, and are stored only if its user tier admits them.
 
     Anonymous rows never block identified ones, so the identified are settled first.
     """
     window = window_seconds * SECOND
+    copies = submissions.where(F.col("payload") != STORED_PAYLOAD).groupBy("payload")
+    copies = copies.agg(F.max(F.unix_micros("received_at")).alias("last_copy"), F.count("*").alias("copies"))
     free = with_last_collision(submissions, window_seconds, feedback).where("last_collision_at IS NULL")
-    conversation = F.to_json(F.array("tracking_id", "pims", F.coalesce("user_id", F.lit(""))))
-    free, count = scratch.keep_counted(free.select(*submissions.columns, conversation.alias("conversation")))
+    conversation = F.to_json(F.array("tracking_id", "pims", F.coalesce("user_id", F.lit("")))).alias("conversation")
+    free = lookup(free, copies.where("copies > 1"), "payload").select(*submissions.columns, "last_copy", conversation)
+    free = scratch.keep(free).withColumn("owner", F.col("conversation"))
 
-    def passing(rows: DataFrame, in_lanes: DataFrame, *gate_settings) -> DataFrame:
-        new_gate = partial(OncePerConversation, *gate_settings)
-        timed = in_lanes.withColumn("at", F.unix_micros("received_at"))
-        refused = turned_away(timed, new_gate, scratch, _GATE_DETAILS, at_most=count)
-        return rows.join(scratch.keep(refused.select("submission_id")), "submission_id", "left_anti")
+    def passing(rows: DataFrame, rivals: DataFrame, *gate_settings) -> DataFrame:
+        refused = turned_away(rivals, partial(OncePerConversation, *gate_settings), OncePerConversation.DETAILS)
+        new = rows.where(~F.col("payload").eqNullSafe(STORED_PAYLOAD))
+        return new.join(scratch.keep(refused.select("submission_id")), "submission_id", "left_anti")
 
     identified = free.where(is_given("user_id"))
     if quota is None:
-        identified = passing(identified, identified.withColumn("lane", F.col("conversation")), window)
+        identified = passing(identified, _rivals(identified, window), window)
     else:
-        identified = passing(identified, _lanes_under_quota(identified, quota), window, quota.gate("user"))
+        owned = scratch.keep(_owned_under_quota(identified, quota))
+        identified = passing(identified, _rivals(owned, max(window, quota.window)), window, quota.gate("user"))
 
     anonymous = with_last_collision(free.where(~is_given("user_id")), window_seconds, newly_stored=identified)
     anonymous = scratch.keep(anonymous.where("last_collision_at IS NULL").drop("last_collision_at"))
-    anonymous = passing(anonymous, anonymous.withColumn("lane", F.col("conversation")), window)
+    anonymous = passing(anonymous, _rivals(anonymous, window), window)
     return identified.unionByName(anonymous).select(submissions.columns)
 
 
@@ -98,19 +99,38 @@ def _add_marks(events: DataFrame, stored: DataFrame, *columns: str) -> DataFrame
     return events.unionByName(stored.selectExpr("tracking_id", "pims", audiences, *columns), allowMissingColumns=True)
 
 
-def _lanes_under_quota(identified: DataFrame, quota: QuotaCheck) -> DataFrame:
-    """Give each conversation its own lane, except those that compete for one user's quota.
+def _rivals(rows: DataFrame, span: int) -> DataFrame:
+    """The submissions that can affect another of the same `owner`, each with its `lane` and the gate's details.
+
+    A lane ends where the owner is quiet for more than `span` and no copy of its payloads is still to come. Most lanes
+    hold a single submission, which nothing can block; those are left out here.
+    """
+    timed = rows.withColumns({"at": F.unix_micros("judged_at"), "arrived": F.unix_micros("received_at")})
+    timed = timed.withColumns({name: F.coalesce(name, F.lit(NEVER)) for name in ("arrived", "last_copy")})
+    timed = timed.withColumn("period", period_start(F.col("at"), span))
+    timeline = Window.partitionBy("owner").orderBy("period")
+    reached = F.max("reach").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    lanes = (
+        timed.groupBy("owner", "period")
+        .agg(F.count("*").alias("size"), F.max(F.greatest("at", "last_copy")).alias("reach"))
+        .withColumn("opens", F.when(F.col("period") - reached <= span, None).otherwise(F.col("period")))
+        .withColumn("start", F.max("opens").over(timeline))
+        .withColumn("size", F.sum("size").over(Window.partitionBy("owner", "start")))
+        .where("size > 1")
+        .select("owner", "period", F.concat_ws(" ", "start", "owner").alias("lane"))
+    )
+    return lookup(timed, lanes, "owner", "period", how="inner")
+
+
+def _owned_under_quota(identified: DataFrame, quota: QuotaCheck) -> DataFrame:
+    """Make the user the `owner` of those conversations that compete for one user's quota.
 
     A submission that collides spends no quota, and one that the quota refuses blocks nobody, so these two decisions
-    cannot be made apart. Admissions of earlier runs, which have no id, join their user's lane.
+    cannot be made apart. Admissions of earlier runs, which have no id, are added to their user's submissions.
     """
     contested = quota.contested("user")
     competing = identified.join(contested, "submission_id", "left_semi").groupBy("conversation")
-    shared_lanes = competing.agg(F.min("user_key").alias("shared_lane"))
-    in_lanes = lookup(identified, shared_lanes, "conversation").withColumn(
-        "lane", F.coalesce("shared_lane", "conversation")
-    )
-    earlier = contested.where("submission_id IS NULL").selectExpr(
-        "quota_key AS lane", "timestamp_micros(at) AS received_at"
-    )
-    return in_lanes.unionByName(earlier, allowMissingColumns=True)
+    owned = lookup(identified, competing.agg(F.min("user_key").alias("competing_user")), "conversation")
+    earlier = contested.where("submission_id IS NULL").selectExpr("quota_key AS owner", "judged_at")
+    owned = owned.withColumn("owner", F.coalesce("competing_user", "owner"))
+    return owned.unionByName(earlier, allowMissingColumns=True)

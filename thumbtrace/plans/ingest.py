@@ -1,18 +1,23 @@
 """The submit job: answer each request, and store each new payload once, linked to its trace."""
 
 from dataclasses import dataclass
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from thumbtrace import schemas
-from thumbtrace.functions.outcomes import ACCEPTED
-from thumbtrace.operators.admission import decide, new_feedback, screen
+from thumbtrace.operators.admission import decide, new_feedback, quota_spent, screen, without_tokens
+from thumbtrace.operators.linking import count_clamped
 from thumbtrace.operators.policies import require_valid_pattern
+from thumbtrace.operators.quotas import on_clock
+from thumbtrace.operators.traces import TraceFacts
+from thumbtrace.schemas import OUTCOMES, SPENT_QUOTA
 from thumbtrace.settings import IdPolicies, Quotas
-from thumbtrace.sources.inputs import read_input
+from thumbtrace.sources.inputs import no_rows, read_traces, spread
+from thumbtrace.sources.journal import Journal
+from thumbtrace.sources.ledger import QuotaLedger
 from thumbtrace.sources.scratch import Scratch
-from thumbtrace.sources.tables import FeedbackTable, Table
+from thumbtrace.sources.tables import FeedbackTable, OutcomeTable
 
 
 @dataclass(frozen=True)
@@ -28,6 +33,7 @@ class Ingest:
     traces: str | None = None
     quotas: Quotas | None = Quotas()
     policies: IdPolicies = IdPolicies()
+    journal: str | None = None
 
     def __post_init__(self) -> None:
         self.feedback_table.require()
@@ -40,28 +46,75 @@ class Ingest:
         return FeedbackTable(self.spark, self.feedback)
 
     @property
-    def outcome_table(self) -> Table:
+    def outcome_table(self) -> OutcomeTable:
         """Where the answer to each request goes."""
-        return Table(self.spark, self.outcomes, schemas.OUTCOMES)
+        return OutcomeTable(self.spark, self.outcomes)
 
-    def run(self, requests: DataFrame) -> None:
-        """Ingest raw requests or typed submissions.
+    @property
+    def ledger(self) -> QuotaLedger:
+        """Where each run leaves its clock and the quota that it spent."""
+        return QuotaLedger(self.spark, self.outcomes)
+
+    def trace_facts(self) -> TraceFacts | None:
+        """What the trace log says now."""
+        return TraceFacts.of(read_traces(self.spark, self.traces)) if self.traces else None
 
-        A rerun, also after a stop midway, completes what is missing: a request keeps the first answer that it got, and
-        no payload is stored twice.
+    def run(self, requests: DataFrame, traces: TraceFacts | None = None) -> None:
+        """Answer the raw requests or typed submissions that no earlier run has answered, by the log or by `traces`.
+
+        A run writes its outcomes, then its feedback rows, then its ledger entry. One that stopped midway is completed
+        first, from the answers that it gave. Other answered requests spend and store nothing, so a rerun does not
+        bring back what a purge has erased.
         """
+        requests, runs = spread(without_tokens(requests)), self.outcome_table.appends()
         with Scratch(self.spark) as scratch:
-            screened = scratch.keep(screen(requests))
-            outcomes = self.answer(screened, scratch)
-            if self.outcome_table.exists():
-                outcomes, earlier = scratch.keep(outcomes), self.outcome_table.read()
-                self.outcome_table.append(outcomes.join(earlier, "submission_id", "left_anti"))
-                outcomes = outcomes.join(earlier.where(F.col("status_code") != ACCEPTED), "submission_id", "left_anti")
-            else:
-                outcomes = self.outcome_table.append(outcomes)
-            self.feedback_table.append(new_feedback(screened, outcomes))
-
-    def answer(self, screened: DataFrame, scratch: Scratch, spent: DataFrame | None = None) -> DataFrame:
-        """The outcomes of screened requests against the tables as they are now. Stores nothing."""
-        traces = read_input(self.spark, self.traces) if self.traces else None
-        return decide(screened, self.feedback_table.payloads(), traces, self.quotas, self.policies, scratch, spent)
+            if not self.ledger.is_done(runs):
+                self._complete(runs, requests, scratch)
+            before = self.ledger.after(runs)
+            screened, facts = _screened(self._unanswered(requests) if runs else requests, before.clock, scratch)
+            outcomes = no_rows(self.spark, OUTCOMES)
+            if facts["requests"]:
+                traces, stored = traces or self.trace_facts(), self.feedback_table.payloads()
+                traces = traces and traces.asked_by(screened)
+                outcomes = decide(screened, stored, traces, self.quotas, self.policies, scratch, before.spent)
+            links = Observation()
+            outcomes = outcomes.withColumn("run_no", F.lit(runs + 1)).observe(links, count_clamped())
+            self._follow_up(runs + 1, screened, self.outcome_table.append(outcomes), facts["clock"])
+        Journal(self.spark, self.journal).record("ingest_complete", run_no=runs + 1, **facts, **links.get)
+
+    def _unanswered(self, requests: DataFrame) -> DataFrame:
+        # Where ids grow with time, this bound lets the scan skip all older files by their statistics.
+        smallest = requests.select(F.min("submission_id")).scalar()
+        answered = self.outcome_table.read().select("submission_id").where(F.col("submission_id") >= smallest)
+        return requests.join(answered, "submission_id", "left_anti")
+
+    def _complete(self, run_no: int, requests: DataFrame, scratch: Scratch) -> None:
+        outcomes = self.outcome_table.read().where(F.col("run_no") == run_no)
+        its_requests = requests.join(outcomes, "submission_id", "left_semi")
+        screened, facts = _screened(its_requests, self.ledger.after(run_no - 1).clock, scratch)
+        if facts["requests"] < outcomes.count():
+            raise ValueError(f"run {run_no} stopped midway; ingest its requests again before any others")
+        self._follow_up(run_no, screened, outcomes, facts["clock"], stored=self.feedback_table.payloads())
+        Journal(self.spark, self.journal).record("ingest_recovered", run_no=run_no, **facts)
+
+    def _follow_up(
+        self, run_no: int, screened: DataFrame, outcomes: DataFrame, clock: int | None, stored: DataFrame | None = None
+    ) -> None:
+        """Write what follows from a run's outcomes, except the payloads that it may have `stored` before it stopped."""
+        rows = new_feedback(screened, outcomes)
+        rows = rows if stored is None else rows.join(stored, "payload_hash", "left_anti")
+        self.feedback_table.append(rows, label=sha256(f"{self.outcomes} {run_no} {clock}".encode()).hexdigest())
+        if self.quotas:
+            self.ledger.close(run_no, quota_spent(screened, outcomes), clock, self.quotas.window_seconds)
+        else:
+            self.ledger.close(run_no, no_rows(self.spark, SPENT_QUOTA), clock, window_seconds=None)
+
+
+def _screened(requests: DataFrame, clock: int | None, scratch: Scratch) -> tuple[DataFrame, dict]:
+    """The screened requests, how many they are, how many of them are late, and the clock after them."""
+    return scratch.keep_measured(
+        screen(on_clock(requests, clock)),
+        requests=F.count("*"),
+        late_requests=F.expr("count_if(judged_at > received_at)"),
+        clock=F.coalesce(F.max(F.unix_micros("judged_at")), F.lit(clock)),
+    )

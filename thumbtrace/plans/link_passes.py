@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from thumbtrace.operators.joins import lookup, with_presence
-from thumbtrace.operators.linking import trace_link, tracking_link, with_trace_known
-from thumbtrace.operators.reconciliation import is_recent, new_links, offer_link, reconcile, taken_up, without_links
-from thumbtrace.operators.traces import tracking_candidates
+from thumbtrace.operators.linking import count_clamped, trace_link, tracking_link
+from thumbtrace.operators.reconciliation import (
+    JOIN_KEYS,
+    is_recent,
+    new_links,
+    offer_link,
+    reconcile,
+    taken_up,
+    without_links,
+)
+from thumbtrace.operators.traces import tagged_id, tracking_candidates
 from thumbtrace.schemas import RECONCILED_SUFFIX, TRACE_ID_VERIFIED, TRACKING_ID_MATCH
 from thumbtrace.settings import Backlog
 from thumbtrace.sources.scratch import Scratch
@@ -26,8 +34,9 @@ LINK_COUNTS = {
 class LinkPasses:
     """Runs the passes, in the order of its methods, each on the rows that the earlier ones left.
 
-    The feedback is scanned once, and only the rows that some pass could link are carried on. The index is scanned once
-    for each kind of id, and cut down to the ids of those rows before anything is shuffled.
+    The feedback is scanned once, and only the rows that some pass could link are carried on. The index is scanned once,
+    for both kinds of id, and cut down to the ids of those rows before anything is shuffled; without such rows it is not
+    read at all. The passes themselves are column expressions.
     """
 
     def __init__(
@@ -36,22 +45,17 @@ class LinkPasses:
         self._index, self._scratch = index, scratch
         self._eligible, self._max_rows = is_recent(backlog.lookback_hours, now), backlog.max_rows
         self._rows = without_links(waiting)
-        self._backlog_size: int | None = None
-        self.counts = dict.fromkeys(LINK_COUNTS, 0)
-
-    @property
-    def links(self) -> DataFrame:
-        """The links that the passes have made so far."""
-        return new_links(self._rows)
+        self._sizes: dict[str, int] = {}
+        self._counted = Observation()
 
     def link_by_trace_id(self, delivery: DataFrame) -> int:
         """Link rows of any age whose claimed trace is in the delivery, which has one row per trace.
 
         This is the only pass that sees every waiting row, so it returns how many there were.
         """
-        rows = with_presence(self._rows, delivery.select("trace_id"), "trace_delivered")
-        rows = with_presence(rows, delivery.select("tracking_id").distinct(), "conversation_delivered")
-        everyone = Observation()
+        rows, delivered, everyone = self._rows, _distinct_ids(delivery), Observation()
+        for key, flag in zip(JOIN_KEYS, ("trace_delivered", "conversation_delivered")):
+            rows = with_presence(rows.withColumn("id", tagged_id(key)), delivered, flag).drop("id")
         rows = offer_link(rows, trace_link(), F.col("trace_delivered")).observe(everyone, F.count("*").alias("rows"))
         # The next pass links every row of a delivered conversation, so none of those will count against a cap.
         self._eligible &= ~F.col("conversation_delivered")
@@ -60,38 +64,54 @@ class LinkPasses:
 
     def link_by_tracking_id(self) -> None:
         """Link rows of any age whose conversation occurs in that delivery, counting over the whole index."""
-        # The last pass reaches further than its cap only by the rows that the pass before it links.
-        in_reach = self._backlog("trace_id") | self._backlog("tracking_id", caps=2)
         delivered = F.col("conversation_delivered")
-        rows = self._rows.where(F.isnotnull("link") | delivered | in_reach)
-        self._keep(offer_link(self._with_candidates(rows, F.isnull("link")), tracking_link(), delivered))
+        self._look_up(also=F.isnotnull("link") | delivered)
+        self._rows = offer_link(self._rows, tracking_link(), delivered)
 
     def reconcile_by_trace_id(self) -> None:
         """Link the backlog to traces that were indexed at any time."""
-        if self._backlog_size is None:
+        if not self._sizes:
             # A sweep begins here.
             self._keep(self._rows.where(self._eligible))
-        backlog = self._backlog("trace_id")
-        rows = with_trace_known(self._rows, self._index.trace_ids(), among=self._rows.where(backlog))
-        self._keep(reconcile(rows, "trace_id", backlog))
+            self._look_up(also=F.lit(False))
+        self._rows = reconcile(self._rows, "trace_id", F.col("in_trace_backlog"))
+
+    def reconcile_by_tracking_id(self) -> DataFrame:
+        """Link the backlog, selected afresh, to conversations that were indexed at any time. Returns all new links."""
+        links = new_links(reconcile(self._rows, "tracking_id", self._backlog("tracking_id")))
+        counts = (F.expr(f"count_if(link_reason = '{reason}') AS {name}") for name, reason in LINK_COUNTS.items())
+        return links.observe(self._counted, *counts, count_clamped())
 
-    def reconcile_by_tracking_id(self) -> None:
-        """Link the backlog, selected afresh, to conversations that were indexed at any time."""
-        backlog = self._backlog("tracking_id")
-        # In a micro-batch, the second pass has looked up the backlog's conversations along with its own.
-        rows = self._rows if "match_count" in self._rows.columns else self._with_candidates(self._rows, backlog)
-        self._keep(reconcile(rows, "tracking_id", backlog).where("link IS NOT NULL"))
+    def counts(self) -> dict[str, int]:
+        """The `LINK_COUNTS` and `clamped_counts`. Ask only once the links have been written."""
+        return self._counted.get
 
     def _backlog(self, join_key: str, caps: int = 1) -> Column:
         max_rows = None if self._max_rows is None else caps * self._max_rows
-        return taken_up(self._rows, join_key, self._eligible, max_rows, self._scratch, self._backlog_size)
-
-    def _with_candidates(self, rows: DataFrame, asking: Column) -> DataFrame:
-        conversations = self._index.matching(rows.where(asking), "tracking_id")
-        return lookup(rows, tracking_candidates(conversations), "tracking_id")
+        return taken_up(self._rows, join_key, self._eligible, max_rows, self._scratch, self._sizes["backlog"])
 
     def _keep(self, rows: DataFrame) -> None:
-        linked = {name: F.expr(f"count_if(link.link_reason = '{reason}')") for name, reason in LINK_COUNTS.items()}
-        backlog_size = F.count_if(F.isnull("link") & self._eligible)
-        self._rows, self.counts = self._scratch.keep_measured(rows, **linked, backlog_size=backlog_size)
-        self._backlog_size = self.counts.pop("backlog_size")
+        unlinked = F.isnull("link")
+        sizes = {"unlinked": F.count_if(unlinked), "backlog": F.count_if(unlinked & self._eligible)}
+        self._rows, self._sizes = self._scratch.keep_measured(rows, **sizes)
+
+    def _look_up(self, also: Column) -> None:
+        """Tell the rows that a reconciling pass can reach, and some others, what the index has under their two ids."""
+        rows = self._rows.withColumn("in_trace_backlog", self._backlog("trace_id"))
+        # The last pass reaches further than its cap only by the rows that the pass before it links.
+        rows = rows.where(also | F.col("in_trace_backlog") | self._backlog("tracking_id", caps=2))
+        asked = _distinct_ids(rows.where("link IS NULL"))
+        indexed = self._index.narrowed(lambda traces: lookup(_once_per_id(traces), asked, "id", how="left_semi"))
+        found = tracking_candidates(indexed.withColumn("tracking_id", F.col("id")))
+        found = found.selectExpr("tracking_id AS id", "match_count", "latest_trace_id")
+        found = self._scratch.keep(found) if self._sizes["unlinked"] else found.limit(0)
+        rows = with_presence(rows.withColumn("id", tagged_id("trace_id")), found.select("id"), "trace_known")
+        self._rows = lookup(rows.withColumn("id", tagged_id("tracking_id")), found, "id").drop("id")
+
+
+def _once_per_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("id", F.explode(F.array(*map(tagged_id, JOIN_KEYS))))
+
+
+def _distinct_ids(rows: DataFrame) -> DataFrame:
+    return _once_per_id(rows).select("id").distinct()

@@ -13,8 +13,15 @@ def create_tables(spark: SparkSession, feedback: str, index: str) -> tuple[Feedb
     return tables
 
 
+def name_tables(spark: SparkSession, feedback: str, index: str, feedback_name: str | None, index_name: str | None) -> None:
+    """Give the tables names in the catalog, under which plain SQL finds their current rows after every job."""
+    for table, name in (FeedbackTable(spark, feedback), feedback_name), (TraceIndex(spark, index), index_name):
+        if name:
+            table.require().register(name)
+
+
 def compact_tables(spark: SparkSession, feedback: str, index: str) -> list[str]:
-    """Fold the many small writes of the streams into one snapshot per table. The streams may keep running.
+    """Fold the links and index changes of the streams into the rows themselves. The streams may keep running.
 
     Returns the folders that are no longer needed, for their owner to drop once no running query reads them.
     """

@@ -1,7 +1,7 @@
 """Deleting feedback. The trace index is never touched.
 
-The remaining rows are written as a new snapshot, which takes effect only once it is complete. The folders that it
-supersedes are named in the job's record; the deleted rows are erased from storage when their owner drops those.
+Only the dates that lose a row are written again, and they take effect together once all are complete. The folders that
+they supersede are named in the job's record; the deleted rows are erased from storage when their owner drops those.
 """
 
 from datetime import datetime
@@ -10,12 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thumbtrace.functions.outcomes import ACCEPTED
 from thumbtrace.functions.times import current_time
-from thumbtrace.operators.purging import deletions, matches_rule, with_conditions, with_sender
-from thumbtrace.schemas import BIGINT, FEEDBACK_KEY, OUTCOMES, PURGE_REQUESTS, STRING, TIMESTAMP, schema
+from thumbtrace.operators.purging import deletions, matches_rule, rejected_senders, with_conditions
+from thumbtrace.schemas import ARRIVAL, BIGINT, FEEDBACK_KEY, PURGE_REQUESTS, STRING, TIMESTAMP, schema
 from thumbtrace.settings import PurgeRule
 from thumbtrace.sources.journal import Journal
-from thumbtrace.sources.tables import FeedbackTable, Table
+from thumbtrace.sources.scratch import Scratch
+from thumbtrace.sources.tables import FeedbackTable, OutcomeTable, Table
 
 DELETIONS = schema(feedback_id=STRING, ingested_at=TIMESTAMP, purge_id=BIGINT)
 
@@ -40,7 +42,7 @@ def purge(
     doomed = matches_rule(rule, now or current_time())
     matched = table.payloads().where(doomed).count()
     if matched and not dry_run:
-        table.rewrite(lambda rows: rows.where(~doomed))
+        table.rewrite_dates(table.payloads().where(doomed), lambda rows: rows.where(~doomed))
     _record(table, journal, matched_rows=matched, dry_run=dry_run)
     return matched
 
@@ -57,37 +59,59 @@ def purge_rejected_payloads(
 
     A body that is not JSON names no sender, so only a retention rule reaches it.
     """
-    table = Table(spark, outcomes, OUTCOMES).require()
-    doomed = F.isnotnull("rejected_payload") & matches_rule(rule, now or current_time())
-    matched = with_sender(table.read()).where(doomed).count()
-    if matched and not dry_run:
-        spared = F.when(~doomed, F.col("rejected_payload"))
-        table.rewrite(lambda rows: with_sender(rows).withColumn("rejected_payload", spared))
+    table = OutcomeTable(spark, outcomes).require()
+    senders = rejected_senders(table.read().where("rejected_payload IS NOT NULL"))
+    doomed = senders.where(matches_rule(rule, now or current_time())).selectExpr(*ARRIVAL, "bigint(NULL) AS purge_id")
+    matched = doomed.count() if dry_run else _blank(table, doomed)
     _record(table, journal, matched_rows=matched, dry_run=dry_run)
     return matched
 
 
 def purge_queue(
-    requests: DataFrame, feedback: str, report: str, now: datetime | None = None, journal: str | None = None
+    requests: DataFrame,
+    feedback: str,
+    report: str,
+    now: datetime | None = None,
+    journal: str | None = None,
+    outcomes: str | None = None,
 ) -> PurgeReport:
-    """Carry out a whole queue of purge requests with a single rewrite of the table.
+    """Carry out a whole queue of purge requests on the feedback and, if given, on the rejected payloads of `outcomes`.
 
     The deletions are appended to `<report>/deleted` before they are made, so that none goes unrecorded. Requests
-    without a condition go to `<report>/refused`.
+    without a condition go to `<report>/refused`. A blanked outcome names the request that reached it in `purge_id`.
     """
-    spark = requests.sparkSession
-    table = FeedbackTable(spark, feedback).require()
+    spark, now = requests.sparkSession, now or current_time()
+    table, answers = FeedbackTable(spark, feedback).require(), outcomes and OutcomeTable(spark, outcomes).require()
     refused = Table(spark, f"{report}/refused", PURGE_REQUESTS).append(with_conditions(requests).where("refused"))
-    doomed = deletions(table.payloads(), requests, now or current_time())
-    deleted = Table(spark, f"{report}/deleted", DELETIONS).append(doomed)
+    deleted = Table(spark, f"{report}/deleted", DELETIONS).append(deletions(table.payloads(), requests, now))
     matched = deleted.count()
     if matched:
-        table.rewrite(lambda rows: rows.join(deleted, list(FEEDBACK_KEY), "left_anti"))
+        table.rewrite_dates(deleted, lambda rows: rows.join(deleted, list(FEEDBACK_KEY), "left_anti"))
     _record(table, journal, matched_rows=matched, refused_requests=refused.count())
+    if answers:
+        senders = rejected_senders(answers.read().where(f"status_code != {ACCEPTED} AND purge_id IS NULL"))
+        _record(answers, journal, matched_rows=_blank(answers, deletions(senders, requests, now, key=ARRIVAL)))
     return PurgeReport(deleted, refused)
 
 
+def _blank(outcomes: OutcomeTable, doomed: DataFrame) -> int:
+    """Erase the payloads of these requests, note the `purge_id` of each, and return their number."""
+
+    def blanked(rows: DataFrame) -> DataFrame:
+        marked = rows.join(doomed.selectExpr("submission_id", "struct(purge_id) AS erasure"), "submission_id", "left")
+        spared = F.when(F.isnull("erasure"), F.col("rejected_payload"))
+        return marked.withColumns({"rejected_payload": spared, "purge_id": F.coalesce("erasure.purge_id", "purge_id")})
+
+    with Scratch(outcomes.spark) as scratch:
+        doomed, matched = scratch.keep_counted(doomed)
+        if matched:
+            outcomes.rewrite_dates(doomed, blanked)
+    return matched
+
+
 def _record(table: Table, journal: str | None, **facts) -> None:
+    # An earlier attempt may have stopped between its rewrite and the views.
+    table.refresh_views()
     Journal(table.spark, journal).record(
         "purge_complete", table=table.location, **facts, superseded_folders=table.superseded()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thumbtrace.functions.times import current_time
 from thumbtrace.operators.linking import links_by_trace_id, links_by_tracking_id
-from thumbtrace.operators.reconciliation import is_recent, new_links, sweep_repeatedly
+from thumbtrace.operators.reconciliation import is_recent, lookback_start, new_links, sweep_repeatedly
 from thumbtrace.operators.traces import merge_deliveries, normalize, one_row_per_trace
 from thumbtrace.plans.link_passes import LinkPasses
 from thumbtrace.schemas import FEEDBACK_KEY, LINK
@@ -33,11 +33,11 @@ def sweep(
     tables = {"feedback_table": feedback, "index_table": index}
     records.record("reconcile_sweep_start", **tables, **vars(backlog))
     with Scratch(spark) as scratch:
-        passes = LinkPasses(feedback_table.unmatched(), index_table, backlog, now, scratch)
+        waiting = feedback_table.unmatched(since=lookback_start(backlog.lookback_hours, now))
+        passes = LinkPasses(waiting, index_table, backlog, now, scratch)
         passes.reconcile_by_trace_id()
-        passes.reconcile_by_tracking_id()
-        links = feedback_table.link(passes.links)
-    records.record("reconcile_sweep_complete", **tables, **passes.counts)
+        links = feedback_table.link(passes.reconcile_by_tracking_id())
+    records.record("reconcile_sweep_complete", **tables, **passes.counts())
     return links
 
 
@@ -50,7 +50,8 @@ def sweep_until_stable(
     `starved`. Starved rows are the sign that the cap is too low.
     """
     feedback_table, index_table = _open(spark, feedback, index)
-    waiting = feedback_table.unmatched().where(is_recent(backlog.lookback_hours, now or current_time()))
+    lookback = backlog.lookback_hours, now or current_time()
+    waiting = feedback_table.unmatched(since=lookback_start(*lookback)).where(is_recent(*lookback))
     swept = sweep_repeatedly(waiting, index_table.read(), backlog.max_rows, Scratch(spark))
     feedback_table.link(new_links(swept))
     return swept.join(feedback_table.read(), list(FEEDBACK_KEY)).select("feedback_id", "sweep_no", "starved", *LINK)

@@ -17,6 +17,7 @@ def triage_bodies(requests: DataFrame, output: str) -> DataFrame:
     Returns both as written. Authorization headers are left out.
     """
     parsed = parse_bodies(spread(requests.drop("auth_header")))
+    parsed = parsed.withColumn("body", F.when(F.isnotnull("parse_error"), F.col("body")))
     return _write_apart(parsed, "if(parse_error IS NULL, 'parsed', 'unparsable')", output)
 
 

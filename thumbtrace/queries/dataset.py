@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from thumbtrace import schemas
-from thumbtrace.sources.inputs import read_input
+from thumbtrace.sources.inputs import read_input, read_traces
 from thumbtrace.sources.scratch import Scratch
 from thumbtrace.sources.tables import FeedbackTable, Table, TraceIndex
 
@@ -30,6 +30,7 @@ class Dataset:
     """
 
     submissions: DataFrame = _table("submissions", schemas.SUBMISSIONS)
+    submission_deliveries: DataFrame = _table("submission_deliveries", schemas.SUBMISSION_DELIVERIES)
     raw_requests: DataFrame = _table("raw_requests", schemas.RAW_REQUESTS)
     feedback: DataFrame = _table("feedback", schemas.FEEDBACK)
     traces: DataFrame = _table("traces")
@@ -48,9 +49,10 @@ class Dataset:
         return f"{self._data_dir}/{name}.parquet"
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The rows of a table."""
-        owned = self._owned(name)
-        return owned.read() if owned else read_input(self.spark, self.path(name), schema)
+        """The rows of a table. One without a schema is a trace log."""
+        if owned := self._owned(name):
+            return owned.read()
+        return read_input(self.spark, self.path(name), schema) if schema else read_traces(self.spark, self.path(name))
 
     @cached_property
     def scratch(self) -> Scratch:

@@ -1,14 +1,19 @@
 """Creating, purging and exporting the stored tables."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thumbtrace.functions.outcomes import ACCEPTED
 from thumbtrace.functions.times import utc_date
 from thumbtrace.operators import purging
-from thumbtrace.plans.provision import create_tables
+from thumbtrace.plans.provision import create_tables, name_tables
 from thumbtrace.plans.publish import DailyExport, publish_rated_calls
 from thumbtrace.plans.purge import purge, purge_queue
+from thumbtrace.plans.repair import sweep
 from thumbtrace.queries.dataset import Dataset
+from thumbtrace.queries.ingestion import ingest_job
 from thumbtrace.reports.integrity import column_profile, index_leftovers
 from thumbtrace.schemas import NO_MATCH
 from thumbtrace.settings import PurgeRule
@@ -16,6 +21,12 @@ from thumbtrace.settings import PurgeRule
 RETENTION = PurgeRule(retention_days=30)
 # What the shared kiosk login sent under the default tracking id.
 KIOSK_DEFAULTS = PurgeRule(user_id="user-kiosk", tracking_id="track-000000000000", pims="")
+# What someone who knows only the feedback's name might ask.
+LINKS_PER_SYSTEM = """
+    SELECT :stage_no AS stage_no, pims, link_mode, count(*) AS feedback_rows,
+           count(DISTINCT link_target_trace_id) AS linked_traces,
+           min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+    FROM IDENTIFIER(:name) GROUP BY pims, link_mode"""
 
 
 def provision_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +40,29 @@ def provision_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(feedback.read(), "feedback").union(column_profile(index.read(), "trace_index"))
 
 
+def feedback_by_catalog_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the tables in the catalog, and query the feedback by name before and after a backfill, a sweep and a purge."""
+    data = Dataset(spark, data_dir)
+    feedback, index = data.feedback_copy.location, data.index_copy.location
+    names = [f"{table}_{uuid4().hex}" for table in ("feedback", "trace_index")]
+
+    def reading(stage_no: int) -> DataFrame:
+        return data.scratch.keep(spark.sql(LINKS_PER_SYSTEM, {"stage_no": stage_no, "name": names[0]}))
+
+    try:
+        name_tables(spark, feedback, index, *names)
+        readings = reading(0)
+        ingest_job(data, traces=None, quotas=None).run(data.submissions)
+        readings = readings.union(reading(1))
+        sweep(spark, feedback, index, now=data.as_of)
+        readings = readings.union(reading(2))
+        purge(spark, feedback, RETENTION, now=data.as_of)
+        return readings.union(reading(3))
+    finally:
+        for name in names:
+            spark.sql(f"DROP VIEW IF EXISTS {name}")
+
+
 def purge_by_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feedback table after deleting what was ingested more than 30 days ago."""
     return _purged(Dataset(spark, data_dir), RETENTION)
@@ -53,6 +87,16 @@ def purge_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.deleted
 
 
+def purge_rejected_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the raw requests, carry out the purge queue, and return what is left of each rejected request."""
+    data = Dataset(spark, data_dir)
+    job = ingest_job(data)
+    job.run(data.raw_requests)
+    purge_queue(data.purge_requests, job.feedback, data.scratch.path("purges"), data.as_of, outcomes=job.outcomes)
+    rejected = job.outcome_table.read().where(F.col("status_code") != ACCEPTED)
+    return rejected.selectExpr("submission_id", "status_code", "error", "purge_id", "rejected_payload AS body")
+
+
 def purge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each purge request would delete."""
     data = Dataset(spark, data_dir)

@@ -1,17 +1,22 @@
 """The whole submit job, in its several configurations."""
 
 from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from thumbtrace.functions.times import time_before
 from thumbtrace.plans.ingest import Ingest
 from thumbtrace.queries.dataset import Dataset
 from thumbtrace.queries.requests import ALL_CHECKS
-from thumbtrace.reports.traffic import count_outcomes
-from thumbtrace.settings import STRICT
+from thumbtrace.reports.traffic import count_outcomes, daily_counters
+from thumbtrace.settings import STRICT, WARN
 
 _VERDICT = ("submission_id", "status_code", "error", "details")
-_ANSWER = (*_VERDICT, "retry_after", "feedback_id", "link_mode", "was_duplicate")
+ANSWER = (*_VERDICT, "retry_after", "feedback_id", "link_mode", "was_duplicate")
+# When the scheduled runs take place, before a last one that takes all the rest.
+SCHEDULE = tuple(datetime(2026, 3, day, tzinfo=timezone.utc) for day in (27, 29, 31))
 
 
 def ingest_job(data: Dataset, **settings) -> Ingest:
@@ -25,7 +30,7 @@ def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     job = ingest_job(data)
     job.run(data.raw_requests)
-    return job.outcome_table.read().select(*_ANSWER)
+    return job.outcome_table.read().select(*ANSWER)
 
 
 def ingest_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,16 +42,24 @@ def ingest_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_warn_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the submissions with every id check warning, and return the answers with their warnings."""
-    outcomes = _outcomes_with_warnings(Dataset(spark, data_dir))
+    outcomes = _outcomes_with_checks(Dataset(spark, data_dir), WARN)
     return outcomes.select(*_VERDICT, "warnings", "feedback_id", "was_duplicate")
 
 
 def ingest_strict_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the submissions with every id check rejecting, and return the answers."""
+    return _outcomes_with_checks(Dataset(spark, data_dir), STRICT).select(*ANSWER)
+
+
+def ingest_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest a growing set of submissions in four batch runs, and return each answer with the run that gave it."""
     data = Dataset(spark, data_dir)
-    job = ingest_job(data, policies=replace(ALL_CHECKS, trace_mode=STRICT, tracking_mode=STRICT))
-    job.run(data.submissions)
-    return job.outcome_table.read().select(*_ANSWER)
+    submissions = data.submission_deliveries.drop("batch_no")
+    for moment in SCHEDULE:
+        ingest_job(data).run(submissions.where(F.col("received_at") < time_before(moment, 0)))
+    job = ingest_job(data)
+    job.run(submissions)
+    return job.outcome_table.read().select(ANSWER[0], "run_no", *ANSWER[1:])
 
 
 def backfill_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +71,15 @@ def backfill_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's counters after ingesting the submissions with every id check warning."""
-    return count_outcomes(_outcomes_with_warnings(Dataset(spark, data_dir)))
+    return count_outcomes(_outcomes_with_checks(Dataset(spark, data_dir), WARN))
+
+
+def stored_outcome_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's counters, per day and since its start, from the outcomes that a strict ingest has stored."""
+    return daily_counters(_outcomes_with_checks(Dataset(spark, data_dir), STRICT))
 
 
-def _outcomes_with_warnings(data: Dataset) -> DataFrame:
-    job = ingest_job(data, policies=ALL_CHECKS)
+def _outcomes_with_checks(data: Dataset, mode: str) -> DataFrame:
+    job = ingest_job(data, policies=replace(ALL_CHECKS, trace_mode=mode, tracking_mode=mode))
     job.run(data.submissions)
     return job.outcome_table.read()

@@ -44,8 +44,8 @@ def tracking_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trace that each submission would be linked to at ingest, and how it was found."""
     data = Dataset(spark, data_dir)
-    linked = link_at_ingest(data.submissions.select("submission_id", "trace_id", "tracking_id"), data.traces)
-    return linked.selectExpr(
+    submissions = data.submissions.select("submission_id", "trace_id", "tracking_id")
+    return link_at_ingest(submissions, traces.TraceFacts.of(data.traces)).selectExpr(
         "submission_id",
         "link_mode",
         "link_target_trace_id",

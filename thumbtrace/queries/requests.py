@@ -9,7 +9,8 @@ from thumbtrace.functions.envelope import correlation_id, quota_keys
 from thumbtrace.functions.text import is_given
 from thumbtrace.operators import policies
 from thumbtrace.operators.deduplication import identify, stored_payloads, with_receipts
-from thumbtrace.operators.quotas import rate_limit
+from thumbtrace.operators.quotas import on_clock, rate_limit
+from thumbtrace.operators.traces import TraceFacts
 from thumbtrace.operators.uniqueness import stored_under_uniqueness, with_last_collision
 from thumbtrace.operators.validation import valid_only
 from thumbtrace.plans import triage
@@ -112,7 +113,7 @@ def trace_age_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of each claimed trace, and whether it is unknown or over an hour old."""
     data = Dataset(spark, data_dir)
     claiming = data.submissions.where("trace_id != ''")
-    aged = policies.with_trace_age(claiming, data.traces, ALL_CHECKS.trace_max_age_seconds)
+    aged = policies.with_trace_age(claiming, TraceFacts.of(data.traces), ALL_CHECKS.trace_max_age_seconds)
     return aged.selectExpr("submission_id", "trace_time", "age_seconds", "age_issue AS issue")
 
 
@@ -129,7 +130,7 @@ def tracking_uniqueness_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which submissions get through if a conversation takes one feedback an hour per system and user."""
     data = Dataset(spark, data_dir)
     window = ALL_CHECKS.uniqueness_seconds
-    submissions = data.submissions.selectExpr(*_CONVERSATION, "string(NULL) AS payload")
+    submissions = on_clock(data.submissions.selectExpr(*_CONVERSATION, "string(NULL) AS payload"))
     admitted = stored_under_uniqueness(submissions, data.feedback, window, data.scratch)
     return with_last_collision(submissions, window, data.feedback, admitted).selectExpr(
         "submission_id", "last_collision_at IS NULL AS admitted", "last_collision_at AS blocked_since"
@@ -163,5 +164,5 @@ def _identified(data: Dataset) -> DataFrame:
 
 def _with_all_issues(data: Dataset) -> DataFrame:
     valid = data.scratch.keep(valid_only(data.submissions).select(*_CONVERSATION, "trace_id"))
-    checked = policies.with_id_issues(valid, data.traces, ALL_CHECKS)
+    checked = policies.with_id_issues(valid, TraceFacts.of(data.traces), ALL_CHECKS)
     return policies.with_duplicate_issue(checked, ALL_CHECKS.uniqueness_seconds, data.feedback)

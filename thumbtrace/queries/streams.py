@@ -1,6 +1,7 @@
 """The streaming jobs, run over a replay of the exported tables. Each delivery is one micro-batch."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from thumbtrace import schemas
 from thumbtrace.functions.text import non_empty
+from thumbtrace.operators.admission import without_tokens
 from thumbtrace.operators.joins import lookup
 from thumbtrace.plans.link_passes import LINK_COUNTS
 from thumbtrace.plans.provision import create_tables
@@ -15,7 +17,7 @@ from thumbtrace.plans.purge import purge
 from thumbtrace.plans.repair import sweep
 from thumbtrace.queries.dataset import Dataset
 from thumbtrace.queries.housekeeping import RETENTION
-from thumbtrace.queries.ingestion import ingest_job
+from thumbtrace.queries.ingestion import ANSWER, ingest_job
 from thumbtrace.schemas import LINK
 from thumbtrace.settings import WHOLE_BACKLOG, Quotas
 from thumbtrace.sources.inputs import spread
@@ -60,7 +62,7 @@ def link_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             raise
     replay.run(linker.start)
 
-    links = lookup(data.feedback_copy.recent_links(), _finished_batches(linker, replay), "label")
+    links = lookup(data.feedback_copy.recent_links(), _finished_batches(linker), "label")
     return links.select("feedback_id", "batch_no", *LINK)
 
 
@@ -69,7 +71,7 @@ def microbatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     replay, linker = _trace_deliveries(data), replace(_linker(data), count_index=True)
     replay.run(linker.start)
-    batches = _finished_batches(linker, replay)
+    batches = _finished_batches(linker)
     return batches.select("batch_no", "input_row_count", "index_rows", *LINK_COUNTS, "unmatched_after")
 
 
@@ -77,11 +79,23 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw requests as a stream, and return the rows that it added to the feedback table."""
     data = Dataset(spark, data_dir)
     job, checkpoint = ingest_job(data), data.scratch.path("checkpoint")
-    replay = Replay.in_arrival_order(data.raw_requests, DELIVERIES, data.scratch.path("requests"))
-    replay.run_with_restart(intake.start_ingest, job, checkpoint)
+    replay = Replay.in_arrival_order(without_tokens(data.raw_requests), DELIVERIES, data.scratch.path("requests"))
+    replay.run_with_restart(partial(intake.start_ingest, fixed_traces=True), job, checkpoint)
     return data.feedback_copy.appended()
 
 
+def ingest_stream_late_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest submissions as they were delivered, some late, and return each answer with the time it was judged at."""
+    data = Dataset(spark, data_dir)
+    job, checkpoint = ingest_job(data, journal=data.scratch.path("journal")), data.scratch.path("checkpoint")
+    deliveries = without_tokens(data.submission_deliveries)
+    replay = Replay(spread(deliveries), F.col("batch_no"), data.scratch.path("submissions"))
+    replay.run_with_restart(partial(intake.start_ingest, fixed_traces=True), job, checkpoint)
+    answers = job.outcome_table.read().join(deliveries.select("submission_id", "batch_no"), "submission_id")
+    timing = "batch_no", "judged_at", "judged_at > received_at AS is_late"
+    return answers.selectExpr(ANSWER[0], *timing, *ANSWER[1:], "ingested_at")
+
+
 def ingest_and_link_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and linker at the same time on one feedback table, while requests and traces arrive.
 
@@ -90,7 +104,7 @@ def ingest_and_link_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     traces, linker = _trace_deliveries(data), _linker(data)
-    requests = Replay.in_arrival_order(data.raw_requests, DELIVERIES, data.scratch.path("requests"))
+    requests = Replay.in_arrival_order(without_tokens(data.raw_requests), DELIVERIES, data.scratch.path("requests"))
     job = ingest_job(data, traces=traces.inbox if traces.deliver_next() else None)
     with (
         running(linker.start(traces.stream(), trigger_seconds=0)) as linking,
@@ -121,7 +135,7 @@ def feedback_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def quota_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enforce the user quota on the submissions as a stream, and return its decisions."""
     data, quotas = Dataset(spark, data_dir), Quotas()
-    decisions = Table(spark, data.scratch.path("decisions"), intake.QUOTA_DECISIONS)
+    decisions = Table(spark, data.scratch.path("decisions"), intake.QUOTA_DECISIONS, dated_by="judged_at")
     requests = data.submissions.select(*schemas.ARRIVAL, "user_id")
     replay = Replay.in_arrival_order(requests, DELIVERIES, data.scratch.path("submissions"))
     settings = non_empty("user_id"), quotas.per_user, quotas.window_seconds
@@ -133,7 +147,8 @@ def dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per valid payload, from submissions that arrive out of order."""
     data = Dataset(spark, data_dir)
     payloads = KeyedTable(spark, data.scratch.path("payloads"), intake.PAYLOADS_SEEN, ["payload_hash"])
-    replay = Replay.out_of_order(data.submissions, "submission_id", DELIVERIES, data.scratch.path("submissions"))
+    submissions = data.submissions.drop("auth_header")
+    replay = Replay.out_of_order(submissions, "submission_id", DELIVERIES, data.scratch.path("submissions"))
     replay.run_with_restart(intake.start_deduplication, payloads, data.scratch.path("checkpoint"))
     return payloads.read()
 
@@ -142,7 +157,8 @@ def request_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of unparsable, invalid and valid requests, from raw requests that arrive out of order."""
     data = Dataset(spark, data_dir)
     counters = KeyedTable(spark, data.scratch.path("counters"), intake.HOURLY_COUNTS, ["hour_start", "outcome"])
-    replay = Replay.out_of_order(data.raw_requests, "submission_id", DELIVERIES, data.scratch.path("requests"))
+    requests = data.raw_requests.drop("auth_header")
+    replay = Replay.out_of_order(requests, "submission_id", DELIVERIES, data.scratch.path("requests"))
     replay.run_with_restart(intake.start_request_counters, counters, data.scratch.path("checkpoint"))
     return counters.read()
 
@@ -181,10 +197,8 @@ def _trace_deliveries(data: Dataset) -> Replay:
     return Replay(traces, F.col("batch_no"), data.scratch.path("traces"))
 
 
-def _finished_batches(linker: Linker, replay: Replay) -> DataFrame:
-    """The record of each successful batch, with the `batch_no` of the delivery that it handled."""
-    batch_no = F.lit(replay.deliveries).cast("array<int>")[F.col("batch_id").cast("int")]
-    return linker.records().where("event = 'microbatch_success'").withColumn("batch_no", batch_no)
+def _finished_batches(linker: Linker) -> DataFrame:
+    return linker.records().where("event = 'microbatch_success'")
 
 
 def _final_links(data: Dataset) -> DataFrame:

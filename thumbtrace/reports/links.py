@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from thumbtrace.functions.text import ascii_lower, first_label_where
 from thumbtrace.functions.times import HOUR, SECOND, micros_between, time_before, utc_date
-from thumbtrace.operators.joins import lookup, needed_by
+from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.linking import unmatched, with_trace_known
 from thumbtrace.operators.preceding import with_preceding_trace
-from thumbtrace.operators.traces import normalize, tracking_candidates
+from thumbtrace.operators.traces import normalize, tagged_id, tracking_candidates
 from thumbtrace.schemas import EXACT_MATCH, NO_MATCH, RECENT_MATCH, RECONCILED_SUFFIX, TRACE_ID_MATCH
 
 _LINKED_COUNTS = {"by_trace_id": TRACE_ID_MATCH, "by_tracking_exact": EXACT_MATCH, "by_tracking_recent": RECENT_MATCH}
@@ -45,17 +45,18 @@ def diagnose_unmatched(
         .union(normalize(traces).selectExpr("trace_id", "tracking_id", f"{_IN_TRACES}"))
         .union(normalize(archive).selectExpr("trace_id", "tracking_id", f"{_IN_ARCHIVE}"))
     )
-    spelling = ascii_lower(F.trim("tracking_id")).alias("spelling")
-    waiting = unmatched(feedback).select("*", spelling)
-    by_trace = needed_by(known.groupBy("trace_id").agg(F.min("source").alias("by_trace")), waiting, "trace_id")
-    by_tracking = known.groupBy(spelling, "tracking_id").agg(F.min("source").alias("by_tracking"))
-    by_tracking = needed_by(by_tracking, waiting, "spelling")
-    by_spelling = by_tracking.groupBy("spelling").agg(F.min("by_tracking").alias("by_spelling"))
-
-    rows = lookup(waiting, by_trace, "trace_id")
-    rows = lookup(rows, by_tracking.drop("spelling"), "tracking_id")
-    rows = lookup(rows, by_spelling, "spelling")
-    source = F.least("by_trace", "by_tracking")
+
+    def once_per_id(rows: DataFrame) -> DataFrame:
+        ids = F.array(*map(tagged_id, ("trace_id", "tracking_id", "spelling")))
+        return rows.withColumn("spelling", ascii_lower(F.trim("tracking_id"))).withColumn("id", F.explode(ids))
+
+    sources = once_per_id(known).groupBy("id").agg(F.min("source").alias("source"))
+    is_exact, source = ~F.col("id").startswith("spelling"), F.col("source")
+    rows = (
+        lookup(once_per_id(unmatched(feedback)), sources, "id")
+        .groupBy("feedback_id", "ingested_at")
+        .agg(F.min(F.when(is_exact, source)).alias("source"), F.min(source).alias("by_spelling"))
+    )
     cause = first_label_where(
         {
             "awaiting_sweep": (source == _IN_INDEX) & (F.col("ingested_at") >= time_before(now, lookback_hours * HOUR)),
@@ -72,8 +73,7 @@ def diagnose_unmatched(
 def stale_links(feedback: DataFrame, index: DataFrame) -> DataFrame:
     """The tracking links that would come out differently against this index. Links are final, so they stay."""
     examined = feedback.where(F.col("link_mode").isin(EXACT_MATCH, RECENT_MATCH))
-    candidates = needed_by(tracking_candidates(index), examined, "tracking_id")
-    rows = lookup(with_trace_known(examined, index.where("trace_id != ''")), candidates, "tracking_id")
+    rows = lookup(with_trace_known(examined, index.where("trace_id != ''")), tracking_candidates(index), "tracking_id")
     finding = first_label_where(
         {
             "claimed_trace_known": F.col("trace_known"),
@@ -94,8 +94,7 @@ def fallback_accuracy(feedback: DataFrame, index: DataFrame) -> DataFrame:
     """How often the latest trace, and the latest preceding one, is the trace that the feedback itself names."""
     pairs = index.groupBy("tracking_id", "trace_id").agg(F.max("request_time").alias("request_time"))
     named = feedback.selectExpr("tracking_id", "trace_id", "unix_micros(ingested_at) AS at").dropna()
-    indexed = needed_by(pairs, named, "tracking_id", "trace_id")
-    cases = lookup(with_preceding_trace(named, index), indexed, "tracking_id", "trace_id", how="left_semi")
+    cases = lookup(with_preceding_trace(named, index), pairs, "tracking_id", "trace_id", how="left_semi")
     size = F.col("match_count")
     band = first_label_where({"1": size == 1, "2-5": size <= 5, "6-20": size <= 20, "21+": size > 20})
     return (
@@ -113,7 +112,7 @@ def feedback_delay(feedback: DataFrame, index: DataFrame) -> DataFrame:
     """Estimated quantiles of the time from a call to its feedback, per link mode. Guides the maximum trace age."""
     linked = feedback.where(F.col("link_mode") != NO_MATCH).withColumn("trace_id", F.col("link_target_trace_id"))
     called = index.where("request_time IS NOT NULL").groupBy("trace_id").agg(F.max("request_time").alias("called_at"))
-    linked = lookup(linked, needed_by(called, linked, "trace_id"), "trace_id", how="inner")
+    linked = lookup(linked, called, "trace_id", how="inner")
     percents = (50, 90, 99)
     delays = F.percentile_approx(micros_between("called_at", "ingested_at"), [percent / 100 for percent in percents])
     return linked.groupBy("link_mode").agg(

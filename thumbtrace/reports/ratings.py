@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thumbtrace.functions.text import is_given, non_empty
 from thumbtrace.functions.times import utc_monday
-from thumbtrace.operators.joins import lookup, needed_by
+from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.reduction import greatest_per_key
 from thumbtrace.operators.validation import score_in_range
 from thumbtrace.schemas import FEEDBACK_KEY, NO_MATCH, SCORE_FIELDS
@@ -31,7 +31,7 @@ def ratings(feedback: DataFrame) -> DataFrame:
 def rated_calls(feedback: DataFrame, calls: DataFrame) -> DataFrame:
     """Each linked feedback row next to the model call that it rates, if that call is known."""
     rated = ratings(feedback)
-    joined = lookup(rated, needed_by(calls, rated, "trace_id"), "trace_id", how="inner")
+    joined = lookup(rated, calls, "trace_id", how="inner")
     return joined.select(*rated.columns, *_CALL_FACTS)
 
 
@@ -78,7 +78,10 @@ def satisfaction_rollup(feedback: DataFrame) -> DataFrame:
         F.expr("count_if(NOT feedback_boolean) AS thumbs_down"),
         F.avg(_usable_score("feedback_score_1")).alias("mean_score_1"),
     )
-    return totals.select("grain", "pims", "site_id", "opinions", "thumbs_up", "thumbs_down", "mean_score_1")
+    # Spark's rollup has no overall row for an empty table. Zeros stand in, and lose against any real total.
+    zeros = feedback.sparkSession.sql("SELECT 'all' AS grain, 0L AS opinions, 0L AS thumbs_up, 0L AS thumbs_down")
+    figures = (F.max(name).alias(name) for name in ("opinions", "thumbs_up", "thumbs_down", "mean_score_1"))
+    return totals.unionByName(zeros, allowMissingColumns=True).groupBy("grain", "pims", "site_id").agg(*figures)
 
 
 def reach(feedback: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thumbtrace.functions.envelope import quota_keys
 from thumbtrace.functions.outcomes import ACCEPTED, refusing_tier
 from thumbtrace.functions.text import labels_where, non_empty
-from thumbtrace.functions.times import SECOND
+from thumbtrace.functions.times import SECOND, utc_date
 from thumbtrace.operators.policies import policy_rejection, policy_warnings, warns_about
 from thumbtrace.operators.quotas import quota_claims, tier_limit
 from thumbtrace.operators.timeline import running
@@ -17,7 +17,19 @@ from thumbtrace.settings import POLICY_MODES, IdPolicies, Quotas
 
 
 def count_outcomes(outcomes: DataFrame) -> DataFrame:
-    """The service's counters over some outcomes. A request can add to several; an unparsable one adds to none."""
+    """The `total` of each of the service's counters over some outcomes."""
+    return _once_per_counter(outcomes).groupBy("counter_name").agg(F.count("*").alias("total"))
+
+
+def daily_counters(outcomes: DataFrame) -> DataFrame:
+    """Each counter's `day_total` per UTC date of arrival, and the `running_total` that it stood at by the day's end."""
+    days = _once_per_counter(outcomes).groupBy(utc_date("received_at").alias("outcome_date"), "counter_name")
+    so_far = F.sum("day_total").over(Window.partitionBy("counter_name").orderBy("outcome_date"))
+    return days.agg(F.count("*").alias("day_total")).withColumn("running_total", so_far)
+
+
+def _once_per_counter(outcomes: DataFrame) -> DataFrame:
+    """A request can add to several counters; an unparsable one adds to none."""
     error, warnings = F.col("error"), F.col("warnings")
     fixed_names = labels_where(
         {
@@ -34,8 +46,8 @@ def count_outcomes(outcomes: DataFrame) -> DataFrame:
     varying_names = F.array(
         F.concat(F.lit("rate_limited_"), refusing_tier()), F.concat(F.lit("link_mode_"), "link_mode")
     )
-    counted = outcomes.select(F.explode(F.concat(fixed_names, varying_names)).alias("counter_name")).dropna()
-    return counted.groupBy("counter_name").agg(F.count("*").alias("total"))
+    names = F.explode(F.concat(fixed_names, varying_names))
+    return outcomes.withColumn("counter_name", names).where("counter_name IS NOT NULL")
 
 
 def compare_policy_modes(checked: DataFrame) -> DataFrame:

@@ -55,6 +55,8 @@ ARRIVAL = ("received_at", "submission_id")
 
 SUBMISSIONS = schema(**ENVELOPE, **PAYLOAD)
 RAW_REQUESTS = schema(**ENVELOPE, body=STRING)
+# Submissions with the number of the delivery that brought them, which need not rise with their arrival.
+SUBMISSION_DELIVERIES = schema(**ENVELOPE, **PAYLOAD, batch_no=INT)
 
 FEEDBACK = schema(
     feedback_id=STRING,
@@ -113,10 +115,13 @@ MISSING_TRACKING_ID = "missing_tracking_id"
 NO_TRACE_TABLE = "trace_table_unconfigured"
 RECONCILED_SUFFIX = "_reconciled"
 
-# The answer to one request. `rejected_payload` keeps what a rejected client sent.
+# The answer to one request, given by run `run_no`, whose quotas took it to come at `judged_at`. `rejected_payload`
+# keeps what a rejected client sent, until the request `purge_id` erases it. `ingested_at` is that of the stored payload.
 OUTCOMES = schema(
     submission_id=BIGINT,
     received_at=TIMESTAMP,
+    judged_at=TIMESTAMP,
+    run_no=INT,
     correlation_id=STRING,
     status_code=INT,
     error=STRING,
@@ -124,11 +129,16 @@ OUTCOMES = schema(
     retry_after=INT,
     warnings=STRINGS,
     rejected_payload=STRING,
+    purge_id=BIGINT,
     feedback_id=STRING,
     was_duplicate=BOOLEAN,
+    ingested_at=TIMESTAMP,
     **LINK,
 )
 
+# Admissions that an earlier run made and that may still count.
+SPENT_QUOTA = schema(tier=STRING, quota_key=STRING, judged_at=TIMESTAMP)
+
 TRACES = schema(
     trace_id=STRING,
     tracking_id=STRING,

@@ -23,10 +23,15 @@ class SharedPath:
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
 
-    def resolve(self) -> str:
-        """The absolute location. Fails if nothing is there."""
+    def absolute(self) -> str:
+        """The location with its file system and its whole path."""
         files, path = self.hadoop()
-        return files.resolvePath(path).toString()
+        return files.makeQualified(path).toString()
+
+    def exists(self) -> bool:
+        """Whether a file or folder is here."""
+        files, path = self.hadoop()
+        return files.exists(path)
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a glob pattern, relative to it."""
@@ -40,11 +45,16 @@ class SharedPath:
         files, path = self.hadoop()
         files.mkdirs(path)
 
-    def move_to(self, target: SharedPath) -> None:
-        """Rename this file or folder."""
+    def move_to(self, target: SharedPath) -> bool:
+        """Rename this folder. False, with nothing changed, if the name is taken."""
+        if target.exists():
+            return False
         files, path = self.hadoop()
         if not files.rename(path, target.hadoop()[1]):
             raise OSError(f"could not move {self} to {target}")
+        # If another job took the name at the last moment, Hadoop has put this folder inside of that one.
+        misplaced = target / path.getName()
+        return not (misplaced.exists() and misplaced.move_to(self))
 
     def write_text(self, text: str) -> None:
         """Create a small file. Fails if it exists."""

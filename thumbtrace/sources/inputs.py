@@ -1,43 +1,47 @@
 """Inputs that other systems write and these jobs only read."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructField, StructType
+
+from thumbtrace.operators.traces import TRACKING_PLACES
+from thumbtrace.schemas import STRING, TRACES
+from thumbtrace.sources.filesystem import SharedPath
 
 # Over how many tasks the rows of one are dealt at most, so that a few megabytes do not become thousands of files.
 _MAX_SPREAD = 8
 
 
-def _is_path(source: str) -> bool:
-    return "/" in source
+def read_input(spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read the files below a path, or a catalog table if `source` has no slash. Fails if a column is missing."""
+    _require_columns(spark, source, schema, fmt)
+    return read_files(spark, source, schema, fmt) if _is_path(source) else spark.read.table(source).to(schema)
 
 
-def read_input(spark: SparkSession, source: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read the files below a path, or a catalog table if `source` has no slash.
+def read_traces(spark: SparkSession, source: str) -> DataFrame:
+    """Read a trace log of any layout, also one whose layout has changed over time, or that has no file yet."""
+    return read_files(spark, source, _trace_layout(spark, source)) if _is_path(source) else spark.read.table(source)
 
-    Files without a declared schema are read with their own, which is how trace logs of any layout are taken in.
-    """
-    if not _is_path(source):
-        table = spark.read.table(source)
-        return table.to(schema) if schema else table
-    return spark.read.load(source, format=fmt, schema=schema, recursiveFileLookup=True)
+
+def read_files(spark: SparkSession, source: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
+    """All files below a path. Subfolders named `column=value` are partitions, and others are simply searched."""
+    is_partitioned = bool(SharedPath(spark, source).find("*=*"))
+    rows = spark.read.load(source, format=fmt, schema=schema, recursiveFileLookup=not is_partitioned)
+    return rows.select(schema.names) if schema and is_partitioned else rows
 
 
 def stream_input(
-    spark: SparkSession,
-    source: str,
-    schema: StructType | None = None,
-    fmt: str = "parquet",
-    files_per_batch: int | None = None,
+    spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder or a catalog table as a stream. Rows that were rewritten or have expired do not stop it."""
-    # By default Spark would pass over a file that is delivered more than a week after it was written.
-    reader = spark.readStream.options(ignoreMissingFiles=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not _is_path(source):
-        return reader.options(ignoreChanges=True, ignoreDeletes=True).table(source)
-    schema = schema or read_input(spark, source, fmt=fmt).schema
-    return reader.load(source, format=fmt, schema=schema, recursiveFileLookup=True)
+    _require_columns(spark, source, schema, fmt)
+    return _stream(spark, source, schema, fmt, files_per_batch)
+
+
+def stream_traces(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow a trace log, as `read_traces` would read it."""
+    return _stream(spark, source, _trace_layout(spark, source), "parquet", files_per_batch)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -54,5 +58,64 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the planner knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.sql(no_rows_sql(schema))
+
+
+def no_rows_sql(schema: StructType) -> str:
+    """The query behind `no_rows`."""
     columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
-    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+    return f"SELECT {', '.join(columns)} WHERE false"
+
+
+def _is_path(source: str) -> bool:
+    return "/" in source
+
+
+def _stored_schema(spark: SparkSession, source: str) -> StructType | None:
+    """The columns of a catalog table, or of one Parquet file and its partitions. None if there is no file."""
+    try:
+        return (read_files(spark, source) if _is_path(source) else spark.read.table(source)).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
+def _require_columns(spark: SparkSession, source: str, schema: StructType, fmt: str) -> None:
+    """Spark would fill a missing column with nulls, and a later rewrite would make that loss permanent."""
+    stored = _stored_schema(spark, source) if fmt == "parquet" else None
+    if stored and (missing := [name for name in schema.names if name not in stored.names]):
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
+
+
+def _trace_layout(spark: SparkSession, source: str) -> StructType:
+    """One file's columns, and every place for a tracking id, since other files may use those that this one lacks."""
+    fields = {field.name: field for field in _stored_schema(spark, source) or TRACES}
+    texts = {field.name: field for field in TRACES if field.dataType == STRING and field.name in fields}
+    places = {place: fields.get(place, TRACES[place]) for place in TRACKING_PLACES}
+    return StructType(list((fields | places | texts).values()))
+
+
+def _stream(spark: SparkSession, source: str, schema: StructType, fmt: str, files_per_batch: int | None) -> DataFrame:
+    # By default Spark would pass over a file that is delivered more than a week after it was written.
+    reader = spark.readStream.options(ignoreMissingFiles=True, maxFileAge="36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not _is_path(source):
+        return reader.options(ignoreChanges=True, ignoreDeletes=True).table(source)
+    # A stream settles its partition columns when it starts, when there may be no folder yet. So they are read from
+    # the path of each file instead.
+    files, root = SharedPath(spark, source).hadoop()
+    path, above = F.col("_metadata.file_path"), rf"^[^/]*(//[^/]*)?(/[^/]+){{{files.makeQualified(root).depth()}}}"
+    rows = reader.load(source, format=fmt, schema=schema, recursiveFileLookup=True)
+    rows = rows.withColumn("_folders", F.when(path.contains("="), F.regexp_replace(path, above, "")))
+    return rows.select(*map(_stored_or_partition_value, schema))
+
+
+def _stored_or_partition_value(field: StructField) -> Column:
+    if not isinstance(field.dataType, AtomicType):
+        return F.col(field.name)
+    escaped = f"regexp_substr(_folders, '(?<=/{field.name}=)(?!__HIVE_DEFAULT_PARTITION__/)[^/]+(?=/)')"
+    # The value was escaped for the folder's name, and again for the file's URI. A plus sign is no space in either.
+    text = f"url_decode(url_decode(replace({escaped}, '+', '%252B')))"
+    return F.expr(f"coalesce(`{field.name}`, CAST({text} AS {field.dataType.simpleString()})) AS `{field.name}`")

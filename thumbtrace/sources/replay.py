@@ -50,7 +50,8 @@ class Replay:
         if self._delivered == len(self.deliveries):
             return False
         number = self.deliveries[self._delivered]
-        (self._waiting / f"delivery={number}").move_to(self._inbox / f"delivery-{number}")
+        if not (self._waiting / f"delivery={number}").move_to(self._inbox / f"delivery-{number}"):
+            raise FileExistsError(f"{self._inbox} has delivery {number} already")
         self._delivered += 1
         return True
 

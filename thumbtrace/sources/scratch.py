@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,27 +14,31 @@ from thumbtrace.sources.filesystem import SharedPath
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a session on one machine may go without that setting."""
+    """The folder named by `spark.checkpoint.dir`. Only a session in one process may go without that setting."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="thumbtrace-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="thumbtrace-")
 
 
 class Scratch:
-    """A new folder for one run.
+    """A new folder for one run, below `parent` or else in the checkpoint folder.
 
     Used in a `with` block, the folder is removed at the end. Otherwise it stays, as it must while a DataFrame that
     was handed to the caller still reads from it.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self.spark = spark
-        self._folder = SharedPath(spark, checkpoint_root(spark)) / f"thumbtrace-{uuid4().hex}"
+        self._folder = SharedPath(spark, parent or checkpoint_root(spark)) / f"thumbtrace-{uuid4().hex}"
 
     def __enter__(self) -> Scratch:
         return self

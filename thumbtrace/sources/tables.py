@@ -1,66 +1,47 @@
-"""The tables that the jobs own, as folders of plain Parquet.
+"""The tables that the jobs own.
 
-Parquet files cannot be updated in place, so every write goes to a new folder, and a read puts them together:
-
-    <table>/rows/write=<number>_<label>       appended rows
-    <table>/changes/write=<number>_<label>    new values for existing rows
-    <table>/snapshot/write=<number>_<label>   the whole table, after a purge or a compaction
-
-A folder counts once Spark has put its `_SUCCESS` marker there. A job that stops midway therefore changes nothing,
-jobs can write side by side, and a write costs as much as it changes. A write whose label is already there is skipped,
-which is what makes a replayed micro-batch harmless. Nothing is ever overwritten or removed here.
+Parquet cannot be updated in place. A table is therefore a folder of `rows` and, if its rows can change, a narrow one of
+`changes`, and reading it is an ordinary join of the two. A write costs as much as it adds or changes.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple, Self
-from uuid import uuid4
+from collections.abc import Callable, Sequence
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from thumbtrace import schemas
+from thumbtrace.functions.times import utc_date
 from thumbtrace.operators.joins import lookup
-from thumbtrace.operators.linking import apply_links, unmatched
+from thumbtrace.operators.linking import linked_columns, unmatched
 from thumbtrace.operators.reduction import greatest_per_key
 from thumbtrace.operators.traces import merge_deliveries, one_row_per_trace
+from thumbtrace.sources.batches import BatchFolder, Contents
 from thumbtrace.sources.filesystem import SharedPath
 from thumbtrace.sources.inputs import no_rows
 
-_ROWS, _CHANGES, _SNAPSHOT = "rows", "changes", "snapshot"
-_NUMBER_DIGITS = 10
-# A file in each snapshot that lists the folders whose content it holds.
-_INCLUDES = "_includes"
-# The label of a write that holds no rows, but only a file with the location of existing ones.
-_ADOPTED, _SOURCE = "adopted", "_source"
-
-
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    label: str
-
-    @property
-    def folder(self) -> str:
-        return f"{self.kind}/write={self.number:0{_NUMBER_DIGITS}d}_{self.label}"
-
-
-def _of_kind(writes: list[_Write], *kinds: str) -> list[_Write]:
-    return [write for write in writes if write.kind in kinds]
+Change = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """A table that is appended to, and now and then rewritten as a whole."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: StructType) -> None:
-        self.spark = spark
-        self.location = location
-        self.schema = schema
+    """A table that is appended to, and now and then rewritten. With `dated_by`, it is laid out by that time's date."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        dated_by: str | None = None,
+        sorted_by: Sequence[str] = (),
+    ) -> None:
+        self.spark, self.location, self.schema = spark, location, schema
         self._root = SharedPath(spark, location)
+        self._rows = BatchFolder(spark, f"{self._root}/rows", schema, dated_by, sorted_by)
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been written here."""
-        return bool(self._finished())
+        return any(self._rows.contents())
 
     def require(self) -> Self:
         """Refuse to go on without the table, so that a mistyped location does not quietly start a new one."""
@@ -71,146 +52,173 @@ class Table:
     def create(self) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():
-            self.replace(no_rows(self.spark, self.schema))
+            self._rows.add(no_rows(self.spark, self.schema))
 
     def adopt(self, source: str) -> None:
         """Count an existing Parquet file or folder among the rows, without copying it. It must stay as it is."""
-        if any(write.label == _ADOPTED for write in self._finished()):
-            raise FileExistsError(f"{self.location} has adopted its first rows already")
-        folder = self._new_folder(_ROWS, _ADOPTED)
-        (folder / _SOURCE).write_text(SharedPath(self.spark, source).resolve())
-        (folder / "_SUCCESS").write_text("")
+        self._rows.adopt(source)
+        self.refresh_views()
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
-        return self._combine(self._current(self._finished()))
+        return self._stored(self._rows.contents())
 
     def written(self, label: str) -> DataFrame | None:
-        """What the write with this label stored, or None if it has not happened."""
-        writes = [write for write in self._finished() if write.label == label]
-        return self._scan(writes, self._schema_of(writes[0].kind)) if writes else None
+        """What the last append stored, if it had this label."""
+        return self._rows.written(label)
+
+    def appends(self) -> int:
+        """How many appends there have been."""
+        return self._rows.contents().last_batch
 
     def appended(self) -> DataFrame:
         """The rows that were appended since the table was adopted or last rewritten, as they were then."""
-        appends = _of_kind(self._current(self._finished()), _ROWS)
-        return self._scan([write for write in appends if write.label != _ADOPTED], self.schema)
+        return self._stored(self._rows.contents().unfolded._replace(adopted=None))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add rows, all or none. Returns them as stored."""
-        return self._write(rows, _ROWS, label)
+        """Add rows, all or none, unless the last append had this label. Returns them as stored."""
+        self._rows.fold_when_due()
+        stored = self._rows.add(rows, label)
+        self.refresh_views()
+        return stored
 
     def replace(self, rows: DataFrame) -> None:
         """Let these rows be the whole table."""
         self.rewrite(lambda _current_rows: rows)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str | None = None) -> None:
+    def rewrite(self, change: Change) -> None:
         """Let `change(rows)` be the whole table. What other jobs append or update meanwhile stays on top of it."""
-        before = self._finished()
-        rows = change(self._combine(self._current(before)))
-        self._write(rows, _SNAPSHOT, label, includes=_of_kind(before, _ROWS, _CHANGES))
-        if len(set(_of_kind(self._finished(), _SNAPSHOT)) - set(before)) > 1:
-            raise RuntimeError(f"two jobs rewrote {self.location} at once and only one took effect; rerun both in turn")
+        self._fold(self._rows.contents(), change)
+
+    def rewrite_dates(self, affected: DataFrame | None, change: Change) -> None:
+        """Apply `change` to the stored rows of the dates that occur among the affected or the recently appended."""
+        self._fold(self._rows.reached_by(self._rows.contents(), affected), change)
 
     def compact(self) -> None:
-        """Put the table into one folder, so that reading it needs no join."""
-        if len(self._current(self._finished())) > 1:
-            self.rewrite(self._compacted)
+        """Fold the recent appends into their dates."""
+        contents = self._rows.contents()
+        if contents.batches or contents.adopted:
+            self.rewrite_dates(None, lambda rows: rows)
 
     def superseded(self) -> list[str]:
         """The locations that are no longer part of the table. Purged rows are erased once their owner drops these."""
-        finished = self._finished()
-        return [self._location_of(write) for write in sorted(set(finished) - set(self._current(finished)))]
-
-    def _combine(self, writes: list[_Write]) -> DataFrame:
-        return self._scan(_of_kind(writes, _SNAPSHOT, _ROWS), self.schema)
-
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def _schema_of(self, _kind: str) -> StructType:
-        return self.schema
-
-    def _finished(self) -> list[_Write]:
-        writes = []
-        for marker in self._root.find("*/write=*/_SUCCESS"):
-            kind, name, _ = marker.split("/")
-            number, label = name.removeprefix("write=").split("_", 1)
-            writes.append(_Write(int(number), kind, label))
-        return sorted(writes)
-
-    def _current(self, finished: list[_Write]) -> list[_Write]:
-        latest = _of_kind(finished, _SNAPSHOT)[-1:]
-        included = set((self._root / latest[0].folder / _INCLUDES).read_text().splitlines()) if latest else set()
-        return latest + [write for write in _of_kind(finished, _ROWS, _CHANGES) if write.folder not in included]
-
-    def _location_of(self, write: _Write) -> str:
-        folder = self._root / write.folder
-        return (folder / _SOURCE).read_text() if write.label == _ADOPTED else str(folder)
-
-    def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
-        if not writes:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._location_of, writes), recursiveFileLookup=True)
-
-    def _changes(self, writes: list[_Write]) -> DataFrame:
-        """The changes among the writes, each with the number of its `write` and that write's `label`."""
-        folders, schema = [self._location_of(write) for write in _of_kind(writes, _CHANGES)], self._schema_of(_CHANGES)
-        if folders:
-            changes = self.spark.read.schema(schema).option("basePath", str(self._root / _CHANGES)).parquet(*folders)
+        return self._rows.superseded()
+
+    def register(self, name: str) -> None:
+        """Show the current rows as a view in the catalog. The table remembers the name, and each write renews it."""
+        self._define_view(name, self._as_sql())
+        (self._root / "_names" / name).make_folder()
+
+    def refresh_views(self) -> None:
+        """Point the table's views at its current folders, again if another job has written meanwhile."""
+        names, shown = (self._root / "_names").find("*"), None
+        while names and shown != (shown := self._as_sql()):
+            for name in names:
+                self._define_view(name, shown)
+
+    def _define_view(self, name: str, query: str) -> None:
+        quoted = ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
+        self.spark.sql(f"{'ALTER' if self.spark.catalog.tableExists(quoted) else 'CREATE'} VIEW {quoted} AS {query}")
+
+    def _as_sql(self) -> str:
+        return f"SELECT * EXCEPT (batch) FROM ({self._rows.as_sql(self._rows.contents())})"
+
+    def _stored(self, contents: Contents) -> DataFrame:
+        return self._rows.read(contents).drop("ingest_date", "batch")
+
+    def _fold(self, contents: Contents, change: Change) -> None:
+        self._rows.fold(contents, change(self._stored(contents)))
+        self.refresh_views()
+
+
+class ChangingTable(Table):
+    """A table with changes to its rows. Applying a change twice is harmless, so the two folders need no common step.
+
+    The changes are always listed first: every row that they refer to is then among the rows listed after them.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, changes: StructType, **layout) -> None:
+        super().__init__(spark, location, schema, **layout)
+        self._changes = BatchFolder(spark, f"{self._root}/changes", changes)
+
+    def read(self) -> DataFrame:
+        changes = self._changes.contents()
+        return self._applied(changes, super().read())
+
+    def rewrite(self, change: Change) -> None:
+        changes = self._changes.contents()
+        self._absorb(changes, self._rows.contents(), change)
+
+    def compact(self) -> None:
+        """Fold the changes and the recent appends into the dates that they belong to."""
+        changes, rows = self._changes.contents(), self._rows.contents()
+        self._absorb(changes, self._rows.reached_by(rows, self._changes.read(changes)), lambda current: current)
+
+    def superseded(self) -> list[str]:
+        return super().superseded() + self._changes.superseded()
+
+    def _applied(self, changes: Contents, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def _decisive(self, changes: DataFrame) -> DataFrame:
+        """The one change that counts for each row."""
+        raise NotImplementedError
+
+    def _change(self, changes: DataFrame, label: str | None = None) -> DataFrame:
+        self._changes.fold_when_due(self._decisive)
+        stored = self._changes.add(changes, label)
+        self.refresh_views()
+        return stored
+
+    def _absorb(self, changes: Contents, rows: Contents, change: Change) -> None:
+        rewritten = change(self._applied(changes, self._stored(rows)))
+        if changes.last_batch:
+            with self._changes.folding(changes, no_rows(self.spark, self._changes.schema)):
+                self._rows.fold(rows, rewritten)
         else:
-            changes = no_rows(self.spark, schema).withColumn("write", F.lit(None).cast("string"))
-        number, label = f"bigint(left(write, {_NUMBER_DIGITS}))", f"substring(write, {_NUMBER_DIGITS + 2})"
-        return changes.selectExpr(*schema.names, f"{number} AS write", f"{label} AS label")
-
-    def _new_folder(self, kind: str, label: str) -> SharedPath:
-        begun = [int(folder.split("=", 1)[1][:_NUMBER_DIGITS]) for folder in self._root.find("*/write=*")]
-        return self._root / _Write(max(begun, default=0) + 1, kind, label).folder
-
-    def _write(self, rows: DataFrame, kind: str, label: str | None, includes: list[_Write] | None = None) -> DataFrame:
-        earlier = self.written(label) if label else None
-        if earlier is not None:
-            return earlier
-        folder, schema = self._new_folder(kind, label or uuid4().hex), self._schema_of(kind)
-        if includes is not None:
-            (folder / _INCLUDES).write_text("\n".join(write.folder for write in includes))
-        writer = rows.selectExpr(*schema.names).to(schema).write.mode("append")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(folder))
-        return self.spark.read.schema(schema).parquet(str(folder))
-
-
-class KeyedTable(Table):
+            self._rows.fold(rows, rewritten)
+        self.refresh_views()
+
+
+class KeyedTable(ChangingTable):
     """A table with one row per key, where a later row replaces an earlier one. Keys are not null."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType, keys: list[str]) -> None:
-        super().__init__(spark, location, schema)
+        super().__init__(spark, location, schema, changes=schema)
         self._keys = keys
+        self._is_replaced = " AND ".join(["later.batch > held.batch", *(f"later.{key} = held.{key}" for key in keys)])
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace the rows with these keys and insert the others. Takes one row per key; returns them as stored."""
-        return self._write(rows, _CHANGES, label)
+        return self._change(rows, label)
 
     def matching(self, rows: DataFrame, column: str) -> DataFrame:
-        """The part of the table whose value in this column occurs in the rows.
-
-        The stored versions are filtered first, so asking for a few values costs a scan and no shuffle of the table.
+        """The part of the table whose value in this column occurs in the rows."""
+        return self.narrowed(lambda versions: lookup(versions, rows.select(column).distinct(), column, how="left_semi"))
+
+    def narrowed(self, narrow: Change) -> DataFrame:
+        """`narrow(read())` for a filter. It runs on the stored versions, so it costs a scan and no shuffle of them."""
+        changes = self._changes.contents()
+        return self._applied(changes, self._stored(self._rows.contents()), narrow)
+
+    def _applied(self, changes: Contents, rows: DataFrame, narrow: Change = lambda versions: versions) -> DataFrame:
+        if not changes.last_batch:
+            return narrow(rows)
+        later = self._changes.read(changes).drop("ingest_date")
+        held = narrow(rows.withColumn("batch", F.lit(0)).union(later))
+        return held.alias("held").join(later.alias("later"), F.expr(self._is_replaced), "left_anti").drop("batch")
+
+    def _decisive(self, changes: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self._keys]
+        return greatest_per_key(changes, self._keys, ["batch", *values])
+
+    def _as_sql(self) -> str:
+        return f"""
+            WITH later AS ({self._changes.as_sql(self._changes.contents())})
+            SELECT * EXCEPT (batch)
+            FROM (SELECT *, 0 AS batch FROM ({super()._as_sql()}) UNION ALL SELECT * FROM later) AS held
+            ANTI JOIN later ON {self._is_replaced}
         """
-        writes = self._current(self._finished())
-        wanted = lookup(self._versions(writes), rows.select(column).distinct(), column, how="left_semi")
-        return self._not_replaced(wanted, writes)
-
-    def _combine(self, writes: list[_Write]) -> DataFrame:
-        return self._not_replaced(self._versions(writes), writes)
-
-    def _versions(self, writes: list[_Write]) -> DataFrame:
-        whole_rows = super()._combine(writes).withColumn("write", F.lit(0))
-        return whole_rows.unionByName(self._changes(writes).drop("label"))
-
-    def _not_replaced(self, versions: DataFrame, writes: list[_Write]) -> DataFrame:
-        if _of_kind(writes, _CHANGES) and len(writes) > 1:
-            replaced = " AND ".join(["later.write > held.write", *(f"later.{key} = held.{key}" for key in self._keys)])
-            later = self._changes(writes).alias("later")
-            versions = versions.alias("held").join(later, F.expr(replaced), "left_anti")
-        return versions.select(self.schema.names)
 
 
 class TraceIndex(KeyedTable):
@@ -221,60 +229,85 @@ class TraceIndex(KeyedTable):
 
     def has_bulk_rows(self) -> bool:
         """Whether rows were loaded without a merge. They may repeat an id, so the next merge rewrites the table."""
-        return bool(_of_kind(self._current(self._finished()), _ROWS))
+        contents = self._rows.contents()
+        return bool(contents.batches or contents.adopted)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        self._rows.fold_when_due(one_row_per_trace)
+        return super().append(rows, label)
 
     def merge(self, delivery: DataFrame, label: str | None = None) -> None:
         """Upsert a delivery that has one row per trace id. Afterwards the index has one, too."""
         if self.has_bulk_rows():
-            self.rewrite(lambda rows: merge_deliveries(rows, delivery))
+            self.rewrite(lambda rows: merge_deliveries(rows, delivery.select(self.schema.names)))
         else:
             self.upsert(delivery, label)
 
-    def trace_ids(self) -> DataFrame:
-        """Every indexed `trace_id`, some more than once. Cheaper than `read`, as no version has to be picked."""
-        return self._scan(self._current(self._finished()), self.schema).select("trace_id")
+    def compact(self) -> None:
+        self.rewrite(one_row_per_trace if self.has_bulk_rows() else lambda rows: rows)
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return one_row_per_trace(rows) if self.has_bulk_rows() else rows
 
+class FeedbackTable(ChangingTable):
+    """The stored feedback. A row never changes, except that an unmatched one can be linked, once.
 
-class FeedbackTable(Table):
-    """The stored feedback. A row never changes, except that an unmatched one can be linked, once."""
+    If two jobs link a row, the write that was finished first counts, so a link that anyone has seen is final. Within a
+    date, unmatched rows lie together, and the linker skips the others by the files' statistics.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        super().__init__(spark, location, schemas.FEEDBACK)
+        links = StructType([*schemas.LINK_CHANGES, StructField("label", schemas.STRING)])
+        super().__init__(spark, location, schemas.FEEDBACK, links, dated_by="ingested_at", sorted_by=["link_mode"])
 
     def link(self, links: DataFrame, label: str | None = None) -> DataFrame:
         """Set the four link columns of unmatched rows. Takes one link per row; returns them as stored."""
-        return self._write(links, _CHANGES, label)
+        return self._change(links.withColumn("label", F.lit(label).cast("string"))).drop("label")
 
-    def unmatched(self, without_write: str | None = None) -> DataFrame:
-        """The key and the two ids of each row that waits for a link, or would if it were not for a labelled write."""
-        writes = [write for write in self._current(self._finished()) if write.label != without_write]
-        linked = self._scan(_of_kind(writes, _CHANGES), schemas.LINK_CHANGES)
-        return unmatched(super()._combine(writes)).join(linked, list(schemas.FEEDBACK_KEY), "left_anti")
+    def unmatched(self, since: Column | None = None, without_label: str | None = None) -> DataFrame:
+        """The key and the two ids of each row that waits for a link, or would if it were not for a labelled write.
+
+        With `since`, the dates before that time's are not read.
+        """
+        links = self._changes.read(self._changes.contents())
+        if without_label:
+            links = links.where(~F.col("label").eqNullSafe(without_label))
+        rows = self._rows.read(self._rows.contents())
+        if since is not None:
+            rows = rows.where(F.col("ingest_date") >= utc_date(since))
+        return unmatched(rows).join(links, list(schemas.FEEDBACK_KEY), "left_anti")
 
     def recent_links(self) -> DataFrame:
-        """The links set since the table was last rewritten, each with the `label` of its write."""
-        return self._changes(self._current(self._finished())).drop("write")
+        """The links set since the table was last compacted, each with the `label` of its write."""
+        return self._decisive(self._changes.read(self._changes.contents()))
 
     def payloads(self) -> DataFrame:
         """The rows without their link columns. Cheaper than `read`, as no link has to be joined to them."""
-        return super()._combine(self._current(self._finished())).drop(*schemas.LINK)
+        return self._stored(self._rows.contents()).drop(*schemas.LINK)
 
-    def _combine(self, writes: list[_Write]) -> DataFrame:
-        rows, changes = super()._combine(writes), _of_kind(writes, _CHANGES)
-        if not changes:
+    def _applied(self, changes: Contents, rows: DataFrame) -> DataFrame:
+        if not changes.last_batch:
             return rows
-        links = self._changes(writes).withColumn("earliness", -F.col("write"))
-        if len(changes) > 1:
-            # Two jobs that run at once may both link a row. The write that began first counts.
-            links = greatest_per_key(links, schemas.FEEDBACK_KEY, ["earliness", *schemas.LINK])
-        return apply_links(rows, links)
-
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        """Unmatched rows get files of their own, by age, so the linker and the sweep skip the others by statistics."""
-        return rows.repartitionByRange("link_mode", *schemas.FEEDBACK_KEY)
-
-    def _schema_of(self, kind: str) -> StructType:
-        return schemas.LINK_CHANGES if kind == _CHANGES else self.schema
+        links = self._changes.read(changes)
+        links = self._decisive(links) if changes.last_batch > 1 else links
+        links = links.select(*schemas.FEEDBACK_KEY, F.struct(*schemas.LINK).alias("new"))
+        return rows.join(links, list(schemas.FEEDBACK_KEY), "left").selectExpr(*linked_columns())
+
+    def _decisive(self, changes: DataFrame) -> DataFrame:
+        links = changes.withColumn("earliness", -F.col("batch"))
+        return greatest_per_key(links, schemas.FEEDBACK_KEY, ["earliness", *schemas.LINK, "label"]).drop("earliness")
+
+    def _as_sql(self) -> str:
+        key = ", ".join(schemas.FEEDBACK_KEY)
+        return f"""
+            WITH links AS (
+                SELECT {key}, min_by(struct({", ".join(schemas.LINK)}), batch) AS new
+                FROM ({self._changes.as_sql(self._changes.contents())}) GROUP BY {key}
+            )
+            SELECT {", ".join(linked_columns())} FROM ({super()._as_sql()}) LEFT JOIN links USING ({key})
+        """
+
+
+class OutcomeTable(Table):
+    """The answer to each request."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location, schemas.OUTCOMES, dated_by="received_at")

@@ -1,25 +1,24 @@
 """Streams of arriving requests: the whole submit job, and its rate limit, deduplication and counters on their own."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thumbtrace.functions.identity import feedback_id
 from thumbtrace.functions.times import utc_hour
-from thumbtrace.operators.admission import new_feedback, quota_spent, screen
 from thumbtrace.operators.deduplication import copies_per_payload, identify
 from thumbtrace.operators.parsing import parse_bodies
-from thumbtrace.operators.quotas import SPENT_QUOTA, rate_limit, still_counting
+from thumbtrace.operators.quotas import rate_limit
+from thumbtrace.operators.traces import TraceFacts
 from thumbtrace.operators.validation import validation_errors
 from thumbtrace.plans.ingest import Ingest
-from thumbtrace.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, schema
+from thumbtrace.schemas import BIGINT, BOOLEAN, INT, SPENT_QUOTA, STRING, TIMESTAMP, schema
+from thumbtrace.sources.ledger import QuotaLedger
 from thumbtrace.sources.scratch import Scratch
 from thumbtrace.sources.tables import KeyedTable, Table
 from thumbtrace.streaming.micro_batches import MicroBatch, start_batches
 
-QUOTA_DECISIONS = schema(
-    submission_id=BIGINT, received_at=TIMESTAMP, quota_key=STRING, admitted=BOOLEAN, retry_after=INT
-)
+QUOTA_DECISIONS = schema(submission_id=BIGINT, judged_at=TIMESTAMP, quota_key=STRING, admitted=BOOLEAN, retry_after=INT)
 PAYLOADS_SEEN = schema(
     payload_hash=STRING,
     feedback_id=STRING,
@@ -31,47 +30,23 @@ PAYLOADS_SEEN = schema(
 HOURLY_COUNTS = schema(hour_start=TIMESTAMP, outcome=STRING, requests=BIGINT)
 
 
-class QuotaLedger(Table):
-    """The admissions that can still count, kept beside a stream's checkpoint.
-
-    With the state in a table, each micro-batch can use the batch rate limit, which splits a hot key and chains several
-    tiers. Per-key group state could do neither.
-    """
-
-    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
-        super().__init__(spark, f"{checkpoint}/quota_ledger", SPENT_QUOTA)
-
-    def spend(self, admissions: DataFrame, handled: DataFrame, window_seconds: int, label: str) -> None:
-        """Add the admissions of the `handled` requests, and forget those that had left the window by the last one."""
-        self.rewrite(lambda earlier: still_counting(earlier.unionByName(admissions), handled, window_seconds), label)
-
-
 def start_ingest(
-    requests: DataFrame, ingest: Ingest, checkpoint: str, trigger_seconds: int | None = None
+    requests: DataFrame, ingest: Ingest, checkpoint: str, trigger_seconds: int | None = None, fixed_traces: bool = False
 ) -> StreamingQuery:
     """Run the submit job on every micro-batch. Delivered in arrival order, the requests fare as in a single run.
 
-    The outcomes are written first, and all else follows from them as written, so a replayed batch completes the
-    decisions that it had made and does not make new ones.
+    A request that comes after later ones were answered meets the quotas at the latest time seen. A replayed batch has
+    been answered, so it adds nothing. With `fixed_traces` the trace log is reduced once, to two narrow tables beside
+    the checkpoint, and never read again. Otherwise each batch scans it as it is then.
     """
-    ledger = QuotaLedger(ingest.spark, checkpoint)
+    traces = _snapshot(ingest, f"{checkpoint}/traces") if fixed_traces and ingest.traces else None
+    return start_batches(requests, lambda batch: ingest.run(batch.rows, traces), checkpoint, trigger_seconds)
 
-    def handle(batch: MicroBatch) -> None:
-        with Scratch(ingest.spark) as scratch:
-            screened = scratch.keep(screen(batch.rows))
-            outcomes = ingest.outcome_table.written(batch.label)
-            if outcomes is None:
-                outcomes = ingest.outcome_table.append(ingest.answer(screened, scratch, ledger.read()), batch.label)
-                rows = new_feedback(screened, outcomes)
-            else:
-                # The rows may have been stored and then compacted, which leaves no write with their label.
-                stored = ingest.feedback_table.payloads()
-                rows = new_feedback(screened, outcomes).join(stored, "payload_hash", "left_anti")
-            ingest.feedback_table.append(rows, batch.label)
-            if ingest.quotas:
-                ledger.spend(quota_spent(screened, outcomes), screened, ingest.quotas.window_seconds, batch.label)
-
-    return start_batches(requests, handle, checkpoint, trigger_seconds)
+
+def _snapshot(ingest: Ingest, location: str) -> TraceFacts:
+    facts = ingest.trace_facts()._asdict()
+    tables = {name: Table(ingest.spark, f"{location}/{name}", rows.schema.toNullable()) for name, rows in facts.items()}
+    return TraceFacts(**{name: table.append(facts[name], label="snapshot") for name, table in tables.items()})
 
 
 def start_rate_limit(
@@ -83,16 +58,20 @@ def start_rate_limit(
     checkpoint: str,
     trigger_seconds: int | None = None,
 ) -> StreamingQuery:
-    """Append one row of `QUOTA_DECISIONS` for each request that has a key. Expects requests in arrival order."""
-    ledger, tier = QuotaLedger(decisions.spark, checkpoint), "key"
+    """Append one row of `QUOTA_DECISIONS` for each request that has a key. A late one is judged at the latest time."""
+    ledger, tier = QuotaLedger(decisions.spark, decisions.location), "key"
 
     def handle(batch: MicroBatch) -> None:
-        with Scratch(decisions.spark) as scratch:
-            keys, limits = {tier: F.col("quota_key")}, {tier: limit}
-            judged = rate_limit(batch.rows, keys, limits, window_seconds, scratch, ledger.read())
-            written = decisions.append(judged.withColumn("admitted", F.isnull("refused_by")), batch.label)
-        admissions = written.where("admitted").withColumn("tier", F.lit(tier))
-        ledger.spend(admissions.select(SPENT_QUOTA.names), written, window_seconds, batch.label)
+        written = decisions.written(batch.label)
+        if written is None:
+            with Scratch(decisions.spark) as scratch:
+                keys, limits, before = {tier: F.col("quota_key")}, {tier: limit}, ledger.after(decisions.appends())
+                judged = rate_limit(batch.rows, keys, limits, window_seconds, scratch, before.spent, before.clock)
+                written = decisions.append(judged.withColumn("admitted", F.isnull("refused_by")), batch.label)
+        if not ledger.is_done(run_no := decisions.appends()):
+            clock = F.coalesce(F.max(F.unix_micros("judged_at")), F.lit(ledger.after(run_no - 1).clock))
+            admissions = written.where("admitted").withColumn("tier", F.lit(tier)).select(SPENT_QUOTA.names)
+            ledger.close(run_no, admissions, written.select(clock).first()[0], window_seconds)
 
     keyed = requests.select("submission_id", "received_at", key.alias("quota_key")).where("quota_key IS NOT NULL")
     return start_batches(keyed, handle, checkpoint, trigger_seconds)

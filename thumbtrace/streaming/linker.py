@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thumbtrace.functions.times import current_time
-from thumbtrace.operators.traces import normalize, one_row_per_trace
+from thumbtrace.operators.traces import index_columns, one_row_per_trace
 from thumbtrace.plans.link_passes import LINK_COUNTS, LinkPasses
-from thumbtrace.schemas import BIGINT, LINKER_STAGES, STRING, TIMESTAMP, schema
+from thumbtrace.schemas import BIGINT, INT, LINKER_STAGES, STRING, TIMESTAMP, schema
 from thumbtrace.settings import LINKER_TRIGGER_SECONDS, STREAM_BACKLOG, Backlog
 from thumbtrace.sources.journal import Journal
 from thumbtrace.sources.scratch import Scratch
@@ -29,8 +29,9 @@ BATCH_RECORDS = schema(
     event=STRING,
     recorded_at=TIMESTAMP,
     label=STRING,
+    batch_no=INT,
     **dict.fromkeys(("batch_id", "input_row_count", "index_rows", *LINK_COUNTS, "unmatched_after"), BIGINT),
-    **dict.fromkeys(("elapsed_ms", *LINKER_STAGES), BIGINT),
+    **dict.fromkeys(("clamped_counts", "elapsed_ms", *LINKER_STAGES), BIGINT),
     error=STRING,
     traceback=STRING,
 )
@@ -68,16 +69,18 @@ class Linker:
         FeedbackTable(self.spark, self.feedback).require()
         TraceIndex(self.spark, self.index).create()
         checkpoint = f"{self.checkpoint.rstrip('/')}/stream_query_{self.query_version}"
-        return start_batches(normalize(traces), self.process, checkpoint, trigger_seconds)
+        return start_batches(traces, self.process, checkpoint, trigger_seconds)
 
     def process(self, batch: MicroBatch) -> None:
-        """Handle one batch of normalized traces, and record what it read, changed and cost. A failure ends the run."""
+        """Handle one batch of traces, and record what it read, changed and cost. A failure ends the run.
+
+        If the traces say which delivery brought them, the record has the last such `batch_no`.
+        """
         journal = Journal(self.spark, self.journal)
         facts = {"batch_id": batch.batch_id, "label": batch.label}
         try:
             with _timed(facts, "elapsed_ms"), Scratch(self.spark) as scratch:
-                reduced = one_row_per_trace(batch.rows, copies=F.count("*"))
-                delivery, measured = scratch.keep_measured(reduced, input_row_count=F.zeroifnull(F.sum("copies")))
+                delivery, measured = _reduced(batch.rows, scratch)
                 facts |= measured
                 journal.record("microbatch_start", **facts)
                 self._link(batch._replace(rows=delivery), facts, scratch)
@@ -97,7 +100,7 @@ class Linker:
     def _link(self, batch: MicroBatch, facts: dict, scratch: Scratch) -> None:
         index = TraceIndex(self.spark, self.index)
         # A replayed batch looks past the links that it has stored itself, and so reports the same counts again.
-        waiting = FeedbackTable(self.spark, self.feedback).unmatched(without_write=batch.label)
+        waiting = FeedbackTable(self.spark, self.feedback).unmatched(without_label=batch.label)
         passes = LinkPasses(waiting, index, self.backlog, self.now or current_time(), scratch)
         with _timed(facts, "merge_index_ms"):
             index.merge(batch.rows, batch.label)
@@ -108,8 +111,18 @@ class Linker:
         with _timed(facts, "reconcile_feedback_trace_id_ms"):
             passes.reconcile_by_trace_id()
         with _timed(facts, "reconcile_feedback_tracking_id_ms"):
-            passes.reconcile_by_tracking_id()
-        self.store_links(passes.links, batch)
-        facts.update(passes.counts, unmatched_after=unmatched_before - sum(passes.counts.values()))
+            self.store_links(passes.reconcile_by_tracking_id(), batch)
+        facts |= passes.counts()
+        facts["unmatched_after"] = unmatched_before - sum(facts[name] for name in LINK_COUNTS)
         if self.count_index:
-            facts["index_rows"] = index.trace_ids().distinct().count()
+            facts["index_rows"] = index.read().count()
+
+
+def _reduced(traces: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict]:
+    """One row per trace id, with the `input_row_count` and the `batch_no`, which rows without an id also tell."""
+    batch_no = F.col("batch_no") if "batch_no" in traces.columns else F.lit(None).cast("int")
+    rows = index_columns(traces, batch_no.alias("batch_no"))
+    reduced = one_row_per_trace(rows, copies=F.count("trace_id"), batch_no=F.max("batch_no"))
+    totals = {"input_row_count": F.zeroifnull(F.sum("copies")), "batch_no": F.max("batch_no")}
+    delivery, measured = scratch.keep_measured(reduced, **totals)
+    return delivery.where("trace_id IS NOT NULL"), measured

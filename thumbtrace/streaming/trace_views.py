@@ -58,7 +58,7 @@ class ConfirmedClaims:
     """The submissions whose claimed trace has been logged, with how long each waited for it."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._claims = Table(spark, f"{location}/claims", _CLAIMS)
+        self._claims = Table(spark, f"{location}/claims", _CLAIMS, dated_by="received_at")
         self._first_seen = KeyedTable(spark, f"{location}/first_seen", _FIRST_SEEN, ["trace_id"])
         self._confirmed = KeyedTable(spark, f"{location}/confirmed", _CONFIRMED, ["submission_id"])
         self._checkpoint = f"{location}/checkpoint"
