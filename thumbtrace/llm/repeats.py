@@ -6,7 +6,8 @@
 3. Of the other windows, only those with a shared anchor can be repeated. They are compared by 128-bit fingerprints.
 
 Before each shuffle, a chunk of documents settles its own repeats. Only the first occurrence in a chunk meets those of
-other chunks, so a passage in a third of all documents is one row per chunk and not one per document.
+other chunks, so a passage in a third of all documents is one row per chunk and not one per document. Each task
+sorts its documents first, so that it cuts the same chunks, and sends the same rows, when it is run again.
 """
 
 import numpy as np
@@ -76,7 +77,8 @@ def _shared_symbols(texts: DataFrame, window: int) -> DataFrame:
             yield from _Chunk(chunk, window).symbol_rows()
 
     is_shared = F.col("settled") | _in_other_document(-1) | (~F.col("proves") & _in_other_document(1))
-    shared = texts.mapInArrow(name_symbols, _SYMBOL_ROWS).withColumn("shared", is_shared).where("shared")
+    symbols = texts.sortWithinPartitions("doc_id").mapInArrow(name_symbols, _SYMBOL_ROWS)
+    shared = symbols.withColumn("shared", is_shared).where("shared")
     windows = F.struct("first", "size")
     return shared.groupBy("doc_id").agg(
         F.collect_list(F.when(F.col("proves"), windows)).alias("proven"),
@@ -90,7 +92,7 @@ def _repeated_windows(suspects: DataFrame, window: int) -> DataFrame:
     def fingerprint_windows(batches: Batches) -> Batches:
         return (_Chunk(chunk, window).window_rows() for chunk in in_chunks(batches))
 
-    windows = suspects.mapInArrow(fingerprint_windows, _WINDOW_ROWS)
+    windows = suspects.sortWithinPartitions("doc_id").mapInArrow(fingerprint_windows, _WINDOW_ROWS)
     repeated = windows.withColumn("repeated", F.isnotnull("salt") | _in_other_document(-1)).where("repeated")
     return repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
 
@@ -99,7 +101,7 @@ class _Chunk:
     """Some documents, in the order of their ids. A place counts words over all of them, and names the window there."""
 
     def __init__(self, rows: pa.RecordBatch, window: int) -> None:
-        self._rows, self._window = rows.sort_by("doc_id"), window
+        self._rows, self._window = rows, window
         words = Words.split(self._rows["text"], AT_WHITE_SPACE)
         self._words, self._bounds, self._document_at = words.hashes(), words.bounds, owners(words.bounds)
         self._spans = SpanHashes(self._words)
