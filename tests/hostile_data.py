@@ -202,7 +202,7 @@ def write_hostile_tables(folder: Path, seed: int) -> None:
         "trace_archive": (make.with_copies([make.archived() for _ in range(80)]), archive),
         "purge_requests": ([make.purge_request(number) for number in range(80)], schemas.PURGE_REQUESTS),
         "service_logs": (make.with_copies([make.log_row() for _ in range(600)]), schemas.SERVICE_LOGS),
-        "submission_deliveries": (list(map(make.delivered, make.submissions(2000, known))), schemas.SUBMISSION_DELIVERIES),
+        "submission_deliveries": (map(make.delivered, make.submissions(2000, known)), schemas.SUBMISSION_DELIVERIES),
     }
     for name, (rows, schema) in tables.items():
         write_file(folder / f"{name}.parquet", rows, schema)

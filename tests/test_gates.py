@@ -31,7 +31,8 @@ def test_jumping_between_admissions_equals_a_loop(limit, time_span):
             for first in range(0, len(times), 9)
         ]
     )
-    judged = judge_blocks(partial(SlidingWindow, limit, 10), (blocks[row : row + 4] for row in range(0, len(blocks), 4)))
+    batches = (blocks[row : row + 4] for row in range(0, len(blocks), 4))
+    judged = judge_blocks(partial(SlidingWindow, limit, 10), batches)
     verdicts = [verdict for batch in judged for verdict in batch["closed_until"].flatten().to_pylist()]
     assert verdicts == [verdict for times in lanes.values() for verdict in one_by_one(times, limit, 10)]
 

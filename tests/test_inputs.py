@@ -89,7 +89,8 @@ def test_an_unparsable_body_is_set_aside_with_its_reason(spark, tmp_path):
     request = submission(1, body='{"pims": "cut', auth_header="Bearer made-up")
     triage.triage_bodies(frame(spark, [request], RAW_REQUESTS), str(tmp_path / "requests"))
     aside = spark.read.parquet(str(tmp_path / "requests" / "verdict=unparsable"))
-    assert column_by(aside, "body", "parse_error") == {request["body"]: "malformed"} and "auth_header" not in aside.columns
+    assert column_by(aside, "body", "parse_error") == {request["body"]: "malformed"}
+    assert "auth_header" not in aside.columns
 
 
 def test_the_hash_summary_takes_under_four_bytes_a_row(spark, tmp_path):

@@ -76,8 +76,10 @@ def test_a_sweep_takes_up_the_oldest_rows(spark, feedback, index, hostile_tables
 
 
 def test_many_sweeps_write_the_backlog_as_often_as_one(spark, feedback, index, monkeypatch):
-    kinds = [{"trace_id": "t"}, {"tracking_id": "known"}, {"trace_id": "t", "tracking_id": "known"}, {"trace_id": "lost"}]
-    table = [dict.fromkeys(FEEDBACK.names) | stored(f"{n:02}", n, **kinds[int(kind)]) for n, kind in enumerate("3012310200121321")]
+    by_trace, by_tracking = {"trace_id": "t"}, {"tracking_id": "known"}
+    kinds = {"t": by_trace, "c": by_tracking, "b": by_trace | by_tracking, "-": {"trace_id": "lost"}}
+    table = [stored(f"{number:02}", number, **kinds[kind]) for number, kind in enumerate("-tcb-ctbttcbc-bc")]
+    table = [dict.fromkeys(FEEDBACK.names) | row for row in table]
     indexed, writes, keep = [trace("t", "known")], [], Scratch.keep
     feedback.append(frame(spark, table, FEEDBACK))
     index.append(frame(spark, indexed, TRACE_INDEX))

@@ -66,7 +66,9 @@ def test_asking_the_index_for_some_conversations_does_not_shuffle_it(spark, plan
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["tracking_id"]
 
 
-@pytest.mark.parametrize(("query", "joins", "scans"), [(linking.link_submissions, 2, 3), (audits.unmatched_diagnosis, 1, 4)])
+@pytest.mark.parametrize(
+    ("query", "joins", "scans"), [(linking.link_submissions, 2, 3), (audits.unmatched_diagnosis, 1, 4)]
+)
 def test_whole_tables_are_joined_once_per_lookup(spark, plan_of, sample_dir, query, joins, scans):
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(query(spark, sample_dir))

@@ -29,7 +29,8 @@ def turned_away(requests: DataFrame, new_gate: Callable[[], Gate], details: Sequ
     placed = requests.withColumn("block", period_start(F.col("at"), SECOND)).where("block IS NOT NULL")
     blocks = placed.groupBy(_BLOCK).agg(in_order.alias("requests"))
     shown = blocks.selectExpr(*_BLOCK, *(f"requests.{name}" for name in ("at", *details)))
-    verdicts = shown.repartition("lane").sortWithinPartitions(_BLOCK).mapInArrow(partial(judge_blocks, new_gate), _VERDICTS)
+    lanes = shown.repartition("lane").sortWithinPartitions(_BLOCK)
+    verdicts = lanes.mapInArrow(partial(judge_blocks, new_gate), _VERDICTS)
     return (
         blocks.join(verdicts.hint("merge"), _BLOCK)
         .select(F.inline(F.arrays_zip("requests", "closed_until")))

@@ -92,14 +92,14 @@ class QuotaCheck:
     def _claims(self, *tiers: str) -> DataFrame:
         """The claims on these tiers with their time `at`, and the `period` of one window's length that it falls in.
 
-        `sender` is a short hash of the key. Two keys that share one look busier than they are, which changes no verdict.
+        `sender` is a short hash of the key. Keys that share one only look busier; no verdict changes.
         """
         claims = quota_claims(self._requests, {tier: self._keys[tier] for tier in tiers}, "judged_at")
         if self._spent is not None:
             # Earlier admissions are simply offered again. They have no arrival, so they go first at the same instant.
             claims = claims.unionByName(self._spent.where(F.col("tier").isin(*tiers)), allowMissingColumns=True)
-        at = F.unix_micros("judged_at")
-        return claims.withColumns({"at": at, "period": period_start(at, self.window), "sender": F.xxhash64("quota_key")})
+        at, sender = F.unix_micros("judged_at"), F.xxhash64("quota_key")
+        return claims.withColumns({"at": at, "period": period_start(at, self.window), "sender": sender})
 
 
 def rate_limit(

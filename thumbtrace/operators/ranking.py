@@ -9,8 +9,10 @@ from thumbtrace.functions.times import HOUR, period_start
 from thumbtrace.sources.scratch import Scratch
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch, **counted: Column) -> DataFrame:
-    """Add `place`, each row's number from 1 within its key, and for each `counted` condition the rows so far that meet it.
+def numbered(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch, **counted: Column
+) -> DataFrame:
+    """Add `place`, each row's number from 1 within its key, and a running count of each `counted` condition.
 
     The rows are dealt out in ranges, which spreads even a single key evenly. Each task counts within its own range, and
     the totals of the earlier ones are added. The ranges are kept, because dealing them out again could cut elsewhere.

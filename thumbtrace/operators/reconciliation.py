@@ -125,8 +125,9 @@ def _advanced(counts: DataFrame, key: str, own: dict, other: dict, max_rows: int
     further = counts.where(F.col("place") > own["place"])
     if max_rows is not None:
         room = max_rows + own[f"{key}_matched"] - min(own["matched_twice"], other["matched_twice"])
-        queued = F.col(f"{key}_queued")
-        further = further.where((queued <= room + other[f"{key}_relieved"]) & (queued <= room + F.col(f"{key}_relieved")))
+        # The other pass has relieved the queue of the rows that it matches, but only as far as it has reached.
+        queued, relieved = F.col(f"{key}_queued"), f"{key}_relieved"
+        further = further.where((queued <= room + other[relieved]) & (queued <= room + F.col(relieved)))
     last = further.orderBy(F.desc("place")).first()
     return last.asDict() if last else own
 

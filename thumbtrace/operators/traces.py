@@ -104,7 +104,8 @@ class TraceFacts(NamedTuple):
 
     def asked_by(self, requests: DataFrame) -> Self:
         """The part that a batch of requests needs."""
-        return TraceFacts(needed_by(self.times, requests, "trace_id"), needed_by(self.candidates, requests, "tracking_id"))
+        times = needed_by(self.times, requests, "trace_id")
+        return TraceFacts(times, needed_by(self.candidates, requests, "tracking_id"))
 
 
 def model_calls(traces: DataFrame) -> DataFrame:

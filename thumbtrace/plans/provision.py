@@ -13,7 +13,9 @@ def create_tables(spark: SparkSession, feedback: str, index: str) -> tuple[Feedb
     return tables
 
 
-def name_tables(spark: SparkSession, feedback: str, index: str, feedback_name: str | None, index_name: str | None) -> None:
+def name_tables(
+    spark: SparkSession, feedback: str, index: str, feedback_name: str | None, index_name: str | None
+) -> None:
     """Give the tables names in the catalog, under which plain SQL finds their current rows after every job."""
     for table, name in (FeedbackTable(spark, feedback), feedback_name), (TraceIndex(spark, index), index_name):
         if name:

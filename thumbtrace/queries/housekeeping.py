@@ -41,7 +41,7 @@ def provision_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feedback_by_catalog_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the tables in the catalog, and query the feedback by name before and after a backfill, a sweep and a purge."""
+    """Name the tables, and query the feedback by its catalog name before and after a backfill, a sweep and a purge."""
     data = Dataset(spark, data_dir)
     feedback, index = data.feedback_copy.location, data.index_copy.location
     names = [f"{table}_{uuid4().hex}" for table in ("feedback", "trace_index")]

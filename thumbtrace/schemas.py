@@ -116,7 +116,7 @@ NO_TRACE_TABLE = "trace_table_unconfigured"
 RECONCILED_SUFFIX = "_reconciled"
 
 # The answer to one request, given by run `run_no`, whose quotas took it to come at `judged_at`. `rejected_payload`
-# keeps what a rejected client sent, until the request `purge_id` erases it. `ingested_at` is that of the stored payload.
+# keeps what a rejected client sent, until the request `purge_id` erases it. `ingested_at` is the stored payload's.
 OUTCOMES = schema(
     submission_id=BIGINT,
     received_at=TIMESTAMP,

@@ -153,7 +153,7 @@ class BatchFolder:
                 self._conformed(rows).write.parquet(str(folder / _UNDATED))
             yield
             if not staged.move_to(self._next_fold(contents)):
-                raise FileExistsError(f"two jobs rewrote {self._root} at once and the other took effect; run this again")
+                raise FileExistsError(f"two jobs rewrote {self._root} at once and the other won; run this one again")
 
     def fold(self, contents: Contents, rows: DataFrame) -> None:
         """Let the rows take the place of these contents."""

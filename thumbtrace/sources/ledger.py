@@ -39,7 +39,8 @@ class QuotaLedger:
         if run_no == 0:
             return Handover(None, no_rows(self._spark, SPENT_QUOTA))
         entry = self._entry(run_no)
-        return Handover(json.loads((entry / "_clock").read_text()), self._spark.read.schema(SPENT_QUOTA).parquet(str(entry)))
+        spent = self._spark.read.schema(SPENT_QUOTA).parquet(str(entry))
+        return Handover(json.loads((entry / "_clock").read_text()), spent)
 
     def close(self, run_no: int, admissions: DataFrame, clock: int | None, window_seconds: int | None) -> None:
         """Add a run's admissions, and forget those that had left the window, if there is one, by its clock."""
