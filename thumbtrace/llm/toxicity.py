@@ -1,7 +1,9 @@
 """Finding toxic passages as maximum-scoring segments.
 
-Each word is two tokens, itself and its stem. A token's score is its log-odds of standing in a toxic document, under a
-Dirichlet prior drawn from both classes (Monroe, Colaresi and Quinn 2008). Ordinary tokens score a little below zero.
+A word is seen as several tokens: itself, and its first three to seven letters, which catch unseen forms of an insult.
+A token's score is its log-odds of standing in a toxic document, under a Dirichlet prior drawn from both classes
+(Monroe, Colaresi and Quinn 2008), and a word's is their mean. Ordinary words score a little below zero.
+
 A linear scan (Ruzzo and Tompa 1999) finds all segments that can neither be extended nor trimmed to a higher sum. In
 clean text the highest sum follows a Gumbel law (Karlin and Altschul 1990), which gives each segment a p-value that
 allows for the text's length. A short tirade is thus not diluted by a long document around it.
@@ -35,16 +37,17 @@ from thumbtrace.llm.similarity_sketch import ShingleSets, band_keys
 from thumbtrace.llm.training import Logistic, labelled_sample
 from thumbtrace.llm.words import WITHOUT_PUNCTUATION, Words
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = range(3, 8)
 # Documents are calibrated with the lexicon of the other folds. Counts are kept in one cell per fold and label.
 _FOLDS = 4
 _CELLS = 2 * _FOLDS
 # The weight of the Dirichlet prior, as a share of all tokens counted.
 _PRIOR_SHARE = 0.01
 # A token gets a score of its own from this log-odds on. Below it, topic and language would outweigh toxicity.
-_MIN_LOG_ODDS = 3.0
+_MIN_LOG_ODDS = 2.0
 _SIGNIFICANCE = 0.01
 
+_COUNTED = "token string, cell int, documents long, uses long"
 _SCORED = "score double, passages array<struct<start: long, end: long, score: double, p_value: double>>"
 
 
@@ -69,7 +72,7 @@ class Lexicon:
         """All maximal segments of each text."""
         kinds, codes = _tokens(words)
         places = (pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy() for tokens in kinds)
-        scores = sum(self.log_odds[place] for place in places)[codes]
+        scores = np.mean([self.log_odds[place] for place in places], axis=0)[codes]
         found = [
             (text, words.bounds[text] + first, words.bounds[text] + last, score)
             for text in np.flatnonzero(np.diff(bounds_of(scores > 0)[words.bounds]))
@@ -199,11 +202,11 @@ def _evidence(surprise: np.ndarray, holders: np.ndarray, texts: int) -> np.ndarr
     return np.log1p(np.maximum(best, summed))
 
 
-def _tokens(words: Words) -> tuple[tuple[pa.Array, pa.Array], np.ndarray]:
-    """The two tokens of each distinct word, and for each word its place among the distinct ones."""
+def _tokens(words: Words) -> tuple[list[pa.Array], np.ndarray]:
+    """Each kind of token of each distinct word, and for each word its place among the distinct ones."""
     distinct, codes = words.dictionary()
     plain = pc.replace_substring_regex(pc.utf8_lower(distinct.cast(pa.string())), r"[\pP\pZ\p{Cf}]", "")
-    return (plain, pc.utf8_replace_slice(plain, _STEM_LETTERS, 2**31 - 1, "*")), codes
+    return [plain, *(pc.utf8_replace_slice(plain, size, 2**31 - 1, f"*{size}") for size in _STEM_LETTERS)], codes
 
 
 def _without_near_copies(examples: DataFrame, steps: Checkpoints) -> DataFrame:
@@ -234,7 +237,7 @@ class _TokenCounts:
     @classmethod
     def gather(cls, examples: DataFrame, max_tokens: int, steps: Checkpoints) -> _TokenCounts:
         """Count all tokens, and fetch those that lean towards toxic documents, the most widespread first."""
-        rows = examples.select("cell", "text").mapInArrow(_count_tokens, "token string, cell int, documents long, uses long")
+        rows = examples.select("cell", "text").mapInArrow(_count_tokens, _COUNTED)
         by_cell = (
             F.array(*(F.expr(f"sum(if(cell = {cell}, {name}, 0))") for cell in range(_CELLS))).alias(name)
             for name in ("documents", "uses")
