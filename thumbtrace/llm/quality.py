@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from thumbtrace.llm.arrays import matrix_of, rows_of, text_function
-from thumbtrace.llm.random_indexing import FEATURES, learn_word_vectors, pool
+from thumbtrace.llm.random_indexing import FEATURE_WEIGHTS, FEATURES, learn_word_vectors, pool
 from thumbtrace.llm.training import labelled_sample, sigmoid, soft_targets
 
 _HIDDEN_UNITS = 32
@@ -31,13 +31,13 @@ class Network:
     output_bias: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray) -> Network:
+    def fit(cls, features: np.ndarray, labels: np.ndarray, feature_weights: np.ndarray | float = 1.0) -> Network:
         """Minimise the cross-entropy by Adam, from a fixed seed. Without examples, every logit is 0."""
         random = np.random.default_rng(0)
         seen = features if len(labels) else np.zeros((1, features.shape[1]))
         hidden_weights = random.normal(0, features.shape[1] ** -0.5, (features.shape[1], _HIDDEN_UNITS))
         parameters = [hidden_weights, np.zeros(_HIDDEN_UNITS), np.zeros(_HIDDEN_UNITS), np.zeros(1)]
-        network = cls(seen.mean(axis=0), seen.std(axis=0) + 1e-3, *parameters)
+        network = cls(seen.mean(axis=0), (seen.std(axis=0) + 1e-3) / feature_weights, *parameters)
         moments = [np.zeros((2, *values.shape)) for values in parameters]
         for step in range(1, _STEPS + 1) if len(labels) else ():
             batch = random.integers(len(labels), size=_BATCH)
@@ -95,7 +95,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, max_documents: int =
     examples = examples.sort_by([("label", "ascending"), ("doc_id", "ascending")])
     features, marks = matrix_of(examples["features"], FEATURES), examples["label"].to_numpy()
     calibrates = np.arange(1, len(marks) + 1) % _CALIBRATION_SHARE == 0
-    network = Network.fit(features[~calibrates], marks[~calibrates])
+    network = Network.fit(features[~calibrates], marks[~calibrates], FEATURE_WEIGHTS)
     return QualityModel(word_vectors, network, fit_temperature(network.logits(features[calibrates]), marks[calibrates]))
 
 

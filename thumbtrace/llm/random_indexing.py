@@ -18,6 +18,8 @@ from thumbtrace.llm.words import PUNCTUATION_APART, Words
 SLOTS = 1 << 15
 DIMENSIONS = 64
 FEATURES = 2 * DIMENSIONS + 3
+# The many components of mean and spread count for less, or with few examples they would drown the three other features.
+FEATURE_WEIGHTS = np.append(np.full(2 * DIMENSIONS, 0.25), np.ones(3))
 
 _DISTANCES = (1, 2)
 # How many word vectors of one document are in memory at once.
