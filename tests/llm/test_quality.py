@@ -48,7 +48,8 @@ def test_the_network_learns_what_no_line_separates():
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(0)
     logits = random.normal(0, 2, 20_000)
-    assert fit_temperature(3 * logits, (random.random(20_000) < sigmoid(logits)).astype(int)) == pytest.approx(3, rel=0.1)
+    labels = (random.random(20_000) < sigmoid(logits)).astype(int)
+    assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.1)
 
 
 def test_held_out_and_odd_texts_are_scored(spark):

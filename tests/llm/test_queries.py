@@ -78,7 +78,8 @@ def test_nearest_embeddings(result, data_dir):
     rows = read_rows(data_dir, "embeddings")
     ids, vectors = np.array([row["vec_id"] for row in rows]), np.array([row["embedding"] for row in rows])
     scores = np.where(ids[:, None] == ids, -np.inf, vectors @ vectors.T)
-    truth = {(ids[query], other) for query in np.flatnonzero(ids % 20 == 0) for other in ids[np.argsort(-scores[query])[:20]]}
+    nearest = ids[np.argsort(-scores, axis=1)[:, :20]]
+    truth = {(query, other) for query, others in zip(ids, nearest) if query % 20 == 0 for other in others}
     assert len(result) == len(truth)
     assert len({(row["query_id"], row["vec_id"]) for row in result} & truth) >= 0.9 * len(truth)
 

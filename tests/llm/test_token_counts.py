@@ -12,7 +12,8 @@ from tests.support import rows_of
 from thumbtrace.llm.byte_level import cut_fragments
 from thumbtrace.llm.token_counts import count_merges, count_tokens
 
-PARTS = [*" \n\t\r.,'!aZ7éßΩ中\x1c\x85\xa0\u1680\u2003\u2028\u3000\U0001f642", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|"]
+PARTS = [*" \n\t\r.,'!aZ7éßΩ中\x1c\x85\xa0\u1680\u2003\u2028\u3000\U0001f642"]
+PARTS += ["  ", "'s", "'ll", "the", "<|endoftext|>", "<|"]
 
 
 @settings(max_examples=500, deadline=None, database=None)

@@ -14,12 +14,13 @@ from tests.support import NOW, column_by
 from thumbtrace.llm.capture_index import find_domains, find_urls, url_key, write_index
 from thumbtrace.llm.warc import follow_revisits, read_records, write_archives
 
-ODD_URLS = [None, "", "no scheme", "http://a.test/x\r\nWARC-Type: revisit", "http://é.test/\u2028\U0001f642", "://", "#", "?"]
+ODD_URLS = [None, "", "no scheme", "a.test/x\r\nWARC-Type: revisit", "é.test/\u2028\U0001f642", "://", "#", "?"]
+HOSTS = ["b.test", "m.b.test:81", "ab.test"]
 PAGES = [
     *zip(ODD_URLS, ODD_TEXTS),
     ("http://a.test/framing", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
     *[("https://hot.test/", f"version {number % 3}") for number in range(60)],
-    *[(f"http://{host}/{number}", f"<p>{number}</p>") for host in ("b.test", "m.b.test:81", "ab.test") for number in range(20)],
+    *[(f"http://{host}/{number}", f"<p>{number}</p>") for host in HOSTS for number in range(20)],
 ]
 
 
@@ -99,7 +100,8 @@ def test_files_are_rotated_and_a_damaged_payload_is_noticed(spark, tmp_path):
     assert len(list(tmp_path.glob("*.warc.gz"))) == 2
     first = captures.where("page_id = 1").first()
     # The record is corrupted on purpose.
-    damaged = gzip.compress(gzip.decompress((tmp_path / first.file).read_bytes()[first.offset :]).replace(b"a" * 99, b"c" * 99))
+    record = gzip.decompress((tmp_path / first.file).read_bytes()[first.offset :])
+    damaged = gzip.compress(record.replace(b"a" * 99, b"c" * 99))
     (tmp_path / "damaged").write_bytes(damaged)
     with pytest.raises(PythonException, match="does not match its digest"):
         read_records(table(spark, file=["damaged"], offset=[0], length=[len(damaged)]), str(tmp_path)).collect()

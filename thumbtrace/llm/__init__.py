@@ -1,4 +1,4 @@
-"""Operators that turn crawled pages and raw documents into training data. The rest of the library needs none of them."""
+"""Operators that turn crawled pages and raw documents into training data. Nothing else in the library uses them."""
 
 import sys
 

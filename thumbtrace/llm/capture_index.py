@@ -2,7 +2,7 @@
 
 Captures are sorted by a key that starts with the reversed host, so a site and its subdomains lie together. Each task
 writes its range of keys as a shard: gzip blocks of lines, and a directory with the first and last key of each block.
-A lookup searches the shards' bounds, then one directory, by bisection, and reads only the blocks that can hold its keys.
+A lookup searches the shards' bounds, then one directory, by bisection, and reads only the blocks that it needs.
 """
 
 import gzip
@@ -88,7 +88,7 @@ def find_domains(wanted: DataFrame, folder: str) -> DataFrame:
 
 
 def _find_ranges(ranges: DataFrame, folder: str) -> DataFrame:
-    """The captures with a key from `low` up to `high`. The tasks carry the shards' bounds: one entry per writing task."""
+    """The captures with a key from `low` up to `high`. Tasks carry the shards' bounds, one entry for each."""
     spark = ranges.sparkSession
     uri = folder_uri(spark, folder)
     shards = sorted(map(tuple, spark.read.schema(_SHARDS).parquet(f"{folder}/shards").collect()))

@@ -54,7 +54,8 @@ class CrossPolytopeHash:
                 best = _largest(sums, count)
                 prefixes, chosen = np.divmod(best, vertices.shape[1])
                 buckets = np.take_along_axis(buckets, prefixes, 1) * signed.shape[1]
-                buckets, closeness = buckets + np.take_along_axis(vertices, chosen, 1), np.take_along_axis(sums, best, 1)
+                buckets += np.take_along_axis(vertices, chosen, 1)
+                closeness = np.take_along_axis(sums, best, 1)
             by_table.append(buckets)
         return np.stack(by_table, axis=1)
 

@@ -11,6 +11,7 @@ Other columns are ignored, and with no vectors or no queries the result is empty
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,8 +95,8 @@ class VectorIndex:
         probes, needed = 1, np.full(len(truth), np.inf)
         while np.isfinite(needed).mean() < min(recall, 1):
             probes *= 2
-            for query_id, vector in zip(query_ids, query_vectors):
-                finds = (hashing.probes(vector[None], probes) == homes[askers == query_id, :, None]).any(axis=1)
+            for query_id, probed in zip(query_ids, _probes_of_each(query_vectors, hashing, probes)):
+                finds = (probed == homes[askers == query_id, :, None]).any(axis=1)
                 needed[askers == query_id] = np.where(finds.any(axis=1), finds.argmax(axis=1) + 1, np.inf)
         probes = int(np.quantile(np.minimum(needed, probes), min(recall, 1), method="inverted_cdf"))
         return Tuning(probes, float((needed <= probes).mean()))
@@ -116,8 +117,9 @@ class VectorIndex:
         self, contenders: DataFrame, queries: DataFrame, k: int, probes: int, checkpoints: Checkpoints
     ) -> DataFrame:
         probing, asked = checkpoints.keep_counted(queries.withColumn("buckets", _probed_buckets(self.hashing, probes)))
-        hits = _ranked(self._tile_hits(contenders, probing, k), k).select("query_id", "rank", "vec_id", "score")
-        found, measured = checkpoints.keep_measured(hits.distinct(), full=F.count_if(F.col("rank") == k))
+        hits = _ranked(self._tile_hits(contenders, probing, k, checkpoints), k)
+        hits = hits.select("query_id", "rank", "vec_id", "score").distinct()
+        found, measured = checkpoints.keep_measured(hits, full=F.count_if(F.col("rank") == k))
         if measured["full"] == asked or probes >= 1 << self.hashing.bits:
             return found
         full = found.where(F.col("rank") == k).select("query_id")
@@ -125,7 +127,7 @@ class VectorIndex:
         rest = self._search_until_full(contenders, short, k, probes * 8, checkpoints)
         return found.join(full, "query_id", "left_semi").unionByName(rest)
 
-    def _tile_hits(self, contenders: DataFrame, probing: DataFrame, k: int) -> DataFrame:
+    def _tile_hits(self, contenders: DataFrame, probing: DataFrame, k: int, checkpoints: Checkpoints) -> DataFrame:
         hashing = self.hashing
 
         def rerank(tile: pa.Table) -> pa.Table:
@@ -139,7 +141,8 @@ class VectorIndex:
             F.ceil(F.count_if("asks") / self.tile_rows).alias("query_blocks"),
             F.ceil(F.count_if(~F.col("asks")) / self.tile_rows).alias("vector_blocks"),
         )
-        both = lookup(both, Checkpoints(both.sparkSession).keep(cuts.where("query_blocks * vector_blocks > 1")), "bucket")
+        both = lookup(both, checkpoints.keep(cuts.where("greatest(query_blocks, vector_blocks) > 1")), "bucket")
+        both = both.where("coalesce(query_blocks * vector_blocks, 1) > 0")
         for side, is_own in (("query", F.col("asks")), ("vector", ~F.col("asks"))):
             blocks = F.coalesce(f"{side}_blocks", F.lit(1))
             chosen = F.when(is_own, F.array(F.pmod(F.xxhash64("vec_id"), blocks)))
@@ -158,17 +161,22 @@ def _matrix(embeddings: pa.Array, hashing: CrossPolytopeHash) -> np.ndarray:
     return matrix_of(embeddings, hashing.dimensions).astype(np.float64)
 
 
+def _probes_of_each(queries: np.ndarray, hashing: CrossPolytopeHash, probes: int) -> Iterator[np.ndarray]:
+    step = max(_PROBE_CELLS // (2 * hashing.axes * probes), 1)
+    for first in range(0, len(queries), step):
+        yield from hashing.probes(queries[first : first + step], probes)
+
+
 def _probed_buckets(hashing: CrossPolytopeHash, probes: int) -> Column:
     def choose_probes(embeddings: pa.Array) -> pa.Array:
-        vectors, step = _matrix(embeddings, hashing), max(_PROBE_CELLS // (2 * hashing.axes * probes), 1)
-        parts = [hashing.probes(vectors[first : first + step], probes) for first in range(0, len(vectors), step)]
-        return rows_of(np.concatenate(parts).reshape(len(vectors), -1))
+        probed = _probes_of_each(_matrix(embeddings, hashing), hashing, probes)
+        return rows_of(np.array([buckets.ravel() for buckets in probed]))
 
     return F.arrow_udf(choose_probes, "array<long>")("embedding")
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    """A pair that several tables found has one rank. Spark cuts each task's hits down to `k` ranks before the shuffle."""
+    """A pair that several tables found has one rank. Spark cuts each task's hits to `k` ranks before the shuffle."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 

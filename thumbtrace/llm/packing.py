@@ -7,6 +7,7 @@ Pieces of equal length are interchangeable. So the bins are planned on the count
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -133,8 +134,8 @@ def _places(stock: dict[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
 
 def _ranked(pieces: DataFrame, stock: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. They are dealt into √n lanes of √n pieces, so no length is one task."""
-    lane_counts = F.lit(np.array([stock.get(length, 1) ** 0.5 for length in range(max(stock, default=0) + 1)], np.int64))
-    lane = F.pmod(F.xxhash64("doc_id", "piece"), lane_counts[F.col("length")])
+    lane_counts = ", ".join(str(isqrt(stock.get(length, 1))) for length in range(max(stock, default=0) + 1))
+    lane = F.expr(f"pmod(xxhash64(doc_id, piece), array({lane_counts})[length])")
     laned = boxed(pieces, length=F.col("length"), lane=lane)
     ahead = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = laned.groupBy("length", "lane").count().select("length", "lane", ahead.alias("ahead"))

@@ -42,7 +42,8 @@ kept AS (
     ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, n_words - coalesce(size, 0) AS n_removed, sha256(coalesce(text, '')) AS kept_sha256
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(size, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
 FROM texts LEFT JOIN kept USING (doc_id)
 """
 
@@ -59,7 +60,9 @@ links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
     GROUP BY ALL HAVING 100 * count(*) >= 85 * (any_value(a.n_shingles + b.n_shingles) - count(*))
 ),
-reached(doc_id, target) AS (SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reached JOIN links ON one = target)
+reached(doc_id, target) AS (
+    SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reached JOIN links ON one = target
+)
 SELECT doc_id, n_shingles, min(target) AS component_id, doc_id = component_id AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """

@@ -181,7 +181,7 @@ class _Chunk:
         )
 
     def _ids_and_salts(self, places: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """A row that follows an equal one in this chunk needs no partner. Its id, as salt, spreads it over the tasks."""
+        """A row that follows an equal one in this chunk needs no partner. Its id is the salt that spreads it."""
         doc_ids = self._rows["doc_id"].to_numpy()[self._document_at[places]]
         return doc_ids, pa.array(doc_ids, mask=~follows)
 

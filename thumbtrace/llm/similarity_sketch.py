@@ -68,7 +68,7 @@ class ShingleSets:
         return sketches
 
     def links(self, percent: int) -> np.ndarray:
-        """For each two different sets, whether their intersection has at least `percent` in a hundred of their union."""
+        """For each two different sets, whether their intersection is at least `percent` percent of their union."""
         order = np.argsort(self.shingles)
         opens = changes(self.shingles[order])
         is_shared = ~(opens & np.roll(opens, -1))

@@ -91,7 +91,8 @@ def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in sorted(rules, key=lambda rule: -len(str(rule)))
     )
     no_rule = F.lit(None).cast("struct<rule: string, verdict: string>")
-    return rows.withColumns({"host": fold_ascii(host), "path": path}).withColumn("ruling", F.coalesce(*rulings, no_rule))
+    rows = rows.withColumns({"host": fold_ascii(host), "path": path})
+    return rows.withColumn("ruling", F.coalesce(*rulings, no_rule))
 
 
 def _grams(order: int) -> Column:

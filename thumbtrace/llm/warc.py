@@ -85,7 +85,7 @@ def read_records(captures: DataFrame, folder: str, with_payloads: bool = True) -
 
 
 def follow_revisits(records: DataFrame) -> DataFrame:
-    """Give each revisit the `payload` and `payload_bytes` of the response that it refers to, if that is among the rows."""
+    """Give each revisit the `payload` and `payload_bytes` of its response, if that is among the rows."""
     records = Checkpoints(records.sparkSession).keep(records)
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr("page_id AS refers_to", "payload_bytes", "payload")
