@@ -9,14 +9,18 @@ have none. Documents without a `doc_id` and items without an `item_id` are left
 greatest text counts; items that share one are one item with several texts. An empty benchmark hits nothing.
 """
 
+import string
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thumbtrace.llm.frames import Checkpoints, bind, fold_ascii, one_per_id
-from thumbtrace.operators.joins import lookup
+from thumbtrace.llm.frames import Checkpoints, bind, one_per_id
+from thumbtrace.operators.joins import lookup, with_presence
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_PLACE_BITS = (1 << 31) - 1
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# A mark is a fingerprint in its high bits and its place in the low ones, which suffice for the longest possible text.
+_PLACE_BITS = (1 << 30) - 1
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -27,7 +31,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     """
     order = Window.partitionBy("doc_id", "item_id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    hits = _extended_hits(_texts(documents), benchmark, window).withColumn("item_id", F.explode("item_ids"))
+    _, hits = _search(_texts(documents), benchmark, window)
+    hits = hits.withColumn("item_id", F.explode("item_ids"))
     numbered = hits.withColumn("opens", F.col("start") > reached).withColumn("number", F.count_if("opens").over(order))
     passages = numbered.groupBy("doc_id", "item_id", "number")
     return passages.agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("number")
@@ -54,15 +59,13 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _measured(texts: DataFrame, benchmark: DataFrame, window: int, percent: int) -> DataFrame:
-    hits = _extended_hits(texts, benchmark, window).groupBy("doc_id")
-    found = hits.agg(
+    sizes, hits = _search(texts, benchmark, window)
+    found = hits.groupBy("doc_id").agg(
         _words_covered(F.collect_set(F.struct("start", "end"))).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
     n_hit = F.coalesce("n_hit", F.lit(0))
-    report = texts.select("doc_id", n_words.alias("n_words")).join(found, "doc_id", "left")
-    return report.withColumns(
+    return sizes.join(found, "doc_id", "left").withColumns(
         {
             "n_hit": n_hit,
             "item_ids": F.coalesce("item_ids", F.array()),
@@ -81,72 +84,100 @@ def _words_covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), nothing, add)["words"]
 
 
-def _extended_hits(texts: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """Overlapping stretches (`doc_id`, `start`, `end`, `item_ids`) that together cover every occurring window.
+def _search(texts: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's `n_words`, and overlapping stretches (`start`, `end`, `item_ids`) that cover its windows.
 
-    The benchmark's fingerprints are written out first. Spark then knows their size, and broadcasts them if it allows.
+    All documents are winnowed once; only those with a hit are split again, to extend it. The smaller side of each join
+    is written out first. Spark then knows its size, and broadcasts it if that allows.
     """
-    items = benchmark.where("item_id IS NOT NULL").select("item_id", _words("text").alias("words"))
-    items = items.withColumn("needed", F.least(F.size("words"), F.lit(window))).where("needed > 0")
-    # Short items need a guarantee for shorter stretches. Rounding down to a power of two keeps those passes few.
-    rounded = F.expr("shiftleft(1, length(bin(needed)) - 1)")
-    items = items.withColumn("guarantee", F.when(F.col("needed") == window, window).otherwise(rounded))
-    marks = items.select("item_id", "needed", F.inline(_fingerprints(F.col("words"), F.col("guarantee"), window)))
-    marks = marks.groupBy("guarantee", "fingerprint", "needed", "before", "after")
-    marks, measured = Checkpoints(texts.sparkSession).keep_measured(
-        marks.agg(F.collect_set("item_id").alias("item_ids")), guarantees=F.collect_set("guarantee")
-    )
-    marks = marks.withColumnsRenamed({"before": "item_before", "after": "item_after"})
-
-    guarantees = F.lit(sorted(measured["guarantees"]) or [window])
-    found = bind(
-        _words("text"), lambda words: F.flatten(F.transform(guarantees, lambda each: _fingerprints(words, each, window)))
-    )
-    hits = lookup(texts.select("doc_id", F.inline(found)), marks, "guarantee", "fingerprint", how="inner")
+    checkpoints = Checkpoints(texts.sparkSession)
+    known, guarantees = _benchmark_fingerprints(benchmark, window)
+    known = checkpoints.keep(known)
+
+    def summary(words: Column) -> Column:
+        marks = F.concat(*(_winnowed(words, guarantee) for guarantee in guarantees))
+        return F.struct(F.size(words).cast("long").alias("n_words"), marks.alias("marks"))
+
+    marks = texts.select("doc_id", F.inline(F.transform(F.array(_words()), summary)))
+    marks = marks.select("doc_id", "n_words", F.posexplode_outer("marks").alias("number", "mark"))
+    marks = marks.withColumn("fingerprint", F.col("mark").bitwiseAND(~_PLACE_BITS))
+    marks = with_presence(marks, known.select("fingerprint").distinct(), "hit").where("hit OR coalesce(number, 0) = 0")
+    hit_marks = F.collect_list(F.when(F.col("hit"), F.col("mark")))
+    scanned = checkpoints.keep(marks.groupBy("doc_id", "n_words").agg(hit_marks.alias("marks")))
+
+    suspects = texts.join(checkpoints.keep(scanned.where("size(marks) > 0")), "doc_id")
+    hits = suspects.select("doc_id", F.inline(bind(_words(), lambda words: _in_context(words, window))))
     start = F.col("place") - _common_prefix("before", "item_before")
     end = F.col("place") + _common_prefix("after", "item_after")
-    extended = hits.select("doc_id", start.alias("start"), end.alias("end"), "item_ids", "needed")
-    return extended.where(F.col("end") - F.col("start") >= F.col("needed")).drop("needed")
+    hits = lookup(hits, known, "fingerprint", how="inner").withColumns({"start": start, "end": end})
+    hits = hits.where(F.col("end") - F.col("start") >= F.col("needed"))
+    return scanned.drop("marks"), hits.select("doc_id", "start", "end", "item_ids")
 
 
-def _words(text: str) -> Column:
-    return F.regexp_extract_all(fold_ascii(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+def _benchmark_fingerprints(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
+    """Each fingerprint in its context, with the words `needed` for a window, and the guarantees that were used.
 
+    Short items need a guarantee for shorter stretches. Rounding those down to powers of two keeps them few.
+    """
+    items = benchmark.where("item_id IS NOT NULL").select("item_id", F.explode(F.array(_words())).alias("words"))
+    items = items.withColumn("needed", F.least(F.size("words"), F.lit(window))).where("needed > 0")
+    guarantee = F.expr(f"if(needed = {window}, needed, shiftleft(1, length(bin(needed)) - 1))")
+    guarantees = sorted(items.agg(F.collect_set(guarantee)).first()[0]) or [window]
+    marks = F.coalesce(*(F.when(guarantee == each, _winnowed(F.col("words"), each)) for each in guarantees))
+    known = items.withColumn("marks", marks).select("item_id", "needed", F.inline(_in_context(F.col("words"), window)))
+    known = known.withColumnsRenamed({"before": "item_before", "after": "item_after"})
+    alike = known.groupBy("fingerprint", "needed", "item_before", "item_after")
+    return alike.agg(F.collect_set("item_id").alias("item_ids")), guarantees
 
-def _fingerprints(words: Column, guarantee: Column, window: int) -> Column:
-    """The winnowed k-grams of a text, such that every stretch of `guarantee` words holds one.
 
-    Each comes with its `place`, and with the words `before` it, nearest first, and from it on (`after`) that a window
-    around it can hold.
-    """
-    gram = F.shiftright(guarantee + 1, 1)
+def _words() -> Column:
+    """One translation and a split at spaces take half the time of a regular expression."""
+    replacements = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(F.coalesce("text", F.lit("")), *replacements), " "), "")
+
 
-    def hash_at(place: Column) -> Column:
-        return F.xxhash64(F.slice(words, place + 1, gram))
+def _winnowed(words: Column, guarantee: int) -> Column:
+    """The marks of a text, such that every stretch of `guarantee` words holds one. Ties go to the leftmost."""
+    gram = (guarantee + 1) // 2
+    hashes = _sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64)
+    marks = F.transform(hashes, lambda value, place: value.bitwiseAND(~_PLACE_BITS).bitwiseOR(place))
+    least = F.array_distinct(_sliding(marks, guarantee - gram + 1, F.least))
+    return F.when(F.size(words) >= guarantee, least).otherwise(F.array())
 
-    def describe(winner: Column) -> Column:
-        place = winner.bitwiseAND(_PLACE_BITS).cast("int")
-        reach = F.least(place, window - gram)
+
+def _in_context(words: Column, window: int) -> Column:
+    """For each of the `marks`: its `fingerprint`, its `place`, the words `before` it, nearest first, and from it on."""
+
+    def described(mark: Column) -> Column:
+        place = mark.bitwiseAND(_PLACE_BITS).cast("int")
+        steps = F.sequence(F.lit(0), F.lit(window - 1))
         return F.struct(
-            guarantee.alias("guarantee"),
-            hash_at(place).alias("fingerprint"),
+            mark.bitwiseAND(~_PLACE_BITS).alias("fingerprint"),
             place.alias("place"),
-            F.reverse(F.slice(words, place - reach + 1, reach)).alias("before"),
-            F.slice(words, place + 1, window).alias("after"),
+            F.transform(steps, lambda step: F.get(words, place - step - 1)).alias("before"),
+            F.transform(steps, lambda step: F.get(words, place + step)).alias("after"),
         )
 
-    def least_of_each_stretch(hashes: Column) -> Column:
-        stretches = F.sequence(F.lit(1), F.size(words) - guarantee + 1)
-        return F.transform(stretches, lambda first: F.array_min(F.slice(hashes, first, guarantee - gram + 1)))
+    return F.transform("marks", described)
 
-    # With the place in its low bits, the least hash tells where it is, and of equal ones the leftmost wins.
-    placed_hashes = F.transform(
-        F.sequence(F.lit(0), F.size(words) - gram), lambda place: hash_at(place).bitwiseAND(~_PLACE_BITS) + place
-    )
-    winners = F.array_distinct(bind(placed_hashes, least_of_each_stretch))
-    return F.when(F.size(words) >= guarantee, F.transform(winners, describe)).otherwise(F.array())
+
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine every `width` consecutive values, from two results for half the width, which may overlap.
+
+    Taking a slice at every place would be simpler, but inside a lambda each slice copies the whole array.
+    """
+    if width == 1:
+        return values
+    shift = width // 2
+
+    def doubled(halves: Column) -> Column:
+        count = F.size(halves) - shift
+        return F.zip_with(F.slice(halves, 1, count), F.slice(halves, shift + 1, count), lambda a, b: combine(a, b))
+
+    return bind(_sliding(values, width - shift, combine), doubled)
 
 
 def _common_prefix(ours: str, theirs: str) -> Column:
-    agreement = F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other))
+    """How many words agree from the start. Nulls stand beyond a text's ends, and agree with nothing."""
+    agreement = F.zip_with(ours, theirs, lambda one, other: (one == other).eqNullSafe(True))
     return F.array_position(F.array_append(agreement, False), False).cast("int") - 1
