@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 Batches = Iterator[pa.RecordBatch]
 
 # How much text a task works on at once. Its arrays take some fifty times as much.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 def chunk_ranges(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about `CHUNK_BYTES`."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = (np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1).tolist()
+    starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = (np.flatnonzero(np.diff(starts // CHUNK_BYTES)) + 1).tolist()
     return (slice(first, end) for first, end in pairwise([0, *cuts, len(texts)]) if end > first)
 
 

@@ -69,7 +69,7 @@ def cut_fragments(texts: pa.Array) -> Fragments:
 class FragmentCache(dict):
     """`cache[fragment]` is `compute` of its text. A task remembers a bounded number of short fragments."""
 
-    _ENTRIES = 500_000
+    _ENTRIES = 300_000
     _LONGEST = 64
 
     def __init__(self, compute: Callable[[str], object]) -> None:

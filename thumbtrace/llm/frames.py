@@ -3,12 +3,23 @@
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from thumbtrace.llm.arrays import CHUNK_BYTES
 from thumbtrace.sources.scratch import Scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python one chunk of text at a time, unless the session says otherwise.
+
+    By default a batch has ten thousand rows however long they are, and both sides hold several copies of it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(CHUNK_BYTES))
 
 
 class Checkpoints(Scratch):

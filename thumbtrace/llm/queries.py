@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from thumbtrace.llm.capture_index import find_urls, write_index
 from thumbtrace.llm.decontamination import measure_contamination
+from thumbtrace.llm.frames import limit_batches
 from thumbtrace.llm.near_duplicates import Similarity, group_near_duplicates
 from thumbtrace.llm.neighbours import nearest_neighbours
 from thumbtrace.llm.packing import cut_documents, place_pieces
@@ -32,7 +33,8 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `pages`, `labels`, `embeddings` and `benchmark`."""
+    """One of `documents`, `pages`, `labels`, `embeddings` and `benchmark`, with the session prepared for long texts."""
+    limit_batches(spark)
     return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
