@@ -1,15 +1,17 @@
 """Token counts equal the library's, whatever the text."""
 
 import os
+import sys
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tests.llm.corpus import ODD_TEXTS, Writer, clashing, documents, table
 from tests.support import rows_of
-from thumbtrace.llm.byte_level import cut_fragments
+from thumbtrace.llm.byte_level import as_one_word, cut_fragments
 from thumbtrace.llm.token_counts import count_merges, count_tokens
 
 PARTS = [*" \n\t\r.,'!aZ7éßΩ中\x1c\x85\xa0\u1680\u2003\u2028\u3000\U0001f642"]
@@ -24,6 +26,11 @@ def test_cutting_a_text_changes_no_token(encode, text):
     assert [token for fragment in own for token in encode(fragment.decode())] == encode(text)
 
 
+def test_the_library_agrees_on_every_letter():
+    letters = " " + "".join(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
+    assert [word for word, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(letters)] == [as_one_word(letters)]
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
     assert count_merges("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
     assert count_merges("aaa", {("a", "a"): 0, ("a", "aa"): 1}) == 1

@@ -4,6 +4,7 @@ Its split pattern never joins a character to white space that follows it, nor a
 can therefore be cut at those places, and each distinct fragment be tokenized once. In prose, nine in ten are repeats.
 """
 
+import codecs
 import json
 import string
 from collections.abc import Callable
@@ -17,6 +18,9 @@ from thumbtrace.llm.words import byte_strings, text_bytes
 from thumbtrace.sources.filesystem import SharedPath
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# A byte-level vocabulary spells a visible byte as its Latin-1 character, and the others, in turn, from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SYMBOLS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -30,14 +34,16 @@ def read_tokenizer(spark: SparkSession, path: str) -> str:
         or splitter["add_prefix_space"]
         or definition["normalizer"]
         or any(model.get(option) for option in variations)
-        or any(map(_can_cross_a_cut, definition["added_tokens"]))
+        or any(map(_is_unusual, definition["added_tokens"]))
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return text
 
 
-def _can_cross_a_cut(token: dict) -> bool:
-    return token["lstrip"] or token["rstrip"] or token["single_word"] or not set(token["content"]).isdisjoint(" \n.,")
+def _is_unusual(token: dict) -> bool:
+    """Whether an added token can reach across a cut, or hide inside a word."""
+    strips = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return strips or token["content"].isalpha() or not set(token["content"]).isdisjoint(" \n.,")
 
 
 @dataclass(frozen=True)
@@ -66,6 +72,13 @@ def cut_fragments(texts: pa.Array) -> Fragments:
     return Fragments(distinct, encoded.indices.to_numpy(), np.searchsorted(starts, byte_bounds))
 
 
+def as_one_word(fragment: str) -> str | None:
+    """The symbols of a fragment that is only letters after an optional space, which the split pattern leaves whole."""
+    if fragment.removeprefix(" ").isalpha():
+        return codecs.charmap_decode(fragment.encode(), "strict", _SYMBOLS)[0]
+    return None
+
+
 class FragmentCache(dict):
     """`cache[fragment]` is `compute` of its text. A task remembers a bounded number of short fragments."""
 

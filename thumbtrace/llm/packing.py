@@ -4,6 +4,7 @@ Pieces of equal length are interchangeable. So the bins are planned on the count
 `capacity` numbers for a corpus of any size, and Spark then deals the pieces of each length out to the planned places.
 """
 
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from thumbtrace.llm.arrays import Batches, bounds_of, expand, in_chunks
-from thumbtrace.llm.byte_level import FragmentCache, cut_fragments, read_tokenizer
+from thumbtrace.llm.byte_level import FragmentCache, as_one_word, cut_fragments, read_tokenizer
 from thumbtrace.llm.frames import Checkpoints, boxed, one_per_id, unboxed
 from thumbtrace.llm.words import byte_strings, text_bytes
 from thumbtrace.operators.joins import lookup
@@ -29,10 +30,9 @@ _PLACE_COLUMNS = ("length", "first_rank", "end_rank", "copies", "first_sequence"
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """The pieces of `cut_documents`, with their `ids`, each placed as by `place_pieces`.
 
-    The texts are tokenized once for the plan and once more for the result. That is cheaper than to store the ids,
-    which are larger than the texts, and to carry them through the numbering.
+    The ids are written out once and joined to their places at the end, so the numbering does not carry them.
     """
-    pieces = cut_documents(documents, tokenizer_path, capacity, end_id)
+    pieces = Checkpoints(documents.sparkSession).keep(cut_documents(documents, tokenizer_path, capacity, end_id))
     places = place_pieces(pieces.select("doc_id", "piece", "length"), capacity)
     return pieces.join(places.drop("length"), ["doc_id", "piece"])
 
@@ -155,9 +155,16 @@ class _Cutter:
         tokenizer = Tokenizer.from_str(self._tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return FragmentCache(
-            lambda fragment: np.array(tokenizer.encode(fragment, add_special_tokens=False).ids, ID_TYPE).tobytes()
-        )
+        merge_word = tokenizer.model.tokenize
+
+        def encode(fragment: str) -> bytes:
+            if word := as_one_word(fragment):
+                ids = [token.id for token in merge_word(word)]
+            else:
+                ids = tokenizer.encode(fragment, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        return FragmentCache(encode)
 
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids, and the number of ids of each text."""

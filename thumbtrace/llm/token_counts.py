@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from thumbtrace.llm.arrays import bounds_of, text_function
-from thumbtrace.llm.byte_level import FragmentCache, cut_fragments, read_tokenizer
+from thumbtrace.llm.byte_level import FragmentCache, as_one_word, cut_fragments, read_tokenizer
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -72,6 +72,8 @@ class _Counter:
         split_into_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
         def count(fragment: str) -> int:
+            if word := as_one_word(fragment):
+                return len(word) - count_merges(word, ranks)
             parts = split_at_specials(fragment)
             tokens = len(parts) - 1
             for part in parts:
