@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thumbtrace.llm.frames import Checkpoints, bind, one_per_id
+from thumbtrace.llm.id_filter import not_among, possibly_among
 from thumbtrace.operators.joins import lookup, with_presence
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
@@ -51,7 +52,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     documents = one_per_id(documents, "doc_id", "text")
     report = _measured(documents.select("doc_id", "text"), benchmark, window, percent)
     rejected = Checkpoints(documents.sparkSession).keep(report.where("contaminated").select("doc_id"))
-    return documents.join(rejected, documents["doc_id"] == rejected["doc_id"], "left_anti")
+    return not_among(documents, rejected, "doc_id")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -87,8 +88,8 @@ def _words_covered(spans: Column) -> Column:
 def _search(texts: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """Each document's `n_words`, and overlapping stretches (`start`, `end`, `item_ids`) that cover its windows.
 
-    All documents are winnowed once; only those with a hit are split again, to extend it. The smaller side of each join
-    is written out first. Spark then knows its size, and broadcasts it if that allows.
+    All documents are winnowed once; only those with a hit are split again, to extend it. The benchmark's fingerprints
+    are written out first. Spark then knows their size, and broadcasts them if that allows.
     """
     checkpoints = Checkpoints(texts.sparkSession)
     known, guarantees = _benchmark_fingerprints(benchmark, window)
@@ -105,7 +106,8 @@ def _search(texts: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFr
     hit_marks = F.collect_list(F.when(F.col("hit"), F.col("mark")))
     scanned = checkpoints.keep(marks.groupBy("doc_id", "n_words").agg(hit_marks.alias("marks")))
 
-    suspects = texts.join(checkpoints.keep(scanned.where("size(marks) > 0")), "doc_id")
+    marked = scanned.where("size(marks) > 0")
+    suspects = possibly_among(texts, marked, "doc_id").join(marked, "doc_id")
     hits = suspects.select("doc_id", F.inline(bind(_words(), lambda words: _in_context(words, window))))
     start = F.col("place") - _common_prefix("before", "item_before")
     end = F.col("place") + _common_prefix("after", "item_after")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from thumbtrace.llm.arrays import Batches, in_chunks, lists_of, rows_of, text_function
 from thumbtrace.llm.frames import Checkpoints, one_per_id
+from thumbtrace.llm.id_filter import not_among, possibly_among
 from thumbtrace.llm.similarity_sketch import ShingleSets, band_keys
 from thumbtrace.operators.components import connected_components
 from thumbtrace.operators.joins import lookup
@@ -64,8 +65,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The documents, with all their columns, that `group_near_duplicates` keeps: the first of each group."""
     documents = one_per_id(documents, "doc_id", "text")
     copies = _grouped(documents, similarity).where("NOT kept").select("doc_id")
-    copies = Checkpoints(documents.sparkSession).keep(copies)
-    return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
+    return not_among(documents, copies, "doc_id")
 
 
 def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -75,7 +75,7 @@ def _grouped(documents: DataFrame, similarity: Similarity) -> DataFrame:
         distinct_sets = sketched.where("n_shingles > 0").groupBy("digest", "check", "n_shingles")
         distinct_sets = distinct_sets.agg(F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"))
         members, measured = steps.keep_measured(_star_members(distinct_sets, similarity), blocks=F.max("blocks"))
-        candidates = steps.keep(texts.withColumnRenamed("doc_id", "node").join(members, "node", "left_semi"))
+        candidates = steps.keep(possibly_among(texts.withColumnRenamed("doc_id", "node"), members, "node"))
 
         components = connected_components(_verified(_own_blocks(members), candidates, similarity), steps)
         if (measured["blocks"] or 0) > 1:
