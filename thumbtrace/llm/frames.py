@@ -49,6 +49,11 @@ def one_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     return boxed(rows).withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")
 
 
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle narrow rows that each stand for much work. Spark would otherwise go by size and merge the tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct `row`, where no working column can clash with them."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

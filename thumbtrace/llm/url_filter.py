@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thumbtrace.llm.frames import Checkpoints, bind, boxed, fold_ascii, unboxed
+from thumbtrace.llm.frames import Checkpoints, bind, boxed, fold_ascii, spread_by, unboxed
 from thumbtrace.llm.training import Logistic
 from thumbtrace.operators.joins import lookup
 
@@ -135,7 +135,7 @@ def _log_ratios(urls: DataFrame, model: DataFrame, order: int) -> DataFrame:
     escapes = model.groupBy(_context(F.col("gram")).alias("context"))
     escapes = escapes.agg(F.struct(*((1 - F.sum(verdict)).alias(verdict) for verdict in VERDICTS)).alias("escape"))
 
-    characters = urls.select("key", "verdict", "calibrates", _grams(order).alias("longest"))
+    characters = spread_by(urls, "key").select("key", "verdict", "calibrates", _grams(order).alias("longest"))
     characters = characters.withColumns(dict.fromkeys(VERDICTS, F.lit(_UNSEEN)))
     for length in range(1, order + 2):
         gram = F.right("longest", F.lit(length))

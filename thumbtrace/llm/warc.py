@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from thumbtrace.llm.archive_files import Folder, attempt_name, folder_uri
 from thumbtrace.llm.arrays import CHUNK_BYTES, Batches, chunk_ranges
-from thumbtrace.llm.frames import Checkpoints, one_per_id
+from thumbtrace.llm.frames import Checkpoints, one_per_id, spread_by
 from thumbtrace.operators.joins import lookup
 from thumbtrace.operators.reduction import greatest_per_key
 from thumbtrace.sources.filesystem import SharedPath
@@ -80,7 +80,7 @@ def read_records(captures: DataFrame, folder: str, with_payloads: bool = True) -
                 records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, _RECORDS)
 
-    ranges = captures.select("file", "offset", "length").repartition("file", F.expr(f"offset div {_READ_SPAN}"))
+    ranges = spread_by(captures.select("file", "offset", "length"), "file", F.expr(f"offset div {_READ_SPAN}"))
     return ranges.sortWithinPartitions("file", "offset").mapInArrow(read_ranges, from_arrow_schema(_RECORDS))
 
 
