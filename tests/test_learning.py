@@ -5,6 +5,7 @@ import logging
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from statistics import mean
+from threading import get_ident
 
 import pytest
 
@@ -18,9 +19,15 @@ from thumbtrace.schemas import FEEDBACK, TRACES
 
 @pytest.fixture
 def reported_quality(caplog):
-    """What the last model said about itself."""
+    """What the model that the test trained said about itself. Other queries may be running in other threads."""
     caplog.set_level(logging.INFO, "thumbtrace")
-    return lambda: [json.loads(message) for message in caplog.messages if "held_out_quality" in message][-1]
+
+    def reported() -> dict:
+        own = (record.getMessage() for record in caplog.records if record.thread == get_ident())
+        (message,) = (message for message in own if "held_out_quality" in message)
+        return json.loads(message)
+
+    return reported
 
 
 def area_under_roc(positives: list[float], negatives: list[float]) -> float:
