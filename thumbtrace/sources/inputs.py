@@ -106,16 +106,17 @@ def _stream(spark: SparkSession, source: str, schema: StructType, fmt: str, file
     # A stream settles its partition columns when it starts, when there may be no folder yet. So they are read from
     # the path of each file instead.
     files, root = SharedPath(spark, source).hadoop()
-    path, above = F.col("_metadata.file_path"), rf"^[^/]*(//[^/]*)?(/[^/]+){{{files.makeQualified(root).depth()}}}"
+    # Spark pushes no filter through `input_file_name`. If it did, planning would double in cost with each column.
+    path, above = F.input_file_name(), rf"^[^/]*(//[^/]*)?(/[^/]+){{{files.makeQualified(root).depth()}}}"
+    folders = F.when(path.contains("="), F.regexp_replace(path, above, ""))
     rows = reader.load(source, format=fmt, schema=schema, recursiveFileLookup=True)
-    rows = rows.withColumn("_folders", F.when(path.contains("="), F.regexp_replace(path, above, "")))
-    return rows.select(*map(_stored_or_partition_value, schema))
+    return rows.select(*(_stored_or_partition_value(field, folders) for field in schema))
 
 
-def _stored_or_partition_value(field: StructField) -> Column:
+def _stored_or_partition_value(field: StructField, folders: Column) -> Column:
     if not isinstance(field.dataType, AtomicType):
         return F.col(field.name)
-    escaped = f"regexp_substr(_folders, '(?<=/{field.name}=)(?!__HIVE_DEFAULT_PARTITION__/)[^/]+(?=/)')"
+    escaped = F.regexp_extract_all(folders, F.lit(f"/{field.name}=(?!__HIVE_DEFAULT_PARTITION__/)([^/]+)/"))
     # The value was escaped for the folder's name, and again for the file's URI. A plus sign is no space in either.
-    text = f"url_decode(url_decode(replace({escaped}, '+', '%252B')))"
-    return F.expr(f"coalesce(`{field.name}`, CAST({text} AS {field.dataType.simpleString()})) AS `{field.name}`")
+    text = F.url_decode(F.url_decode(F.replace(F.get(escaped, 0), F.lit("+"), F.lit("%252B"))))
+    return F.coalesce(field.name, text.cast(field.dataType)).alias(field.name)

@@ -69,7 +69,7 @@ class Linker:
         FeedbackTable(self.spark, self.feedback).require()
         TraceIndex(self.spark, self.index).create()
         checkpoint = f"{self.checkpoint.rstrip('/')}/stream_query_{self.query_version}"
-        return start_batches(traces, self.process, checkpoint, trigger_seconds)
+        return start_batches(_needed_columns(traces), self.process, checkpoint, trigger_seconds)
 
     def process(self, batch: MicroBatch) -> None:
         """Handle one batch of traces, and record what it read, changed and cost. A failure ends the run.
@@ -118,11 +118,14 @@ class Linker:
             facts["index_rows"] = index.read().count()
 
 
+def _needed_columns(traces: DataFrame) -> DataFrame:
+    batch_no = F.col("batch_no") if "batch_no" in traces.columns else F.lit(None).cast("int")
+    return index_columns(traces, batch_no.alias("batch_no"))
+
+
 def _reduced(traces: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict]:
     """One row per trace id, with the `input_row_count` and the `batch_no`, which rows without an id also tell."""
-    batch_no = F.col("batch_no") if "batch_no" in traces.columns else F.lit(None).cast("int")
-    rows = index_columns(traces, batch_no.alias("batch_no"))
-    reduced = one_row_per_trace(rows, copies=F.count("trace_id"), batch_no=F.max("batch_no"))
+    reduced = one_row_per_trace(_needed_columns(traces), copies=F.count("trace_id"), batch_no=F.max("batch_no"))
     totals = {"input_row_count": F.zeroifnull(F.sum("copies")), "batch_no": F.max("batch_no")}
     delivery, measured = scratch.keep_measured(reduced, **totals)
     return delivery.where("trace_id IS NOT NULL"), measured
