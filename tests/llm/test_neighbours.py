@@ -37,6 +37,12 @@ def test_probes_start_at_the_own_bucket_and_reach_every_other_once():
     assert np.array_equal(np.sort(everywhere.reshape(20, -1)), np.tile(np.arange(2048), (20, 1)))
 
 
+def test_fewer_probes_are_the_best_of_all():
+    queries = np.random.default_rng(0).normal(size=(20, 7))
+    hashing = CrossPolytopeHash(dimensions=7, radius=1.0, tables=2, bits=10)
+    assert np.array_equal(hashing.probes(queries, 37), hashing.probes(queries, 10**6)[:, :, :37])
+
+
 @pytest.mark.parametrize("shape", ["uneven_lengths", "clusters"])
 def test_recall_against_brute_force(spark, shape):
     random = np.random.default_rng(1)
@@ -57,6 +63,21 @@ def test_recall_against_brute_force(spark, shape):
     assert [row.score for row in found] == pytest.approx(exact, rel=1e-12)
 
 
+def test_the_result_is_the_best_of_exactly_the_probed_buckets(spark):
+    vectors = np.random.default_rng(3).normal(size=(3000, 20)).astype(np.float32)
+    rows = vector_table(spark, vectors.tolist())
+    index = replace(VectorIndex.build(rows, bucket_rows=16), tile_rows=150)
+
+    found = sorted(index.search(rows.where("vec_id < 200"), k=5, probes=4).collect())
+
+    homes, expected = index.hashing.buckets(vectors.astype(float)), []
+    for query, probed in enumerate(index.hashing.probes(vectors[:200].astype(float), 4)):
+        is_candidate = np.isin(homes, probed).any(axis=1)
+        expected += [other for other in true_neighbours(vectors, query, 3000) if is_candidate[other]][:5]
+    assert expected != [other for query in range(200) for other in true_neighbours(vectors, query, 5)]
+    assert [row.vec_id for row in found] == expected
+
+
 def test_a_crowded_bucket_is_searched_whole_and_ties_go_to_smaller_ids(spark):
     random = np.random.default_rng(2)
     vectors = np.vstack([np.full((100, 3), 1.5), 1 + random.normal(0, 0.2, (200, 3))]).astype(np.float32)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from thumbtrace.llm.arrays import mix
+from thumbtrace.llm.arrays import expand, mix
 
 
 @dataclass(frozen=True)
@@ -42,19 +42,21 @@ class CrossPolytopeHash:
         return self._nearest_buckets(queries / np.where(lengths > 0, lengths, 1), count)
 
     def _nearest_buckets(self, units: np.ndarray, count: int) -> np.ndarray:
-        """A bucket's closeness is a sum over its axes, so the best buckets extend the best of the polytopes before."""
+        """A bucket's closeness is a sum over its axes, so the best buckets extend the best of the polytopes before.
+
+        The i-th best of those with the j-th best axis is no better than i * j pairs, which rules out most unseen.
+        """
         by_table = []
         for table in range(self.tables):
             buckets, closeness = np.full((len(units), 1), table), np.zeros((len(units), 1), np.float32)
             for rotated in self._polytopes(units, table):
                 signed = np.hstack([rotated, -rotated])
                 vertices = _largest(signed, count)
-                sums = closeness[:, :, None] + np.take_along_axis(signed, vertices, 1)[:, None, :]
-                sums = sums.reshape(len(units), sums.shape[1] * sums.shape[2])
+                prefixes, chosen = expand(np.minimum(count // np.arange(1, buckets.shape[1] + 1), vertices.shape[1]))
+                sums = closeness[:, prefixes] + np.take_along_axis(signed, vertices, 1)[:, chosen]
                 best = _largest(sums, count)
-                prefixes, chosen = np.divmod(best, vertices.shape[1])
-                buckets = np.take_along_axis(buckets, prefixes, 1) * signed.shape[1]
-                buckets += np.take_along_axis(vertices, chosen, 1)
+                buckets = np.take_along_axis(buckets, prefixes[best], 1) * signed.shape[1]
+                buckets += np.take_along_axis(vertices, chosen[best], 1)
                 closeness = np.take_along_axis(sums, best, 1)
             by_table.append(buckets)
         return np.stack(by_table, axis=1)

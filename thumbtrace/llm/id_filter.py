@@ -15,10 +15,15 @@ def possibly_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return _filtered(rows, ids, key, "left_semi")
 
 
+def surely_not_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows that `possibly_among` leaves out."""
+    return _filtered(rows, ids, key, "left_anti")
+
+
 def not_among(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose `key` does not occur in `ids`."""
     cleared = possibly_among(rows, ids, key).join(ids, rows[key] == ids[key], "left_anti")
-    return _filtered(rows, ids, key, "left_anti").union(cleared)
+    return surely_not_among(rows, ids, key).union(cleared)
 
 
 def _filtered(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:

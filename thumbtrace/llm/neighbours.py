@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product: cross-polytope buckets give candidates, exact scores rank them.
 
-Vectors and probes meet by a shuffle on the bucket. A crowded bucket is cut into tiles on both sides, so that a task
-holds a bounded number of each, and every query of the bucket still meets every vector in it.
+Vectors and queries meet by a shuffle on the cell, a run of buckets with the same leading axes. A query travels once to
+each cell that it probes, with a mask of its buckets there, and is scored against those alone. A crowded cell is cut
+into tiles on both sides, so that a task holds a bounded number of each, and still no candidate is lost.
 
 Rows have `vec_id` and `embedding`. Those without an id, and vectors that are null, zero, or have a null or non-finite
 component, take no part. Of rows that share an id the greatest vector counts. Short vectors are filled with zeros.
@@ -11,24 +12,30 @@ Other columns are ignored, and with no vectors or no queries the result is empty
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thumbtrace.llm.arrays import Batches, changes, matrix_of, rows_of
+from thumbtrace.llm.arrays import Batches, bounds_of, changes, lists_of, matrix_of, rows_of, struct_of
 from thumbtrace.llm.cross_polytope import CrossPolytopeHash
 from thumbtrace.llm.frames import Checkpoints, one_per_id
+from thumbtrace.llm.id_filter import possibly_among, surely_not_among
 from thumbtrace.operators.joins import lookup
 
 _log = logging.getLogger(__name__)
 
 _HITS = "query_id long, vec_id long, score double"
-# How many closeness values are in memory while probes are chosen.
-_PROBE_CELLS = 1 << 22
+# About how many numbers a matrix in a task has at most: one side of a tile, its scores, or the closeness of probes.
+_MATRIX_SIZE = 1 << 20
+_MAX_CELL_BITS = 5
+
+# The rows of some queries and of some vectors, all of which are candidates for each other.
+Meeting = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -49,15 +56,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: f
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with its `buckets`, one for each table. A tile has about `tile_rows` rows on each side."""
+    """Every usable vector with a hash of its `content` and its `buckets`, one for each table.
+
+    A tile has about `tile_rows` rows on each side. The buckets of a cell differ only in their last `cell_bits` bits.
+    """
 
     rows: DataFrame
     hashing: CrossPolytopeHash
-    tile_rows: int = 1024
+    tile_rows: int
+    cell_bits: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, tables: int = 8, bucket_rows: int = 256) -> VectorIndex:
-        """Use at least one whole polytope per table, and as many more axes as give buckets of about `bucket_rows`."""
+    def build(cls, vectors: DataFrame, tables: int = 3, bucket_rows: int = 256) -> VectorIndex:
+        """Use at least one whole polytope per table, and as many more axes as give buckets of about `bucket_rows`.
+
+        A search shuffles every vector once for each table, so recall is bought with probes rather than with tables.
+        """
         usable = _usable(vectors)
         squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
         count, dimensions, radius = usable.agg(
@@ -69,8 +83,11 @@ class VectorIndex:
         def hash_vectors(embeddings: pa.Array) -> pa.Array:
             return rows_of(hashing.buckets(_matrix(embeddings, hashing)))
 
-        hashed = usable.withColumn("buckets", F.arrow_udf(hash_vectors, "array<long>")("embedding"))
-        return cls(Checkpoints(vectors.sparkSession).keep(hashed), hashing)
+        buckets = F.arrow_udf(hash_vectors, "array<long>")("embedding")
+        hashed = usable.withColumns({"content": F.xxhash64("embedding"), "buckets": buckets})
+        tile_rows = max(_MATRIX_SIZE // hashing.dimensions, bucket_rows)
+        cell_bits = min((tile_rows // bucket_rows).bit_length() - 1, bits, _MAX_CELL_BITS)
+        return cls(Checkpoints(vectors.sparkSession).keep(hashed), hashing, tile_rows, cell_bits)
 
     def tune(self, queries: DataFrame, k: int, recall: float, sample_queries: int = 200) -> Tuning:
         """The fewest probes that find this share of the `k` true neighbours of at most `sample_queries` queries.
@@ -84,8 +101,9 @@ class VectorIndex:
 
         def brute_force(batches: Batches) -> Batches:
             for batch in batches:
-                vectors = _matrix(batch["embedding"], hashing)
-                hits, rows = _nearest(query_ids, query_vectors, batch["vec_id"].to_numpy(), vectors, k)
+                ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], hashing)
+                everyone = _in_steps(np.arange(len(query_ids)), np.arange(len(ids)))
+                hits, rows = _nearest(query_ids, query_vectors, ids, vectors, everyone, k)
                 yield hits.append_column("buckets", batch["buckets"].take(rows))
 
         truth = _ranked(self.rows.mapInArrow(brute_force, f"{_HITS}, buckets array<long>"), k).toArrow()
@@ -95,7 +113,7 @@ class VectorIndex:
         probes, needed = 1, np.full(len(truth), np.inf)
         while np.isfinite(needed).mean() < min(recall, 1):
             probes *= 2
-            for query_id, probed in zip(query_ids, _probes_of_each(query_vectors, hashing, probes)):
+            for query_id, probed in zip(query_ids, chain.from_iterable(_probes(query_vectors, hashing, probes))):
                 finds = (probed == homes[askers == query_id, :, None]).any(axis=1)
                 needed[askers == query_id] = np.where(finds.any(axis=1), finds.argmax(axis=1) + 1, np.inf)
         probes = int(np.quantile(np.minimum(needed, probes), min(recall, 1), method="inverted_cdf"))
@@ -107,16 +125,25 @@ class VectorIndex:
         The score is the inner product in double precision, and ties go to the smaller `vec_id`. A query that finds
         fewer than `k` probes further, if need be every bucket.
         """
-        checkpoints, queries = Checkpoints(queries.sparkSession), _usable(queries)
-        # Of equal vectors only those with the smallest ids can be anyone's nearest, and one of them may be the query.
+        checkpoints = Checkpoints(queries.sparkSession)
+        return self._search_until_full(self._contenders(k, checkpoints), _usable(queries), k, probes, checkpoints)
+
+    def _contenders(self, k: int, checkpoints: Checkpoints) -> DataFrame:
+        """Of equal vectors only the `k` first can be anyone's nearest, and one more if the query is among them.
+
+        Copies are counted by their hashes, so that only the much copied vectors are shuffled and compared.
+        """
+        copied, count = checkpoints.keep_counted(self.rows.groupBy("content").count().where(F.col("count") > k + 1))
+        if not count:
+            return self.rows
         copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        contenders = checkpoints.keep(self.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
-        return self._search_until_full(contenders, queries, k, probes, checkpoints)
+        first = possibly_among(self.rows, copied, "content").withColumn("copy", copy).where(F.col("copy") <= k + 1)
+        return surely_not_among(self.rows, copied, "content").union(checkpoints.keep(first.drop("copy")))
 
     def _search_until_full(
         self, contenders: DataFrame, queries: DataFrame, k: int, probes: int, checkpoints: Checkpoints
     ) -> DataFrame:
-        probing, asked = checkpoints.keep_counted(queries.withColumn("buckets", _probed_buckets(self.hashing, probes)))
+        probing, asked = checkpoints.keep_counted(queries.withColumn("cells", self._probed_cells(probes)))
         hits = _ranked(self._tile_hits(contenders, probing, k, checkpoints), k)
         hits = hits.select("query_id", "rank", "vec_id", "score").distinct()
         found, measured = checkpoints.keep_measured(hits, full=F.count_if(F.col("rank") == k))
@@ -127,27 +154,44 @@ class VectorIndex:
         rest = self._search_until_full(contenders, short, k, probes * 8, checkpoints)
         return found.join(full, "query_id", "left_semi").unionByName(rest)
 
+    def _probed_cells(self, probes: int) -> Column:
+        """Each `cell` that a query's probes reach, with the `mask` of the probed buckets in it."""
+        hashing, cell_size = self.hashing, 1 << self.cell_bits
+
+        def by_cell(probed: np.ndarray) -> pa.Array:
+            cells, places = np.divmod(np.sort(probed.reshape(len(probed), -1)), cell_size)
+            opens = np.diff(cells, prepend=-1) > 0
+            masks = np.bitwise_or.reduceat(1 << places.ravel(), np.flatnonzero(opens))
+            return lists_of(struct_of(cell=cells[opens], mask=masks), bounds_of(opens.sum(axis=1)))
+
+        def choose_probes(embeddings: pa.Array) -> pa.Array:
+            return pa.concat_arrays([by_cell(some) for some in _probes(_matrix(embeddings, hashing), hashing, probes)])
+
+        return F.arrow_udf(choose_probes, "array<struct<cell: long, mask: long>>")("embedding")
+
     def _tile_hits(self, contenders: DataFrame, probing: DataFrame, k: int, checkpoints: Checkpoints) -> DataFrame:
-        hashing = self.hashing
+        hashing, cell_size = self.hashing, 1 << self.cell_bits
 
         def rerank(tile: pa.Table) -> pa.Table:
-            asks, ids = tile["asks"].to_numpy(), tile["vec_id"].to_numpy()
-            vectors = _matrix(tile["embedding"], hashing)
-            return pa.table(_nearest(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)[0])
-
-        both = contenders.withColumn("asks", F.lit(False)).unionByName(probing.withColumn("asks", F.lit(True)))
-        both = both.select("asks", "vec_id", "embedding", F.explode("buckets").alias("bucket"))
-        cuts = both.groupBy("bucket").agg(
+            asks, ids, masks = (tile[name].to_numpy() for name in ("asks", "vec_id", "mask"))
+            vectors, meetings = _matrix(tile["embedding"], hashing), _by_bucket(masks[asks], masks[~asks])
+            return pa.table(_nearest(ids[asks], vectors[asks], ids[~asks], vectors[~asks], meetings, k)[0])
+
+        homes = f"bucket div {cell_size} AS cell", f"shiftleft(1L, int(bucket % {cell_size})) AS mask"
+        indexed = contenders.withColumn("bucket", F.explode("buckets"))
+        indexed = indexed.selectExpr("false AS asks", "vec_id", "embedding", *homes)
+        both = indexed.unionByName(probing.selectExpr("true AS asks", "vec_id", "embedding", "inline(cells)"))
+        cuts = both.groupBy("cell").agg(
             F.ceil(F.count_if("asks") / self.tile_rows).alias("query_blocks"),
             F.ceil(F.count_if(~F.col("asks")) / self.tile_rows).alias("vector_blocks"),
         )
-        both = lookup(both, checkpoints.keep(cuts.where("greatest(query_blocks, vector_blocks) > 1")), "bucket")
+        both = lookup(both, checkpoints.keep(cuts.where("greatest(query_blocks, vector_blocks) > 1")), "cell")
         both = both.where("coalesce(query_blocks * vector_blocks, 1) > 0")
         for side, is_own in (("query", F.col("asks")), ("vector", ~F.col("asks"))):
             blocks = F.coalesce(f"{side}_blocks", F.lit(1))
             chosen = F.when(is_own, F.array(F.pmod(F.xxhash64("vec_id"), blocks)))
             both = both.withColumn(f"{side}_block", F.explode(chosen.otherwise(F.sequence(F.lit(0), blocks - 1))))
-        tiles = both.drop("query_blocks", "vector_blocks").groupBy("bucket", "query_block", "vector_block")
+        tiles = both.drop("query_blocks", "vector_blocks").groupBy("cell", "query_block", "vector_block")
         return tiles.applyInArrow(rerank, _HITS)
 
 
@@ -161,18 +205,21 @@ def _matrix(embeddings: pa.Array, hashing: CrossPolytopeHash) -> np.ndarray:
     return matrix_of(embeddings, hashing.dimensions).astype(np.float64)
 
 
-def _probes_of_each(queries: np.ndarray, hashing: CrossPolytopeHash, probes: int) -> Iterator[np.ndarray]:
-    step = max(_PROBE_CELLS // (2 * hashing.axes * probes), 1)
-    for first in range(0, len(queries), step):
-        yield from hashing.probes(queries[first : first + step], probes)
+def _probes(queries: np.ndarray, hashing: CrossPolytopeHash, probes: int) -> Iterator[np.ndarray]:
+    """The probes of a few queries at a time."""
+    step = max(_MATRIX_SIZE // (2 * hashing.axes + probes * hashing.axes.bit_length()), 1)
+    return (hashing.probes(queries[first : first + step], probes) for first in range(0, len(queries), step))
 
 
-def _probed_buckets(hashing: CrossPolytopeHash, probes: int) -> Column:
-    def choose_probes(embeddings: pa.Array) -> pa.Array:
-        probed = _probes_of_each(_matrix(embeddings, hashing), hashing, probes)
-        return rows_of(np.array([buckets.ravel() for buckets in probed]))
+def _by_bucket(probed: np.ndarray, homes: np.ndarray) -> Iterator[Meeting]:
+    """The vectors of each bucket with the queries that probe it, given the masks of both."""
+    for home in np.unique(homes):
+        yield from _in_steps(np.flatnonzero(probed & home), np.flatnonzero(homes == home))
 
-    return F.arrow_udf(choose_probes, "array<long>")("embedding")
+
+def _in_steps(askers: np.ndarray, rows: np.ndarray) -> Iterator[Meeting]:
+    step = max(_MATRIX_SIZE // max(len(rows), 1), 1)
+    return ((askers[first : first + step], rows) for first in range(0, len(askers), step))
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -182,23 +229,37 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _nearest(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    meetings: Iterable[Meeting],
+    k: int,
 ) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The `k` best hits of each query among some vectors, and the rows of those vectors.
+    """The `k` best hits of each query among the vectors that it meets, and the rows of those vectors.
 
-    A matrix product shortlists them. Its last bits depend on the shape of the tile, so the shortlist is scored again,
+    Matrix products shortlist them. Their last bits depend on the shape of the tile, so the shortlist is scored again,
     component by component. A pair then has the same score in every tile, and equal vectors tie exactly.
     """
-    is_other = query_ids[:, None] != ids
-    rough = np.where(is_other, queries @ vectors.T, -np.inf)
     slack = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(vectors).max(initial=0)
-    bar = np.partition(rough, -k, axis=1)[:, -k] - slack if len(ids) > k else np.full(len(queries), -np.inf)
-    askers, rows = np.nonzero(is_other & (rough >= bar[:, None]))
+    # The best `k` rough scores of each query so far, with the least of them first.
+    leading = np.full((len(queries), k), -np.inf)
+    shortlists = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+    for askers, rows in meetings:
+        is_other = query_ids[askers, None] != ids[rows]
+        rough = np.where(is_other, queries[askers] @ vectors[rows].T, -np.inf)
+        leading[askers] = np.partition(np.hstack([leading[askers], rough]), -k, axis=1)[:, -k:]
+        listed = np.nonzero(is_other & (rough >= leading[askers, :1] - slack[askers, None]))
+        shortlists.append((askers[listed[0]], rows[listed[1]], rough[listed]))
+    askers, rows, rough = map(np.concatenate, zip(*shortlists))
+    stays = rough >= leading[askers, 0] - slack[askers]
+    askers, rows = askers[stays], rows[stays]
+
     scores = np.zeros(len(rows))
     for query_components, components in zip(queries.T.copy(), vectors.T.copy()):
         scores += query_components[askers] * components[rows]
     order = np.lexsort((ids[rows], -scores, askers))
     places = np.arange(len(order))
-    best = order[places - np.maximum.accumulate(places * changes(askers)) < k]
+    best = order[places - np.maximum.accumulate(places * changes(askers[order])) < k]
     hits = {"query_id": query_ids[askers[best]], "vec_id": ids[rows[best]], "score": scores[best]}
     return pa.record_batch(hits), rows[best]
