@@ -22,7 +22,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     os.environ["TZ"] = "UTC"
     time.tzset()
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         # The tests are many short jobs, which the JVM's quick compiler serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
