@@ -33,6 +33,11 @@ class SharedPath:
         files, path = self.hadoop()
         return files.exists(path)
 
+    def is_empty_folder(self) -> bool:
+        """Whether a folder is here that has no file anywhere below it."""
+        files, path = self.hadoop()
+        return files.isDirectory(path) and not files.listFiles(path, True).hasNext()
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match a glob pattern, relative to it."""
         files, path = (self / pattern).hadoop()

@@ -73,6 +73,9 @@ def _is_path(source: str) -> bool:
 
 def _stored_schema(spark: SparkSession, source: str) -> StructType | None:
     """The columns of a catalog table, or of one Parquet file and its partitions. None if there is no file."""
+    # Spark would say the same, but it logs a stack trace as it does, and an empty inbox is nothing to alarm anyone.
+    if _is_path(source) and SharedPath(spark, source).is_empty_folder():
+        return None
     try:
         return (read_files(spark, source) if _is_path(source) else spark.read.table(source)).schema
     except AnalysisException as error:
