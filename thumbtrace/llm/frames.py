@@ -7,10 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thumbtrace.llm.arrays import CHUNK_BYTES
+from thumbtrace.sources.filesystem import SharedPath
 from thumbtrace.sources.scratch import Scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ROW_GROUP_BYTES = 128 << 20
+
+
+def read_spread(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet table. One file no larger than a row group would be left to one task, so its rows are dealt out."""
+    files, path = SharedPath(spark, location).hadoop()
+    rows, status = spark.read.parquet(location), files.getFileStatus(path)
+    tasks = min(status.getLen() // CHUNK_BYTES, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if status.isFile() and tasks > 1 and status.getLen() <= _ROW_GROUP_BYTES else rows
 
 
 def limit_batches(spark: SparkSession) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from thumbtrace.llm.capture_index import find_urls, write_index
 from thumbtrace.llm.decontamination import measure_contamination
-from thumbtrace.llm.frames import limit_batches
+from thumbtrace.llm.frames import limit_batches, read_spread
 from thumbtrace.llm.near_duplicates import Similarity, group_near_duplicates
 from thumbtrace.llm.neighbours import nearest_neighbours
 from thumbtrace.llm.packing import cut_documents, place_pieces
@@ -19,7 +19,6 @@ from thumbtrace.llm.token_counts import count_tokens
 from thumbtrace.llm.toxicity import score_toxicity, train_toxicity
 from thumbtrace.llm.url_filter import Rule, judge_urls
 from thumbtrace.llm.warc import follow_revisits, read_records, write_archives
-from thumbtrace.sources.inputs import spread
 from thumbtrace.sources.scratch import Scratch
 
 SEQUENCE_TOKENS = 1024
@@ -35,7 +34,7 @@ URL_RULES = (
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `pages`, `labels`, `embeddings` and `benchmark`, with the session prepared for long texts."""
     limit_batches(spark)
-    return spread(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    return read_spread(spark, f"{data_dir}/{name}.parquet")
 
 
 def tokenizer_path() -> str:
