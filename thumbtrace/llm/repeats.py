@@ -5,11 +5,13 @@
 2. A long symbol that an earlier document shares proves all windows inside it repeated, however many they are.
 3. Of the other windows, only those with a shared anchor can be repeated. They are compared by 128-bit fingerprints.
 
-Before each shuffle, a chunk of documents settles its own repeats. Only the first occurrence in a chunk meets those of
-other chunks, so a passage in a third of all documents is one row per chunk and not one per document. Each task
-sorts its documents first, so that it cuts the same chunks, and sends the same rows, when it is run again.
+Before each shuffle, a task settles its own repeats: those within a chunk of documents, and those that it remembers from
+its earlier chunks. Only the first occurrence meets those of other tasks, so a passage in a third of all documents is
+one row per task there. A task sorts its documents first, so it sends the same rows when it is run again.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,6 +35,7 @@ from thumbtrace.llm.words import AT_WHITE_SPACE, SpanHashes, Words, byte_strings
 
 # A symbol is long from so many windows' worth of words on. This decides how the work is shared, not the result.
 _LONG_WINDOWS = 3
+_MEMORY_SLOTS = 1 << 19
 
 _SYMBOL_ROWS = "name long, first int, size int, doc_id long, check long, salt long, settled boolean, proves boolean"
 _WINDOW_ROWS = "name long, check long, doc_id long, salt long, places array<int>"
@@ -73,8 +76,8 @@ def _shared_symbols(texts: DataFrame, window: int) -> DataFrame:
     """For each `doc_id`, the ranges of windows that are `proven` repeats, and those that are `suspected`."""
 
     def name_symbols(batches: Batches) -> Batches:
-        for chunk in in_chunks(batches):
-            yield from _Chunk(chunk, window).symbol_rows()
+        for chunk in _chunks(batches, window):
+            yield from chunk.symbol_rows()
 
     is_shared = F.col("settled") | _in_other_document(-1) | (~F.col("proves") & _in_other_document(1))
     symbols = texts.sortWithinPartitions("doc_id").mapInArrow(name_symbols, _SYMBOL_ROWS)
@@ -90,18 +93,33 @@ def _repeated_windows(suspects: DataFrame, window: int) -> DataFrame:
     """For each `doc_id`, the `places` of the suspected windows that an earlier document has."""
 
     def fingerprint_windows(batches: Batches) -> Batches:
-        return (_Chunk(chunk, window).window_rows() for chunk in in_chunks(batches))
+        return (chunk.window_rows() for chunk in _chunks(batches, window))
 
     windows = suspects.sortWithinPartitions("doc_id").mapInArrow(fingerprint_windows, _WINDOW_ROWS)
     repeated = windows.withColumn("repeated", F.isnotnull("salt") | _in_other_document(-1)).where("repeated")
     return repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
+class _Memory:
+    """The keys that have recurred in a task, in a table of fixed size. One that is pushed out is just sent again."""
+
+    def __init__(self) -> None:
+        # An empty slot holds a name that belongs in another slot, and so matches nothing.
+        self._names, self._checks = ~np.arange(_MEMORY_SLOTS, dtype=np.uint64), np.zeros(_MEMORY_SLOTS, np.uint64)
+
+    def recall(self, names: np.ndarray, checks: np.ndarray, recurs: np.ndarray) -> np.ndarray:
+        """Which keys are known from earlier chunks. Those that recur in this one are noted for the next."""
+        slots = (names & (_MEMORY_SLOTS - 1)).view(np.int64)
+        known = (self._names[slots] == names) & (self._checks[slots] == checks)
+        self._names[slots[recurs]], self._checks[slots[recurs]] = names[recurs], checks[recurs]
+        return known
+
+
 class _Chunk:
     """Some documents, in the order of their ids. A place counts words over all of them, and names the window there."""
 
-    def __init__(self, rows: pa.RecordBatch, window: int) -> None:
-        self._rows, self._window = rows, window
+    def __init__(self, rows: pa.RecordBatch, window: int, memory: _Memory) -> None:
+        self._rows, self._window, self._memory = rows, window, memory
         words = Words.split(self._rows["text"], AT_WHITE_SPACE)
         self._words, self._bounds, self._document_at = words.hashes(), words.bounds, owners(words.bounds)
         self._spans = SpanHashes(self._words)
@@ -132,7 +150,8 @@ class _Chunk:
         names, checks = names[anchors[opens]], np.zeros(len(opens), np.uint64)
         leaders = _first_occurrences(names, checks)
         follows, recurs = leaders != np.arange(len(opens)), np.bincount(leaders)[leaders] > 1
-        sizes = np.diff(opens, append=len(windows))
+        known = self._memory.recall(names, checks, recurs)
+        follows, recurs, sizes = follows | known, recurs | known, np.diff(opens, append=len(windows))
         return self._symbol_batch(names, checks, windows[opens], sizes, follows, settled=recurs, proves=False)
 
     def _proof_rows(self, symbols: Symbols) -> pa.RecordBatch:
@@ -140,6 +159,7 @@ class _Chunk:
         checks = self._spans.of(symbols.starts, symbols.ends)
         leaders, documents = _first_occurrences(symbols.names, checks), self._document_at[symbols.starts]
         follows = documents != documents[leaders]
+        follows |= self._memory.recall(symbols.names, checks, follows)
         sent = np.flatnonzero(follows | (leaders == np.arange(len(leaders))))
         symbols, checks, follows = symbols.take(sent), checks[sent], follows[sent]
         sizes = symbols.ends - symbols.starts - self._window + 1
@@ -169,7 +189,9 @@ class _Chunk:
         names, places = names[order], places[order]
         checks = SpanHashes(self._words, seed=1).of(places, places + self._window)
         rows = np.flatnonzero(changes(names, checks, self._document_at[places]))
-        doc_ids, salts = self._ids_and_salts(places[rows], follows=~changes(names, checks)[rows])
+        follows = ~changes(names, checks)[rows]
+        follows |= self._memory.recall(names[rows], checks[rows], follows)
+        doc_ids, salts = self._ids_and_salts(places[rows], follows)
         return pa.record_batch(
             {
                 "name": names[rows].view(np.int64),
@@ -181,7 +203,7 @@ class _Chunk:
         )
 
     def _ids_and_salts(self, places: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """A row that follows an equal one in this chunk needs no partner. Its id is the salt that spreads it."""
+        """A row that follows an equal one in this task needs no partner. Its id is the salt that spreads it."""
         doc_ids = self._rows["doc_id"].to_numpy()[self._document_at[places]]
         return doc_ids, pa.array(doc_ids, mask=~follows)
 
@@ -189,6 +211,12 @@ class _Chunk:
         return (places - self._bounds[self._document_at[places]]).astype(np.int32)
 
 
+def _chunks(batches: Batches, window: int) -> Iterator[_Chunk]:
+    """All the chunks of a task, which share one memory."""
+    memory = _Memory()
+    return (_Chunk(rows, window, memory) for rows in in_chunks(batches))
+
+
 def _sliding_maximum(values: np.ndarray, width: int) -> np.ndarray:
     reached = 1
     while step := min(reached, width - reached):
