@@ -63,7 +63,7 @@ def test_recall_against_brute_force(spark, shape):
     assert [row.score for row in found] == pytest.approx(exact, rel=1e-12)
 
 
-def test_the_result_is_the_best_of_exactly_the_probed_buckets(spark):
+def test_the_result_is_the_best_of_the_probed_buckets_and_a_short_one_probes_further(spark):
     vectors = np.random.default_rng(3).normal(size=(3000, 20)).astype(np.float32)
     rows = vector_table(spark, vectors.tolist())
     index = replace(VectorIndex.build(rows, bucket_rows=16), tile_rows=150)
@@ -71,9 +71,13 @@ def test_the_result_is_the_best_of_exactly_the_probed_buckets(spark):
     found = sorted(index.search(rows.where("vec_id < 200"), k=5, probes=4).collect())
 
     homes, expected = index.hashing.buckets(vectors.astype(float)), []
-    for query, probed in enumerate(index.hashing.probes(vectors[:200].astype(float), 4)):
-        is_candidate = np.isin(homes, probed).any(axis=1)
-        expected += [other for other in true_neighbours(vectors, query, 3000) if is_candidate[other]][:5]
+    for query in range(200):
+        for probes in (4, 32, 256):
+            is_candidate = np.isin(homes, index.hashing.probes(vectors[[query]].astype(float), probes)).any(axis=1)
+            candidates = [other for other in true_neighbours(vectors, query, 3000) if is_candidate[other]]
+            if len(candidates) >= 5:
+                break
+        expected += candidates[:5]
     assert expected != [other for query in range(200) for other in true_neighbours(vectors, query, 5)]
     assert [row.vec_id for row in found] == expected
 
