@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,32 @@ RULINGS = {
 }
 
 
+def plain_log_ratio(pages, ruled: dict[str, str], order: int) -> Callable[[str], float]:
+    """Scores a URL by models that are counted in plain Python."""
+
+    def grams(url: str) -> list[str]:
+        padded = "\x02" * order + fold(url) + "\x03"
+        return [padded[place : place + order + 1] for place in range(len(url) + 1)]
+
+    counts = {verdict: Counter() for verdict in ("allow", "block")}
+    for url in {row.url for row in pages.where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect()} & ruled.keys():
+        counts[ruled[url]].update(gram[start:] for gram in grams(url) for start in range(order + 1))
+
+    def likelihood(verdict: str, gram: str) -> float:
+        if not gram:
+            return 1 / 256
+        seen = {other: count for other, count in counts[verdict].items() if other[:-1] == gram[:-1]}
+        mass = sum(seen.values()) + len(seen)
+        kept = {other: n / mass for other, n in seen.items() if sum(each[other] for each in counts.values()) >= 2}
+        return kept.get(gram, 0) + (1 - sum(kept.values())) * likelihood(verdict, gram[1:])
+
+    def log_ratio(url: str) -> float:
+        ratios = [math.log(likelihood("block", gram) / likelihood("allow", gram)) for gram in grams(url)]
+        return sum(ratios) / len(ratios)
+
+    return log_ratio
+
+
 def test_the_longest_rule_wins_and_every_row_is_judged(spark):
     urls = [*RULINGS] * 2
     rows = rows_of(judge_urls(table(spark, url=urls, **clashing(len(urls), "verdict", "key")), URL_RULES))
@@ -52,25 +79,23 @@ def test_unruled_urls_go_with_those_they_resemble(spark):
     found = column_by(judged, "url", "verdict", "log_ratio")
     assert {url: verdict for url, (verdict, _) in found.items()} == ruled | unruled
 
-    def grams(url: str) -> list[str]:
-        padded = "\x02" * order + fold(url) + "\x03"
-        return [padded[place : place + order + 1] for place in range(len(url) + 1)]
+    log_ratio = plain_log_ratio(pages, ruled, order)
+    for url in list(unruled)[:4]:
+        assert found[url][1] == pytest.approx(log_ratio(url), abs=1e-6)
 
-    counts = {verdict: Counter() for verdict in topics}
-    for url in {row.url for row in pages.where(F.pmod(F.xxhash64("url"), F.lit(5)) != 0).collect()} & ruled.keys():
-        counts[ruled[url]].update(gram[start:] for gram in grams(url) for start in range(order + 1))
 
-    def likelihood(verdict: str, gram: str) -> float:
-        if not gram:
-            return 1 / 256
-        seen = {other: count for other, count in counts[verdict].items() if other[:-1] == gram[:-1]}
-        mass = sum(seen.values()) + len(seen)
-        kept = {other: n / mass for other, n in seen.items() if sum(each[other] for each in counts.values()) >= 2}
-        return kept.get(gram, 0) + (1 - sum(kept.values())) * likelihood(verdict, gram[1:])
+def test_a_rare_word_is_learned_however_much_other_text_there_is(spark):
+    ruled = {f"http://{v[0]}.test/{number}/" + "page/" * 2000: v for v in ("allow", "block") for number in range(60)}
+    ruled |= {f"http://b.test/{number}/zqxjv": "block" for number in range(6)}
+    learned, unseen = "http://other.test/zqxjv", "http://other.test/vjxqz"
+    pages = table(spark, url=[*ruled, learned, unseen])
 
-    for url in list(unruled)[:4]:
-        ratios = [math.log(likelihood("block", gram) / likelihood("allow", gram)) for gram in grams(url)]
-        assert found[url][1] == pytest.approx(sum(ratios) / len(ratios), abs=1e-6)
+    found = column_by(judge_urls(pages, [Rule("allow", "a.test"), Rule("block", "b.test")]), "url", "log_ratio")
+
+    assert found[learned] > found[unseen] + 0.5
+    log_ratio = plain_log_ratio(pages, ruled, order=4)
+    for url in (learned, unseen):
+        assert found[url] == pytest.approx(log_ratio(url), abs=1e-6)
 
 
 def test_without_examples_all_is_allowed_and_no_python_runs(spark, capsys):

@@ -1,7 +1,7 @@
 """Judging URLs by rules and, where no rule fits, by how much they resemble those that the rules allow or block.
 
 Two character Markov models are counted, one over the allowed URLs and one over the blocked. Their order varies: a long
-context is kept only where it is frequent, and Witten-Bell smoothing blends it with the shorter ones. A URL's score is
+context is kept wherever it recurs, and Witten-Bell smoothing blends it with the shorter ones. A URL's score is
 the difference of its two log-likelihoods per character. All work on the rows is built-in Spark expressions.
 """
 
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thumbtrace.llm.frames import Checkpoints, bind, boxed, fold_ascii, spread_by, unboxed
@@ -24,6 +24,10 @@ _START, _END = "\x02", "\x03"
 _UNSEEN = 1 / 256
 # One in so many ruled URLs is kept out of the counts, to calibrate the score on.
 _CALIBRATION_SHARE = 5
+# A gram that was seen only once leaves its share to the shorter context, in a table of any size.
+_MIN_COUNT = 2
+# Several bundles of URLs for each task even out the tasks' sizes.
+_BUNDLES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -42,15 +46,13 @@ class Rule:
         return self.host + self.path
 
 
-def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], order: int = 4, max_grams: int = 100_000, threshold: float = 0.5
-) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 4, threshold: float = 0.5) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `log_ratio` and `block_probability` for each row's `url`.
 
     The longest rule that fits decides; of equally long ones, the first. Otherwise a URL is blocked if its probability,
     which takes both verdicts to be equally likely beforehand, exceeds `threshold`. Unless the rules give examples of
     both verdicts, that probability is 0.5. Every distinct URL counts once, however many rows repeat it, and all its
-    characters count. The models keep at most `max_grams` grams of each length, and so can be broadcast.
+    characters count. The models keep every gram that recurs, in a table that need not fit one machine.
 
     A null URL is an empty one. Without `://`, host and path are empty. Every row keeps its other columns, except those
     named like the outputs. An empty table gives an empty result.
@@ -60,12 +62,10 @@ def judge_urls(
     rows = _with_rule(boxed(pages, url=url, key=F.unhex(F.md5(url))), rules)
     urls = rows.select("key", "url", "ruling.verdict").distinct()
     urls = urls.withColumn("calibrates", F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_SHARE)) == 0)
-    is_example = F.isnotnull("verdict") & ~F.col("calibrates")
-    urls, measured = checkpoints.keep_measured(urls, grams=F.sum(F.when(is_example, F.length("url") + 1)))
+    urls = checkpoints.keep(urls)
 
-    min_count = max(2, -(-(measured["grams"] or 0) // max_grams))
-    model = checkpoints.keep(_fit(urls.where(is_example), order, min_count, checkpoints))
-    scores = checkpoints.keep(_log_ratios(urls, model, order))
+    model = checkpoints.keep(_fit(urls.where(F.isnotnull("verdict") & ~F.col("calibrates")), order, checkpoints))
+    scores = checkpoints.keep(_log_ratios(urls, model, order, checkpoints))
     calibration = _calibrate(scores.where("calibrates AND verdict IS NOT NULL"))
 
     probability = 1 / (1 + F.exp(-calibration.slope * F.col("log_ratio") - calibration.intercept))
@@ -96,26 +96,26 @@ def _with_rule(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _grams(order: int) -> Column:
-    """One row for each character of the URL and for its end, with the `order` characters before it."""
+    """One gram for each character of the URL and for its end, with the `order` characters before it."""
 
     def windows(characters: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(characters) - order - 1)
         return F.transform(places, lambda place: F.concat(*(characters[place + step] for step in range(order + 1))))
 
     padded = F.concat(F.lit(_START * order), fold_ascii(F.col("url")), F.lit(_END))
-    return F.explode(bind(F.split(padded, ""), windows))
+    return bind(F.split(padded, ""), windows)
 
 
 def _context(gram: Column) -> Column:
     return F.left(gram, F.length(gram) - 1)
 
 
-def _fit(examples: DataFrame, order: int, min_count: int, checkpoints: Checkpoints) -> DataFrame:
-    """For each frequent `gram` and each verdict, the probability that its context gives directly to its last character.
+def _fit(examples: DataFrame, order: int, checkpoints: Checkpoints) -> DataFrame:
+    """For each recurring `gram` and verdict, the probability that its context gives directly to its last character.
 
     What a context does not give away directly goes to the next shorter one.
     """
-    longest = examples.select("verdict", _grams(order).alias("gram")).groupBy("gram")
+    longest = examples.select("verdict", F.explode(_grams(order)).alias("gram")).groupBy("gram")
     longest = longest.agg(*(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS))
     endings = F.explode(F.array(*(F.right("gram", F.lit(length + 1)) for length in range(order + 1))))
     counts = longest.select(endings.alias("gram"), *VERDICTS).groupBy("gram")
@@ -125,29 +125,53 @@ def _fit(examples: DataFrame, order: int, min_count: int, checkpoints: Checkpoin
     masses = counts.groupBy("context").agg(
         *((F.sum(verdict) + F.count_if(F.col(verdict) > 0)).alias(f"{verdict}_mass") for verdict in VERDICTS)
     )
-    frequent = lookup(counts.where(F.col("allow") + F.col("block") >= min_count), masses, "context")
+    recurring = lookup(counts.where(F.col("allow") + F.col("block") >= _MIN_COUNT), masses, "context")
     shares = ((F.col(verdict) / F.greatest(f"{verdict}_mass", F.lit(1))).alias(verdict) for verdict in VERDICTS)
-    return frequent.select("gram", *shares)
+    return recurring.select("gram", *shares)
 
 
-def _log_ratios(urls: DataFrame, model: DataFrame, order: int) -> DataFrame:
+def _log_ratios(urls: DataFrame, model: DataFrame, order: int, checkpoints: Checkpoints) -> DataFrame:
+    """The mean of the ratios of each URL's grams.
+
+    A plain join would shuffle a row for every character. Instead the URLs are dealt into bundles, each bundle looks up
+    its distinct grams, and the characters meet their ratios inside the bundle's task.
+    """
+    bundles = _BUNDLES_PER_TASK * int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = urls.withColumn("bundle", F.pmod(F.xxhash64("key"), F.lit(bundles)))
+    wanted = spread_by(urls, "bundle").select("bundle", F.explode(_grams(order)).alias("gram"))
+    wanted = checkpoints.keep(wanted.distinct())
+    ratios = checkpoints.keep(_gram_ratios(checkpoints.keep(wanted.select("gram").distinct()), model, order))
+
+    both = spread_by(urls.unionByName(lookup(wanted, ratios, "gram"), allowMissingColumns=True), "bundle")
+    grams = F.when(F.isnull("key"), F.array("gram")).otherwise(_grams(order))
+    return (
+        both.select("bundle", "key", "verdict", "calibrates", "ratio", F.explode(grams).alias("gram"))
+        .withColumn("ratio", F.max("ratio").over(Window.partitionBy("bundle", "gram")))
+        .where("key IS NOT NULL")
+        .groupBy("bundle", "key", "verdict", "calibrates")
+        .agg(F.round(F.avg("ratio"), 9).alias("log_ratio"))
+        .drop("bundle")
+    )
+
+
+def _gram_ratios(grams: DataFrame, model: DataFrame, order: int) -> DataFrame:
+    """The log-likelihood `ratio` of each `gram`'s last character, built up from the grams' distinct endings."""
     direct = model.select("gram", F.struct(*VERDICTS).alias("direct"))
     escapes = model.groupBy(_context(F.col("gram")).alias("context"))
     escapes = escapes.agg(F.struct(*((1 - F.sum(verdict)).alias(verdict) for verdict in VERDICTS)).alias("escape"))
+    blended = [F.expr(f"coalesce(direct.{v}, 0) + coalesce(escape.{v}, 1) * {v}").alias(v) for v in VERDICTS]
 
-    characters = spread_by(urls, "key").select("key", "verdict", "calibrates", _grams(order).alias("longest"))
-    characters = characters.withColumns(dict.fromkeys(VERDICTS, F.lit(_UNSEEN)))
+    likelihoods = None
     for length in range(1, order + 2):
-        gram = F.right("longest", F.lit(length))
-        characters = (
-            characters.withColumns({"gram": gram, "context": _context(gram)})
-            .join(F.broadcast(direct), "gram", "left")
-            .join(F.broadcast(escapes), "context", "left")
-            .withColumns({v: F.expr(f"coalesce(direct.{v}, 0) + coalesce(escape.{v}, 1) * {v}") for v in VERDICTS})
-            .drop("direct", "escape")
-        )
-    log_ratio = F.round(F.avg(F.log(F.col("block") / F.col("allow"))), 9)
-    return characters.groupBy("key", "verdict", "calibrates").agg(log_ratio.alias("log_ratio"))
+        endings = grams.select(F.right("gram", F.lit(length)).alias("gram")).distinct()
+        endings = lookup(endings, direct, "gram").withColumn("context", _context(F.col("gram")))
+        endings = lookup(endings, escapes, "context").withColumn("shorter", F.right("gram", F.lit(length - 1)))
+        if likelihoods is None:
+            endings = endings.withColumns(dict.fromkeys(VERDICTS, F.lit(_UNSEEN)))
+        else:
+            endings = lookup(endings, likelihoods.withColumnRenamed("gram", "shorter"), "shorter")
+        likelihoods = endings.select("gram", *blended)
+    return likelihoods.select("gram", F.log(F.col("block") / F.col("allow")).alias("ratio"))
 
 
 def _calibrate(scores: DataFrame) -> Logistic:
