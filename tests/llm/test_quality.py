@@ -1,13 +1,16 @@
 """Word vectors reflect contexts, and the classifier tells made-up junk from made-up prose that it has not seen."""
 
+from itertools import count
+
 import numpy as np
-import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.corpus import ODD_TEXTS, Writer, clashing, documents, table
 from tests.support import column_by
+from thumbtrace.llm.arrays import rows_of
 from thumbtrace.llm.quality import Network, fit_temperature, score_quality, train_quality
-from thumbtrace.llm.random_indexing import DIMENSIONS, SLOTS, learn_word_vectors, pool
+from thumbtrace.llm.random_indexing import DIMENSIONS, WordVectors, learn_word_vectors, pool, pool_texts, text_key
 from thumbtrace.llm.training import labelled_sample, sigmoid
 
 
@@ -21,20 +24,37 @@ def made_up_text(writer: Writer, kind: int) -> str:
     return " ".join(words)
 
 
+def vectors_of(spark, words: list[str], vectors: WordVectors) -> np.ndarray:
+    rows = table(spark, text=sorted(set(words))).withColumn("key", text_key())
+    found = column_by(rows.join(pool_texts(rows, vectors, rows_of, "array<float>"), "key"), "text", "pooled")
+    return np.array([found[word][:DIMENSIONS] for word in words])
+
+
 def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     writer = Writer(8)
     frames = [(writer.text(2), writer.text(2)) for _ in range(100)]
     texts = [f"{left} {word} {right}" for left, right in frames[:50] for word in ("cat", "dog")]
     texts += [f"{left} tax {right}" for left, right in frames[50:]]
-    vectors = learn_word_vectors(documents(spark, texts))
-    cat, dog, tax = pool(pa.array(["cat", "dog", "tax"]), vectors)[:, :DIMENSIONS]
+    words = ["cat", "dog", "tax", *" ".join(texts).split()]
+    vectors = vectors_of(spark, words, learn_word_vectors(documents(spark, texts)))
+    cat, dog, tax = vectors[:3]
     assert cat @ dog > 0.99 and abs(cat @ tax) < 0.5
-    assert np.array_equal(vectors, learn_word_vectors(table(spark, 1, text=texts[::-1])))
+    assert np.array_equal(vectors, vectors_of(spark, words, learn_word_vectors(table(spark, 1, text=texts[::-1]))))
+
+
+def test_words_whose_hashes_end_alike_keep_their_own_vectors(spark):
+    ending = xxh3_64_intdigest(b"cat") % 2**16
+    alike = (word for word in map("w{}".format, count()) if xxh3_64_intdigest(word.encode()) % 2**16 == ending)
+    words = ["cat", next(alike), "twin", next(alike)]
+    texts = ["the old cat sat down"] * 200 + [f"buy cheap {word} right now" for word in words[1:3]]
+    cat, rare, twin, unseen = vectors_of(spark, words, learn_word_vectors(documents(spark, texts)))
+    assert rare @ twin == pytest.approx(1) and abs(cat @ rare) < 0.5 and not unseen.any()
 
 
 def test_pooling_reads_the_whole_of_a_long_text():
-    vectors = np.random.default_rng(0).normal(size=(SLOTS, DIMENSIONS)).astype(np.float32)
-    short, long = pool(pa.array(["a b", "a " * 9000 + "b " * 9000]), vectors)[:, : 2 * DIMENSIONS]
+    vectors = np.random.default_rng(0).normal(size=(2, DIMENSIONS)).astype(np.float32)
+    codes = np.array([0, 1] + [0] * 9000 + [1] * 9000)
+    short, long = pool(codes, np.array([0, 2, len(codes)]), vectors)[:, : 2 * DIMENSIONS]
     assert long == pytest.approx(short, abs=0.01)
 
 

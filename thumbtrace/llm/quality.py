@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from thumbtrace.llm.arrays import matrix_of, rows_of, text_function
-from thumbtrace.llm.random_indexing import FEATURE_WEIGHTS, FEATURES, learn_word_vectors, pool
+from pyspark.sql import functions as F
+
+from thumbtrace.llm.arrays import matrix_of, rows_of
+from thumbtrace.llm.frames import boxed, unboxed
+from thumbtrace.llm.random_indexing import (
+    FEATURE_WEIGHTS,
+    FEATURES,
+    WordVectors,
+    learn_word_vectors,
+    pool_texts,
+    text_key,
+)
 from thumbtrace.llm.training import labelled_sample, sigmoid, soft_targets
+from thumbtrace.operators.joins import lookup
 
 _HIDDEN_UNITS = 32
 _STEPS, _BATCH, _LEARNING_RATE, _WEIGHT_DECAY = 3000, 48, 3e-3, 1e-3
@@ -68,17 +79,12 @@ class Network:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """What `train_quality` learns. It has the same size for every corpus."""
+    """What `train_quality` learns. The word vectors are a table in the checkpoint folder."""
 
-    word_vectors: np.ndarray
+    word_vectors: WordVectors
     network: Network
     temperature: float
 
-    def rate_quality(self, texts: pa.Array) -> pa.Array:
-        logits = self.network.logits(pool(texts, self.word_vectors))
-        # Rounding hides the last bits of a matrix product, which depend on the rows that it is computed with.
-        return pa.array(sigmoid(logits.round(9) / self.temperature))
-
 
 def train_quality(documents: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> QualityModel:
     """Learn word vectors from all documents, and the network from at most `max_documents` that `labels` marks 0 or 1.
@@ -86,26 +92,29 @@ def train_quality(documents: DataFrame, labels: DataFrame, max_documents: int =
     Only the pooled vectors of that sample leave the executors. Without any labels, every text scores 0.5.
     """
     word_vectors = learn_word_vectors(documents)
-
-    def pool_vectors(texts: pa.Array) -> pa.Array:
-        return rows_of(pool(texts, word_vectors))
-
-    pooled = text_function(pool_vectors, "array<float>")("text").alias("features")
-    examples = labelled_sample(documents, labels, max_documents).select("doc_id", "label", pooled).toArrow()
+    sample = labelled_sample(documents, labels, max_documents)
+    pooled = pool_texts(sample, word_vectors, rows_of, "array<float>")
+    examples = lookup(sample.select("doc_id", "label", text_key().alias("key")), pooled, "key").toArrow()
     examples = examples.sort_by([("label", "ascending"), ("doc_id", "ascending")])
-    features, marks = matrix_of(examples["features"], FEATURES), examples["label"].to_numpy()
+    features, marks = matrix_of(examples["pooled"], FEATURES), examples["label"].to_numpy()
     calibrates = np.arange(1, len(marks) + 1) % _CALIBRATION_SHARE == 0
     network = Network.fit(features[~calibrates], marks[~calibrates], FEATURE_WEIGHTS)
     return QualityModel(word_vectors, network, fit_temperature(network.logits(features[calibrates]), marks[calibrates]))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add `score`, the probability that each whole `text` has label 1, in one pass without a shuffle.
+    """Add `score`, the probability that each whole `text` has label 1.
 
     Null, empty and blank texts all get the score of a text without words. Every row is scored for itself, repeated ones
     too, and keeps its other columns, except one named `score`. An empty table gives an empty result.
     """
-    return documents.withColumn("score", text_function(model.rate_quality, "double")("text"))
+    scores = pool_texts(documents, model.word_vectors, partial(_rate, model.network, model.temperature), "double")
+    return unboxed(lookup(boxed(documents, key=text_key()), scores, "key"), score=F.col("pooled"))
+
+
+def _rate(network: Network, temperature: float, features: np.ndarray) -> pa.Array:
+    # Rounding hides the last bits of a matrix product, which depend on the rows that it is computed with.
+    return pa.array(sigmoid(network.logits(features).round(9) / temperature))
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

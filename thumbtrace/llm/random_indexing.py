@@ -1,84 +1,262 @@
 """Word vectors by random indexing (Kanerva, Kristofersson and Holst 2000), and their pooling over a document.
 
 Every word has a sparse random index vector, given by its hash. A word's vector is the sum of the index vectors of its
-neighbours throughout the corpus, each rotated by its distance. Runs of punctuation are words too. Words are hashed into
-a fixed number of slots, so the table has the same size, 8 MB, for every corpus.
+neighbours throughout the corpus, each rotated by its distance. Runs of punctuation are words too.
+
+Each 64-bit word hash has its own vector, in a table that is cut into *shards* by hash. Texts are gathered in *bundles*,
+and a bundle exchanges one packed row with each shard, so a word is shuffled once per bundle and not once per use.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thumbtrace.llm.arrays import Batches, in_chunks, matrix_of, mix, owners, rows_of
+from thumbtrace.llm.arrays import Batches, bounds_of, changes, in_chunks, mix
+from thumbtrace.llm.frames import Checkpoints, spread_by
 from thumbtrace.llm.words import PUNCTUATION_APART, Words
 
-SLOTS = 1 << 15
 DIMENSIONS = 64
 FEATURES = 2 * DIMENSIONS + 3
 # The many components of mean and spread count for less, or with few examples they would drown the three other features.
 FEATURE_WEIGHTS = np.append(np.full(2 * DIMENSIONS, 0.25), np.ones(3))
 
 _DISTANCES = (1, 2)
-# How many word vectors of one document are in memory at once.
-_WORDS_AT_ONCE = 4096
+# How many word vectors of one document are in memory at once, and how many pairs of neighbours of one bundle.
+_WORDS_AT_ONCE, _PAIRS_AT_ONCE = 4096, 1 << 16
+# A bundle is full at so many bytes of text, or at so many texts. The next ones go into a new bundle.
+_BUNDLE_BYTES, _BUNDLE_TEXTS = 28 << 20, 30_000
+_SHARDS_PER_TASK = 2
+# Bundles are pooled in up to so many waves, of which only one has its shuffle files on disk at a time.
+_WAVES, _LEAST_WAVE_BYTES = 6, 48 << 20
+_BUNDLES = "bundle long, shard long, words binary, keys array<binary>, counts binary, ranks binary, by_rank binary"
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """A table with one row for each `shard` that has words: their sorted hashes, `words`, and their context `sums`."""
+
+    table: DataFrame
+    shards: int
+
+
+def learn_word_vectors(documents: DataFrame) -> WordVectors:
+    """A vector for each word, from every `text`. Sums are integers, so the partitioning makes no difference."""
+    shards = _SHARDS_PER_TASK * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "shard long, words binary, sums binary"
+    partial_sums = documents.select("text").mapInArrow(partial(_sum_contexts, shards), schema)
+    totals = spread_by(partial_sums, "shard").groupBy("shard").applyInArrow(_add_up, schema)
+    return WordVectors(Checkpoints(documents.sparkSession).keep(totals), shards)
+
+
+def text_key() -> Column:
+    """A digest of `text`, under which `pool_texts` returns its result."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
 
+def pool_texts(
+    documents: DataFrame, vectors: WordVectors, finish: Callable[[np.ndarray], pa.Array], returns: str
+) -> DataFrame:
+    """The `key` of each distinct `text`, and as `pooled` what `finish` makes of its features.
 
-def learn_word_vectors(documents: DataFrame) -> np.ndarray:
-    """A unit vector for each slot, from every `text`. Sums are integers, so the partitioning makes no difference."""
-    partial_sums = documents.select("text").mapInArrow(_sum_contexts, "slot long, context array<long>")
-    context = F.array(*(F.sum(F.col("context")[dimension]) for dimension in range(DIMENSIONS)))
-    totals = partial_sums.groupBy("slot").agg(context.alias("context")).toArrow()
-    vectors = np.zeros((SLOTS, DIMENSIONS))
-    vectors[totals["slot"].to_numpy()] = matrix_of(totals["context"], DIMENSIONS)
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.float32)
+    A word that the vectors were not learned from has the vector 0, and the others a unit vector.
+    """
+
+    def pool_bundle(rows):
+        texts, answers = _apart(rows, "sums")
+        by_rank, counts = _unpack(texts["by_rank"][0]), _unpack(texts["counts"][0])
+        units, first = np.empty((len(by_rank), DIMENSIONS), np.float32), 0
+        for packed in answers.sort_by("shard")["sums"]:
+            sums = _unpack(packed).reshape(-1, DIMENSIONS).astype(float)
+            units[first : first + len(sums)] = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
+            first += len(sums)
+        features = pool(by_rank[_unpack(texts["ranks"][0])], bounds_of(counts), units)
+        return pa.table({"key": texts["keys"][0].values, "pooled": finish(features)})
+
+    checkpoints = Checkpoints(documents.sparkSession)
+    keyed = documents.select("text", text_key().alias("key"))
+    bundles = keyed.mapInArrow(partial(_pack_bundles, vectors.shards), _BUNDLES)
+    bundles, measured = checkpoints.keep_measured(bundles, size=F.sum(F.length("ranks")))
+    waves, results = min(_WAVES, 1 + (measured["size"] or 0) // _LEAST_WAVE_BYTES), []
+    for wave in range(waves):
+        own = bundles.where(F.col("bundle") % waves == wave)
+        asked = own.where("shard IS NOT NULL").select("bundle", "shard", "words")
+        answers = _together(asked, vectors.table, "shard", _answer, "bundle long, shard long, sums binary")
+        texts = own.where("shard IS NULL").drop("words")
+        pooled = _together(texts, answers, "bundle", pool_bundle, f"key binary, pooled {returns}")
+        results.append(checkpoints.keep(pooled))
+    return reduce(DataFrame.union, results).groupBy("key").agg(F.min("pooled").alias("pooled"))
 
 
-def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """`FEATURES` numbers for each text, all 0 if it has no words.
+def pool(codes: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """`FEATURES` numbers for each text, all 0 if it has no words. Its words are given as `codes`, rows of `vectors`.
 
     They are the mean and the spread of its word vectors, how alike they are at each of the two distances, which shows
     stuttering, and the logarithm of their number.
     """
-    words = Words.split(texts, PUNCTUATION_APART)
-    slots = _slots(words.hashes())
-    sums, squares = np.zeros((2, len(texts), DIMENSIONS))
-    likeness = np.zeros((len(texts), len(_DISTANCES)))
-    for text, (start, end) in enumerate(pairwise(words.bounds.tolist())):
+    lengths = np.diff(bounds)
+    sums, squares = np.zeros((2, len(lengths), DIMENSIONS))
+    likeness = np.zeros((len(lengths), len(_DISTANCES)))
+    for text, (start, end) in enumerate(pairwise(bounds.tolist())):
         for first in range(start, end, _WORDS_AT_ONCE):
-            ahead = vectors.take(slots[first : min(first + _WORDS_AT_ONCE + _DISTANCES[-1], end)], axis=0)
+            ahead = vectors.take(codes[first : min(first + _WORDS_AT_ONCE + _DISTANCES[-1], end)], axis=0)
             own = ahead[:_WORDS_AT_ONCE]
             sums[text] += np.einsum("ij->j", own)
             squares[text] += np.einsum("ij,ij->j", own, own)
             for column, distance in enumerate(_DISTANCES):
                 later = ahead[distance : distance + _WORDS_AT_ONCE]
                 likeness[text, column] += np.einsum("ij,ij->", own[: len(later)], later)
-    counts = np.maximum(words.counts, 1)[:, None]
+    counts = np.maximum(lengths, 1)[:, None]
     means = sums / counts
     spreads = np.sqrt(np.maximum(squares / counts - means**2, 0))
-    return np.column_stack([means, spreads, likeness / counts, np.log1p(words.counts)]).astype(np.float32)
+    return np.column_stack([means, spreads, likeness / counts, np.log1p(lengths)]).astype(np.float32)
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & (SLOTS - 1)).view(np.int64)
+@dataclass(frozen=True)
+class _Bundle:
+    """Texts of `counts` words each. A word's code is its place in `words`, which are hashes."""
 
+    words: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
+    keys: list[bytes]
 
-def _sum_contexts(batches: Batches) -> Batches:
-    """One table of sums for the whole task. An index vector has a 1 in one dimension and a -1 in another."""
-    sums = np.zeros((SLOTS, DIMENSIONS), np.int64)
-    for chunk in in_chunks(batches):
+    @classmethod
+    def of(cls, chunk: pa.RecordBatch) -> _Bundle:
         words = Words.split(chunk["text"], PUNCTUATION_APART)
-        hashes, texts = words.hashes(), owners(words.bounds)
-        rows, draws = _slots(hashes) * DIMENSIONS, (mix(hashes) >> 1).view(np.int64)
-        raised = draws & (DIMENSIONS - 1)
-        lowered = raised + 1 + (draws >> 32) % (DIMENSIONS - 1)
-        for distance in _DISTANCES:
-            earlier, later = slice(None, -distance), slice(distance, None)
-            same_text = (texts[earlier] == texts[later]).astype(np.int64)
-            for word, neighbour, turn in ((earlier, later, distance), (later, earlier, -distance)):
-                for dimensions, update in ((raised, np.add), (lowered, np.subtract)):
-                    update.at(sums.ravel(), rows[word] + ((dimensions[neighbour] + turn) & (DIMENSIONS - 1)), same_text)
-    used = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch({"slot": used, "context": rows_of(sums[used])})
+        encoded = pa.array(words.hashes()).dictionary_encode()
+        keys = chunk["key"].to_pylist() if "key" in chunk.schema.names else []
+        return cls(encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), words.counts, keys)
+
+    @classmethod
+    def merged(cls, parts: list[_Bundle]) -> _Bundle:
+        words, places = np.unique(np.concatenate([part.words for part in parts]), return_inverse=True)
+        places, starts = places.astype(np.int32), bounds_of([len(part.words) for part in parts])
+        codes = np.concatenate([places[start:][part.codes] for start, part in zip(starts, parts)])
+        counts = np.concatenate([part.counts for part in parts])
+        return cls(words, codes, counts, [key for part in parts for key in part.keys])
+
+
+def _bundles(batches: Batches) -> Iterator[_Bundle]:
+    parts, size, texts = [], 0, 0
+    for chunk in in_chunks(batches):
+        parts.append(_Bundle.of(chunk))
+        size, texts = size + chunk.nbytes, texts + len(chunk)
+        if size >= _BUNDLE_BYTES or texts >= _BUNDLE_TEXTS:
+            bundle, parts, size, texts = _Bundle.merged(parts), [], 0, 0
+            yield bundle
+    if parts:
+        yield _Bundle.merged(parts)
+
+
+def _by_shard(words: np.ndarray, shards: int) -> tuple[np.ndarray, list[slice]]:
+    """The shards that sorted hashes fall into, and the run of each."""
+    numbers = ((words >> 32) * np.uint64(shards) >> 32).view(np.int64)
+    starts = np.flatnonzero(changes(numbers))
+    return numbers[starts], [slice(first, end) for first, end in pairwise([*starts.tolist(), len(words)])]
+
+
+def _sum_contexts(shards: int, batches: Batches) -> Batches:
+    """One table of sums for each bundle. An index vector has a 1 in one dimension and a -1 in another."""
+    for bundle in _bundles(batches):
+        sums, draws = np.zeros((len(bundle.words), DIMENSIONS), np.int32), (mix(bundle.words) >> 1).view(np.int64)
+        raised = (draws & (DIMENSIONS - 1)).astype(np.int16)
+        lowered = (raised + 1 + (draws >> 32) % (DIMENSIONS - 1)).astype(np.int16)
+        all_texts = np.repeat(np.arange(len(bundle.counts), dtype=np.int32), bundle.counts)
+        for first in range(0, len(bundle.codes), _PAIRS_AT_ONCE):
+            for distance in _DISTANCES:
+                span = slice(first, first + _PAIRS_AT_ONCE + distance)
+                codes, texts = bundle.codes[span].astype(np.int64), all_texts[span]
+                earlier, later, rows = slice(None, -distance), slice(distance, None), codes * DIMENSIONS
+                same_text = (texts[earlier] == texts[later]).astype(np.int32)
+                for dimensions, update in ((raised[codes], np.add), (lowered[codes], np.subtract)):
+                    for word, neighbour, turn in ((earlier, later, distance), (later, earlier, -distance)):
+                        turned = (dimensions[neighbour] + turn) & (DIMENSIONS - 1)
+                        update.at(sums.ravel(), rows[word] + turned, same_text)
+        numbers, runs = _by_shard(bundle.words, shards)
+        if runs:
+            words = [bundle.words[run].tobytes() for run in runs]
+            yield pa.record_batch({"shard": numbers, "words": words, "sums": [_pack(sums[run]) for run in runs]})
+
+
+def _add_up(rows):
+    """One shard of the table, from the sums of all bundles."""
+    parts = [_hashes(words) for words in rows["words"]]
+    words = np.sort(np.concatenate(parts))
+    words = words[changes(words)]
+    sums = np.zeros((len(words), DIMENSIONS), np.int64)
+    for part, packed in zip(parts, rows["sums"]):
+        sums[words.searchsorted(part)] += _unpack(packed).reshape(-1, DIMENSIONS)
+    return pa.table({"shard": rows["shard"][:1], "words": [words.tobytes()], "sums": [_pack(sums)]})
+
+
+def _pack_bundles(shards: int, batches: Batches) -> Batches:
+    """For each bundle, a row with its texts, and a row for each shard with the words that it asks for.
+
+    The texts name their words by rank of frequency, because small numbers pack well.
+    """
+    task = TaskContext.get().partitionId()
+    for number, bundle in enumerate(_bundles(batches)):
+        by_rank = np.argsort(-np.bincount(bundle.codes), kind="stable").astype(np.int32)
+        ranks = np.argsort(by_rank).astype(np.int32)[bundle.codes]
+        texts = {"keys": bundle.keys, "counts": _pack(bundle.counts), "ranks": _pack(ranks), "by_rank": _pack(by_rank)}
+        numbers, runs = _by_shard(bundle.words, shards)
+        columns = {
+            # The factor is prime, so that the tasks' first bundles fall into different waves.
+            "bundle": [task * (2**31 - 1) + number] * (1 + len(runs)),
+            "shard": pa.array([None, *numbers.tolist()], pa.int64()),
+            "words": pa.array([None, *(bundle.words[run].tobytes() for run in runs)], pa.binary()),
+        }
+        yield pa.record_batch(columns | {name: [value] + [None] * len(runs) for name, value in texts.items()})
+
+
+def _answer(rows):
+    """The sums that each bundle asks of one shard."""
+    asked, known = _apart(rows, "sums")
+    words = _hashes(known["words"][0]) if len(known) else np.zeros(1, np.uint64)
+    sums = _unpack(known["sums"][0]).reshape(-1, DIMENSIONS) if len(known) else np.zeros((1, DIMENSIONS), np.int8)
+    answers = []
+    for wanted in map(_hashes, asked["words"]):
+        places = np.minimum(words.searchsorted(wanted), len(words) - 1)
+        found = sums[places]
+        found[words[places] != wanted] = 0
+        answers.append(_pack(found))
+    return asked.select(["bundle", "shard"]).append_column("sums", pa.array(answers, pa.binary()))
+
+
+def _together(rows: DataFrame, others: DataFrame, key: str, compute: Callable, returns: str) -> DataFrame:
+    both = spread_by(rows.unionByName(others, allowMissingColumns=True), key)
+    return both.groupBy(key).applyInArrow(compute, returns)
+
+
+def _apart(rows: pa.Table, column: str) -> tuple[pa.Table, pa.Table]:
+    """The rows without this column, and those with it."""
+    return rows.filter(rows[column].is_null()), rows.filter(rows[column].is_valid())
+
+
+def _hashes(words: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(words.as_py(), np.uint64)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress signed integers without loss. With the sign in the lowest bit, most of their high bytes are 0."""
+    folded = ((values << 1) ^ (values >> (8 * values.itemsize - 1))).ravel().view(f"u{values.itemsize}")
+    width = np.min_scalar_type(folded.max(initial=0)).itemsize
+    planes = np.ascontiguousarray(folded.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T).tobytes()
+    return bytes([width]) + len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: pa.Scalar) -> np.ndarray:
+    data = packed.as_py()
+    width, size = data[0], int.from_bytes(data[1:9])
+    planes = np.frombuffer(pa.decompress(data[9:], size, "zstd", asbytes=True), np.uint8).reshape(width, size // width)
+    folded = np.stack(list(planes), axis=1).ravel().view(f"<u{width}")
+    return ((folded >> 1) ^ -(folded & 1)).view(f"i{width}")
