@@ -1,6 +1,7 @@
 """Word vectors reflect contexts, and the classifier tells made-up junk from made-up prose that it has not seen."""
 
 from itertools import count
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -93,6 +94,15 @@ def test_without_documents_or_labels_every_text_scores_a_half(spark):
     assert not score_quality(documents(spark, []), model).collect()
 
 
+def test_training_leaves_only_the_word_vectors_on_disk(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    texts = spark.range(20).selectExpr("id AS doc_id", "concat('some words and ', id) AS text", "id % 2 AS label")
+    before = set(root.glob("*/*"))
+    model = train_quality(texts.drop("label"), texts.drop("text"))
+    left = [folder.name for folder in set(root.glob("*/*")) - before]
+    assert left == [Path(model.word_vectors.table.inputFiles()[0]).parent.name]
+
+
 def test_the_training_sample_is_bounded(spark):
     labels = table(spark, doc_id=list(range(50)) * 2, label=[0] * 50 + [1] * 50)
     assert [row.label for row in labelled_sample(documents(spark, ["a"] * 50), labels, 7).collect()] == [1] * 7

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thumbtrace.llm.arrays import matrix_of, rows_of
-from thumbtrace.llm.frames import boxed, unboxed
+from thumbtrace.llm.frames import Checkpoints, boxed, unboxed
 from thumbtrace.llm.random_indexing import (
     FEATURE_WEIGHTS,
     FEATURES,
@@ -93,8 +93,10 @@ def train_quality(documents: DataFrame, labels: DataFrame, max_documents: int =
     """
     word_vectors = learn_word_vectors(documents)
     sample = labelled_sample(documents, labels, max_documents)
-    pooled = pool_texts(sample, word_vectors, rows_of, "array<float>")
-    examples = lookup(sample.select("doc_id", "label", text_key().alias("key")), pooled, "key").toArrow()
+    with Checkpoints(documents.sparkSession) as working:
+        pooled = pool_texts(sample, word_vectors, rows_of, "array<float>", working)
+        examples = lookup(sample.select("doc_id", "label", text_key().alias("key")), pooled, "key")
+        examples = working.keep(examples).toArrow()
     examples = examples.sort_by([("label", "ascending"), ("doc_id", "ascending")])
     features, marks = matrix_of(examples["pooled"], FEATURES), examples["label"].to_numpy()
     calibrates = np.arange(1, len(marks) + 1) % _CALIBRATION_SHARE == 0

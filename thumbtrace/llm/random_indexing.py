@@ -63,11 +63,16 @@ def text_key() -> Column:
 
 
 def pool_texts(
-    documents: DataFrame, vectors: WordVectors, finish: Callable[[np.ndarray], pa.Array], returns: str
+    documents: DataFrame,
+    vectors: WordVectors,
+    finish: Callable[[np.ndarray], pa.Array],
+    returns: str,
+    checkpoints: Checkpoints | None = None,
 ) -> DataFrame:
     """The `key` of each distinct `text`, and as `pooled` what `finish` makes of its features.
 
-    A word that the vectors were not learned from has the vector 0, and the others a unit vector.
+    A word that the vectors were not learned from has the vector 0, and the others a unit vector. The result is kept in
+    `checkpoints`, if given. The bundles, a packed copy of all texts, are removed as soon as they have been pooled.
     """
 
     def pool_bundle(rows):
@@ -81,18 +86,19 @@ def pool_texts(
         features = pool(by_rank[_unpack(texts["ranks"][0])], bounds_of(counts), units)
         return pa.table({"key": texts["keys"][0].values, "pooled": finish(features)})
 
-    checkpoints = Checkpoints(documents.sparkSession)
+    checkpoints = checkpoints or Checkpoints(documents.sparkSession)
     keyed = documents.select("text", text_key().alias("key"))
     bundles = keyed.mapInArrow(partial(_pack_bundles, vectors.shards), _BUNDLES)
-    bundles, measured = checkpoints.keep_measured(bundles, size=F.sum(F.length("ranks")))
-    waves, results = min(_WAVES, 1 + (measured["size"] or 0) // _LEAST_WAVE_BYTES), []
-    for wave in range(waves):
-        own = bundles.where(F.col("bundle") % waves == wave)
-        asked = own.where("shard IS NOT NULL").select("bundle", "shard", "words")
-        answers = _together(asked, vectors.table, "shard", _answer, "bundle long, shard long, sums binary")
-        texts = own.where("shard IS NULL").drop("words")
-        pooled = _together(texts, answers, "bundle", pool_bundle, f"key binary, pooled {returns}")
-        results.append(checkpoints.keep(pooled))
+    with Checkpoints(documents.sparkSession) as working:
+        bundles, measured = working.keep_measured(bundles, size=F.sum(F.length("ranks")))
+        waves, results = min(_WAVES, 1 + (measured["size"] or 0) // _LEAST_WAVE_BYTES), []
+        for wave in range(waves):
+            own = bundles.where(F.col("bundle") % waves == wave)
+            asked = own.where("shard IS NOT NULL").select("bundle", "shard", "words")
+            answers = _together(asked, vectors.table, "shard", _answer, "bundle long, shard long, sums binary")
+            texts = own.where("shard IS NULL").drop("words")
+            pooled = _together(texts, answers, "bundle", pool_bundle, f"key binary, pooled {returns}")
+            results.append(checkpoints.keep(pooled))
     return reduce(DataFrame.union, results).groupBy("key").agg(F.min("pooled").alias("pooled"))
 
 
