@@ -1,6 +1,6 @@
 """What the linker's passes cost."""
 
-from tests.support import NOW, frame, stored
+from tests.support import NOW, column_by, frame, stored
 from tests.volumes import shuffles
 from thumbtrace.operators.linking import unmatched
 from thumbtrace.plans.link_passes import LinkPasses
@@ -14,3 +14,15 @@ def test_the_first_pass_shuffles_a_delivered_trace_once(spark, scratch, index):
     with shuffles(spark) as shuffled:
         assert LinkPasses(waiting, index, WHOLE_BACKLOG, NOW, scratch).link_by_trace_id(delivery) == 2
     assert shuffled["rows"] < 6000
+
+
+def test_a_backlog_too_large_to_broadcast_does_not_shuffle_the_index(spark, scratch, index):
+    ids = "concat('t', id) AS trace_id", "concat('track-', id DIV 2) AS tracking_id"
+    index.replace(spark.range(20_000).selectExpr(*ids, "timestamp_seconds(id) AS request_time"))
+    rows = [stored("a", trace_id="t7"), stored("b"), stored("c", tracking_id="unknown")]
+    with shuffles(spark) as shuffled:
+        passes = LinkPasses(unmatched(frame(spark, rows, FEEDBACK)), index, WHOLE_BACKLOG, NOW, scratch)
+        passes.reconcile_by_trace_id()
+        links = column_by(passes.reconcile_by_tracking_id(), "feedback_id", "link_target_trace_id", "link_match_count")
+    assert links == {"a": ("t7", 1), "b": ("t3", 2)}
+    assert shuffled["rows"] < 100
