@@ -7,8 +7,11 @@ import pytest
 
 from tests.support import column_by, frame, rows_of, submission
 from tests.volumes import shuffles
+from thumbtrace.operators import admission
+from thumbtrace.operators.uniqueness import stored_under_uniqueness
 from thumbtrace.plans.ingest import Ingest
 from thumbtrace.schemas import SUBMISSIONS
+from thumbtrace.settings import IdPolicies
 
 COMMENT_BYTES = 2000
 
@@ -39,3 +42,19 @@ def test_requests_that_share_an_id_or_have_none_get_their_own_links(spark, new_j
     job.run(frame(spark, [submission(number, trace_id=claim) for claim, number in claims.items()], SUBMISSIONS))
     answers = [(row["link_target_trace_id"], row["submission_id"]) for row in rows_of(job.outcome_table.read())]
     assert sorted(answers) == list(claims.items())
+
+
+def test_only_repeated_payloads_carry_their_hash_through_strict_uniqueness(spark, new_job, monkeypatch):
+    names = {}
+
+    def watched(contenders, *settings):
+        names.update(column_by(contenders, "submission_id", "payload"))
+        return stored_under_uniqueness(contenders, *settings)
+
+    monkeypatch.setattr(admission, "stored_under_uniqueness", watched)
+    copies = [submission(1, request_id="same"), submission(2, 100, request_id="same")]
+    job = new_job(policies=IdPolicies(tracking_mode="strict", uniqueness_seconds=60))
+    job.run(frame(spark, [*copies, submission(3, 110), submission(4, 120)], SUBMISSIONS))
+    answers = column_by(job.outcome_table.read(), "submission_id", "status_code", "was_duplicate")
+    assert answers == {1: (200, False), 2: (200, True), 3: (200, False), 4: (400, None)}
+    assert {number for number, name in names.items() if name} == {1, 2}
