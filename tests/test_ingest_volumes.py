@@ -58,3 +58,16 @@ def test_only_repeated_payloads_carry_their_hash_through_strict_uniqueness(spark
     answers = column_by(job.outcome_table.read(), "submission_id", "status_code", "was_duplicate")
     assert answers == {1: (200, False), 2: (200, True), 3: (200, False), 4: (400, None)}
     assert {number for number, name in names.items() if name} == {1, 2}
+
+
+def test_warnings_shuffle_neither_the_trace_log_nor_rejected_payloads_again(spark, new_job, tmp_path):
+    ids = "md5(string(id)) AS trace_id", "map('tracking_id', concat('track-', id)) AS tags"
+    spark.range(30_000).selectExpr(*ids, "timestamp_seconds(id) AS request_time").write.parquet(f"{tmp_path}/traces")
+    rows = [submission(0, trace_id="unknown"), *(wordy(number, pims="") for number in range(1, 500))]
+    job = new_job(f"{tmp_path}/traces", policies=IdPolicies(trace_max_age_seconds=60))
+    with shuffles(spark) as shuffled:
+        job.run(frame(spark, rows, SUBMISSIONS))
+    answers = column_by(job.outcome_table.read(), "submission_id", "warnings", "link_match_count")
+    assert answers == {0: (["trace_id_not_found"], 1)} | dict.fromkeys(range(1, 500), ([], None))
+    assert shuffled["rows"] < 2 * len(rows)
+    assert shuffled["bytes"] < 1.5 * COMMENT_BYTES * len(rows)
