@@ -10,6 +10,7 @@ from tests.volumes import shuffles
 from thumbtrace.operators import admission
 from thumbtrace.operators.uniqueness import stored_under_uniqueness
 from thumbtrace.plans.ingest import Ingest
+from thumbtrace.reports.traffic import count_outcomes
 from thumbtrace.schemas import SUBMISSIONS
 from thumbtrace.settings import IdPolicies
 
@@ -71,3 +72,14 @@ def test_warnings_shuffle_neither_the_trace_log_nor_rejected_payloads_again(spar
     assert answers == {0: (["trace_id_not_found"], 1)} | dict.fromkeys(range(1, 500), ([], None))
     assert shuffled["rows"] < 2 * len(rows)
     assert shuffled["bytes"] < 1.5 * COMMENT_BYTES * len(rows)
+
+
+def test_finding_duplicates_does_not_shuffle_the_stored_hashes(spark, new_job, feedback):
+    job, others = new_job(), spark.range(20_000).selectExpr("sha2(string(id), 256) AS payload_hash")
+    job.run(frame(spark, [submission(1, request_id="same")], SUBMISSIONS))
+    feedback.append(others.crossJoin(feedback.read().drop("payload_hash")))
+    with shuffles(spark) as shuffled:
+        job.run(frame(spark, [submission(2, request_id="same"), submission(3)], SUBMISSIONS))
+    counters = column_by(count_outcomes(job.outcome_table.read()), "counter_name", "total")
+    assert counters == {"accepted": 3, "dedup_hit": 1, "link_mode_no_match": 3}
+    assert shuffled["rows"] < 100
